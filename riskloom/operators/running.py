@@ -142,14 +142,14 @@ class RunningMoments(Measure):
         before = timeline.earlier_slices()
         earlier = (
             timeline.per_slice(moments)
-            .withColumns(self._origin(before.rowsBetween(Window.unboundedPreceding, 0)))
+            .withColumns(self._origin(before))
             .withColumns(self._sums(before))
             .select(*timeline.keys, SLICE, *named(self.results(timeline)))
         )
         return _with_rest_of_second(earlier, timeline, moments)
 
     def marks(self, timeline: Timeline) -> Columns:
-        return self._origin(timeline.in_order.rowsBetween(Window.unboundedPreceding, 0))
+        return self._origin(timeline.whole_slice.orderBy(*timeline.order))
 
     def windows(self, timeline: Timeline) -> Columns:
         return self._sums(timeline.so_far)
@@ -161,8 +161,9 @@ class RunningMoments(Measure):
         squares = F.abs(second - first * first / size)
         return Moments(size, origin + first / size, squares).columns(self.name)
 
-    def _origin(self, frame: WindowSpec) -> Columns:
+    def _origin(self, ordered: WindowSpec) -> Columns:
         mean = Moments.stored_as(self.name).mean
+        frame = ordered.rowsBetween(Window.unboundedPreceding, Window.currentRow)
         return {f"_{self.name}_origin": F.first(mean, ignorenulls=True).over(frame)}
 
     def _sums(self, frame: WindowSpec) -> Columns:

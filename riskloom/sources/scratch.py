@@ -59,3 +59,9 @@ def stage(rows: DataFrame, purpose: str, partition_by: Sequence[str] = ()) -> Da
     path = child(scratch_folder(spark, purpose), "rows")
     rows.write.partitionBy(*partition_by).parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
+
+
+def checkpoint(rows: DataFrame) -> DataFrame:
+    """Like :func:`stage`, for rows whose partitions and order must stay exactly as they are."""
+    shared_folder(rows.sparkSession)
+    return rows.checkpoint()
