@@ -9,7 +9,7 @@ import inspect
 import logging
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 
 from riskloom.plans import (
     datasets,
@@ -25,6 +25,7 @@ from riskloom.plans import (
     training,
 )
 from riskloom.plans.support import log
+from riskloom.session import session_builder
 from riskloom.sources.models import ModelError
 from riskloom.streaming import context as live_context
 from riskloom.streaming import scoring as live_scoring
@@ -59,7 +60,7 @@ def jobs() -> dict[str, Job]:
         if inspect.isfunction(function)
         and function.__module__ == module.__name__
         and not name.startswith("_")
-        and list(inspect.signature(function).parameters)[:2] == ["spark", "data_dir"]
+        and list(inspect.signature(function).parameters)[0] == "spark"
     }
 
 
@@ -67,11 +68,11 @@ def main(arguments: Sequence[str] | None = None) -> int:
     """Run one job, and return the exit status."""
     chosen = vars(_parser().parse_args(arguments))
     job = chosen["job"]
-    options = {name: _option_value(name, default, chosen) for name, default in _defaults(job).items()}
+    options = {name: _value(name, default, chosen) for name, default in _defaults(job).items()}
 
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     log.setLevel(logging.INFO)
-    spark = SparkSession.builder.appName(f"riskloom {job.__name__}").getOrCreate()
+    spark = session_builder(f"riskloom {job.__name__}").getOrCreate()
     try:
         result = job(spark, chosen["data_dir"], **options)
     except (ModelError, end_to_end.StageFailed) as error:
@@ -95,9 +96,7 @@ def _parser() -> argparse.ArgumentParser:
         command.add_argument("data_dir", help="folder with the input tables")
         command.add_argument("--save", help="new folder to write the result to, as Parquet")
         for option, default in _defaults(job).items():
-            grouped = dataclasses.is_dataclass(default)
-            for flat, value in (dataclasses.asdict(default) if grouped else {option: default}).items():
-                _add_option(command, flat, value)
+            _add_option(command, option, default)
     return parser
 
 
@@ -107,6 +106,11 @@ def _defaults(job: Job) -> dict[str, object]:
 
 
 def _add_option(command: argparse.ArgumentParser, name: str, default: object) -> None:
+    """Add ``--name``; for a group of settings, add an option for each of them."""
+    if dataclasses.is_dataclass(default):
+        for setting, value in vars(default).items():
+            _add_option(command, setting, value)
+        return
     if isinstance(default, bool):
         kind = {"action": argparse.BooleanOptionalAction}
     else:
@@ -115,7 +119,7 @@ def _add_option(command: argparse.ArgumentParser, name: str, default: object) ->
     command.add_argument(f"--{name.replace('_', '-')}", default=default, help=hint, **kind)
 
 
-def _option_value(name: str, default: object, chosen: dict[str, object]) -> object:
+def _value(name: str, default: object, chosen: dict[str, object]) -> object:
     if dataclasses.is_dataclass(default):
         return dataclasses.replace(default, **{each: chosen[each] for each in vars(default)})
     return chosen[name]

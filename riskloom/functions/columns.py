@@ -1,8 +1,8 @@
 """Helpers for sets of named columns and literal lookups."""
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column
+from pyspark.sql import Column, Row
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -16,7 +16,13 @@ def named(columns: Mapping[str, Column]) -> list[Column]:
 
 def typed(schema: StructType) -> list[str]:
     """Arguments for ``selectExpr`` that pick the columns of ``schema`` and give them its types."""
-    return [f"CAST({each.name} AS {each.dataType.simpleString()}) AS {each.name}" for each in schema]
+    kinds = {field.name: field.dataType.simpleString() for field in schema}
+    return [f"CAST({name} AS {kind}) AS {name}" for name, kind in kinds.items()]
+
+
+def not_after(row: Row, order: Sequence[str]) -> Column:
+    """Whether a row comes no later than the given ``row`` when sorted by the columns ``order``."""
+    return F.struct(*order) <= F.struct(*(F.lit(row[name]).alias(name) for name in order))
 
 
 def lookup(key: str, table: Mapping[str, float], otherwise: float) -> Column:

@@ -3,6 +3,8 @@
 Every reader returns null for a value that it cannot read; none of them raises.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType
@@ -31,19 +33,22 @@ def json_document(text: Column) -> Column:
     return F.try_variant_get(F.get(intact, 0), "$[0]", "variant")
 
 
-def member(value: Column, key: str) -> Column:
-    """The variant under a top-level ``key``; null when ``value`` is no object or lacks it."""
-    return F.try_variant_get(value, f"$.{key}", "variant")
+def list_under(value: Column, key: str) -> Column:
+    """The items of the JSON list under a top-level ``key``, as an array of variants."""
+    return F.try_variant_get(value, f"$.{key}", "array<variant>")
+
 
+def members(value: Column, keys: Sequence[str], kind: str = "variant") -> Column:
+    """A struct of the values under the top-level ``keys``; null when ``value`` is no object.
 
-def elements(value: Column) -> Column:
-    """The items of a JSON list as an array of variants."""
-    return F.try_variant_get(value, "$", "array<variant>")
+    As a ``string``, a member is its *spelling*: a string's content, or any other value's JSON text.
+    """
+    return F.try_variant_get(value, "$", f"struct<{','.join(f'{key}:{kind}' for key in keys)}>")
 
 
 def is_object(value: Column) -> Column:
     """Whether ``value`` is a JSON object."""
-    return F.try_variant_get(value, "$", "map<string,variant>").isNotNull()
+    return members(value, []).isNotNull()
 
 
 def is_string(value: Column) -> Column:
@@ -51,13 +56,8 @@ def is_string(value: Column) -> Column:
     return F.schema_of_variant(value) == "STRING"
 
 
-def spelling(value: Column) -> Column:
-    """A string's content, or the JSON text of any other value; null for a JSON null."""
-    return F.try_variant_get(value, "$", "string")
-
-
 def read_as(text: Column, kind: DataType) -> Column:
-    """The :func:`spelling` of a value as a ``kind``, so numbers and booleans may be quoted.
+    """The spelling of a value as a ``kind``, so numbers and booleans may be quoted.
 
     Integers must be whole. A time is an ISO date and time; it keeps its wall-clock value, and any
     zone is ignored.

@@ -107,9 +107,8 @@ def estimate_weekly_variety(transactions: DataFrame) -> DataFrame:
     Names are replaced by 64-bit hashes before the shuffle, so rows are small and sort as numbers.
     The only error is a hash collision inside one customer's week.
     """
-    hashes = {
-        name: F.when(F.col(name).isNotNull(), F.xxhash64(name)) for name in ("merchant_name", "city")
-    }
+    names = ("merchant_name", "city")
+    hashes = {name: F.when(F.col(name).isNotNull(), F.xxhash64(name)) for name in names}
     rows = once_each(transactions.withColumns(hashes), "customer_id", "timestamp", *hashes)
     return with_distinct_features(rows, source=transactions).select(
         "transaction_id",

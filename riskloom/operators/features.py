@@ -60,7 +60,7 @@ CITIES_7D = TrailingDistinct("unique_cities_7d", "city", SPANS["7d"])
 def velocity(
     spans: Iterable[str], max_spans: Iterable[str] = (), value: str = "amount"
 ) -> TrailingTotals:
-    """``txn_count_X`` and ``amount_sum_X`` for ``spans``, and ``amount_max_X`` for ``max_spans``."""
+    """``txn_count_X`` and ``amount_sum_X`` for ``spans``; ``amount_max_X`` for ``max_spans``."""
     return TrailingTotals(
         value,
         counts={f"txn_count_{span}": SPANS[span] for span in spans},
@@ -103,12 +103,16 @@ def with_calendar_features(
     return transactions.withColumns(calendar_columns(rules) | extra)
 
 
-def with_balance_features(transactions: DataFrame, rules: FeatureRules = DEFAULT_RULES) -> DataFrame:
+def with_balance_features(
+    transactions: DataFrame, rules: FeatureRules = DEFAULT_RULES
+) -> DataFrame:
     """Add each payment's effect on the balance, and the low-balance and large-withdrawal flags."""
     return transactions.withColumns(balance_columns(rules))
 
 
-def with_encoded_features(transactions: DataFrame, rules: FeatureRules = DEFAULT_RULES) -> DataFrame:
+def with_encoded_features(
+    transactions: DataFrame, rules: FeatureRules = DEFAULT_RULES
+) -> DataFrame:
     """Add integer codes for type, status, city tier and direction."""
     return transactions.withColumns(encoded_columns(rules))
 
@@ -121,7 +125,7 @@ def with_lag_features(transactions: DataFrame) -> DataFrame:
 
 
 def with_velocity_features(transactions: DataFrame) -> DataFrame:
-    """Add the customer's counts and sums over every span, and weekly and monthly means and peaks."""
+    """Add the customer's counts and sums over every span, and 7- and 30-day means and maxima."""
     long_spans = ("7d", "30d")
     rows = customer_timeline(transactions).measure(velocity(SPANS, long_spans))
     means = {
@@ -162,7 +166,7 @@ def with_behaviour_features(
 def with_merchant_features(
     transactions: DataFrame, rules: FeatureRules = DEFAULT_RULES
 ) -> DataFrame:
-    """Add the merchant's profile, a flag on each customer's first visit, and the category's risk."""
+    """Add the merchant's profile, a flag on a customer's first visit, and the category's risk."""
     pair, order = ["customer_id", "merchant_name"], ["timestamp", "transaction_id"]
     visits = Timeline.of(transactions, pair, order).measure(Place("visit_no"))
     added = {

@@ -3,12 +3,13 @@
 Whether a debit passes depends on which earlier ones were declined, so this is a fold and not a
 running sum. It runs in Python over Arrow batches, in whole paise, and holds one batch at a time.
 
-A hot account is cut into slices like any other hot key. Its slices can be replayed side by side
-once their opening balances are known, and :func:`_slice_openings` finds those.
+A hot account is cut into slices like any other hot key. Its slices are replayed side by side once
+their opening balances are known, and :func:`_slice_openings` finds those.
 """
 
 from collections import defaultdict, deque
 from collections.abc import Iterator, Mapping
+from functools import reduce
 from itertools import accumulate, pairwise
 
 import numpy as np
@@ -29,40 +30,43 @@ from riskloom.operators.ledger import (
 from riskloom.operators.timeline import SLICE, Timeline
 from riskloom.rules import SEED
 from riskloom.schemas import LONG, record
-from riskloom.sources.scratch import stage
+from riskloom.session import ship_with_tasks
+from riskloom.sources.scratch import scratch_scope, stage
+
+ship_with_tasks(__name__)
 
 # The chance that a declined payment is kept as a failed transaction, by merchant category.
 DECLINE_RETENTION = {"emi": 1.0, "rent": 0.0}
 OTHER_DECLINE_RETENTION = 0.1
 
-_RUN = ["customer_id", SLICE]
-_NEEDS_NOTHING = -(2**62)
+_ACCOUNT_SLICE = ["customer_id", SLICE]
+_MOVES_PER_PACK = 10_000
+
+Openings = dict[tuple[str, int], int]
 
 
 def with_funds_check(entries: DataFrame, customers: DataFrame) -> DataFrame:
     """Each entry once, with ``declined`` and the balance around it. Declined entries are FAILED."""
-    paise = (movement() * 100).cast(LONG)
-    is_debit = is_posted() & ~F.col("is_credit")
     rows = with_opening_balance(once_each(entries), customers, entries).select(
         *entries.columns,
         (F.col("opening_balance") * 100).cast(LONG).alias("opening"),
-        paise.alias("move"),
-        F.when(is_debit, -paise).otherwise(_NEEDS_NOTHING).alias("needs"),
+        (movement() * 100).cast(LONG).alias("move"),
     )
     timeline = Timeline.of(rows, ["customer_id"], POSTING_ORDER, source=entries)
     rows = timeline.rows
     if timeline.cuts:
-        rows = _reopened(rows, _slice_openings(timeline.hot_rows), "left")
+        rows = _reopened(rows, _slice_openings(timeline), "left")
 
-    declined = F.col("before") < F.col("needs")
+    declined = is_posted() & ~F.col("is_credit") & (F.col("before") < -F.col("move"))
     return (
-        _replay(rows)
-        .withColumn("status", F.when(declined, "FAILED").otherwise(F.col("status")))
-        .select(
+        _replay(timeline.shuffled(rows), timeline)
+        .withColumn("declined", declined)
+        .withColumn("status", F.when(F.col("declined"), "FAILED").otherwise(F.col("status")))
+        .selectExpr(
             *entries.columns,
-            declined.alias("declined"),
-            F.expr(f"CAST(before * 0.01 AS {MONEY})").alias("balance_before"),
-            F.expr(f"CAST(after * 0.01 AS {MONEY})").alias("balance_after"),
+            "declined",
+            f"CAST(before * 0.01 AS {MONEY}) AS balance_before",
+            f"CAST(after * 0.01 AS {MONEY}) AS balance_after",
         )
     )
 
@@ -78,83 +82,102 @@ def retain_declines(
     return replayed.where(~F.col("declined") | (Draws(seed).uniform("retention") < chance))
 
 
-def _replay(rows: DataFrame) -> DataFrame:
-    """Add the paise ``before`` and ``after`` each row, starting each slice at its ``opening``."""
+def _post(balance: int, move: int) -> int:
+    return balance + move if move >= 0 or balance >= -move else balance
 
-    def post(balance: int, entry: tuple[int, int]) -> int:
-        needs, move = entry
-        return balance + move if balance >= needs else balance
-
-    def fold(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        balance = 0
-        for batch in batches:
-            starts = batch["starts_slice"].to_numpy(zero_copy_only=False)
-            opening, needs, move = (
-                batch[name].to_numpy().tolist() for name in ("opening", "needs", "move")
-            )
-            before, after = [], []
-            for low, high in pairwise(np.union1d(np.flatnonzero(starts), [0, len(batch)])):
-                balance = opening[low] if starts[low] else balance
-                entries = zip(needs[low:high], move[low:high])
-                balances = list(accumulate(entries, post, initial=balance))
-                before += balances[:-1]
-                after += balances[1:]
-                balance = balances[-1]
-            batch = batch.append_column("before", pa.array(before, pa.int64()))
-            yield batch.append_column("after", pa.array(after, pa.int64()))
-
-    place = F.row_number().over(Window.partitionBy(*_RUN).orderBy(*POSTING_ORDER))
-    ordered = rows.withColumn("starts_slice", place == 1).sortWithinPartitions(*_RUN, *POSTING_ORDER)
-    return ordered.mapInArrow(fold, record(ordered.schema, before=LONG, after=LONG))
-
-
-def _reopened(rows: DataFrame, openings: Mapping[tuple[str, int], int], how: str) -> DataFrame:
-    """``rows`` with ``opening`` replaced on the slices in ``openings``, a bounded number."""
-    table = pa.Table.from_pylist(
-        [{"customer_id": key, SLICE: no, "known": paise} for (key, no), paise in openings.items()]
-    )
-    joined = rows.join(F.broadcast(rows.sparkSession.createDataFrame(table)), _RUN, how)
-    return joined.withColumn("opening", F.coalesce("known", "opening")).drop("known")
 
-
-def _slice_openings(hot_rows: DataFrame) -> dict[tuple[str, int], int]:
+def _replay(rows: DataFrame, timeline: Timeline) -> DataFrame:
+    """Add the paise ``before`` and ``after`` each row, starting each slice at its ``opening``."""
+    is_first = F.row_number().over(timeline.whole_slice.orderBy(*POSTING_ORDER)) == 1
+    marked = rows.withColumn("starts_slice", is_first)
+    ordered = marked.sortWithinPartitions(*timeline.partition, *POSTING_ORDER)
+    return ordered.mapInArrow(_fold, record(ordered.schema, before=LONG, after=LONG))
+
+
+def _fold(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    balance = 0
+    for batch in batches:
+        starts = batch["starts_slice"].to_numpy(zero_copy_only=False)
+        openings, moves = (batch[name].to_numpy().tolist() for name in ("opening", "move"))
+        before, after = [], []
+        for low, high in pairwise(np.union1d(np.flatnonzero(starts), [0, len(batch)])):
+            opening = openings[low] if starts[low] else balance
+            balances = list(accumulate(moves[low:high], _post, initial=opening))
+            before += balances[:-1]
+            after += balances[1:]
+            balance = balances[-1]
+        with_before = batch.append_column("before", pa.array(before, pa.int64()))
+        yield with_before.append_column("after", pa.array(after, pa.int64()))
+
+
+def _slice_openings(timeline: Timeline) -> Openings:
     """The balance at which each slice of each hot account opens.
 
-    One parallel pass gives every slice its net flow and the least opening balance at which it
-    declines nothing. A slice that opens with that much just adds its net flow. Only a slice that
-    runs dry must be replayed before the next can open; the waiting slices of all accounts are
-    replayed together, one task each.
+    A slice that opens with enough to decline nothing just adds its net flow. Only a slice that runs
+    dry must be folded before the next can open, and that step cannot be parallel. So it is kept
+    small: one task folds the slice's packed moves, and all accounts take the step together.
     """
-    slices = stage(
-        hot_rows.select(*_RUN, *POSTING_ORDER, "opening", "needs", "move").repartition(SLICE),
-        "hot-accounts",
-        partition_by=[SLICE],
-    )
-    earlier = Window.partitionBy(*_RUN).orderBy(*POSTING_ORDER)
-    flow_before = F.sum("move").over(earlier) - F.col("move")
-    outlines = (
-        slices.withColumn("enough", F.col("needs") - flow_before)
-        .groupBy(*_RUN, "opening")
-        .agg(F.max("enough").alias("enough"), F.sum("move").alias("net_flow"))
-    )
     balances, waiting, openings = {}, defaultdict(deque), {}
-    for outline in sorted(outlines.collect()):
-        balances[outline.customer_id] = outline.opening
-        waiting[outline.customer_id].append(outline)
-
-    while any(waiting.values()):
-        dry = {}
-        for account, queue in waiting.items():
-            while queue:
-                outline = queue.popleft()
-                openings[account, outline[SLICE]] = balances[account]
-                if queue and balances[account] < outline.enough:
-                    dry[account, outline[SLICE]] = balances[account]
-                    break
-                balances[account] += outline.net_flow
-        if dry:
-            wanted = slices.where(F.col(SLICE).isin(*{no for _, no in dry}))
-            closing = F.max_by("after", F.struct(*POSTING_ORDER))
-            replayed = _replay(_reopened(wanted, dry, "inner"))
-            balances.update(replayed.groupBy("customer_id").agg(closing).collect())
+    with scratch_scope(timeline.rows.sparkSession):
+        packs = stage(_packed_moves(timeline), "hot-accounts", partition_by=[SLICE])
+        outlines = packs.groupBy(*_ACCOUNT_SLICE, "opening").agg(
+            F.max("enough").alias("enough"), F.sum("net_flow").alias("net_flow")
+        )
+        for outline in sorted(outlines.collect()):
+            balances[outline.customer_id] = outline.opening
+            waiting[outline.customer_id].append(outline)
+
+        while any(waiting.values()):
+            dry = {}
+            for account, slices in waiting.items():
+                while slices:
+                    outline = slices.popleft()
+                    openings[account, outline[SLICE]] = balances[account]
+                    if slices and balances[account] < outline.enough:
+                        dry[account, outline[SLICE]] = balances[account]
+                        break
+                    balances[account] += outline.net_flow
+            if dry:
+                balances.update(_closing_balances(packs, dry))
     return openings
+
+
+def _packed_moves(timeline: Timeline) -> DataFrame:
+    """Hot slices as ordered arrays of moves, with the slice opening that is enough for each."""
+    in_order = Window.partitionBy(*_ACCOUNT_SLICE).orderBy(*POSTING_ORDER)
+    progress = {"place": F.row_number().over(in_order), "flow": F.sum("move").over(in_order)}
+    pack_no = F.floor(F.col("place") / _MOVES_PER_PACK).alias("pack_no")
+    return (
+        timeline.shuffled(timeline.hot_rows)
+        .withColumns(progress)
+        .groupBy(*_ACCOUNT_SLICE, "opening", pack_no)
+        .agg(
+            F.sort_array(F.collect_list(F.struct("place", "move")))["move"].alias("moves"),
+            F.sum("move").alias("net_flow"),
+            (-F.min("flow")).alias("enough"),
+        )
+    )
+
+
+def _closing_balances(packs: DataFrame, openings: Openings) -> dict[str, int]:
+    """Where each account's one slice in ``openings`` closes."""
+
+    def close(slice_packs: pa.Table) -> pa.Table:
+        balance = slice_packs["opening"][0].as_py()
+        for index in np.argsort(slice_packs["pack_no"]):
+            moves = slice_packs["moves"][index].values.to_numpy().tolist()
+            balance = reduce(_post, moves, balance)
+        return pa.table({"customer_id": slice_packs["customer_id"][:1], "closing": [balance]})
+
+    wanted = packs.where(F.col(SLICE).isin(*{number for _, number in openings}))
+    accounts = _reopened(wanted, openings, "inner").groupBy("customer_id")
+    return dict(accounts.applyInArrow(close, "customer_id string, closing long").collect())
+
+
+def _reopened(rows: DataFrame, openings: Openings, how: str) -> DataFrame:
+    """``rows`` with ``opening`` replaced on the slices in ``openings``, a bounded number."""
+    table = pa.Table.from_pylist(
+        [{"customer_id": key, SLICE: no, "known": paise} for (key, no), paise in openings.items()]
+    )
+    joined = rows.join(F.broadcast(rows.sparkSession.createDataFrame(table)), _ACCOUNT_SLICE, how)
+    return joined.withColumn("opening", F.coalesce("known", "opening")).drop("known")

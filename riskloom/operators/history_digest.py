@@ -3,7 +3,7 @@
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from riskloom.functions.clock import SPANS, epoch_second
@@ -17,7 +17,7 @@ from riskloom.operators.timeline import Timeline
 from riskloom.rules import DEFAULT_RULES, FeatureRules
 from riskloom.sources.scratch import stage
 
-# No window is longer than a period, so a request's windows lie in its own period and the one before.
+# No window is longer than a period, so a window reaches at most into the period before.
 _PERIOD_SECONDS = max(SPANS.values())
 _PAIR = ["customer_id", "merchant_name"]
 
@@ -45,7 +45,9 @@ class HistoryDigest:
         so_far = Timeline.of(timed, ["customer_id"], TIME_ORDER).measure(
             RunningMoments("older", "amount")
         )
-        state = F.struct(*Moments.stored_as("older"), F.struct(*PREVIOUS.columns).alias("older_last"))
+        last_row = F.struct(*PREVIOUS.columns).alias("older_last")
+        # The struct starts with the row count, so the greatest state is the latest one.
+        state = F.struct(*Moments.stored_as("older"), last_row)
         customers = so_far.groupBy("customer_id", "period").agg(F.max(state).alias("state"))
         merchants = detail.groupBy("merchant_name", "period").agg(
             F.count("*").alias("visits"), F.sum("amount").alias("takings")
@@ -61,24 +63,16 @@ class HistoryDigest:
         rules: FeatureRules = DEFAULT_RULES,
     ) -> DataFrame:
         """The same rows as ``history_features`` gives for these valid requests."""
-        start, end = requests.agg(or_zero(F.min(_period())) - 1, or_zero(F.max(_period()))).first()
+        reach = (or_zero(F.min(_period())) - 1, or_zero(F.max(_period())))
+        start, end = requests.agg(*reach).first()
         recent = self.detail.where(F.col("period").between(start, end))
         of_customers, at_merchants = (
             stage(lookup_join(recent, requests.select(key).distinct(), key, "left_semi"), "recent")
             for key in _PAIR
         )
         rows = look_back(requests, of_customers, keep, rules, at_merchants)
-
-        older = F.col("period") < start
-        states = self.customers.where(older).groupBy("customer_id").agg(F.max("state").alias("state"))
-        trade = (
-            self.merchants.where(older)
-            .groupBy("merchant_name")
-            .agg(F.sum("visits").alias("visits"), F.sum("takings").alias("takings"))
-        )
-        visited = self.first_visits.where(F.col("first_visit") < start * _PERIOD_SECONDS)
-        rows = lookup_join(rows, states.select("customer_id", "state.*"), "customer_id", source=requests)
-        rows = lookup_join(rows, trade, "merchant_name", source=requests).join(visited, _PAIR, "left")
+        for keys, summary in self._summaries_before(start, requests):
+            rows = lookup_join(rows, summary, keys, source=requests)
 
         whole_history = {
             **Moments.stored_as("older").merge(Moments.stored_as("amounts")).columns("amounts"),
@@ -89,6 +83,25 @@ class HistoryDigest:
         }
         return finish_features(rows.withColumns(whole_history), keep, rules)
 
+    def _summaries_before(
+        self, period: int, requests: DataFrame
+    ) -> list[tuple[list[str], DataFrame]]:
+        """What was known when ``period`` began: per customer, per merchant and per pair."""
+
+        def older(summary: DataFrame, key: str) -> GroupedData:
+            wanted = requests.select(key).distinct()
+            return summary.where(F.col("period") < period).join(wanted, key).groupBy(key)
+
+        states = older(self.customers, "customer_id").agg(F.max("state").alias("state"))
+        trade = older(self.merchants, "merchant_name").agg(
+            F.sum("visits").alias("visits"), F.sum("takings").alias("takings")
+        )
+        return [
+            (["customer_id"], states.select("customer_id", "state.*")),
+            (["merchant_name"], trade),
+            (_PAIR, self.first_visits.where(F.col("first_visit") < period * _PERIOD_SECONDS)),
+        ]
+
 
 def _period() -> Column:
     return F.floor(epoch_second("timestamp") / _PERIOD_SECONDS)

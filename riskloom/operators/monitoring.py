@@ -7,7 +7,6 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from riskloom.functions.clock import calendar_date
-from riskloom.functions.json_values import is_object, json_document
 from riskloom.functions.numeric import or_zero, ratio
 from riskloom.functions.verdicts import is_flagged, risk_level
 from riskloom.operators.copies import once_each
@@ -15,10 +14,8 @@ from riskloom.operators.metrics import judged, quality
 from riskloom.operators.scoring import with_prediction
 from riskloom.operators.skew import lookup_join
 from riskloom.operators.trees import TreeModel
-from riskloom.schemas import FEATURE_NAMES, TRAINING_METRICS
 from riskloom.sources.scratch import stage
 
-_HEADLINE_SCORES = ("roc_auc", "precision", "recall", "f1")
 _AUDITED_FEATURES = (
     "amount",
     "amount_zscore",
@@ -46,7 +43,9 @@ def outcomes_by_risk_level(scores: DataFrame, groups: Sequence[str]) -> DataFram
     return levels.withColumns(shares)
 
 
-def recall_by_scenario(scores: DataFrame, transactions: DataFrame, groups: Sequence[str]) -> DataFrame:
+def recall_by_scenario(
+    scores: DataFrame, transactions: DataFrame, groups: Sequence[str]
+) -> DataFrame:
     """For each ``fraud_type``: the fraud that was scored, how much was caught and what was lost."""
     cases = judged(scores).where("is_fraud").select(*groups, "transaction_id", "probability")
     details = once_each(transactions, "fraud_type", "amount")
@@ -71,8 +70,9 @@ def quality_by_customer_type(
     owners = once_each(transactions, "customer_id")
     typed = lookup_join(owners, types, "customer_id", "inner", source=transactions)
     segments = [*groups, "customer_type"]
-    cases = lookup_join(scores, typed, "transaction_id").select(*segments, "probability", "is_fraud")
-    return quality(stage(cases, "segments"), segments).select(
+    cases = lookup_join(scores, typed, "transaction_id")
+    joined_once = stage(cases.select(*segments, "probability", "is_fraud"), "segments")
+    return quality(joined_once, segments).select(
         *segments, "row_count", "fraud_count", "precision", "recall", "roc_auc", "pr_auc"
     )
 
@@ -93,14 +93,15 @@ def riskiest_per_day(scored: DataFrame, customers: DataFrame, size: int = 10) ->
 def spot_check(
     features: DataFrame, model: TreeModel, size: int = 10, include_fraud: bool = True
 ) -> DataFrame:
-    """The model's verdict on the first ``size // 2`` rows of each class, and how many it got right."""
+    """The model's verdict on the first ``size // 2`` rows of each class, and its hit rate."""
     samples = (
         features.where(F.col("is_fraud") == label)
         .orderBy("transaction_id", "txn_sequence")
         .limit(size // 2)
         for label in ([True, False] if include_fraud else [False])
     )
-    scored = with_prediction(reduce(DataFrame.unionByName, samples), model)
+    # The shuffle keeps Spark from moving the scoring in front of the limits.
+    scored = with_prediction(reduce(DataFrame.unionByName, samples).repartition(1), model)
     correct = is_flagged(F.col("probability")) == F.col("is_fraud")
     checked = F.struct(
         "transaction_id",
@@ -117,31 +118,3 @@ def spot_check(
         F.avg(correct.cast("int")).alias("share_correct"),
     )
     return totals.select(F.inline("checked"), "tested", "share_correct")
-
-
-def as_metrics_document(quality: DataFrame) -> DataFrame:
-    """Add what a stored metrics record has besides its scores: the matrix and the feature list."""
-    matrix = F.array(
-        F.array("true_negatives", "false_positives"), F.array("false_negatives", "true_positives")
-    )
-    return quality.withColumns(
-        {
-            "confusion_matrix": matrix,
-            "num_features": F.lit(len(FEATURE_NAMES)),
-            "feature_columns": F.lit(list(FEATURE_NAMES)),
-        }
-    )
-
-
-def describe_saved_models(saved_models: DataFrame) -> DataFrame:
-    """Each training run's headline scores and date. A damaged document counts as an empty one."""
-    text = F.col("metrics_json")
-    metrics = F.from_json(F.when(is_object(json_document(text)), text), TRAINING_METRICS)
-    return saved_models.withColumn("metrics", metrics).select(
-        "model_name",
-        "model_file",
-        F.lit(len(FEATURE_NAMES)).alias("num_features"),
-        F.lit(",".join(FEATURE_NAMES)).alias("feature_names"),
-        *(or_zero(f"metrics.{name}").alias(name) for name in _HEADLINE_SCORES),
-        F.coalesce("metrics.training_date", F.lit("unknown")).alias("training_date"),
-    )

@@ -5,18 +5,16 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from riskloom.functions.columns import named
 from riskloom.functions.json_values import (
-    elements,
     is_object,
     is_string,
     json_document,
-    member,
+    list_under,
+    members,
     read_as,
-    spelling,
 )
 from riskloom.operators.requests import field_faults, names_of_failed
-from riskloom.schemas import REQUEST_FIELDS, TEXT
+from riskloom.schemas import REQUEST_FIELDS, REQUIRED_REQUEST_FIELDS, TEXT
 
 SINGLE, BATCH = "single", "batch"
 
@@ -28,40 +26,43 @@ def payload_items(payloads: DataFrame, keep: Sequence[str] = ("payload_id",)) ->
     ``item_no`` 0, and an empty list gives one valid row with a null ``item_no``, so that every
     payload appears. A missing or unreadable field is null. ``fault`` says what is wrong.
     """
-    document, item, fields = F.col("document"), F.col("item"), REQUEST_FIELDS.names
-    listed = F.when(F.col("kind") == BATCH, elements(member(document, "transactions"))).when(
-        (F.col("kind") == SINGLE) & is_object(document), F.array(document)
-    )
-    items = (
-        payloads.withColumn("document", json_document(F.col("body")))
-        .withColumn("items", listed)
-        .withColumn("is_readable", F.col("items").isNotNull())
-        .select(*keep, "is_readable", F.posexplode_outer("items").alias("index", "item"))
-    )
-    item_no = F.when(F.col("is_readable"), F.col("index") + 1).otherwise(0)
-    members = items.select(
+    item, fields = F.col("item"), REQUEST_FIELDS.names
+    items = _split_into_items(payloads, keep).select(
         *keep,
-        item_no.alias("item_no"),
-        is_object(item).alias("is_request"),
-        *(member(item, name).alias(f"{name}_json") for name in fields),
+        "item_no",
+        members(item, fields).alias("sent"),
+        members(item, fields, "string").alias("spelt"),
     )
-    spelt = members.withColumns({f"{name}_text": spelling(F.col(f"{name}_json")) for name in fields})
 
     values, faults = {}, field_faults()
     for field in REQUEST_FIELDS:
-        text = F.col(f"{field.name}_text")
+        name, text = field.name, F.col("spelt")[field.name]
         if field.dataType == TEXT:
-            values[field.name] = F.when(is_string(F.col(f"{field.name}_json")), text)
+            values[name] = F.when(is_string(F.col("sent")[name]), text)
         else:
-            values[field.name] = read_as(text, field.dataType)
-        unreadable = text.isNotNull() & F.col(field.name).isNull()
-        faults[field.name] = unreadable | faults.get(field.name, F.lit(False))
+            values[name] = read_as(text, field.dataType)
+        if name not in REQUIRED_REQUEST_FIELDS.names:
+            unreadable = text.isNotNull() & F.col(name).isNull()
+            faults[name] = unreadable | faults.get(name, F.lit(False))
 
     fault = (
         F.when(F.col("item_no").isNull(), "")
         .when(F.col("item_no") == 0, "unreadable body")
-        .when(~F.col("is_request"), "not an object")
+        .when(F.col("sent").isNull(), "not an object")
         .otherwise(names_of_failed(faults))
     )
-    checked = spelt.select("*", *named(values)).select(*keep, "item_no", *fields, fault.alias("fault"))
+    checked = items.withColumns(values).select(*keep, "item_no", *fields, fault.alias("fault"))
     return checked.withColumn("is_valid", F.col("fault") == "")
+
+
+def _split_into_items(payloads: DataFrame, keep: Sequence[str]) -> DataFrame:
+    document, kind = F.col("document"), F.col("kind")
+    single = F.when((kind == SINGLE) & is_object(document), F.array(document))
+    listed = F.when(kind == BATCH, list_under(document, "transactions")).otherwise(single)
+    return (
+        payloads.withColumn("document", json_document(F.col("body")))
+        .withColumn("items", listed)
+        .withColumn("is_readable", F.col("items").isNotNull())
+        .select(*keep, "is_readable", F.posexplode_outer("items").alias("index", "item"))
+        .withColumn("item_no", F.when(F.col("is_readable"), F.col("index") + 1).otherwise(0))
+    )

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from riskloom.functions.clock import epoch_second
+from riskloom.functions.columns import Columns
 from riskloom.functions.numeric import Moments, flag, sample_std
 from riskloom.operators.running import RunningMoments, RunningSums
 from riskloom.operators.skew import lookup_join
@@ -72,7 +73,7 @@ def with_known_merchant_profile(transactions: DataFrame) -> DataFrame:
     )
 
 
-def customer_profile_columns(amounts: Moments) -> dict:
+def customer_profile_columns(amounts: Moments) -> Columns:
     """The customer profile that goes with the moments of a customer's ``amounts``."""
     return {
         "customer_total_txns": amounts.size,
@@ -83,7 +84,8 @@ def customer_profile_columns(amounts: Moments) -> dict:
 
 def with_known_profiles(transactions: DataFrame) -> DataFrame:
     """Each row with its customer's and merchant's profile up to the row's second."""
-    timeline = Timeline.of(with_second(transactions), ["customer_id"], TIME_ORDER, whole_seconds=True)
+    rows = with_second(transactions)
+    timeline = Timeline.of(rows, ["customer_id"], TIME_ORDER, whole_seconds=True)
     known = timeline.measure(RunningMoments("amounts", "amount"), widen=with_known_merchant_profile)
     amounts = Moments.stored_as("amounts")
     return known.withColumns(customer_profile_columns(amounts)).drop("second", *amounts)

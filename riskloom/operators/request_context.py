@@ -26,8 +26,8 @@ def with_context(requests: DataFrame) -> DataFrame:
     The clock is ``received_at``. A request sees itself and those that arrived before it.
     """
     rows = requests.drop(*CONTEXT.names)
-    timeline = Timeline.of(with_second(rows, "received_at"), ["customer_id"], ["second", *ARRIVAL_ORDER])
-    measured = timeline.measure(
+    timed = with_second(rows, "received_at")
+    measured = Timeline.of(timed, ["customer_id"], ["second", *ARRIVAL_ORDER]).measure(
         Previous("previous", ("second", "city")), MERCHANT_SEEN, velocity(["24h"])
     )
     novelty = {

@@ -11,7 +11,6 @@ from dataclasses import replace
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from riskloom.functions.clock import SPANS
 from riskloom.functions.columns import Columns, named, typed
 from riskloom.functions.feature_columns import payment_columns
 from riskloom.functions.numeric import Moments, flag, or_zero
@@ -34,7 +33,7 @@ from riskloom.schemas import FEATURES
 HISTORY_COLUMNS = ("transaction_id", "customer_id", "timestamp", "amount", "merchant_name", "city")
 
 _ORDER = ("second", "timestamp", "is_request", "transaction_id")
-_BOOKED = "NOT is_request"
+_CITY_SEEN = LastSeen("city_seen", "city")
 
 
 def history_features(
@@ -43,7 +42,7 @@ def history_features(
     keep: Sequence[str] = ("request_id",),
     rules: FeatureRules = DEFAULT_RULES,
 ) -> DataFrame:
-    """The columns ``keep`` and the features each valid request would get as the next transaction."""
+    """The columns ``keep`` and the features of each valid request as the next transaction."""
     return finish_features(look_back(requests, transactions, keep, rules), keep, rules)
 
 
@@ -65,29 +64,26 @@ def look_back(
         "balance_after",
         *named(payment_columns(rules)),
     )
-    booked = {
-        f"booked_{name}": F.when(F.expr(_BOOKED), F.col(name))
-        for name in ("amount", "merchant_name", "city")
-    }
     events = _interleave(transactions, payments.select(*HISTORY_COLUMNS, own.alias("own")))
-    by_customer = Timeline.of(events.withColumns(booked), ["customer_id"], _ORDER).measure(
-        replace(PREVIOUS, among=_BOOKED),
-        replace(MERCHANT_SEEN, among=_BOOKED),
-        LastSeen("city_seen", "city", among=_BOOKED),
-        replace(MERCHANTS_7D, value="booked_merchant_name"),
-        replace(CITIES_7D, value="booked_city"),
+    by_customer = Timeline.of(events, ["customer_id"], _ORDER).measure(
+        *(
+            replace(measure, among="NOT is_request")
+            for measure in (PREVIOUS, MERCHANT_SEEN, MERCHANTS_7D, _CITY_SEEN, CITIES_7D)
+        ),
         velocity(VELOCITY_SPANS, ["30d"], "booked_amount"),
         RunningMoments("amounts", "booked_amount"),
     )
+    customers = by_customer.where("is_request").drop(*keep).select("*", "own.*")
 
     at_merchants = transactions if merchant_transactions is None else merchant_transactions
     events = _interleave(at_merchants, payments.select(*HISTORY_COLUMNS, "request_id"))
-    by_merchant = Timeline.of(events.dropna(subset="merchant_name"), ["merchant_name"], _ORDER)
-    sums = {"merchant_visits": flag(F.expr(_BOOKED)), "merchant_takings": booked["booked_amount"]}
-    merchants = by_merchant.measure(RunningSums(sums)).where("is_request").select("request_id", *sums)
+    booked = F.col("booked_amount")
+    sums = {"merchant_visits": flag(booked.isNotNull()), "merchant_takings": booked}
+    by_merchant = Timeline.of(events, ["merchant_name"], _ORDER).measure(RunningSums(sums))
+    merchants = by_merchant.where("is_request").select("request_id", *sums)
 
-    customers = by_customer.where("is_request").drop(*keep).select("*", "own.*")
-    return customers.join(merchants, "request_id")
+    # Both sides have a row per request, so neither is worth broadcasting.
+    return customers.join(merchants.hint("merge"), "request_id")
 
 
 def finish_features(looked_back: DataFrame, keep: Sequence[str], rules: FeatureRules) -> DataFrame:
@@ -105,14 +101,16 @@ def finish_features(looked_back: DataFrame, keep: Sequence[str], rules: FeatureR
     for span in VELOCITY_SPANS:
         with_itself[f"txn_count_{span}"] = F.col(f"txn_count_{span}") + 1
         with_itself[f"amount_sum_{span}"] = F.col(f"amount_sum_{span}") + amount
-    for count, seen in ((MERCHANTS_7D.name, MERCHANT_SEEN.name), (CITIES_7D.name, "city_seen")):
-        already_counted = flag(F.col("second") - F.col(seen) <= SPANS["7d"])
-        with_itself[count] = F.col(count) + 1 - already_counted
+    for distinct, seen in ((MERCHANTS_7D, MERCHANT_SEEN), (CITIES_7D, _CITY_SEEN)):
+        already_counted = flag(F.col("second") - F.col(seen.name) <= distinct.seconds)
+        with_itself[distinct.name] = F.col(distinct.name) + 1 - already_counted
     featured = looked_back.withColumns(with_itself).withColumns(history_columns(rules))
     return featured.selectExpr(*keep, *typed(FEATURES))
 
 
 def _interleave(transactions: DataFrame, requests: DataFrame) -> DataFrame:
-    history = transactions.select(*HISTORY_COLUMNS, F.lit(False).alias("is_request"))
+    history = transactions.select(
+        *HISTORY_COLUMNS, F.col("amount").alias("booked_amount"), F.lit(False).alias("is_request")
+    )
     asked = requests.withColumn("is_request", F.lit(True))
     return with_second(history.unionByName(asked, allowMissingColumns=True))

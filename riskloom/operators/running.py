@@ -1,7 +1,7 @@
 """Measures over everything that came before a row, or over its whole key."""
 
 from collections.abc import Mapping, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
@@ -69,7 +69,8 @@ class LastSeen(Measure):
     def context(self, timeline: Timeline) -> DataFrame:
         latest, before = F.max(self._sighting), timeline.earlier_slices(self.value)
         sightings = timeline.per_slice({self._sighting: latest}, self.value)
-        return sightings.withColumn(self._sighting, latest.over(before)).dropna(subset=self._sighting)
+        earlier = sightings.withColumn(self._sighting, latest.over(before))
+        return earlier.dropna(subset=self._sighting)
 
     def marks(self, timeline: Timeline) -> Columns:
         earlier = timeline.same_value(self.value).rowsBetween(Window.unboundedPreceding, -1)
@@ -87,9 +88,8 @@ class KeyTotals(Measure):
     aggregates: Mapping[str, Column]
 
     def context(self, timeline: Timeline) -> DataFrame:
-        slices = F.sequence(F.min(SLICE), F.max(SLICE)).alias(SLICE)
-        totals = timeline.hot_rows.groupBy(*timeline.keys).agg(slices, *named(self.aggregates))
-        return totals.withColumn(SLICE, F.explode(SLICE))
+        totals = timeline.hot_rows.groupBy(*timeline.keys).agg(*named(self.aggregates))
+        return totals.withColumn(SLICE, F.explode(timeline.all_slices()))
 
     def windows(self, timeline: Timeline) -> Columns:
         whole = timeline.in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
@@ -149,7 +149,7 @@ class RunningMoments(Measure):
         return _with_rest_of_second(earlier, timeline, moments)
 
     def marks(self, timeline: Timeline) -> Columns:
-        return self._origin(timeline.whole_slice.orderBy(*timeline.order))
+        return self._origin(replace(timeline, tie_break=()).in_order)
 
     def windows(self, timeline: Timeline) -> Columns:
         return self._sums(timeline.so_far)

@@ -7,7 +7,7 @@ from fractions import Fraction
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from riskloom.functions.columns import Columns
+from riskloom.functions.columns import Columns, not_after
 from riskloom.functions.draws import Draws
 from riskloom.operators.copies import once_each
 from riskloom.operators.running import Place
@@ -56,14 +56,15 @@ def with_fraud_plan(
     them are skipped and not replaced; the others are given a scenario.
     """
     draws = Draws(seed)
-    drawn = _in_exact_sample(transactions, Fraction(str(rate)), draws)
+    ticket = {"ticket": draws.uniform("target")}
+    drawn = _holds_winning_ticket(transactions.withColumns(ticket), Fraction(str(rate)))
     unfit = F.col("is_credit") | F.col("is_fraud").eqNullSafe(True)
     plan = {
         "drawn": drawn,
         "skipped": drawn & unfit,
         "planned_type": F.when(drawn & ~unfit, draws.weighted("scenario", shares)),
     }
-    return once_each(transactions).withColumns(plan)
+    return once_each(transactions).withColumns(ticket).withColumns(plan).drop(*ticket)
 
 
 def plant_fraud(planned: DataFrame, seed: int = SEED) -> DataFrame:
@@ -125,27 +126,26 @@ def _at_least_zero(value: Column) -> Column:
     return F.when(value < 0, 0.0).otherwise(value)
 
 
-def _in_exact_sample(transactions: DataFrame, rate: Fraction, draws: Draws) -> Column:
-    """A predicate that holds for exactly ``floor(rate * n)`` of the ``n`` distinct ids.
+def _holds_winning_ticket(rows: DataFrame, rate: Fraction) -> Column:
+    """A predicate for the lowest ``floor(rate * n)`` tickets of the ``n`` distinct transactions.
 
-    Every id draws a ticket and the lowest tickets win. Only tickets low enough to stand a chance
-    are ranked, and only the last winner is fetched, so the table is neither sorted nor joined.
+    Only tickets low enough to stand a chance are ranked, and only the last winner is fetched, so
+    the table is neither sorted nor joined.
     """
     if not 0 <= rate <= 1:
         raise ValueError(f"The fraud rate must lie between 0 and 1, not {float(rate)}")
-    ids = transactions.select("transaction_id")
-    total = ids.distinct().count()
+    total = rows.select("transaction_id").distinct().count()
     winners = math.floor(total * rate)
     if winners == 0:
         return F.lit(False)
 
-    ticket = draws.uniform("target")
+    order = ["ticket", "transaction_id"]
+    # Six standard deviations of slack; in the rare case that this is too little, it is doubled.
     reach = (winners + 6 * math.sqrt(winners) + 20) / total
     while True:
-        tickets = ids.withColumn("ticket", ticket).where(F.col("ticket") < reach)
-        ranking = Timeline.of(tickets.distinct(), [], ["ticket", "transaction_id"], source=tickets)
-        last = ranking.measure(Place("place")).where(F.col("place") == winners).first()
-        if last is not None:
-            on_the_edge = (ticket == last.ticket) & (F.col("transaction_id") <= last.transaction_id)
-            return (ticket < last.ticket) | on_the_edge
+        low = rows.select(*order).where(F.col("ticket") < reach)
+        ranked = Timeline.of(low.distinct(), [], order, source=low).measure(Place("place"))
+        last_winner = ranked.where(F.col("place") == winners).first()
+        if last_winner is not None:
+            return not_after(last_winner, order)
         reach *= 2

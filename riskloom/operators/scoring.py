@@ -59,7 +59,8 @@ def answer_payloads(payloads: DataFrame, model: TreeModel) -> DataFrame:
     row, so none is larger than the body that it came from.
     """
     keep = ("payload_id", "kind", "item_no", "is_valid", "fault", "transaction_id")
-    items = payload_items(payloads, keep[:2])
+    # Shuffling before the parse, not after it, also spreads a few well-compressed files.
+    items = payload_items(payloads.repartition("payload_id"), keep[:2])
     responses = respond(stand_in_features(items, keep), model, keep)
 
     item_no, accepted = F.col("item_no"), F.bool_and("is_valid")

@@ -24,8 +24,6 @@ CLONING_GAP = HOUR
 # This many payments within an hour make a burst.
 BURST_SIZE = 4
 
-_SCREENED = ("customer_id", "timestamp", "amount", "merchant_name", "city", "device_id", "is_credit")
-
 
 def high_amounts(transactions: DataFrame, rules: FeatureRules = DEFAULT_RULES) -> DataFrame:
     """Transactions far above their customer's mean, with the customer's last 24 hours."""
@@ -41,8 +39,9 @@ def high_amounts(transactions: DataFrame, rules: FeatureRules = DEFAULT_RULES) -
 
 def scenario_alerts(transactions: DataFrame, rules: FeatureRules = DEFAULT_RULES) -> DataFrame:
     """A row for each debit and each fraud scenario whose marks it bears. Labels play no part."""
-    timeline = customer_timeline(once_each(transactions, *_SCREENED), source=transactions)
-    measured = timeline.measure(
+    places = ("merchant_name", "city", "device_id")
+    rows = once_each(transactions, "customer_id", "timestamp", "amount", "is_credit", *places)
+    measured = customer_timeline(rows, source=transactions).measure(
         PREVIOUS,
         MERCHANT_SEEN,
         LastSeen("device_seen", "device_id"),

@@ -5,6 +5,8 @@ The unit of work is a *slice*: half of an even shuffle partition, but never fewe
 slices, which bounds everything that is collected or broadcast about its hot keys.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -17,6 +19,9 @@ SAMPLES_PER_SLICE = 64
 # A key is hot once it would fill this many slices.
 HOT_SLICES = 2
 
+# Salts are cheap, and many small pieces hash to partitions more evenly than a few large ones.
+_SALTS_PER_SLICE = 4
+
 
 def slice_sample(rows: DataFrame) -> tuple[DataFrame, int] | None:
     """A bounded sample of ``rows``, and how many sampled rows stand for one slice.
@@ -35,9 +40,14 @@ def slice_sample(rows: DataFrame) -> tuple[DataFrame, int] | None:
     return rows.sample(per_slice / slice_rows, seed=0), per_slice
 
 
-def hot_keys(rows: DataFrame, key: str) -> DataFrame | None:
-    """The hot values of ``key`` (``_hot_key``) and the slices that each fills (``_ways``), if any."""
-    sampled = slice_sample(rows.select(F.col(key).alias("_hot_key")))
+def key_hash(keys: Sequence[str | Column]) -> Column:
+    """A short stand-in for a key. A collision only makes an ordinary key count as hot."""
+    return F.xxhash64(F.lit(0), *keys)
+
+
+def hot_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame | None:
+    """The hash of each hot key (``_hot_key``) and the slices that it fills (``_ways``), if any."""
+    sampled = slice_sample(rows.select(key_hash(keys).alias("_hot_key")))
     if sampled is None:
         return None
     sample, per_slice = sampled
@@ -49,12 +59,12 @@ def hot_keys(rows: DataFrame, key: str) -> DataFrame | None:
 def lookup_join(
     rows: DataFrame,
     lookup: DataFrame,
-    key: str,
+    on: str | Sequence[str],
     how: str = "left",
     *,
     source: DataFrame | None = None,
 ) -> DataFrame:
-    """Join ``rows`` to a ``lookup`` that has one row per ``key``, spreading hot keys over tasks.
+    """Join ``rows`` to a ``lookup`` that has one row per key, spreading hot keys over tasks.
 
     The lookup grows with the data, so Spark is left to broadcast it only when it is small. Its
     adaptive skew handling passes over a join that reuses an aggregate's partitioning, as a join
@@ -63,17 +73,18 @@ def lookup_join(
 
     ``source`` is a cheaper table with the same spread of keys, to sample in place of ``rows``.
     """
-    hot = hot_keys(rows if source is None else source, key)
+    keys = [on] if isinstance(on, str) else list(on)
+    hot = hot_keys(rows if source is None else source, keys)
+
+    def salted(side: DataFrame, salt: Column) -> DataFrame:
+        sized = side.join(F.broadcast(hot), key_hash(keys) == F.col("_hot_key"), "left")
+        return sized.select(*side.columns, salt.alias("_salt"))
+
     if hot is None:
-        joined = rows.join(lookup, key, how)
+        joined = rows.join(lookup, keys, how)
     else:
-        ways = F.coalesce("_ways", F.lit(1))
-        spread = _salted(rows, key, hot, F.spark_partition_id() % ways)
-        repeated = _salted(lookup, key, hot, F.explode(F.sequence(F.lit(0), ways - 1)))
-        joined = spread.join(repeated, [key, "_salt"], how).drop("_salt")
+        ways = F.coalesce(F.col("_ways") * _SALTS_PER_SLICE, F.lit(1))
+        spread = salted(rows, F.spark_partition_id() % ways)
+        repeated = salted(lookup, F.explode(F.sequence(F.lit(0), ways - 1)))
+        joined = spread.join(repeated, [*keys, "_salt"], how).drop("_salt")
     return joined.select(*dict.fromkeys(rows.columns + joined.columns))
-
-
-def _salted(side: DataFrame, key: str, hot: DataFrame, salt: Column) -> DataFrame:
-    sized = side.join(F.broadcast(hot), F.col(key).eqNullSafe(F.col("_hot_key")), "left")
-    return sized.select(*side.columns, salt.alias("_salt"))

@@ -6,6 +6,7 @@ from fractions import Fraction
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from riskloom.functions.columns import Columns, not_after
 from riskloom.functions.draws import Draws
 from riskloom.functions.numeric import ratio
 from riskloom.operators.running import KeyTotals, Place
@@ -42,23 +43,32 @@ def labelled(rows: DataFrame) -> DataFrame:
 
 
 def with_stratified_split(
-    rows: DataFrame, shares: SplitShares = DEFAULT_SHARES, seed: int = SEED
+    rows: DataFrame,
+    shares: SplitShares = DEFAULT_SHARES,
+    seed: int = SEED,
+    copy_number: str | None = None,
 ) -> DataFrame:
     """The labelled rows with a random ``split`` that has the exact shares within each class.
 
     Copies of a transaction draw the same ticket, so they stay together unless a boundary falls
-    between them. In a feature table their ``txn_sequence`` then decides.
+    between them. If the column ``copy_number`` tells them apart, only the tickets are ranked: rows
+    are then compared with the last ticket of each part, and are not shuffled at all.
     """
     tickets = labelled(rows).withColumn("ticket", Draws(seed).uniform("split"))
-    order = ["ticket", "transaction_id", *({"txn_sequence"} & set(rows.columns))]
-    sizes, place = shares.class_sizes(F.col("size")), F.col("place")
-    split = (
-        F.when(place <= sizes[TEST], TEST)
-        .when(place <= sizes[TEST] + sizes[VALIDATION], VALIDATION)
-        .otherwise(TRAIN)
-    )
+    order = ["ticket", "transaction_id", *([copy_number] if copy_number else [])]
     ranked = _ranked(Timeline.of(tickets, ["is_fraud"], order))
-    return ranked.select(*rows.columns, split.alias("split"))
+    sizes = shares.class_sizes(F.col("size"))
+    ends = {TEST: sizes[TEST], VALIDATION: sizes[TEST] + sizes[VALIDATION]}
+    divided = ranked.withColumn("split", _part_by_place(ends, rest=TRAIN))
+    if copy_number is None:
+        return divided.select(*rows.columns, "split")
+
+    last_rows = divided.where(F.col("place").isin(*ends.values()))
+    choices = (
+        F.when((F.col("is_fraud") == last.is_fraud) & not_after(last, order), last.split)
+        for last in sorted(last_rows.select("place", "is_fraud", "split", *order).collect())
+    )
+    return tickets.select(*rows.columns, F.coalesce(*choices, F.lit(TRAIN)).alias("split"))
 
 
 def with_time_split(
@@ -68,14 +78,12 @@ def with_time_split(
 
     ``source`` is the table that ``rows`` was derived from, as in :meth:`Timeline.of`.
     """
-    size, place = F.col("size"), F.col("place")
-    split = (
-        F.when(place <= _share_of(size, 1 - shares.test - shares.validation), TRAIN)
-        .when(place <= _share_of(size, 1 - shares.test), VALIDATION)
-        .otherwise(TEST)
-    )
+    ends = {
+        TRAIN: _share_of(F.col("size"), 1 - shares.test - shares.validation),
+        VALIDATION: _share_of(F.col("size"), 1 - shares.test),
+    }
     timeline = Timeline.of(labelled(rows), [], ["timestamp", "transaction_id"], source=source)
-    return _ranked(timeline).select(*rows.columns, split.alias("split"))
+    return _ranked(timeline).select(*rows.columns, _part_by_place(ends, rest=TEST).alias("split"))
 
 
 def stratified_split_sizes(rows: DataFrame, shares: SplitShares = DEFAULT_SHARES) -> DataFrame:
@@ -113,6 +121,12 @@ def _ranked(timeline: Timeline) -> DataFrame:
     return timeline.measure(Place("place"), KeyTotals({"size": F.count("*")}))
 
 
+def _part_by_place(ends: Columns, rest: str) -> Column:
+    """The first of the parts whose last place in ``ends`` the row has not passed."""
+    parts = (F.when(F.col("place") <= end, name) for name, end in ends.items())
+    return F.coalesce(*parts, F.lit(rest))
+
+
 def _share_of(count: Column, share: Fraction, round_half_up: bool = False) -> Column:
     scaled = count * (2 * share.numerator) + (share.denominator if round_half_up else 0)
     return F.call_function("div", scaled, F.lit(2 * share.denominator))
@@ -121,4 +135,5 @@ def _share_of(count: Column, share: Fraction, round_half_up: bool = False) -> Co
 def _with_fraud_weight(sizes: DataFrame) -> DataFrame:
     fraud = F.col("fraud_count")
     balancing = ratio(F.col("row_count") - fraud, fraud, otherwise=1.0)
-    return sizes.withColumn("fraud_weight", F.when(F.col("split") == TRAIN, balancing).otherwise(1.0))
+    weight = F.when(F.col("split") == TRAIN, balancing).otherwise(1.0)
+    return sizes.withColumn("fraud_weight", weight)

@@ -21,7 +21,7 @@ from pyspark.sql.types import ArrayType, StructType
 
 from riskloom.functions.clock import EXACT_TIME_FORMAT
 from riskloom.functions.columns import Columns, named
-from riskloom.operators.skew import HOT_SLICES, slice_sample
+from riskloom.operators.skew import HOT_SLICES, key_hash, slice_sample
 from riskloom.sources.scratch import stage
 
 SLICE = "_slice"
@@ -78,7 +78,7 @@ class Cuts:
         found = (
             sample.withColumn("_is_cut", ends_slice & is_hot)
             .where("_is_cut")
-            .select(F.to_json(F.struct(*keys, *order), _JSON_OPTIONS), _key_hash(keys))
+            .select(F.to_json(F.struct(*keys, *order), _JSON_OPTIONS), key_hash(keys))
             .collect()
         )
         if not found:
@@ -113,10 +113,6 @@ class Cuts:
         return F.transform(F.array(target), bisect)[0]
 
 
-def _key_hash(keys: Sequence[str]) -> Column:
-    return F.xxhash64(F.lit(0), *keys)
-
-
 @dataclass(frozen=True)
 class Timeline:
     """The rows of each key in a fixed order. Make one with :meth:`of`."""
@@ -172,8 +168,7 @@ class Timeline:
         rows, inputs = own.withColumn(_OWN, F.lit(True)), [each.inputs(self) for each in measures]
         if self.cuts:
             rows, inputs = self._with_context(rows, measures, inputs)
-        elif self.keys:
-            rows = rows.repartition(*self.keys)
+        rows = self.shuffled(rows)
         marks = [each.marks(self) for each in measures]
         if any(marks):
             rows = _extend(_extend(rows, inputs), marks)
@@ -183,13 +178,21 @@ class Timeline:
         given = set(own.columns) - {SLICE, *self.order}
         return rows.drop(*(name for name in rows.columns if name[0] == "_" and name not in given))
 
+    def shuffled(self, rows: DataFrame) -> DataFrame:
+        """``rows`` partitioned so that every slice lies in one partition."""
+        if self.cuts is None:
+            return rows.repartition(*self.keys) if self.keys else rows
+        # Spare partitions make it unlikely that two full slices hash to the same one.
+        usual = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        return rows.repartition(max(usual, 4 * len(self.cuts.points)), *self.partition)
+
     def _placed(self, rows: DataFrame) -> DataFrame:
         return rows.withColumn(SLICE, self.slice_at(*map(F.col, self.order)))
 
     def _with_context(
         self, rows: DataFrame, measures: Sequence[Measure], inputs: Sequence[Columns]
     ) -> tuple[DataFrame, list[Columns]]:
-        """Own and context rows shuffled into slices, and inputs that read either kind of row."""
+        """Own and context rows together, and inputs that read either kind of row."""
         fed = replace(self, rows=_extend(self.rows, inputs))
         address, either_kind = set(self.rows.columns), []
         for number, (each, own_inputs) in enumerate(zip(measures, inputs)):
@@ -203,9 +206,7 @@ class Timeline:
                     for name in carried
                 }
             )
-        # Spare partitions make it unlikely that two full slices hash to the same one.
-        usual = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-        return rows.repartition(max(usual, 4 * len(self.cuts.points)), *self.partition), either_kind
+        return rows, either_kind
 
     @property
     def partition(self) -> list[str]:
@@ -220,7 +221,7 @@ class Timeline:
     @cached_property
     def is_hot(self) -> Column:
         """Whether a row's key is cut into slices."""
-        return _key_hash(self.keys).isin(*self.cuts.key_hashes) if self.cuts else F.lit(False)
+        return key_hash(self.keys).isin(*self.cuts.key_hashes) if self.cuts else F.lit(False)
 
     @cached_property
     def hot_rows(self) -> DataFrame:
@@ -234,6 +235,15 @@ class Timeline:
         found = self.cuts.count_up_to([*map(F.col, self.keys), *position])
         return F.when(self.is_hot, found).otherwise(0)
 
+    def all_slices(self) -> Column:
+        """The numbers of all slices of a hot key, as an array."""
+        first = self.slice_at()
+        own_cuts = F.filter(
+            self.cuts.sorted_points,
+            lambda cut: key_hash([cut[name] for name in self.keys]) == key_hash(self.keys),
+        )
+        return F.sequence(first, first + F.size(own_cuts))
+
     def per_slice(self, aggregates: Mapping[str, Column], *groups: str | Column) -> DataFrame:
         """``aggregates`` for each slice of each hot key, further divided by ``groups``."""
         return self.hot_rows.groupBy(*self.keys, SLICE, *groups).agg(*named(aggregates))

@@ -18,6 +18,7 @@ from riskloom.operators.timeline import SLICE, Measure, Timeline
 _COUNT, _PEAK = "_count", "_peak"
 _SUM_PARTS = ("_fine", "_coarse", "_whole")
 _COARSE_STEPS = float(2**26)
+_EARLIER = (Window.unboundedPreceding, -1)
 
 
 @dataclass(frozen=True)
@@ -107,12 +108,14 @@ class TrailingDistinct(Measure):
 
     A value counts during *spells*: from a sighting that follows a gap longer than the window,
     until the last sighting before the next such gap has left the window. The count is the spells
-    opened less the spells closed, so no set of values is ever held.
+    opened less the spells closed, so no set of values is ever held. Only rows for which ``among``
+    holds are sightings.
     """
 
     name: str
     value: str
     seconds: int
+    among: str = "true"
 
     def inputs(self, timeline: Timeline) -> Columns:
         return {self.name: F.lit(None).cast("long")}
@@ -122,12 +125,12 @@ class TrailingDistinct(Measure):
         keys, clock = timeline.keys, timeline.clock
         position = [clock] if timeline.whole_seconds else timeline.order
         visits = (
-            timeline.hot_rows.where(F.col(self.value).isNotNull())
+            timeline.hot_rows.where(self._is_sighting)
             .groupBy(*keys, self.value, _block(timeline, self.seconds))
             .agg(F.min(F.struct(*position)).alias("_first"), F.max(clock).alias("_last"))
         )
         in_turn = Window.partitionBy(*keys, self.value).orderBy("_last")
-        opens, closes = self._spell_edges(F.col("_first")[clock], F.col("_last"), in_turn)
+        opens, closes = self._spell_edges(f"_first.{clock}", "_last", in_turn)
         edges = visits.withColumn("_steps", F.array(F.when(opens, 1), F.when(closes, -1)))
         steps = edges.withColumn(self.name, F.explode(F.array_compact("_steps")))
 
@@ -150,9 +153,9 @@ class TrailingDistinct(Measure):
         return changes.unionByName(carried, allowMissingColumns=True)
 
     def marks(self, timeline: Timeline) -> Columns:
-        clock = F.col(timeline.clock)
-        opens, closes = self._spell_edges(clock, clock, timeline.same_value(self.value))
-        counted = F.col(self.value).isNotNull() & ~timeline.is_hot
+        seen_at = f"if({self.among}, {timeline.clock}, NULL)"
+        opens, closes = self._spell_edges(seen_at, seen_at, timeline.same_value(self.value))
+        counted = self._is_sighting & ~timeline.is_hot
         return {
             f"_{self.name}_opens": F.when(counted & opens, 1).otherwise(F.col(self.name)),
             f"_{self.name}_closes": F.when(counted & closes, 1),
@@ -163,9 +166,16 @@ class TrailingDistinct(Measure):
         closed = F.sum(f"_{self.name}_closes").over(timeline.at_least_seconds_ago(self.seconds + 1))
         return {self.name: or_zero(opened) - or_zero(closed)}
 
-    def _spell_edges(self, first: Column, last: Column, turns: WindowSpec) -> tuple[Column, Column]:
+    @property
+    def _is_sighting(self) -> Column:
+        return F.col(self.value).isNotNull() & F.expr(self.among)
+
+    def _spell_edges(self, first: str, last: str, turns: WindowSpec) -> tuple[Column, Column]:
         """Whether sightings from ``first`` to ``last`` open a spell, and whether they close it."""
-        gaps = (first - F.lag(last).over(turns), F.lead(first).over(turns) - last)
+        gaps = (
+            F.expr(first) - F.last(F.expr(last), True).over(turns.rowsBetween(*_EARLIER)),
+            F.expr(f"lead({first}) IGNORE NULLS").over(turns) - F.expr(last),
+        )
         opens, closes = (F.coalesce(gap > self.seconds, F.lit(True)) for gap in gaps)
         return opens, closes
 

@@ -5,16 +5,18 @@ work in the JVM, but sixty trees already make a method too long to compile, whic
 slower.
 """
 
-import sys
 from collections.abc import Iterable, Iterator, Mapping, Sequence
 from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
-from pyspark import cloudpickle
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from riskloom.session import ship_with_tasks
+
+ship_with_tasks(__name__)
+
 Node = Mapping[str, object]
 Tree = Mapping[int, Node]
 FeatureValues = Mapping[str, np.ndarray]
@@ -22,14 +24,6 @@ FeatureValues = Mapping[str, np.ndarray]
 _ROOT = 0
 
 
-def ship_with_tasks(module_name: str) -> None:
-    """Send a module's code along with the tasks that use it, so executors need no installation."""
-    cloudpickle.register_pickle_by_value(sys.modules[module_name])
-
-
-ship_with_tasks(__name__)
-
-
 @dataclass(frozen=True)
 class TreeModel:
     """Trees in boosting order, each a mapping from node number to a row of the node table.

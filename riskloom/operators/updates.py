@@ -45,7 +45,7 @@ def newer_versions(stored: DataFrame, updates: DataFrame) -> DataFrame:
         .agg(F.max_by(F.struct(*updates.columns), version).alias("row"))
         .select("row.*")
     )
-    held = stored.select(
+    held = stored.join(updates.select("transaction_id").distinct(), "transaction_id").select(
         "transaction_id", version.alias("held_version"), F.col("change_kind").alias("held_kind")
     )
     kind = F.when(F.col("held_kind") != "inserted", "updated").otherwise("inserted")

@@ -36,7 +36,8 @@ def select_fraud_targets(
 ) -> DataFrame:
     """The repeatable sample of transactions drawn to carry planted fraud, with their scenarios."""
     transactions = read_table(spark, data_dir, "bank_transactions")
-    plan = with_fraud_plan(transactions.select("transaction_id", "is_credit", "is_fraud"), rate, seed=seed)
+    candidates = transactions.select("transaction_id", "is_credit", "is_fraud")
+    plan = with_fraud_plan(candidates, rate, seed=seed)
     return plan.where("drawn").select("transaction_id", "skipped", "planned_type")
 
 
@@ -52,8 +53,8 @@ def inject_fraud_scenarios(
     plan = with_fraud_plan(read_table(spark, data_dir, "bank_transactions"), rate, seed=seed)
     tally = Observation()
     counts = (F.count_if(name).alias(name) for name in ("drawn", "planted"))
-    rows = plant_fraud(plan, seed).observe(tally, *counts)
-    stored = write_table(rows.select(*TRANSACTION.names, "planted"), output_dir, "bank_transactions")
+    rows = plant_fraud(plan, seed).observe(tally, *counts).select(*TRANSACTION.names, "planted")
+    stored = write_table(rows, output_dir, "bank_transactions")
     log.info("Planted fraud: drawn=%(drawn)d, planted=%(planted)d", tally.get)
     return stored
 

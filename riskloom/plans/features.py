@@ -31,7 +31,9 @@ def current_features(spark: SparkSession, data_dir: str) -> DataFrame:
     return features.feature_table(_transactions(spark, data_dir))
 
 
-def stored_features(spark: SparkSession, data_dir: str, feature_dir: str | None = None) -> DataFrame:
+def stored_features(
+    spark: SparkSession, data_dir: str, feature_dir: str | None = None
+) -> DataFrame:
     """The feature table stored in ``feature_dir``; without one, a newly built and stored table."""
     if feature_dir is None:
         return build_feature_table(spark, data_dir)
@@ -81,7 +83,7 @@ def velocity_features(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def rolling_distinct_features(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Exactly how many merchants and cities the customer used in the week up to each transaction."""
+    """How many merchants and cities the customer used in the week up to each transaction."""
     return features.with_distinct_features(_transactions(spark, data_dir)).select(
         "transaction_id", "customer_id", "unique_merchants_7d", "unique_cities_7d"
     )

@@ -1,4 +1,7 @@
-"""Reports on saved models. ``model_dir`` holds their ``model_nodes``; by default it is ``data_dir``."""
+"""Reports on saved models.
+
+``model_dir`` is the folder with the ``model_nodes`` table; by default it is ``data_dir``.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -11,7 +14,8 @@ from riskloom.operators.boosting_history import (
 )
 from riskloom.operators.importance import feature_importance
 from riskloom.operators.metrics import quality
-from riskloom.operators.monitoring import as_metrics_document, describe_saved_models, spot_check
+from riskloom.operators.model_records import as_metrics_document, describe_saved_models
+from riskloom.operators.monitoring import spot_check
 from riskloom.operators.scoring import probabilities_by_model
 from riskloom.operators.splits import labelled
 from riskloom.operators.summaries import summarise_features

@@ -22,5 +22,6 @@ SELECT *,
     (true_positives + true_negatives) / row_count AS accuracy,
     coalesce(true_positives / nullif(true_positives + false_positives, 0), 0) AS precision,
     coalesce(true_positives / nullif(fraud_count, 0), 0) AS recall,
-    coalesce(2 * true_positives / nullif(true_positives + false_positives + fraud_count, 0), 0) AS f1
+    coalesce(2 * true_positives / nullif(true_positives + false_positives + fraud_count, 0), 0)
+        AS f1
 FROM counts JOIN areas USING (population)

@@ -35,7 +35,8 @@ WITH requests AS (
 ), merchants AS (
     SELECT request_id,
         count(past.amount) + 1 AS merchant_txn_count,
-        (coalesce(sum(past.amount), 0) + requests.amount) / merchant_txn_count AS merchant_avg_amount
+        (coalesce(sum(past.amount), 0) + requests.amount) / merchant_txn_count
+            AS merchant_avg_amount
     FROM requests LEFT JOIN bank_transactions AS past
         ON past.merchant_name = requests.merchant_name AND past.timestamp <= requests.timestamp
     GROUP BY request_id, requests.amount

@@ -8,7 +8,8 @@ WITH lists AS (
         END AS items
     FROM (SELECT *, TRY_CAST(body AS JSON) AS document FROM request_payloads)
 ), items AS (
-    SELECT payload_id, generate_subscripts(items, 1)::INT AS item_no, unnest(items) AS item FROM lists
+    SELECT payload_id, generate_subscripts(items, 1)::INT AS item_no, unnest(items) AS item
+    FROM lists
     UNION ALL
     SELECT payload_id, 0, NULL FROM lists WHERE items IS NULL
 ), cells AS (

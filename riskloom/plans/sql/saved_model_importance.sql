@@ -1,6 +1,8 @@
 -- Every saved model's features by the mean gain of their splits.
 WITH scores AS (
-    SELECT model_name, feature, feature_no, count(gain) AS split_count, coalesce(avg(gain), 0) AS score
+    SELECT model_name, feature, feature_no,
+        count(gain) AS split_count,
+        coalesce(avg(gain), 0) AS score
     FROM (SELECT DISTINCT model_name FROM model_nodes) AS models
     JOIN (${feature_order}) AS features ON true
     LEFT JOIN (SELECT * FROM model_nodes WHERE NOT is_leaf) USING (model_name, feature)

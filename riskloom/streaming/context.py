@@ -64,8 +64,9 @@ class _Memory:
         once = rows.groupBy(*_FACTS.names).agg(F.bool_or("is_due").alias("is_due"))
         known = stage(once, "context")
         self.requests.upsert(with_context(known).where("is_due"))
-        latest = F.max(F.struct(*_FACTS.names)).alias("latest")
-        self.latest_visits.upsert(known.where("is_due").groupBy(*_VISIT).agg(latest).select("latest.*"))
+        latest = F.max_by(F.struct(*_FACTS.names), F.struct(*ARRIVAL_ORDER)).alias("latest")
+        visits = known.where("is_due").groupBy(*_VISIT).agg(latest)
+        self.latest_visits.upsert(visits.select("latest.*"))
 
     def _relevant_past(self, new: DataFrame) -> DataFrame:
         """The stored requests that bear on ``new``: the last day's, and the latest per merchant.

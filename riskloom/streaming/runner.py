@@ -30,7 +30,7 @@ CATCH_UP = Pace()
 
 def arrivals(spark: SparkSession, data_dir: str, name: str, pace: Pace = CATCH_UP) -> DataFrame:
     """The rows of the table ``name`` as a stream of its files, with the declared schema."""
-    reader = spark.readStream.schema(TABLES[name]).option("maxFilesPerTrigger", pace.files_per_batch)
+    reader = spark.readStream.schema(TABLES[name]).options(maxFilesPerTrigger=pace.files_per_batch)
     # As a one-choice glob, the path may be a single file as well as a folder.
     return reader.parquet(child(data_dir, f"{{{name}.parquet}}"))
 

@@ -36,7 +36,8 @@ def stream_scoring(
 ) -> DataFrame:
     """Append a response for each arriving valid request, and set the invalid ones aside."""
     model = load_model(spark, model_dir or data_dir, model_name)
-    return _answer_arrivals(spark, data_dir, output_dir, pace, partial(answer_requests, model=model))
+    answer = partial(answer_requests, model=model)
+    return _answer_arrivals(spark, data_dir, output_dir, pace, answer)
 
 
 def stream_score_with_history(

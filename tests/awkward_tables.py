@@ -17,6 +17,7 @@ from tests.support import deliver
 
 POOLED = "POOLED"
 START = datetime(2024, 2, 9, 2, 30)
+_LONG_AFTER = timedelta(days=70)
 
 TEXTS = [
     "",
@@ -112,8 +113,8 @@ def _transactions(draw: random.Random, prefix: str, count: int) -> list[dict]:
         rows.append(_payment(draw, f"{prefix}S{number}", customer_id=POOLED, timestamp=moment))
     rows += [_payment(draw, f"{prefix}E{n}", customer_id="EQUAL", amount=0.1) for n in range(7)]
     rows.append(_payment(draw, f"{prefix}ONLY", customer_id="SINGLE"))
-    flood = _payment(draw, f"{prefix}FLOOD", customer_id=POOLED, merchant_name="Flood", is_fraud=False)
-    return rows + draw.sample(rows, 15) + [flood] * 60
+    flood = _payment(draw, f"{prefix}FLOOD", customer_id=POOLED, merchant_name="Flood")
+    return rows + draw.sample(rows, 15) + [flood | {"is_fraud": False}] * 60
 
 
 def _customers(draw: random.Random) -> list[dict]:
@@ -144,14 +145,14 @@ def _updates(draw: random.Random, transactions: list[dict]) -> list[dict]:
 
 def _request(draw: random.Random, number: int, transactions: list[dict]) -> dict:
     like = draw.choice(transactions)
-    row = {name: value for name, value in _payment(draw, f"R{number // 2}").items()}
+    row = _payment(draw, f"R{number // 2}")
     for name in ("transaction_type", "merchant_name", "merchant_category", "city", "device_id"):
         row[name] = "Unheard of" if row[name] is None else row[name]
     row |= {
         "request_id": number,
         "received_at": START + timedelta(seconds=sum(draw.choices(_EDGES[:7], k=4))),
         "customer_id": draw.choice([like["customer_id"]] * 9 + ["STRANGER"]),
-        "timestamp": draw.choice([like["timestamp"], _time(draw), _time(draw) + timedelta(days=70)]),
+        "timestamp": draw.choice([like["timestamp"], _time(draw), _time(draw) + _LONG_AFTER]),
         "balance_before": draw.choice([0.0, 1000.0, 80_000.0]),
         "hour_of_day": draw.choice([None, 0, 23]),
         "time_since_last_txn": draw.choice([None, 0.0, 12.5]),
@@ -191,7 +192,8 @@ def _payloads(draw: random.Random, transactions: list[dict]) -> list[dict]:
         {"is_new_city": 1},
         {"amount": "1,250.00", "balance_before": {"inr": 9}},
     ]
-    singles = [item() for _ in range(12)] + [item(**quirk) for quirk in quirks] + [[item()], {}, None]
+    singles = [item() for _ in range(12)] + [item(**quirk) for quirk in quirks]
+    singles += [[item()], {}, None]
     lists = [[item() for _ in range(size)] for size in (0, 1, 2, 3, 3, 12)]
     lists += [[item(), None], [item(), "text", 4, [item()]], [item(), item(**quirks[4])], None, {}]
     bodies = [("single", json.dumps(body)) for body in singles]
@@ -211,13 +213,15 @@ def _scores(draw: random.Random, transactions: list[dict]) -> list[dict]:
         scorer = draw.choice(["fine"] * 6 + ["coarse"] * 2 + ["no_fraud", "all_fraud", "silent"])
         chance = draw.choice([0.0, 0.1, 0.3, 0.5, 0.7, 1.0, 0.09999] + [draw.random()] * 20)
         outcomes = {"no_fraud": False, "all_fraud": True, "silent": None}
+        transaction_id = draw.choice([draw.choice(transactions)["transaction_id"], "GONE"])
+        logged = round(chance, 1) if scorer == "coarse" else chance
         rows.append(
             {
                 "score_id": number,
                 "scorer": scorer,
-                "transaction_id": draw.choice([draw.choice(transactions)["transaction_id"], "GONE"]),
+                "transaction_id": transaction_id,
                 "scored_at": _time(draw),
-                "probability": draw.choice([round(chance, 1) if scorer == "coarse" else chance] * 9 + [None]),
+                "probability": draw.choice([logged] * 9 + [None]),
                 "is_fraud": outcomes.get(scorer, draw.random() < 0.1 + 0.7 * chance),
             }
         )
@@ -246,7 +250,8 @@ def _model(draw: random.Random, name: str, trees: int) -> Iterator[dict]:
 
 def _saved_models() -> list[dict]:
     whole = '{"roc_auc": 0.9, "recall": 1, "precision": null, "training_date": "2024-05-01"}'
-    documents = [None, "", "{}", "[]", whole, whole[:30], f"[{whole}]", whole + "}", '{"a": {"f1": 1}}']
+    nested = '{"earlier": {"f1": 1}}'
+    documents = [None, "", "{}", "[]", whole, whole[:30], f"[{whole}]", whole + "}", nested]
     return [
         {"model_name": f"run{number}", "model_file": f"store/{number}", "metrics_json": document}
         for number, document in enumerate(documents)

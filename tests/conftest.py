@@ -7,8 +7,9 @@ from pathlib import Path
 import pytest
 from pyspark.sql import SparkSession
 
+from riskloom.sources.tables import TABLES
 from tests.awkward_tables import write_awkward_tables
-from tests.support import tiny_slices
+from tests.support import deliver, stored_records, tiny_slices
 
 
 @pytest.fixture(scope="session")
@@ -44,6 +45,15 @@ def awkward_dir(tmp_path_factory: pytest.TempPathFactory) -> str:
     return str(folder)
 
 
+@pytest.fixture(scope="session")
+def empty_dir(tmp_path_factory: pytest.TempPathFactory, awkward_dir: str) -> str:
+    """Models, and every other table without rows."""
+    folder = tmp_path_factory.mktemp("empty")
+    for name in TABLES:
+        deliver(folder, name, stored_records(awkward_dir, name) if name == "model_nodes" else [])
+    return str(folder)
+
+
 @pytest.fixture
 def sliced(spark: SparkSession) -> Iterator[None]:
     """Makes keys of a few dozen rows count as hot."""

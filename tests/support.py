@@ -1,5 +1,7 @@
 """Building small tables and comparing results."""
 
+import csv
+import io
 import math
 from collections.abc import Iterable, Iterator, Mapping
 from contextlib import AbstractContextManager, contextmanager
@@ -70,6 +72,12 @@ def stored_records(folder: str | Path, name: str) -> list[dict]:
     return pq.read_table(Path(folder) / f"{name}.parquet").to_pylist()
 
 
+def csv_rows(folder: Path) -> list[dict]:
+    """The rows of a folder of CSV files, taken by name, as Python's own reader sees them."""
+    texts = (file.read_bytes().decode() for file in sorted(folder.glob("*.csv")))
+    return [row for text in texts for row in csv.DictReader(io.StringIO(text, newline=""))]
+
+
 def records_of(rows: DataFrame | Iterable[Record]) -> list[dict]:
     return rows.toArrow().to_pylist() if isinstance(rows, DataFrame) else list(map(dict, rows))
 
@@ -101,8 +109,8 @@ def assert_same_rows(
     assert len(found) == len(wanted)
     for left, right in zip(found, wanted):
         assert list(left) == list(right)
-        wrong = {name: (left[name], right[name]) for name in left if not _same(left[name], right[name])}
-        assert not wrong, f"{wrong} in {left}"
+        missed = {name: right[name] for name in left if not _same(left[name], right[name])}
+        assert not missed, f"expected {missed} in {left}"
 
 
 def _same(left: object, right: object) -> bool:

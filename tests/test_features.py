@@ -98,7 +98,8 @@ def test_point_in_time_features_ignore_the_future(spark, awkward_dir):
 
 
 def test_point_in_time_features_use_the_known_profiles(spark, sliced, awkward_dir):
-    features = feature_table(read_table(spark, awkward_dir, "bank_transactions"), point_in_time=True)
+    transactions = read_table(spark, awkward_dir, "bank_transactions")
+    features = feature_table(transactions, point_in_time=True)
     profiles = point_in_time_profiles(spark, awkward_dir)
     shared = [name for name in profiles.columns if name in features.columns]
     assert_same_rows(features.select(*shared), profiles.select(*shared))

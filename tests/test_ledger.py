@@ -2,6 +2,7 @@
 
 import math
 import random
+from collections import defaultdict
 from decimal import Decimal
 
 from riskloom.operators.funds_check import with_funds_check
@@ -58,7 +59,8 @@ def test_a_hot_account_carries_its_balance_through_rich_and_dry_slices(spark, sl
         balance += amount if balance + amount >= 0 else 0
         expected.append(balance)
     with settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": 37}):
-        assert column(with_funds_check(*account(spark, 100, movements)), "balance_after") == expected
+        posted = with_funds_check(*account(spark, 100, movements))
+        assert column(posted, "balance_after") == expected
 
 
 def test_posting_keeps_declines_by_category(spark, medium_dir, tmp_path):
@@ -69,15 +71,17 @@ def test_posting_keeps_declines_by_category(spark, medium_dir, tmp_path):
     assert stored.schema == TRANSACTION
 
     for key, row in posted.items():
-        balances = {name: float(replayed[key][name]) for name in ("balance_before", "balance_after")}
-        outcome = {"status": replayed[key]["status"], "is_fraud": False, "fraud_type": None}
+        replay = replayed[key]
+        balances = {name: float(replay[name]) for name in ("balance_before", "balance_after")}
+        outcome = {"status": replay["status"], "is_fraud": False, "fraud_type": None}
         assert row == entries[key] | balances | outcome
 
-    declined = {key: entries[key]["merchant_category"] for key in entries if replayed[key]["declined"]}
-    assert set(entries) - set(declined) <= set(posted)
-    assert {key in posted for key, category in declined.items() if category == "emi"} == {True}
-    assert {key in posted for key, category in declined.items() if category == "rent"} == {False}
-    others = [key in posted for key, category in declined.items() if category not in ("emi", "rent")]
+    kept = defaultdict(list)
+    for key, entry in entries.items():
+        kind = entry["merchant_category"] if replayed[key]["declined"] else "not declined"
+        kept[kind].append(key in posted)
+    assert all(kept.pop("not declined")) and all(kept.pop("emi")) and not any(kept.pop("rent"))
+    others = sum(kept.values(), [])
     assert abs(sum(others) - len(others) / 10) <= 1.5 * math.sqrt(len(others)) + 2
 
     in_files = stored_records(tmp_path, "bank_transactions")

@@ -38,7 +38,8 @@ def test_roc_auc_is_the_share_of_well_ordered_pairs(spark, sliced):
     cases = noisy_cases(800)
     fraud, legitimate = ([p for label, p in cases if label == side] for side in (True, False))
     pairs = [(high > low) + (high == low) / 2 for high in fraud for low in legitimate]
-    assert quality(scores(spark, cases), []).first().roc_auc == pytest.approx(sum(pairs) / len(pairs))
+    found = quality(scores(spark, cases), []).first()
+    assert found.roc_auc == pytest.approx(sum(pairs) / len(pairs))
 
 
 def test_of_equally_good_thresholds_the_highest_wins(spark):
@@ -64,8 +65,9 @@ def test_thinned_curves_are_few_exact_and_close(spark):
 
 def assert_close_estimates(estimates, exact):
     assert set(estimates) == set(exact)
+    errors = {"row_count": 0, "fraud_count": 0, "roc_auc": 0.002, "pr_auc": 0.01}
     for scorer, row in estimates.items():
-        for name, error in {"row_count": 0, "fraud_count": 0, "roc_auc": 0.002, "pr_auc": 0.01}.items():
+        for name, error in errors.items():
             assert row[name] == pytest.approx(exact[scorer][name], abs=error)
 
 
@@ -73,7 +75,8 @@ def assert_close_estimates(estimates, exact):
 def test_estimated_areas_are_close(spark, request, tables):
     folder = request.getfixturevalue(tables)
     exact = by_key(sql_result("ranking_metrics", folder).to_pylist(), "scorer")
-    assert_close_estimates(by_key(evaluation.approx_ranking_metrics(spark, folder), "scorer"), exact)
+    estimates = by_key(evaluation.approx_ranking_metrics(spark, folder), "scorer")
+    assert_close_estimates(estimates, exact)
 
 
 def test_scores_that_crowd_into_one_bin_are_still_told_apart(spark):
@@ -109,7 +112,8 @@ def test_feature_cuts_lie_near_their_quantiles(spark, request, tables):
     for cut in cuts:
         ordered, value = values[cut["feature"]], cut["cut_value"]
         rank, noise = table.num_rows * cut["cut_no"] / 256, 1e-9 * abs(value)
-        below, up_to = bisect.bisect_left(ordered, value - noise), bisect.bisect(ordered, value + noise)
+        below = bisect.bisect_left(ordered, value - noise)
+        up_to = bisect.bisect_right(ordered, value + noise)
         assert below < up_to and below <= rank + error and up_to >= rank - error
 
 

@@ -11,7 +11,7 @@ from riskloom.operators.trees import TreeModel
 from riskloom.plans.features import current_features
 from riskloom.schemas import FEATURE_NAMES, SCORING_REQUEST
 from riskloom.sources.models import ModelError, load_model, node_table, save_model
-from tests.support import assert_same_rows, frame, records_of, request, sql_result
+from tests.support import assert_same_rows, frame, request, sql_result
 
 
 def node(node_no, leaf_value=None, feature="amount", tree_no=1):
@@ -31,7 +31,9 @@ def node(node_no, leaf_value=None, feature="amount", tree_no=1):
     }
 
 
-STUMP = TreeModel.from_nodes("live", [node(2, 2.0), node(0, 0.5, tree_no=2), node(0), node(1, -1.0)])
+STUMP = TreeModel.from_nodes(
+    "live", [node(2, 2.0), node(0, 0.5, tree_no=2), node(0), node(1, -1.0)]
+)
 LONE_LEAF = TreeModel.from_nodes("live", [node(0, 0.0)])
 
 
@@ -44,8 +46,9 @@ def test_a_value_on_the_threshold_goes_right(spark):
 def test_a_model_without_splits_has_no_risk_factors(spark):
     response = answer_requests(frame(spark, [request(1)], SCORING_REQUEST), LONE_LEAF).first()
     assert response[2:] == (0.5, "FRAUD", "HIGH", 0.0, [])
-    ranking = records_of(feature_importance(node_table(spark, LONE_LEAF)).orderBy("importance_rank"))
-    assert [(row["feature"], row["importance"]) for row in ranking] == [(f, 0) for f in FEATURE_NAMES]
+    ranking = feature_importance(node_table(spark, LONE_LEAF)).orderBy("importance_rank").collect()
+    assert [row.feature for row in ranking] == list(FEATURE_NAMES)
+    assert {row.importance for row in ranking} == {0}
 
 
 def test_saving_replaces_the_earlier_model(spark, tmp_path):

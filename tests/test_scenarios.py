@@ -30,7 +30,8 @@ def test_draws_are_even_over_time_and_follow_the_scenario_shares(spark, medium_d
     transactions = distinct_transactions(medium_dir)
     drawn = by_key(select_fraud_targets(spark, medium_dir, rate=0.25))
     for key, row in drawn.items():
-        assert row["skipped"] == bool(transactions[key]["is_credit"] or transactions[key]["is_fraud"])
+        original = transactions[key]
+        assert row["skipped"] == bool(original["is_credit"] or original["is_fraud"])
         assert row["skipped"] == (row["planned_type"] is None)
 
     months = Counter(transactions[key]["timestamp"].month for key in drawn)

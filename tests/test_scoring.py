@@ -10,7 +10,7 @@ from riskloom.functions.columns import named
 from riskloom.functions.verdicts import verdict_columns
 from riskloom.operators.history_digest import HistoryDigest
 from riskloom.operators.payloads import payload_items
-from riskloom.operators.requests import stand_in_features, valid_requests
+from riskloom.operators.requests import NUMERIC_HINTS, stand_in_features, valid_requests
 from riskloom.plans.requests import validate_requests
 from riskloom.plans.scoring import score_json_payloads, score_requests
 from riskloom.schemas import REQUEST_PAYLOAD, REQUIRED_REQUEST_FIELDS, RESPONSE, SCORING_REQUEST
@@ -27,7 +27,7 @@ from tests.support import (
 )
 
 SUNDAY = request(1, "2024-02-04 10:30:00", amount=15_000.0, balance_before=50_000.0)
-ZERO_HINTS = {"hour_of_day": 0, "time_since_last_txn": 0.0, "txn_count_24h": 0, "amount_sum_24h": 0.0}
+ZERO_HINTS = dict.fromkeys(["hour_of_day", *NUMERIC_HINTS], 0)
 
 
 def json_lines(folder):
@@ -74,6 +74,7 @@ def test_verdicts_use_the_unrounded_probability(spark, probability, verdict):
 
 
 def test_json_fields_are_read_strictly(spark):
+    wall_clock = datetime(2024, 3, 10, 2, 30, 0, 250_000)
     cases = [
         ("amount", "12.5", 12.5, True),
         ("amount", "12d", None, False),
@@ -88,7 +89,7 @@ def test_json_fields_are_read_strictly(spark):
         ("hour_of_day", 2**40, None, False),
         ("is_new_city", "false", False, True),
         ("is_new_city", "yes", None, False),
-        ("timestamp", "2024-03-10 02:30:00.25+05:30", datetime(2024, 3, 10, 2, 30, 0, 250_000), True),
+        ("timestamp", "2024-03-10 02:30:00.25+05:30", wall_clock, True),
         ("timestamp", "2024-03-10", None, False),
         ("timestamp", "2023-02-29T00:00:00", None, False),
     ]
@@ -151,8 +152,11 @@ def test_each_payload_gets_one_answer_or_one_reason(spark, small_dir, tmp_path):
     assert answers[1]["total"] == 12 and answers[1]["processing_time_ms"] > 0
     assert list(answers[2].values()) == [2, [], 0, 0, 0]
 
-    rejected = {row["body"]: row["reason"] for row in stored_records(tmp_path, "rejected_payloads")}
-    assert rejected == {payloads[3]["body"]: "item 2: amount", payloads[4]["body"]: "unreadable body"}
+    rejected = {row["reason"]: row["body"] for row in stored_records(tmp_path, "rejected_payloads")}
+    assert rejected == {
+        "item 2: amount": payloads[3]["body"],
+        "unreadable body": payloads[4]["body"],
+    }
 
 
 @pytest.mark.parametrize("since", ["2024-03-20", "2024-04-25"])

@@ -3,7 +3,7 @@
 import pytest
 from pyspark.sql import functions as F
 
-from riskloom.operators.skew import hot_keys, lookup_join
+from riskloom.operators.skew import hot_keys, key_hash, lookup_join
 from tests.support import assert_same_rows, settings
 
 
@@ -26,7 +26,8 @@ def test_salted_join_equals_the_plain_one(sliced, payments, names, how):
 
 
 def test_only_heavy_keys_count_as_hot(sliced, payments):
-    assert {row["_hot_key"] for row in hot_keys(payments, "key").collect()} == {None, 0}
+    hot = payments.join(hot_keys(payments, ["key"]), key_hash(["key"]) == F.col("_hot_key"))
+    assert {row.key for row in hot.collect()} == {None, 0}
 
 
 def test_a_hot_key_is_joined_in_several_tasks(spark, sliced, payments, names):

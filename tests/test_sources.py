@@ -1,6 +1,5 @@
 """Files, scratch space and upserted tables."""
 
-import csv
 from pathlib import Path
 from urllib.parse import urlparse
 
@@ -12,7 +11,7 @@ from riskloom.schemas import CUSTOMER, LONG, TEXT, record
 from riskloom.sources.keyed_table import KeyedTable
 from riskloom.sources.scratch import scratch_folder, scratch_scope, shared_folder
 from riskloom.sources.text_files import read_csv
-from tests.support import by_key, frame, stored_records
+from tests.support import by_key, csv_rows, frame, stored_records
 
 ENTRY = record(key=LONG, value=TEXT)
 
@@ -66,8 +65,7 @@ def test_published_files_are_exact_ordered_and_replaced(spark, small_dir, awkwar
     transactions.sort(key=lambda row: (row["timestamp"], row["transaction_id"]))
     assert stored_records(tmp_path, "bank_transactions") == transactions
     assert from_csv.toArrow().to_pylist() == transactions
-    files = sorted((tmp_path / "bank_transactions.csv").glob("*.csv"))
-    names = [row["merchant_name"] for file in files for row in csv.DictReader(file.open(newline=""))]
+    names = [row["merchant_name"] for row in csv_rows(tmp_path / "bank_transactions.csv")]
     assert names == [row["merchant_name"] or "" for row in transactions]
 
     customers = by_key(stored_records(awkward_dir, "bank_customers"), "customer_id")

@@ -6,11 +6,13 @@ from fractions import Fraction
 import pytest
 from pyspark.sql import functions as F
 
+from riskloom.operators.features import with_lag_features
 from riskloom.operators.splits import SplitShares, with_stratified_split
 from riskloom.plans.training import stratified_split, training_matrix
 from riskloom.schemas import FEATURE_NAMES
+from riskloom.sources.scratch import stage
 from riskloom.sources.tables import read_table
-from tests.support import assert_same_rows, records_of, sql_result, tiny_slices
+from tests.support import assert_same_rows, physical_plan, records_of, sql_result, tiny_slices
 
 
 @pytest.mark.parametrize(
@@ -32,6 +34,14 @@ def test_the_split_is_the_same_however_the_rows_are_laid_out(spark, awkward_dir)
     assert not reseeded.exceptAll(stratified_split(spark, awkward_dir)).isEmpty()
 
 
+def test_comparing_with_the_boundaries_gives_the_same_split(spark, sliced, awkward_dir):
+    labels = read_table(spark, awkward_dir, "bank_transactions")
+    numbered = with_lag_features(labels).select("transaction_id", "is_fraud", "txn_sequence")
+    divided = with_stratified_split(stage(numbered, "numbered"), copy_number="txn_sequence")
+    assert "Exchange" not in physical_plan(divided)
+    assert_same_rows(divided.drop("txn_sequence"), stratified_split(spark, awkward_dir))
+
+
 def test_the_split_is_unrelated_to_time(spark, medium_dir):
     divided = with_stratified_split(read_table(spark, medium_dir, "bank_transactions"))
     held_out = F.avg((F.col("split") == "test").cast("int"))

@@ -29,6 +29,10 @@ STREAMED_TABLES = {
 FILE_BY_FILE = Pace(files_per_batch=1)
 
 
+def expect_crash():
+    return pytest.raises(StreamingQueryException, match="stopped by the test")
+
+
 def run_and_crash_before_the_commit(stream, store, *arguments):
     def store_and_crash(batch, batch_id):
         store(batch, batch_id)
@@ -38,7 +42,7 @@ def run_and_crash_before_the_commit(stream, store, *arguments):
 
 
 @pytest.mark.parametrize("name", STREAMED_TABLES)
-def test_shuffled_arrivals_and_a_crash_change_nothing(spark, awkward_dir, tmp_path, monkeypatch, name):
+def test_disorder_and_a_crash_change_nothing(spark, awkward_dir, tmp_path, monkeypatch, name):
     job, streamed, output = jobs()[name], STREAMED_TABLES[name], tmp_path / "out"
     for fixed in {"model_nodes", "bank_transactions"} - {streamed}:
         deliver(tmp_path, fixed, stored_records(awkward_dir, fixed))
@@ -47,7 +51,7 @@ def test_shuffled_arrivals_and_a_crash_change_nothing(spark, awkward_dir, tmp_pa
     deliver(tmp_path, streamed, rows[0::3])
     job(spark, tmp_path, output)
     deliver(tmp_path, streamed, rows[1::3])
-    with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="by the test"):
+    with monkeypatch.context() as patch, expect_crash():
         for module in (context, scoring, transactions):
             patch.setattr(module, "run_stream", run_and_crash_before_the_commit)
         job(spark, tmp_path, output)
@@ -67,7 +71,7 @@ def test_context_of_requests_that_arrive_in_order(spark, awkward_dir, tmp_path):
     assert_same_rows(result, sql_result("stream_request_context", awkward_dir).to_pylist())
 
 
-def test_context_outlasts_a_long_silence_and_a_crash_between_its_tables(spark, tmp_path, monkeypatch):
+def test_context_outlasts_a_silence_and_a_crash_between_its_tables(spark, tmp_path, monkeypatch):
     def upsert_only_requests(table, rows, upsert=KeyedTable.upsert):
         if table.path.endswith("latest_visits"):
             raise RuntimeError("stopped by the test")
@@ -75,7 +79,7 @@ def test_context_outlasts_a_long_silence_and_a_crash_between_its_tables(spark, t
 
     earlier = [request(1, "2024-01-01 00:00"), request(2, "2024-01-02 00:00", merchant_name="M2")]
     deliver(tmp_path, "scoring_requests", earlier)
-    with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="by the test"):
+    with monkeypatch.context() as patch, expect_crash():
         patch.setattr(KeyedTable, "upsert", upsert_only_requests)
         context.stream_request_context(spark, tmp_path, tmp_path / "out")
     deliver(tmp_path, "scoring_requests", [request(3, "2024-01-12 00:00", city="Pune")])

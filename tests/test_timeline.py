@@ -4,6 +4,7 @@ import math
 import random
 import statistics
 from contextlib import nullcontext
+from operator import itemgetter
 
 import pytest
 from pyspark.sql import functions as F
@@ -41,7 +42,7 @@ def random_events(seed: int) -> list[dict]:
 
 
 def brute_force(events: list[dict], row: dict, whole_seconds: bool) -> dict:
-    mine = sorted((e for e in events if e["key"] == row["key"]), key=lambda e: (e["second"], e["id"]))
+    mine = sorted((e for e in events if e["key"] == row["key"]), key=itemgetter(*ORDER))
     before = mine[: mine.index(row)]
     known = [e for e in mine if e["second"] <= row["second"]] if whole_seconds else [*before, row]
 
