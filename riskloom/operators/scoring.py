@@ -51,6 +51,12 @@ def answer_requests(
     return respond(features, model, keep)
 
 
+def count_verdicts(responses: DataFrame) -> DataFrame:
+    """One row: the ``total`` of ``responses``, and their ``fraud_count``."""
+    flagged = F.count_if(F.col("prediction") == FRAUD)
+    return responses.agg(F.count("*").alias("total"), flagged.alias("fraud_count"))
+
+
 def answer_payloads(payloads: DataFrame, model: TreeModel) -> DataFrame:
     """One row per payload: whether it is ``accepted``, and its responses or the ``reason`` why not.
 

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from riskloom.operators.export import in_time_order, with_row_number
 from riskloom.operators.scenarios import FRAUD_RATE, plant_fraud, with_fraud_plan
 from riskloom.operators.summaries import count_segments, fraud_by_category, summarise_transactions
-from riskloom.plans.support import log, output_folder, report
+from riskloom.plans.support import log, report, separate_output_folder
 from riskloom.rules import SEED
 from riskloom.schemas import TRANSACTION
 from riskloom.sources.folders import child
@@ -19,7 +19,7 @@ def publish_dataset(spark: SparkSession, data_dir: str, output_dir: str | None =
 
     Returns the transactions as they read back from the CSV files, numbered in file order.
     """
-    output_dir = output_folder(spark, output_dir, "dataset")
+    output_dir = separate_output_folder(spark, data_dir, output_dir, "dataset")
     customers = read_table(spark, data_dir, "bank_customers")
     transactions = read_table(spark, data_dir, "bank_transactions")
     tables = {"bank_customers": customers, "bank_transactions": in_time_order(transactions)}
@@ -49,7 +49,7 @@ def inject_fraud_scenarios(
     seed: int = SEED,
 ) -> DataFrame:
     """Store a copy of the transactions with labelled fraud planted in a sample of them."""
-    output_dir = output_folder(spark, output_dir, "labelled")
+    output_dir = separate_output_folder(spark, data_dir, output_dir, "labelled")
     plan = with_fraud_plan(read_table(spark, data_dir, "bank_transactions"), rate, seed=seed)
     tally = Observation()
     counts = (F.count_if(name).alias(name) for name in ("drawn", "planted"))

@@ -12,6 +12,7 @@ from riskloom.operators.summaries import (
 )
 from riskloom.plans.support import output_folder, report
 from riskloom.rules import DEFAULT_RULES
+from riskloom.sources.scratch import stage
 from riskloom.sources.tables import read_table, write_table
 
 
@@ -34,12 +35,26 @@ def current_features(spark: SparkSession, data_dir: str) -> DataFrame:
 def stored_features(
     spark: SparkSession, data_dir: str, feature_dir: str | None = None
 ) -> DataFrame:
-    """The feature table stored in ``feature_dir``; without one, a newly built and stored table."""
+    """The feature table stored in ``feature_dir``; without one, a new one in scratch space."""
     if feature_dir is None:
-        return build_feature_table(spark, data_dir)
+        return stage(current_features(spark, data_dir), "features")
     return read_table(spark, feature_dir, "features")
 
 
+def feature_summary(
+    spark: SparkSession, data_dir: str, feature_dir: str | None = None
+) -> DataFrame:
+    """The numbers of rows, features and fraud rows in the stored feature table."""
+    return summarise_features(stored_features(spark, data_dir, feature_dir))
+
+
+def feature_preview(
+    spark: SparkSession, data_dir: str, feature_dir: str | None = None, size: int = 5
+) -> DataFrame:
+    """A few telling columns of the first rows of the stored feature table."""
+    return preview_features(stored_features(spark, data_dir, feature_dir), size)
+
+
 def calendar_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Date parts of each transaction, and whether it fell on a weekend, night or salary week."""
     return features.with_calendar_features(_transactions(spark, data_dir)).select(

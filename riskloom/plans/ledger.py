@@ -8,7 +8,7 @@ from riskloom.operators import ledger
 from riskloom.operators.export import in_time_order
 from riskloom.operators.funds_check import retain_declines, with_funds_check
 from riskloom.operators.summaries import summarise_transactions
-from riskloom.plans.support import output_folder, report
+from riskloom.plans.support import report, separate_output_folder
 from riskloom.rules import SEED
 from riskloom.schemas import TRANSACTION
 from riskloom.sources.scratch import scratch_scope, stage
@@ -22,7 +22,7 @@ def post_ledger(
 
     Only some declined payments are kept. The customers are stored too, with their final balance.
     """
-    output_dir = output_folder(spark, output_dir, "ledger")
+    output_dir = separate_output_folder(spark, data_dir, output_dir, "ledger")
     customers = read_table(spark, data_dir, "bank_customers")
     entries = read_table(spark, data_dir, "ledger_entries")
     unlabelled = {"is_fraud": F.lit(False), "fraud_type": F.lit(None)}

@@ -35,7 +35,7 @@ def refresh_feature_table(
     features = KeyedTable(spark, child(output_dir, "features"), updates.VERSIONED_FEATURES, _KEY)
     with scratch_scope(spark):
         if not features.exists():
-            features.replace(updates.versioned_features(transactions.read()))
+            features.upsert(updates.versioned_features(transactions.read()))
         _merge(transactions, read_table(spark, data_dir, "transaction_updates"))
         corrections = updates.stale_features(features.read(), transactions.read())
         if corrections is not None:
@@ -47,7 +47,7 @@ def _stored_transactions(spark: SparkSession, data_dir: str, output_dir: str) ->
     path = child(output_dir, "transactions")
     table = KeyedTable(spark, path, updates.VERSIONED_TRANSACTION, _KEY)
     if not table.exists():
-        table.replace(updates.first_versions(read_table(spark, data_dir, "bank_transactions")))
+        table.upsert(updates.first_versions(read_table(spark, data_dir, "bank_transactions")))
     return table
 
 

@@ -12,7 +12,7 @@ from riskloom.operators.requests import (
     with_validation,
 )
 from riskloom.operators.summaries import compare_feature_values
-from riskloom.plans.support import output_folder
+from riskloom.plans.support import separate_output_folder
 from riskloom.sources.tables import read_table, write_table
 
 
@@ -29,7 +29,7 @@ def validate_requests(
 
     Valid requests are stored unchanged as ``scoring_requests``, the rest as ``rejected_requests``.
     """
-    output_dir = output_folder(spark, output_dir, "requests")
+    output_dir = separate_output_folder(spark, data_dir, output_dir, "requests")
     requests = _requests(spark, data_dir)
     write_table(valid_requests(requests), output_dir, "scoring_requests")
     write_table(rejected_requests(requests), output_dir, "rejected_requests")

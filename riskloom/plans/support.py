@@ -4,6 +4,7 @@ import logging
 
 from pyspark.sql import DataFrame, SparkSession
 
+from riskloom.sources.folders import canonical
 from riskloom.sources.scratch import scratch_folder
 
 log = logging.getLogger("riskloom")
@@ -16,6 +17,16 @@ def output_folder(spark: SparkSession, output_dir: str | None, job: str) -> str:
     return scratch_folder(spark, job) if output_dir is None else str(output_dir)
 
 
+def separate_output_folder(
+    spark: SparkSession, data_dir: str, output_dir: str | None, job: str
+) -> str:
+    """:func:`output_folder` for a job whose output tables have the names of input tables."""
+    folder = output_folder(spark, output_dir, job)
+    if canonical(spark, folder) == canonical(spark, data_dir):
+        raise ValueError(f"Writing to {folder} would replace input tables; choose another folder")
+    return folder
+
+
 def report(title: str, figures: DataFrame) -> None:
     """Log a small table, a line per row."""
     rows = figures.take(_MAX_REPORT_LINES + 1)

@@ -1,5 +1,7 @@
 """The few file-system calls that Spark's readers and writers lack, for any Hadoop URI."""
 
+import os
+
 from pyspark.sql import SparkSession
 
 
@@ -10,7 +12,7 @@ def child(folder: str, name: str) -> str:
 
 def hadoop_path(spark: SparkSession, path: str):
     """The Hadoop ``FileSystem`` that serves ``path``, and ``path`` as a Hadoop ``Path``."""
-    location = spark._jvm.org.apache.hadoop.fs.Path(path)
+    location = spark._jvm.org.apache.hadoop.fs.Path(str(path))
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
@@ -26,3 +28,16 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     if not system.exists(location):
         return []
     return sorted(status.getPath().getName() for status in system.listStatus(location))
+
+
+def size_in_bytes(spark: SparkSession, path: str) -> int:
+    """The total size of the files at ``path``."""
+    system, location = hadoop_path(spark, path)
+    return system.getContentSummary(location).getLength()
+
+
+def canonical(spark: SparkSession, path: str) -> str:
+    """One spelling for all ways to write ``path``, with local links followed."""
+    system, location = hadoop_path(spark, path)
+    uri = system.makeQualified(location).toUri()
+    return os.path.realpath(uri.getPath()) if uri.getScheme() == "file" else uri.toString()

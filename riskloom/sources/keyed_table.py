@@ -3,30 +3,37 @@
 import re
 from collections.abc import Sequence
 from dataclasses import dataclass
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from riskloom.schemas import LONG, record
-from riskloom.sources.folders import child, exists, list_names
+from riskloom.sources.folders import child, exists, list_names, size_in_bytes
 
-_SNAPSHOT, _CHANGES = "snapshot", "changes"
-_WRITE_NAME = re.compile(rf"(\d+)-({_SNAPSHOT}|{_CHANGES})")
 _WRITE_NO = "_write_no"
 
 
+class _Layer(NamedTuple):
+    """A folder that stands for all writes from number ``first`` to number ``last``."""
+
+    last: int
+    first: int
+    folder: str
+
+
 @dataclass(frozen=True)
 class KeyedTable:
-    """A table with one row per ``key``, stored as a snapshot and the changes made since.
+    """A table with one row per ``key``, stored as layers in which newer rows hide older ones.
 
-    Every write goes to a new numbered folder and counts only once Spark has marked it complete.
-    So an upsert costs as much as its own rows, and a job that dies part-way leaves the table as
-    it was. After ``max_changes`` upserts a fresh snapshot is taken. Nothing reads the folders
-    before the newest snapshot, so a retention policy may expire them. There is one writer at a
-    time.
+    Every write goes to a new folder and counts only once Spark has marked it complete. So an upsert
+    costs as much as its own rows, and a job that dies part-way leaves the table as it was. Beyond
+    ``max_layers``, the newest layers are merged into one; a large old layer is left alone until
+    the newer ones rival its size. Nothing reads a folder whose numbers lie within another's, so a
+    retention policy may expire it. There is one writer at a time.
 
-    Snapshots are laid out by ``cluster_by``, so that filters on those columns skip most files.
+    Merged layers are laid out by ``cluster_by``, so that filters on those columns skip most files.
     """
 
     spark: SparkSession
@@ -34,11 +41,11 @@ class KeyedTable:
     schema: StructType
     key: Sequence[str]
     cluster_by: Sequence[str] = ()
-    max_changes: int = 32
+    max_layers: int = 24
 
     def exists(self) -> bool:
         """Whether anything has been stored yet."""
-        return bool(self._live_folders())
+        return bool(self._live_layers())
 
     def read(self, where: Column | None = None) -> DataFrame:
         """The current rows.
@@ -46,55 +53,61 @@ class KeyedTable:
         ``where`` is applied to the files before versions are merged. It may only test columns
         that are the same in all versions of a key.
         """
-        folders = self._live_folders()
-        if not folders:
-            blanks = (F.lit(None).cast(field.dataType).alias(field.name) for field in self.schema)
-            return self.spark.range(1).select(*blanks).limit(0)
-        snapshot, *changes = folders
-        stored = self._scan([snapshot], where)
-        if changes:
-            changed = self._scan(changes, where)
-            age = F.row_number().over(Window.partitionBy(*self.key).orderBy(F.desc(_WRITE_NO)))
-            newest = changed.withColumn("_age", age).where("_age = 1").drop("_age")
-            stored = stored.join(changed, list(self.key), "left_anti").unionByName(newest)
-        return stored.select(*self.schema.names)
-
-    def replace(self, rows: DataFrame) -> None:
-        """Make ``rows`` the whole table."""
-        if self.cluster_by:
-            rows = rows.hint("rebalance", *self.cluster_by).sortWithinPartitions(*self.cluster_by)
-        self._write(rows, _SNAPSHOT)
+        if layers := self._live_layers():
+            return self._newest_rows(layers, where)
+        blanks = (F.lit(None).cast(field.dataType).alias(field.name) for field in self.schema)
+        return self.spark.range(1).select(*blanks).limit(0)
 
     def upsert(self, rows: DataFrame) -> None:
         """Insert ``rows``, replacing stored rows with the same key. Repeating it is harmless."""
-        live = len(self._live_folders())
-        if not live:
-            self.replace(rows)
-            return
-        self._write(rows, _CHANGES)
-        if live >= self.max_changes:
-            self.replace(self.read())
-
-    def _scan(self, folders: list[str], where: Column | None) -> DataFrame:
-        rows = self.spark.read.schema(record(self.schema, **{_WRITE_NO: LONG})).parquet(*folders)
-        return rows if where is None else rows.where(where)
-
-    def _write(self, rows: DataFrame, kind: str) -> None:
-        number = 1 + max((int(write[1]) for write in self._writes()), default=0)
-        numbered = rows.select(*self.schema.names, F.lit(number).cast(LONG).alias(_WRITE_NO))
-        numbered.write.parquet(child(self.path, f"{number:010d}-{kind}"))
-
-    def _writes(self) -> list[re.Match]:
-        """All writes, complete or not, oldest first."""
-        return list(filter(None, map(_WRITE_NAME.fullmatch, list_names(self.spark, self.path))))
-
-    def _live_folders(self) -> list[str]:
-        """The newest complete snapshot, then the complete changes after it."""
-        live = []
-        for write in reversed(self._writes()):
-            folder = child(self.path, write[0])
-            if exists(self.spark, child(folder, "_SUCCESS")):
-                live.append(folder)
-                if write[2] == _SNAPSHOT:
-                    break
+        self._write(rows if self.exists() else self._clustered(rows))
+        layers = self._live_layers()
+        if len(layers) > self.max_layers:
+            sizes = [size_in_bytes(self.spark, layer.folder) for layer in layers]
+            start = len(layers) - 2
+            while start > 0 and sizes[start - 1] <= 2 * sum(sizes[start:]):
+                start -= 1
+            self._write(self._clustered(self._newest_rows(layers[start:])), layers[start].first)
+
+    def _newest_rows(self, layers: Sequence[_Layer], where: Column | None = None) -> DataFrame:
+        def scan(*some: _Layer) -> DataFrame:
+            reader = self.spark.read.schema(record(self.schema, **{_WRITE_NO: LONG}))
+            rows = reader.parquet(*(layer.folder for layer in some))
+            return rows if where is None else rows.where(where)
+
+        rows = scan(layers[0])
+        if len(layers) > 1:
+            changes = scan(*layers[1:])
+            age = F.row_number().over(Window.partitionBy(*self.key).orderBy(F.desc(_WRITE_NO)))
+            newest = changes.withColumn("_age", age).where("_age = 1").drop("_age")
+            rows = rows.join(changes, list(self.key), "left_anti").unionByName(
+                newest if len(layers) > 2 else changes
+            )
+        return rows.select(*self.schema.names)
+
+    def _clustered(self, rows: DataFrame) -> DataFrame:
+        if not self.cluster_by:
+            return rows
+        return rows.hint("rebalance", *self.cluster_by).sortWithinPartitions(*self.cluster_by)
+
+    def _write(self, rows: DataFrame, first: int | None = None) -> None:
+        last = 1 + max((layer.last for layer in self._all_layers()), default=0)
+        numbered = rows.select(*self.schema.names, F.lit(last).cast(LONG).alias(_WRITE_NO))
+        numbered.write.parquet(child(self.path, f"writes-{first or last}-{last}"))
+
+    def _all_layers(self) -> list[_Layer]:
+        """Every layer, complete or not."""
+        return [
+            _Layer(int(numbers[2]), int(numbers[1]), child(self.path, name))
+            for name in list_names(self.spark, self.path)
+            if (numbers := re.fullmatch(r"writes-(\d+)-(\d+)", name))
+        ]
+
+    def _live_layers(self) -> list[_Layer]:
+        """The complete layers that no merged one stands for, oldest first."""
+        live: list[_Layer] = []
+        for layer in sorted(self._all_layers(), reverse=True):
+            hidden = bool(live) and layer.last >= live[-1].first
+            if not hidden and exists(self.spark, child(layer.folder, "_SUCCESS")):
+                live.append(layer)
         return live[::-1]

@@ -6,6 +6,7 @@ from urllib.parse import urlparse
 import pytest
 from pyspark.sql import functions as F
 
+from riskloom.cli import jobs
 from riskloom.plans.datasets import publish_dataset
 from riskloom.schemas import CUSTOMER, LONG, TEXT, record
 from riskloom.sources.keyed_table import KeyedTable
@@ -26,25 +27,32 @@ def content(table, where=None):
 
 @pytest.fixture
 def table(spark, tmp_path):
-    return KeyedTable(spark, str(tmp_path), ENTRY, ["key"], cluster_by=["key"], max_changes=3)
+    return KeyedTable(spark, str(tmp_path), ENTRY, ["key"], cluster_by=["key"], max_layers=3)
 
 
-def test_upserts_keep_the_latest_row_across_snapshots(spark, table, tmp_path):
+def test_upserts_keep_the_latest_row_across_merges(spark, table):
     expected = {}
     assert not table.exists() and content(table) == expected
-    for number in range(5):
+    for number in range(8):
         change = {0: f"v{number}", number + 1: None}
         table.upsert(entries(spark, change))
         expected |= change
         assert content(table) == expected
-    assert content(table, F.col("key") < 2) == {0: "v4", 1: None}
-    assert len(list(tmp_path.glob("*-snapshot"))) == 2
+    assert content(table, F.col("key") < 2) == {0: "v7", 1: None}
+
+
+def test_small_upserts_do_not_rewrite_a_large_table(spark, table, tmp_path):
+    table.upsert(spark.range(50_000).selectExpr("id AS key", "md5(string(id)) AS value"))
+    for number in range(3):
+        table.upsert(entries(spark, {number: "changed"}))
+    assert (tmp_path / "writes-2-5").exists()
+    assert (table.read().count(), table.read().where("value = 'changed'").count()) == (50_000, 3)
 
 
 def test_an_unfinished_write_is_ignored(spark, table, tmp_path):
     table.upsert(entries(spark, {1: "kept"}))
     table.upsert(entries(spark, {1: "half written"}))
-    (next(tmp_path.glob("*-changes")) / "_SUCCESS").unlink()
+    (tmp_path / "writes-2-2" / "_SUCCESS").unlink()
     table.upsert(entries(spark, {2: "later"}))
     assert content(table) == {1: "kept", 2: "later"}
 
@@ -57,6 +65,14 @@ def test_a_scope_removes_only_the_scratch_folders_made_inside_it(spark):
     assert [Path(urlparse(folder).path).exists() for folder in (outside, inside)] == [True, False]
 
 
+@pytest.mark.parametrize(
+    "name", ["publish_dataset", "inject_fraud_scenarios", "post_ledger", "validate_requests"]
+)
+def test_no_job_overwrites_its_input(spark, tmp_path, name):
+    with pytest.raises(ValueError, match="would replace input tables"):
+        jobs()[name](spark, tmp_path, f"file://{tmp_path}/elsewhere/../")
+
+
 def test_published_files_are_exact_ordered_and_replaced(spark, small_dir, awkward_dir, tmp_path):
     publish_dataset(spark, small_dir, tmp_path)
     from_csv = publish_dataset(spark, awkward_dir, tmp_path).orderBy("row_no").drop("row_no")

@@ -95,5 +95,5 @@ def test_a_late_transaction_rewrites_only_the_windows_that_it_falls_into(spark,
         result = by_key(transactions.stream_velocity_features(spark, tmp_path, tmp_path / "out"))
     counts = {key: row["txn_count_7d"] for key, row in result.items()}
     assert counts == {"before": 1, "late": 2, "inside": 2, "outside": 2}
-    (changes,) = (tmp_path / "out" / "velocity").glob("*-changes")
+    changes = tmp_path / "out" / "velocity" / "writes-2-2"
     assert set(by_key(spark.read.parquet(str(changes)))) == {"late", "inside"}

@@ -43,5 +43,5 @@ def test_a_refresh_catches_up_with_a_merge_and_writes_only_affected_rows(spark,
 
     assert result["same customer"]["customer_total_txns"] == 1
     assert result["same merchant"]["merchant_txn_count"] == 1
-    (changes,) = (tmp_path / "out" / "features").glob("*-changes")
+    changes = tmp_path / "out" / "features" / "writes-2-2"
     assert set(by_key(spark.read.parquet(str(changes)))) == set(result) - {"unrelated"}
