@@ -7,9 +7,10 @@ from riskloom.functions.clock import epoch_second
 from riskloom.functions.columns import Columns
 from riskloom.functions.numeric import Moments, flag, sample_std
 from riskloom.operators.running import RunningMoments, RunningSums
-from riskloom.operators.skew import lookup_join
+from riskloom.operators.skew import fits_broadcast, lookup_join
 from riskloom.operators.timeline import Timeline
 from riskloom.operators.trailing import TrailingTotals
+from riskloom.sources.scratch import stage
 
 TIME_ORDER = ("second", "timestamp", "transaction_id")
 
@@ -44,7 +45,12 @@ def profile_merchants(transactions: DataFrame) -> DataFrame:
 
 def with_merchant_profile(rows: DataFrame, transactions: DataFrame) -> DataFrame:
     """``rows`` with their merchant's profile over ``transactions``; nulls for a null name."""
-    return lookup_join(rows, profile_merchants(transactions), "merchant_name", source=transactions)
+    profiles = profile_merchants(transactions)
+    if not fits_broadcast(profiles):
+        # Spark expects an aggregate to be as large as its input. Stored, it shows its real size,
+        # which often saves shuffling the transactions.
+        profiles = stage(profiles, "merchants")
+    return lookup_join(rows, profiles, "merchant_name", source=transactions)
 
 
 def with_known_merchant_profile(transactions: DataFrame) -> DataFrame:

@@ -56,6 +56,12 @@ def hot_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame | None:
     return rows.sparkSession.createDataFrame(hot) if hot.num_rows else None
 
 
+def fits_broadcast(rows: DataFrame) -> bool:
+    """Whether the size that Spark expects of ``rows`` is within its broadcast threshold."""
+    limit = rows.sparkSession._jconf.autoBroadcastJoinThreshold()
+    return 0 <= int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())) <= limit
+
+
 def lookup_join(
     rows: DataFrame,
     lookup: DataFrame,
@@ -66,15 +72,15 @@ def lookup_join(
 ) -> DataFrame:
     """Join ``rows`` to a ``lookup`` that has one row per key, spreading hot keys over tasks.
 
-    The lookup grows with the data, so Spark is left to broadcast it only when it is small. Its
-    adaptive skew handling passes over a join that reuses an aggregate's partitioning, as a join
-    to a profile does; hence the explicit salt. The salt is the number of the row's input
-    partition, which stays the same when a lost task is run again.
+    The lookup grows with the data. While it is within the broadcast threshold Spark broadcasts it,
+    and skew does not matter. Beyond that, hot keys are salted, because adaptive skew handling
+    passes over a join that reuses an aggregate's partitioning. The salt is the number of the row's
+    input partition, which stays the same when a lost task is run again.
 
     ``source`` is a cheaper table with the same spread of keys, to sample in place of ``rows``.
     """
     keys = [on] if isinstance(on, str) else list(on)
-    hot = hot_keys(rows if source is None else source, keys)
+    hot = None if fits_broadcast(lookup) else hot_keys(rows if source is None else source, keys)
 
     def salted(side: DataFrame, salt: Column) -> DataFrame:
         sized = side.join(F.broadcast(hot), key_hash(keys) == F.col("_hot_key"), "left")

@@ -22,6 +22,13 @@ def exists(spark: SparkSession, path: str) -> bool:
     return system.exists(location)
 
 
+def make_folder(spark: SparkSession, path: str) -> str:
+    """Create the folder ``path`` unless it exists, and return it."""
+    system, location = hadoop_path(spark, path)
+    system.mkdirs(location)
+    return path
+
+
 def list_names(spark: SparkSession, folder: str) -> list[str]:
     """The names directly inside ``folder``, sorted; none when it does not exist."""
     system, location = hadoop_path(spark, folder)

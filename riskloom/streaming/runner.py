@@ -5,9 +5,9 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
-from riskloom.sources.folders import child
+from riskloom.sources.folders import child, exists
 from riskloom.sources.scratch import scratch_scope
-from riskloom.sources.tables import TABLES
+from riskloom.sources.tables import TABLES, table_path
 
 _STATE_STORE_SETTING = "spark.sql.streaming.stateStore.providerClass"
 _ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -30,6 +30,8 @@ CATCH_UP = Pace()
 
 def arrivals(spark: SparkSession, data_dir: str, name: str, pace: Pace = CATCH_UP) -> DataFrame:
     """The rows of the table ``name`` as a stream of its files, with the declared schema."""
+    if not exists(spark, table_path(data_dir, name)):
+        raise FileNotFoundError(f"There is no table {name} in {data_dir}")
     reader = spark.readStream.schema(TABLES[name]).options(maxFilesPerTrigger=pace.files_per_batch)
     # As a one-choice glob, the path may be a single file as well as a folder.
     return reader.parquet(child(data_dir, f"{{{name}.parquet}}"))
@@ -73,6 +75,6 @@ def run_stream(
     query.awaitTermination()
 
 
-def batch_folder(output_dir: str, name: str, batch_id: int) -> str:
-    """A micro-batch's own partition of the appended table ``name``; a repeat overwrites it."""
-    return child(child(output_dir, name), f"batch_id={batch_id}")
+def batch_folder(table: str, batch_id: int) -> str:
+    """A micro-batch's own partition of an appended table; a repeat of the batch overwrites it."""
+    return child(table, f"batch_id={batch_id}")

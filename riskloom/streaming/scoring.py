@@ -15,11 +15,11 @@ from riskloom.operators.scoring import REQUEST_KEYS, answer_payloads, answer_req
 from riskloom.plans.scoring import RESPONSES, stored_responses
 from riskloom.plans.support import output_folder
 from riskloom.schemas import BOOLEAN, LONG, TEXT, record
-from riskloom.sources.folders import child
+from riskloom.sources.folders import child, make_folder
 from riskloom.sources.keyed_table import KeyedTable
 from riskloom.sources.models import LIVE, load_model
 from riskloom.sources.scratch import stage
-from riskloom.sources.tables import read_table
+from riskloom.sources.tables import read_table, table_path
 from riskloom.sources.text_files import write_json
 from riskloom.streaming.runner import CATCH_UP, Pace, arrivals, batch_folder, run_stream
 
@@ -71,17 +71,18 @@ def stream_batch_summary(
     The stored table ``payload_totals`` also has the time that the body's micro-batch took to score.
     """
     model = load_model(spark, model_dir or data_dir, model_name)
-    output_dir, name = output_folder(spark, output_dir, "payload-totals"), "payload_totals.parquet"
+    output_dir = output_folder(spark, output_dir, "payload-totals")
+    table = make_folder(spark, table_path(output_dir, "payload_totals"))
 
     def store(payloads: DataFrame, batch_id: int) -> None:
         started = perf_counter()
         totals = stage(answer_payloads(payloads, model).select(*_PAYLOAD_TOTALS.names), "totals")
         elapsed = F.lit(round(1000 * (perf_counter() - started), 2))
         timed = totals.withColumn("processing_time_ms", elapsed)
-        timed.write.parquet(batch_folder(output_dir, name, batch_id), mode="overwrite")
+        timed.write.parquet(batch_folder(table, batch_id), mode="overwrite")
 
     run_stream(arrivals(spark, data_dir, "request_payloads", pace), store, output_dir, pace)
-    return spark.read.schema(_PAYLOAD_TOTALS).parquet(child(output_dir, name)).drop("batch_id")
+    return spark.read.schema(_PAYLOAD_TOTALS).parquet(table).drop("batch_id")
 
 
 def stream_hourly_risk(
@@ -123,11 +124,12 @@ def _answer_arrivals(
     answer: Callable[[DataFrame], DataFrame],
 ) -> DataFrame:
     output_dir = output_folder(spark, output_dir, "responses")
+    responses = make_folder(spark, child(output_dir, RESPONSES))
 
     def store(requests: DataFrame, batch_id: int) -> None:
-        set_aside = batch_folder(output_dir, "rejected_requests.parquet", batch_id)
+        set_aside = batch_folder(table_path(output_dir, "rejected_requests"), batch_id)
         rejected_requests(requests).write.parquet(set_aside, mode="overwrite")
-        write_json(answer(requests), batch_folder(output_dir, RESPONSES, batch_id))
+        write_json(answer(requests), batch_folder(responses, batch_id))
 
     run_stream(arrivals(spark, data_dir, "scoring_requests", pace), store, output_dir, pace)
     return stored_responses(spark, output_dir)

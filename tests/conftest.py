@@ -7,17 +7,23 @@ from pathlib import Path
 import pytest
 from pyspark.sql import SparkSession
 
+from riskloom.session import session_builder
 from riskloom.sources.tables import TABLES
 from tests.awkward_tables import write_awkward_tables
 from tests.support import deliver, stored_records, tiny_slices
 
+_QUICK_JIT = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m"
+
 
 @pytest.fixture(scope="session")
 def spark() -> SparkSession:
     session = (
-        SparkSession.builder.master("local[*]")
+        session_builder("tests")
+        .master("local[*]")
         .config("spark.sql.shuffle.partitions", "8")
         .config("spark.driver.memory", "6g")
+        # Tests end before optimised code would pay for its compilation.
+        .config("spark.driver.extraJavaOptions", _QUICK_JIT)
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
         # A zone with daylight saving shows up any code that lets the zone move a wall-clock time.

@@ -62,6 +62,13 @@ def test_disorder_and_a_crash_change_nothing(spark, awkward_dir, tmp_path, monke
     assert_same_rows(result, sql_result(name, awkward_dir).to_pylist())
 
 
+def test_a_stream_tells_an_empty_folder_from_a_missing_table(spark, small_dir, tmp_path):
+    with pytest.raises(FileNotFoundError, match="scoring_requests"):
+        scoring.stream_scoring(spark, tmp_path, model_dir=small_dir)
+    (tmp_path / "scoring_requests.parquet").mkdir()
+    assert scoring.stream_scoring(spark, tmp_path, model_dir=small_dir).isEmpty()
+
+
 def test_context_of_requests_that_arrive_in_order(spark, awkward_dir, tmp_path):
     rows = stored_records(awkward_dir, "scoring_requests")
     rows.sort(key=lambda row: (row["received_at"], row["request_id"]))
