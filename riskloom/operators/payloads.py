@@ -14,6 +14,7 @@ from riskloom.functions.json_values import (
     read_as,
 )
 from riskloom.operators.requests import field_faults, names_of_failed
+from riskloom.operators.skew import spread
 from riskloom.schemas import REQUEST_FIELDS, REQUIRED_REQUEST_FIELDS, TEXT
 
 SINGLE, BATCH = "single", "batch"
@@ -27,7 +28,7 @@ def payload_items(payloads: DataFrame, keep: Sequence[str] = ("payload_id",)) ->
     payload appears. A missing or unreadable field is null. ``fault`` says what is wrong.
     """
     item, fields = F.col("item"), REQUEST_FIELDS.names
-    items = _split_into_items(payloads, keep).select(
+    items = _split_into_items(spread(payloads, "payload_id"), keep).select(
         *keep,
         "item_no",
         members(item, fields).alias("sent"),

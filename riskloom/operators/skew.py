@@ -56,6 +56,12 @@ def hot_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame | None:
     return rows.sparkSession.createDataFrame(hot) if hot.num_rows else None
 
 
+def spread(rows: DataFrame, key: str) -> DataFrame:
+    """``rows`` on all cores. Only input that comes in fewer splits than that is shuffled."""
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    return rows.repartition(cores, key) if rows.rdd.getNumPartitions() < cores else rows
+
+
 def fits_broadcast(rows: DataFrame) -> bool:
     """Whether the size that Spark expects of ``rows`` is within its broadcast threshold."""
     limit = rows.sparkSession._jconf.autoBroadcastJoinThreshold()
@@ -90,7 +96,7 @@ def lookup_join(
         joined = rows.join(lookup, keys, how)
     else:
         ways = F.coalesce(F.col("_ways") * _SALTS_PER_SLICE, F.lit(1))
-        spread = salted(rows, F.spark_partition_id() % ways)
+        scattered = salted(rows, F.spark_partition_id() % ways)
         repeated = salted(lookup, F.explode(F.sequence(F.lit(0), ways - 1)))
-        joined = spread.join(repeated, [*keys, "_salt"], how).drop("_salt")
+        joined = scattered.join(repeated, [*keys, "_salt"], how).drop("_salt")
     return joined.select(*dict.fromkeys(rows.columns + joined.columns))

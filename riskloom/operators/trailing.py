@@ -27,11 +27,13 @@ class TrailingTotals(Measure):
 
     A count or sum is the total so far less the total that has left the window. Subtracting large
     floating-point totals would lose the small ones, so each value is split into a whole number and
-    two 26-bit fractions, whose totals are exact.
+    two 26-bit fractions. For amounts of money the totals of these parts are exact.
 
     For a maximum, time is divided into blocks as long as the window. The window then covers the
     start of the row's block and the end of the block before, and both have a running maximum
     (van Herk, 1992).
+
+    One ``measure`` call takes at most one of these.
     """
 
     value: str
@@ -47,7 +49,12 @@ class TrailingTotals(Measure):
         return {_COUNT: value.isNotNull().cast("long"), _PEAK: value, **parts}
 
     def context(self, timeline: Timeline) -> DataFrame:
-        """One row for each second that leaves a window during the slice, and a few for the rest."""
+        """Per-second totals from other slices, in only as much detail as a slice can tell apart.
+
+        A second is sent as it is to the slices in which it leaves a window. In the others that it
+        reaches, it stays inside or outside each window throughout; so seconds that leave in the
+        same slices are merged first, into a *stretch*.
+        """
         keys, clock, own = timeline.keys, F.col(timeline.clock), F.col(SLICE)
         merged = {name: F.sum(name) for name in (_COUNT, *_SUM_PARTS)} | {_PEAK: F.max(_PEAK)}
         spans = sorted({*self.counts.values(), *self.sums.values(), *self.maxima.values()})

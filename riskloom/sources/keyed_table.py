@@ -28,10 +28,10 @@ class KeyedTable:
     """A table with one row per ``key``, stored as layers in which newer rows hide older ones.
 
     Every write goes to a new folder and counts only once Spark has marked it complete. So an upsert
-    costs as much as its own rows, and a job that dies part-way leaves the table as it was. Beyond
-    ``max_layers``, the newest layers are merged into one; a large old layer is left alone until
-    the newer ones rival its size. Nothing reads a folder whose numbers lie within another's, so a
-    retention policy may expire it. There is one writer at a time.
+    costs as much as its own rows, and a job that dies part-way leaves the table as it was. When
+    the layers grow too many, or outgrow the first, they are merged; a large old layer is left alone
+    until the newer ones rival its size. Nothing reads a folder whose numbers lie within another's,
+    so a retention policy may expire it. There is one writer at a time.
 
     Merged layers are laid out by ``cluster_by``, so that filters on those columns skip most files.
     """
@@ -62,12 +62,17 @@ class KeyedTable:
         """Insert ``rows``, replacing stored rows with the same key. Repeating it is harmless."""
         self._write(rows if self.exists() else self._clustered(rows))
         layers = self._live_layers()
-        if len(layers) > self.max_layers:
-            sizes = [size_in_bytes(self.spark, layer.folder) for layer in layers]
+        sizes = [size_in_bytes(self.spark, layer.folder) for layer in layers]
+        if sum(sizes[1:]) > 2 * sizes[0]:
+            self._merge(layers)
+        elif len(layers) > self.max_layers:
             start = len(layers) - 2
             while start > 0 and sizes[start - 1] <= 2 * sum(sizes[start:]):
                 start -= 1
-            self._write(self._clustered(self._newest_rows(layers[start:])), layers[start].first)
+            self._merge(layers[start:])
+
+    def _merge(self, layers: Sequence[_Layer]) -> None:
+        self._write(self._clustered(self._newest_rows(layers)), layers[0].first)
 
     def _newest_rows(self, layers: Sequence[_Layer], where: Column | None = None) -> DataFrame:
         def scan(*some: _Layer) -> DataFrame:

@@ -57,8 +57,8 @@ _SPLITS = {
 }
 
 
-def write_awkward_tables(folder: Path) -> None:
-    draw = random.Random(7)
+def write_awkward_tables(folder: Path, seed: int = 7) -> None:
+    draw = random.Random(seed)
     transactions = _transactions(draw, "T", 260)
     tables = {
         "bank_transactions": transactions,

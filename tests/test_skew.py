@@ -1,10 +1,15 @@
-"""Joins on a hot key."""
+"""Joins on a hot key, and recomputing sliced and salted work after a loss."""
+
+from contextlib import suppress
 
 import pytest
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
+from riskloom.cli import jobs
 from riskloom.operators.skew import hot_keys, key_hash, lookup_join
-from tests.support import assert_same_rows, settings
+from tests.support import assert_same_rows, settings, sql_result
 
 
 @pytest.fixture
@@ -34,3 +39,23 @@ def test_a_hot_key_is_joined_in_several_tasks(spark, sliced, payments, names):
     with settings(spark, {"spark.sql.adaptive.enabled": False}):
         joined = lookup_join(payments, names, "key").withColumn("task", F.spark_partition_id())
         assert joined.where("key = 0").select("task").distinct().count() > 2
+
+
+def lose_one_output_of_every_shuffle(spark):
+    """What a lost executor does to a job: some map tasks must run again, and others must not."""
+    environment = spark._jvm.org.apache.spark.SparkEnv.get()
+    tracker, location = environment.mapOutputTracker(), environment.blockManager().blockManagerId()
+    shuffles = tracker.shuffleStatuses().keysIterator()
+    while shuffles.hasNext():
+        # Shuffles of earlier tests may be empty, or be cleaned up at any moment.
+        with suppress(Py4JJavaError, PySparkException):
+            tracker.unregisterMapOutput(shuffles.next(), 0, location)
+
+
+@pytest.mark.parametrize("name", ["attach_account", "merchant_features", "funds_check_replay"])
+def test_lost_shuffle_output_is_recomputed_exactly(spark, sliced, awkward_dir, name):
+    result = jobs()[name](spark, awkward_dir)
+    result.collect()
+    lose_one_output_of_every_shuffle(spark)
+    again = [row.asDict() for row in result.collect()]
+    assert_same_rows(again, sql_result(name, awkward_dir).to_pylist())
