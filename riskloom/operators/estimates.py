@@ -7,9 +7,9 @@ from pyspark.sql import functions as F
 
 from riskloom.functions.columns import named
 from riskloom.functions.numeric import ratio
-from riskloom.operators.copies import once_each
-from riskloom.operators.features import with_distinct_features
+from riskloom.operators.features import CITIES_7D, MERCHANTS_7D, customer_timeline
 from riskloom.operators.metrics import class_counts, judged, quality, ranking_aggregates
+from riskloom.operators.running import Previous
 from riskloom.schemas import FEATURE_NAMES
 from riskloom.sources.scratch import stage
 
@@ -109,10 +109,13 @@ def estimate_weekly_variety(transactions: DataFrame) -> DataFrame:
     """
     names = ("merchant_name", "city")
     hashes = {name: F.when(F.col(name).isNotNull(), F.xxhash64(name)) for name in names}
-    rows = once_each(transactions.withColumns(hashes), "customer_id", "timestamp", *hashes)
-    return with_distinct_features(rows, source=transactions).select(
+    measured = customer_timeline(transactions.withColumns(hashes)).measure(
+        Previous("previous", ["transaction_id"]), MERCHANTS_7D, CITIES_7D
+    )
+    is_copy = F.col("transaction_id").eqNullSafe(F.col("previous.transaction_id"))
+    return measured.where(~is_copy).select(
         "transaction_id",
         "customer_id",
-        F.col("unique_merchants_7d").cast("long").alias("approx_merchants_7d"),
-        F.col("unique_cities_7d").cast("long").alias("approx_cities_7d"),
+        F.col(MERCHANTS_7D.name).alias("approx_merchants_7d"),
+        F.col(CITIES_7D.name).alias("approx_cities_7d"),
     )

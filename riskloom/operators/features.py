@@ -82,7 +82,10 @@ def habit_std(name: str) -> Column:
 
 
 def customer_timeline(
-    transactions: DataFrame, source: DataFrame | None = None, tie_break: Iterable[str] = ()
+    transactions: DataFrame,
+    source: DataFrame | None = None,
+    distinct: bool = False,
+    tie_break: Sequence[str] = (),
 ) -> Timeline:
     """Each customer's transactions in time order; see :meth:`Timeline.of` for the options."""
     return Timeline.of(
@@ -90,8 +93,9 @@ def customer_timeline(
         ["customer_id"],
         TIME_ORDER,
         source=None if source is None else with_second(source),
+        distinct=distinct,
         whole_seconds=True,
-        tie_break=tuple(tie_break),
+        tie_break=tie_break,
     )
 
 
@@ -135,9 +139,9 @@ def with_velocity_features(transactions: DataFrame) -> DataFrame:
     return rows.withColumns(means).drop("second")
 
 
-def with_distinct_features(transactions: DataFrame, source: DataFrame | None = None) -> DataFrame:
+def with_distinct_features(transactions: DataFrame) -> DataFrame:
     """Add the exact numbers of merchants and cities that the customer used in the last week."""
-    rows = customer_timeline(transactions, source).measure(MERCHANTS_7D, CITIES_7D)
+    rows = customer_timeline(transactions).measure(MERCHANTS_7D, CITIES_7D)
     counts = (MERCHANTS_7D.name, CITIES_7D.name)
     return rows.withColumns({name: F.col(name).cast("int") for name in counts}).drop("second")
 

@@ -19,7 +19,6 @@ from pyspark.sql import functions as F
 
 from riskloom.functions.columns import lookup
 from riskloom.functions.draws import Draws
-from riskloom.operators.copies import once_each
 from riskloom.operators.ledger import (
     MONEY,
     POSTING_ORDER,
@@ -47,12 +46,12 @@ Openings = dict[tuple[str, int], int]
 
 def with_funds_check(entries: DataFrame, customers: DataFrame) -> DataFrame:
     """Each entry once, with ``declined`` and the balance around it. Declined entries are FAILED."""
-    rows = with_opening_balance(once_each(entries), customers, entries).select(
+    rows = with_opening_balance(entries, customers, entries).select(
         *entries.columns,
         (F.col("opening_balance") * 100).cast(LONG).alias("opening"),
         (movement() * 100).cast(LONG).alias("move"),
     )
-    timeline = Timeline.of(rows, ["customer_id"], POSTING_ORDER, source=entries)
+    timeline = Timeline.of(rows, ["customer_id"], POSTING_ORDER, source=entries, distinct=True)
     rows = timeline.rows
     if timeline.cuts:
         rows = _reopened(rows, _slice_openings(timeline), "left")

@@ -53,7 +53,7 @@ def with_account(transactions: DataFrame, customers: DataFrame) -> DataFrame:
 
 def with_running_balance(entries: DataFrame, customers: DataFrame) -> DataFrame:
     """Each entry once, with the balance before and after it. Accounts may go overdrawn."""
-    timeline = Timeline.of(once_each(entries), ["customer_id"], POSTING_ORDER, source=entries)
+    timeline = Timeline.of(entries, ["customer_id"], POSTING_ORDER, distinct=True)
     posted = timeline.measure(RunningSums({"net_flow": movement()}))
     after = F.col("opening_balance") + F.col("net_flow")
     return with_opening_balance(posted, customers, entries).select(

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from riskloom.functions.clock import calendar_date
 from riskloom.functions.numeric import or_zero, ratio
 from riskloom.functions.verdicts import is_flagged, risk_level
-from riskloom.operators.copies import once_each
+from riskloom.operators.copies import with_details
 from riskloom.operators.metrics import judged, quality
 from riskloom.operators.scoring import with_prediction
 from riskloom.operators.skew import lookup_join
@@ -48,10 +48,9 @@ def recall_by_scenario(
 ) -> DataFrame:
     """For each ``fraud_type``: the fraud that was scored, how much was caught and what was lost."""
     cases = judged(scores).where("is_fraud").select(*groups, "transaction_id", "probability")
-    details = once_each(transactions, "fraud_type", "amount")
     caught = is_flagged(F.col("probability"))
     return (
-        lookup_join(cases, details, "transaction_id")
+        with_details(cases, transactions, "fraud_type", "amount")
         .groupBy(*groups, "fraud_type")
         .agg(
             F.count("*").alias("fraud_count"),
@@ -67,12 +66,10 @@ def quality_by_customer_type(
 ) -> DataFrame:
     """Quality by the type of customer behind each scored transaction; null where none is found."""
     types = customers.select("customer_id", "customer_type")
-    owners = once_each(transactions, "customer_id")
-    typed = lookup_join(owners, types, "customer_id", "inner", source=transactions)
+    owned = with_details(scores, transactions, "customer_id")
+    cases = stage(owned.select(*groups, "customer_id", "probability", "is_fraud"), "cases")
     segments = [*groups, "customer_type"]
-    cases = lookup_join(scores, typed, "transaction_id")
-    joined_once = stage(cases.select(*segments, "probability", "is_fraud"), "segments")
-    return quality(joined_once, segments).select(
+    return quality(lookup_join(cases, types, "customer_id"), segments).select(
         *segments, "row_count", "fraud_count", "precision", "recall", "roc_auc", "pr_auc"
     )
 

@@ -5,7 +5,6 @@ from pyspark.sql import functions as F
 
 from riskloom.functions.clock import HOUR
 from riskloom.functions.feature_columns import calendar_columns, change_columns
-from riskloom.operators.copies import once_each
 from riskloom.operators.features import (
     MERCHANT_SEEN,
     PREVIOUS,
@@ -39,9 +38,9 @@ def high_amounts(transactions: DataFrame, rules: FeatureRules = DEFAULT_RULES) -
 
 def scenario_alerts(transactions: DataFrame, rules: FeatureRules = DEFAULT_RULES) -> DataFrame:
     """A row for each debit and each fraud scenario whose marks it bears. Labels play no part."""
-    places = ("merchant_name", "city", "device_id")
-    rows = once_each(transactions, "customer_id", "timestamp", "amount", "is_credit", *places)
-    measured = customer_timeline(rows, source=transactions).measure(
+    payment = ("transaction_id", "customer_id", "timestamp", "amount", "is_credit")
+    rows = transactions.select(*payment, "merchant_name", "city", "device_id")
+    measured = customer_timeline(rows, distinct=True).measure(
         PREVIOUS,
         MERCHANT_SEEN,
         LastSeen("device_seen", "device_id"),

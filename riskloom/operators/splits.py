@@ -72,17 +72,17 @@ def with_stratified_split(
 
 
 def with_time_split(
-    rows: DataFrame, shares: SplitShares = DEFAULT_SHARES, source: DataFrame | None = None
+    rows: DataFrame, shares: SplitShares = DEFAULT_SHARES, distinct: bool = False
 ) -> DataFrame:
     """The labelled rows with a ``split`` by time: train first, then validation, then test.
 
-    ``source`` is the table that ``rows`` was derived from, as in :meth:`Timeline.of`.
+    With ``distinct``, exact copies count once.
     """
     ends = {
         TRAIN: _share_of(F.col("size"), 1 - shares.test - shares.validation),
         VALIDATION: _share_of(F.col("size"), 1 - shares.test),
     }
-    timeline = Timeline.of(labelled(rows), [], ["timestamp", "transaction_id"], source=source)
+    timeline = Timeline.of(labelled(rows), [], ["timestamp", "transaction_id"], distinct=distinct)
     return _ranked(timeline).select(*rows.columns, _part_by_place(ends, rest=TEST).alias("split"))
 
 

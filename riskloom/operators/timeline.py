@@ -132,6 +132,7 @@ class Timeline:
         order: Sequence[str],
         *,
         source: DataFrame | None = None,
+        distinct: bool = False,
         whole_seconds: bool = False,
         tie_break: Sequence[str] = (),
     ) -> "Timeline":
@@ -141,12 +142,15 @@ class Timeline:
         :param order: columns to sort by, ascending. Time-based measures need whole seconds first.
         :param source: the table that ``rows`` was derived from, when deriving it is costly. It is
             sampled in place of ``rows``, and ``rows`` is staged if it must be read more than once.
+        :param distinct: count exact copies once. Without hot keys this takes no extra shuffle.
         :param whole_seconds: let running and trailing measures see all rows of a row's own second,
             and not only those up to the row itself.
         :param tie_break: marks that order otherwise equal rows, to keep measures consistent.
         """
         cuts = Cuts.find(rows if source is None else source, keys, order)
-        if cuts and source is not None:
+        if distinct:
+            rows = (rows.repartition(*keys) if keys and not cuts else rows).distinct()
+        if cuts and (distinct or source is not None):
             rows = stage(rows, "timeline")
             cuts = Cuts.find(rows, keys, order) if cuts.coincide else cuts
         if cuts and cuts.coincide:

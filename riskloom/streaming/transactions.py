@@ -42,17 +42,31 @@ def stream_velocity_features(
 
 
 def stream_entity_profiles(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, pace: Pace = CATCH_UP
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    pace: Pace = CATCH_UP,
+    forget_ids_after: str | None = None,
 ) -> DataFrame:
     """Keep the stored customer and merchant profiles current, counting each transaction once.
 
-    A copy may be redelivered at any time, so the ids seen are never expired from the state store.
+    By default a copy is recognised whenever it comes, so the state store keeps every id. If copies
+    are known to follow their original within, say, ``"7 days"``, give that as ``forget_ids_after``
+    to bound the state. It is measured in arrival time, so late transactions still count.
     """
     output_dir = output_folder(spark, output_dir, "profiles")
     transactions = arrivals(spark, data_dir, "bank_transactions", pace).select(
         "transaction_id", "customer_id", "merchant_name", "amount", "is_fraud"
     )
-    profiles = profile_entities(transactions.dropDuplicates(["transaction_id"]))
+    if forget_ids_after is None:
+        first_seen = transactions.dropDuplicates(["transaction_id"])
+    else:
+        first_seen = (
+            transactions.withColumn("arrived_at", F.current_timestamp())
+            .withWatermark("arrived_at", forget_ids_after)
+            .dropDuplicatesWithinWatermark(["transaction_id"])
+        )
+    profiles = profile_entities(first_seen)
     key = ["entity_type", "entity_key"]
     table = KeyedTable(spark, child(output_dir, "profiles"), profiles.schema, key)
     run_stream(profiles, lambda changed, _: table.upsert(changed), output_dir, pace)

@@ -26,6 +26,14 @@ def test_the_feature_table_shuffles_its_rows_once_and_runs_no_python(spark, smal
     assert not re.search("Python|Arrow|Pandas", physical_plan(table))
 
 
+@pytest.mark.parametrize(
+    "name",
+    ["running_balance", "funds_check_replay", "fraud_pattern_alerts", "balance_chain_breaks"],
+)
+def test_dropping_copies_shares_the_shuffle_of_the_windows(spark, small_dir, name):
+    assert shuffle_keys(jobs()[name](spark, small_dir)) == ["customer_id"]
+
+
 def test_a_feature_group_reads_only_its_columns(spark, small_dir):
     plan = physical_plan(features.velocity_features(spark, small_dir))
     (scanned,) = re.findall(r"FileScan parquet \[(.*?)\]", plan)

@@ -62,6 +62,13 @@ def test_disorder_and_a_crash_change_nothing(spark, awkward_dir, tmp_path, monke
     assert_same_rows(result, sql_result(name, awkward_dir).to_pylist())
 
 
+def test_profiles_with_bounded_state_still_count_late_rows(spark, awkward_dir):
+    result = transactions.stream_entity_profiles(
+        spark, awkward_dir, pace=FILE_BY_FILE, forget_ids_after="1 hour"
+    )
+    assert_same_rows(result, sql_result("stream_entity_profiles", awkward_dir).to_pylist())
+
+
 def test_a_stream_tells_an_empty_folder_from_a_missing_table(spark, small_dir, tmp_path):
     with pytest.raises(FileNotFoundError, match="scoring_requests"):
         scoring.stream_scoring(spark, tmp_path, model_dir=small_dir)
