@@ -52,7 +52,7 @@ _JOB_MODULES = (
 
 
 def jobs() -> dict[str, Job]:
-    """Every public function that takes a session and a data folder, by name."""
+    """The public functions of the job modules, by name."""
     return {
         name: function
         for module in _JOB_MODULES
@@ -60,7 +60,6 @@ def jobs() -> dict[str, Job]:
         if inspect.isfunction(function)
         and function.__module__ == module.__name__
         and not name.startswith("_")
-        and list(inspect.signature(function).parameters)[0] == "spark"
     }
 
 

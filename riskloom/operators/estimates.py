@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from riskloom.functions.columns import named
@@ -26,44 +26,49 @@ def estimate_ranking(
     the number of scores. Only the order inside a bin is lost, which bounds the error. A group whose
     scores crowd into too few bins for that bound to hold is measured exactly instead.
     """
-    probability, fraud, legitimate = F.col("probability"), F.col("fraud"), F.col("legitimate")
+    figures = ranking_aggregates()
+    roc_bound, pr_bound = _error_bounds()
+    redo = ((roc_bound > roc_error) | (pr_bound > pr_error)).eqNullSafe(True).alias("redo")
+    summary = _swept_bins(scores, groups).groupBy(*groups).agg(*named(figures), redo)
+    estimates = stage(summary, "estimates")
+
+    trusted, doubted = estimates.where("NOT redo").drop("redo"), estimates.where("redo")
+    if doubted.isEmpty():
+        return trusted
+    same_group = [scores[name].eqNullSafe(doubted[name]) for name in groups]
+    exact = quality(scores.join(doubted, same_group, "left_semi") if groups else scores, groups)
+    return trusted.unionByName(exact.select(*groups, *figures))
+
+
+def _swept_bins(scores: DataFrame, groups: Sequence[str]) -> DataFrame:
+    """A swept tally of at most 82,000 bins per group. A bin with unequal scores is ``blurred``."""
+    probability = F.col("probability")
     log_odds = F.when(
         (probability > 0) & (probability < 1), F.log(probability / (1 - probability))
     ).otherwise(F.signum(probability - 0.5) * _LOG_ODDS_LIMIT)
     bin_no = F.floor(F.greatest(log_odds, F.lit(-_LOG_ODDS_LIMIT)) * _BINS_PER_LOG_ODDS)
-    bins = (
+    from_top = Window.partitionBy(*groups).orderBy(F.desc("bin_no"))
+    return (
         judged(scores)
         .groupBy(*groups, bin_no.alias("bin_no"))
         .agg(*class_counts(), (F.min(probability) < F.max(probability)).alias("blurred"))
+        .withColumn("true_positives", F.sum("fraud").over(from_top))
+        .withColumn("false_positives", F.sum("legitimate").over(from_top))
     )
-    from_top = Window.partitionBy(*groups).orderBy(F.desc("bin_no"))
-    swept = bins.withColumns(
-        {
-            "true_positives": F.sum(fraud).over(from_top),
-            "false_positives": F.sum(legitimate).over(from_top),
-        }
-    )
 
+
+def _error_bounds() -> tuple[Column, Column]:
+    """Over swept bins: how far any order inside them could move ROC AUC and average precision."""
+    fraud, legitimate = F.col("fraud").cast("double"), F.col("legitimate")
     caught, false_alarms = F.col("true_positives"), F.col("false_positives")
     best_precision = ratio(caught, caught + false_alarms - legitimate)
     worst_precision = (caught - fraud + 1) / (caught - fraud + 1 + false_alarms)
-    doubtful = F.when(F.col("blurred"), fraud.cast("double"))
-    too_coarse = (
-        F.sum(doubtful * legitimate / 2) > roc_error * F.sum(fraud) * F.sum(legitimate)
-    ) | (F.sum(doubtful * (best_precision - worst_precision)) > pr_error * F.sum(fraud))
-    figures = ranking_aggregates()
-    estimates = stage(
-        swept.groupBy(*groups).agg(*named(figures), too_coarse.eqNullSafe(True).alias("redo")),
-        "estimates",
+    doubtful = F.when(F.col("blurred"), fraud)
+    return (
+        ratio(F.sum(doubtful * legitimate / 2), F.sum(fraud) * F.sum(legitimate)),
+        ratio(F.sum(doubtful * (best_precision - worst_precision)), F.sum(fraud)),
     )
 
-    trusted, doubted = estimates.where("NOT redo").drop("redo"), estimates.where("redo")
-    if doubted.isEmpty():
-        return trusted
-    same_group = [scores[name].eqNullSafe(doubted[name]) for name in groups]
-    exact = quality(scores.join(doubted, same_group, "left_semi") if groups else scores, groups)
-    return trusted.unionByName(exact.select(*groups, *figures))
-
 
 def estimate_alert_thresholds(
     scores: DataFrame,

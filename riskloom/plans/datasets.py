@@ -34,7 +34,10 @@ def publish_dataset(spark: SparkSession, data_dir: str, output_dir: str | None =
 def select_fraud_targets(
     spark: SparkSession, data_dir: str, rate: float = FRAUD_RATE, seed: int = SEED
 ) -> DataFrame:
-    """The repeatable sample of transactions drawn to carry planted fraud, with their scenarios."""
+    """The repeatable sample of transactions drawn to carry planted fraud, with their scenarios.
+
+    Its size is exact: ``rate`` times the distinct transactions, rounded down.
+    """
     transactions = read_table(spark, data_dir, "bank_transactions")
     candidates = transactions.select("transaction_id", "is_credit", "is_fraud")
     plan = with_fraud_plan(candidates, rate, seed=seed)
@@ -48,7 +51,10 @@ def inject_fraud_scenarios(
     rate: float = FRAUD_RATE,
     seed: int = SEED,
 ) -> DataFrame:
-    """Store a copy of the transactions with labelled fraud planted in a sample of them."""
+    """Store a copy of the transactions with labelled fraud planted in a sample of them.
+
+    Known cases let a team test detection where real labels are scarce. Copies count once.
+    """
     output_dir = separate_output_folder(spark, data_dir, output_dir, "labelled")
     plan = with_fraud_plan(read_table(spark, data_dir, "bank_transactions"), rate, seed=seed)
     tally = Observation()
@@ -70,5 +76,8 @@ def transaction_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def category_fraud_rates(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each merchant category's fixed risk score beside the fraud actually seen in it."""
+    """Each merchant category's fixed risk score beside the fraud actually seen in it.
+
+    It shows which fixed scores are due for revision. Only labelled rows count, and copies once.
+    """
     return fraud_by_category(read_table(spark, data_dir, "bank_transactions"))

@@ -13,29 +13,44 @@ _SCORER = ["scorer"]
 
 
 def classification_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each scorer's confusion matrix, accuracy, precision, recall and F1."""
+    """Each scorer's confusion matrix, accuracy, precision, recall and F1.
+
+    They describe the decisions made at the fraud threshold.
+    """
     return metrics.confusion(_scores(spark, data_dir), _SCORER)
 
 
 def ranking_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each scorer's exact ROC AUC, average precision and log loss."""
+    """Each scorer's exact ROC AUC, average precision and log loss.
+
+    These judge the scores themselves, whatever threshold is used.
+    """
     return metrics.quality(_scores(spark, data_dir), _SCORER).select(
         "scorer", "row_count", "fraud_count", "roc_auc", "pr_auc", "log_loss"
     )
 
 
 def approx_ranking_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each scorer's ROC AUC to within 0.002 and average precision to within 0.01, in one pass."""
+    """Each scorer's ROC AUC to within 0.002 and average precision to within 0.01, in one pass.
+
+    It is meant for frequent checks of a log too large to sort each time.
+    """
     return estimates.estimate_ranking(_scores(spark, data_dir), _SCORER)
 
 
 def roc_curve(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each scorer's whole ROC curve."""
+    """Each scorer's whole ROC curve.
+
+    There is a point for every distinct score, and point 0, at which nothing is flagged.
+    """
     return curves.roc_part(curves.curve_points(_scores(spark, data_dir), _SCORER))
 
 
 def pr_curve(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each scorer's whole precision-recall curve."""
+    """Each scorer's whole precision-recall curve.
+
+    With fraud this rare, it shows the cost of false alarms better than the ROC curve does.
+    """
     return curves.precision_recall_part(curves.curve_points(_scores(spark, data_dir), _SCORER))
 
 
@@ -63,7 +78,10 @@ def score_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def risk_band_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How much fraud each scorer's risk levels really held."""
+    """How much fraud each scorer's risk levels really held.
+
+    A level whose fraud rate is far from its mean score is badly calibrated.
+    """
     return monitoring.outcomes_by_risk_level(_scores(spark, data_dir), _SCORER)
 
 

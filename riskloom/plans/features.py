@@ -10,16 +10,20 @@ from riskloom.operators.summaries import (
     profile_feature_classes,
     summarise_features,
 )
+from riskloom.plans.shared_tables import current_features, stored_features
 from riskloom.plans.support import output_folder, report
 from riskloom.rules import DEFAULT_RULES
-from riskloom.sources.scratch import stage
 from riskloom.sources.tables import read_table, write_table
 
 
 def build_feature_table(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Store the feature table of all transactions as ``features.parquet``, and return it."""
+    """Store the feature table of all transactions as ``features.parquet``, and return it.
+
+    Training and batch scoring both start from this table. It has a row for every input row, copies
+    included.
+    """
     output_dir = output_folder(spark, output_dir, "features")
     stored = write_table(current_features(spark, data_dir), output_dir, "features")
     report("Feature table", summarise_features(stored))
@@ -27,20 +31,6 @@ def build_feature_table(
     return stored
 
 
-def current_features(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The feature table of all transactions, computed without storing it."""
-    return features.feature_table(_transactions(spark, data_dir))
-
-
-def stored_features(
-    spark: SparkSession, data_dir: str, feature_dir: str | None = None
-) -> DataFrame:
-    """The feature table stored in ``feature_dir``; without one, a new one in scratch space."""
-    if feature_dir is None:
-        return stage(current_features(spark, data_dir), "features")
-    return read_table(spark, feature_dir, "features")
-
-
 def feature_summary(
     spark: SparkSession, data_dir: str, feature_dir: str | None = None
 ) -> DataFrame:
@@ -56,7 +46,10 @@ def feature_preview(
 
 
 def calendar_features(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Date parts of each transaction, and whether it fell on a weekend, night or salary week."""
+    """Date parts of each transaction, and whether it fell on a weekend, night or salary week.
+
+    Spending follows the calendar, and takeovers favour the night.
+    """
     return features.with_calendar_features(_transactions(spark, data_dir)).select(
         "transaction_id",
         "hour_of_day",
@@ -71,7 +64,10 @@ def calendar_features(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def lag_features(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How each transaction differs from the same customer's previous one."""
+    """How each transaction differs from the same customer's previous one.
+
+    A sudden jump in amount or place is an early sign of a stolen card. Ties in time go by id.
+    """
     return features.with_lag_features(_transactions(spark, data_dir)).select(
         "customer_id",
         "txn_sequence",
@@ -85,7 +81,10 @@ def lag_features(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def velocity_features(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The customer's activity in trailing windows from an hour to thirty days."""
+    """The customer's activity in trailing windows from an hour to thirty days.
+
+    Fraud tends to come in bursts. A window includes both its ends, and so the row's whole second.
+    """
     return features.with_velocity_features(_transactions(spark, data_dir)).select(
         "transaction_id",
         "customer_id",
@@ -98,26 +97,39 @@ def velocity_features(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def rolling_distinct_features(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How many merchants and cities the customer used in the week up to each transaction."""
+    """How many merchants and cities the customer used in the week up to each transaction.
+
+    A card that turns up in many new places may have been copied. The counts are exact.
+    """
     return features.with_distinct_features(_transactions(spark, data_dir)).select(
         "transaction_id", "customer_id", "unique_merchants_7d", "unique_cities_7d"
     )
 
 
 def approx_rolling_distinct(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The week's merchant and city counts from hashed names, once per transaction."""
+    """The week's merchant and city counts from hashed names, once per transaction.
+
+    It shuffles less than the exact counts when names are long.
+    """
     return estimate_weekly_variety(_transactions(spark, data_dir))
 
 
 def behaviour_features(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How unusual each transaction's amount and hour are for its customer."""
+    """How unusual each transaction's amount and hour are for its customer.
+
+    An amount that is ordinary for one customer can be alarming for another.
+    """
     return features.with_behaviour_features(_transactions(spark, data_dir)).select(
         "transaction_id", *features.BEHAVIOUR_COLUMNS
     )
 
 
 def balance_features(spark: SparkSession, data_dir: str) -> DataFrame:
-    """What each transaction did to its account's balance."""
+    """What each transaction did to its account's balance.
+
+    Thieves drain accounts, so the share taken matters more than the sum. Stored balances are
+    trusted.
+    """
     return features.with_balance_features(_transactions(spark, data_dir)).select(
         "transaction_id",
         "balance_change_pct",
@@ -128,7 +140,10 @@ def balance_features(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def merchant_features(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each transaction's merchant profile, first-visit flag and category risk."""
+    """Each transaction's merchant profile, first-visit flag and category risk.
+
+    A first visit to a rare or risky merchant deserves more suspicion than a routine one.
+    """
     return features.with_merchant_features(_transactions(spark, data_dir)).select(
         "transaction_id",
         "merchant_txn_count",
@@ -140,7 +155,10 @@ def merchant_features(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def encoded_features(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each transaction's type, status, city tier and direction as the model's integer codes."""
+    """Each transaction's type, status, city tier and direction as the model's integer codes.
+
+    The codes are fixed, so they mean the same in training and in scoring.
+    """
     return features.with_encoded_features(_transactions(spark, data_dir)).select(
         "transaction_id",
         "transaction_type_encoded",
@@ -151,17 +169,26 @@ def encoded_features(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def customer_profile(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each customer's usual amount and hour over their whole history."""
+    """Each customer's usual amount and hour over their whole history.
+
+    This is the baseline behind the z-scores. A deviation is 1 for a customer with a single row.
+    """
     return profiles.profile_customers(_transactions(spark, data_dir))
 
 
 def merchant_profile(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each merchant's volume, usual amount and confirmed fraud."""
+    """Each merchant's volume, usual amount and confirmed fraud.
+
+    Rows without a merchant name form one group.
+    """
     return profiles.profile_merchants(_transactions(spark, data_dir))
 
 
 def point_in_time_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each transaction's customer and merchant profile as they stood at that moment."""
+    """Each transaction's customer and merchant profile as they stood at that moment.
+
+    Unlike whole-history profiles, these hold nothing that a live system could not have known.
+    """
     known = profiles.with_known_profiles(_transactions(spark, data_dir))
     return known.withColumns(outlier_columns(DEFAULT_RULES)).select(
         "transaction_id",
@@ -175,12 +202,18 @@ def point_in_time_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def feature_class_profile(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How every feature is distributed among fraud and among legitimate transactions."""
+    """How every feature is distributed among fraud and among legitimate transactions.
+
+    It shows which features separate the classes before any model is trained.
+    """
     return profile_feature_classes(current_features(spark, data_dir))
 
 
 def feature_quantile_bins(spark: SparkSession, data_dir: str, bins: int = 256) -> DataFrame:
-    """The cut points that divide every feature into equally filled bins."""
+    """The cut points that divide every feature into equally filled bins.
+
+    Histogram-based tree learners choose their splits among such points.
+    """
     return estimate_feature_cuts(current_features(spark, data_dir), bins)
 
 

@@ -38,21 +38,30 @@ def post_ledger(
 
 
 def running_balance(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The balance around every ledger entry when no debit is refused."""
+    """The balance around every ledger entry when no debit is refused.
+
+    Only successful entries move money, and a redelivered entry posts once.
+    """
     return ledger.with_running_balance(*_postings_and_customers(spark, data_dir)).select(
         "transaction_id", "customer_id", "balance_before", "balance_after"
     )
 
 
 def funds_check_replay(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The balance around every ledger entry when debits that it cannot cover are declined."""
+    """The balance around every ledger entry when debits that it cannot cover are declined.
+
+    A declined debit leaves the balance as it was, so a later, smaller one can still pass.
+    """
     return with_funds_check(*_postings_and_customers(spark, data_dir)).select(
         "transaction_id", "customer_id", "declined", "status", "balance_before", "balance_after"
     )
 
 
 def closing_balance(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each customer's balance after all their successful ledger entries."""
+    """Each customer's balance after all their successful ledger entries.
+
+    There is no funds check. A redelivered entry counts once, and unknown customers are left out.
+    """
     entries, customers = _postings_and_customers(spark, data_dir)
     return ledger.with_closing_balance(customers, entries).select(
         "customer_id", "opening_balance", "posted_count", "final_balance"
@@ -69,7 +78,10 @@ def attach_account(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def balance_chain_breaks(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Transactions whose reported opening balance does not continue from the one before."""
+    """Transactions whose reported opening balance does not continue from the one before.
+
+    A break points to a missing, late or edited row. Copies count once.
+    """
     return ledger.chain_breaks(read_table(spark, data_dir, "bank_transactions"))
 
 

@@ -20,7 +20,11 @@ _KEY = ["transaction_id"]
 def merge_transaction_updates(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Upsert corrections, confirmed labels and missed transactions into the stored transactions."""
+    """Upsert corrections, confirmed labels and missed transactions into the stored transactions.
+
+    The latest delivery wins. ``change_kind`` says whether a row was inserted, updated or left
+    alone.
+    """
     transactions = _stored_transactions(spark, data_dir, output_folder(spark, output_dir, "merge"))
     _merge(transactions, read_table(spark, data_dir, "transaction_updates"))
     return transactions.read().select(*TRANSACTION.names, "change_kind")

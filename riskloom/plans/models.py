@@ -19,7 +19,7 @@ from riskloom.operators.monitoring import spot_check
 from riskloom.operators.scoring import probabilities_by_model
 from riskloom.operators.splits import labelled
 from riskloom.operators.summaries import summarise_features
-from riskloom.plans.features import current_features, stored_features
+from riskloom.plans.shared_tables import current_features, stored_features
 from riskloom.plans.support import output_folder, report
 from riskloom.schemas import METRICS_DOCUMENT, QUALITY
 from riskloom.sources.folders import child
@@ -30,7 +30,10 @@ from riskloom.sources.text_files import read_json, write_json
 
 
 def model_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each training run's model file, features, headline scores and date."""
+    """Each training run's model file, features, headline scores and date.
+
+    A missing score reads as 0, and a missing date as ``unknown``.
+    """
     return describe_saved_models(read_table(spark, data_dir, "saved_models"))
 
 
@@ -73,7 +76,10 @@ def evaluate_saved_models(
 def staged_model_metrics(
     spark: SparkSession, data_dir: str, model_dir: str | None = None, model_name: str = CANDIDATE
 ) -> DataFrame:
-    """A saved model's log loss, ROC AUC and average precision after each of its trees."""
+    """A saved model's log loss, ROC AUC and average precision after each of its trees.
+
+    It shows where further trees stop helping on current labels.
+    """
     model = load_model(spark, model_dir or data_dir, model_name)
     inputs = labelled(current_features(spark, data_dir)).select("is_fraud", *model.inputs)
     by_round = quality_by_round(stage(inputs, "model-inputs"), model)

@@ -37,23 +37,36 @@ def validate_requests(
 
 
 def request_features(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The model features of each valid request, with hints and typical values for its history."""
+    """The model features of each valid request, with hints and typical values for its history.
+
+    A request can then be scored without reading any other row.
+    """
     return stand_in_features(valid_requests(_requests(spark, data_dir)))
 
 
 def aligned_request_features(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Request features that follow the same conventions as the training features."""
+    """Request features that follow the same conventions as the training features.
+
+    Weekdays, empty accounts, the income category and hints of 0 then mean what they did in
+    training.
+    """
     return stand_in_features(valid_requests(_requests(spark, data_dir)), aligned=True)
 
 
 def history_request_features(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The model features of each valid request, from the real transactions up to its time."""
+    """The model features of each valid request, from the real transactions up to its time.
+
+    Hints and other requests are ignored.
+    """
     transactions = read_table(spark, data_dir, "bank_transactions")
     return history_features(valid_requests(_requests(spark, data_dir)), transactions)
 
 
 def serving_skew_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """For each feature, how far the stand-ins used in scoring lie from the real history."""
+    """For each feature, how far the stand-ins used in scoring lie from the real history.
+
+    The features that differ most are the ones worth supplying as hints.
+    """
     served = request_features(spark, data_dir)
     return compare_feature_values(served, history_request_features(spark, data_dir))
 

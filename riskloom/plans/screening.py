@@ -5,19 +5,25 @@ from pyspark.sql import DataFrame, SparkSession
 from riskloom.operators.monitoring import riskiest_per_day
 from riskloom.operators.scoring import with_prediction
 from riskloom.operators.screening import high_amounts, scenario_alerts
-from riskloom.plans.features import current_features
+from riskloom.plans.shared_tables import current_features
 from riskloom.sources.models import LIVE, load_model
 from riskloom.sources.tables import read_table
 
 
 def high_amount_activity(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Transactions that are unusually large for their customer, with the 24 hours up to each."""
+    """Transactions that are unusually large for their customer, with the 24 hours up to each.
+
+    The day's activity helps an analyst tell one large purchase from a spree.
+    """
     transactions = read_table(spark, data_dir, "bank_transactions")
     return high_amounts(transactions.select("transaction_id", "customer_id", "timestamp", "amount"))
 
 
 def fraud_pattern_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Debits that bear the marks of a known fraud scenario, found without a model."""
+    """Debits that bear the marks of a known fraud scenario, found without a model.
+
+    The rules need no labels, so they work before there is a model. Copies count once.
+    """
     return scenario_alerts(read_table(spark, data_dir, "bank_transactions"))
 
 
@@ -28,7 +34,10 @@ def daily_review_queue(
     model_name: str = LIVE,
     size: int = 10,
 ) -> DataFrame:
-    """Each day's riskiest transactions under a saved model, with the customer's type."""
+    """Each day's riskiest transactions under a saved model, with the customer's type.
+
+    Analysts can only check so many cases a day. A repeated transaction takes one place.
+    """
     model = load_model(spark, model_dir or data_dir, model_name)
     scored = with_prediction(current_features(spark, data_dir), model)
     return riskiest_per_day(scored, read_table(spark, data_dir, "bank_customers"), size).select(

@@ -1,4 +1,4 @@
-"""Spark set-up. The library works in any session; these settings only make it faster."""
+"""Spark set-up. The library works in any session; these settings only save time and space."""
 
 import sys
 
@@ -14,6 +14,8 @@ TUNING = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     # Training shuffles histograms as objects.
     "spark.serializer": "org.apache.spark.serializer.KryoSerializer",
+    # Its checkpointed input would otherwise stay in the shared folder.
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
 }
 
 

@@ -25,7 +25,7 @@ class _Layer(NamedTuple):
 
 @dataclass(frozen=True)
 class KeyedTable:
-    """A table with one row per ``key``, stored as layers in which newer rows hide older ones.
+    """A table with one row per non-null ``key``, in layers where newer rows hide older ones.
 
     Every write goes to a new folder and counts only once Spark has marked it complete. So an upsert
     costs as much as its own rows, and a job that dies part-way leaves the table as it was. When
@@ -83,11 +83,11 @@ class KeyedTable:
         rows = scan(layers[0])
         if len(layers) > 1:
             changes = scan(*layers[1:])
-            age = F.row_number().over(Window.partitionBy(*self.key).orderBy(F.desc(_WRITE_NO)))
-            newest = changes.withColumn("_age", age).where("_age = 1").drop("_age")
-            rows = rows.join(changes, list(self.key), "left_anti").unionByName(
-                newest if len(layers) > 2 else changes
-            )
+            unchanged = rows.join(changes, list(self.key), "left_anti")
+            if len(layers) > 2:
+                age = F.row_number().over(Window.partitionBy(*self.key).orderBy(F.desc(_WRITE_NO)))
+                changes = changes.withColumn("_age", age).where("_age = 1").drop("_age")
+            rows = unchanged.unionByName(changes)
         return rows.select(*self.schema.names)
 
     def _clustered(self, rows: DataFrame) -> DataFrame:
@@ -98,7 +98,8 @@ class KeyedTable:
     def _write(self, rows: DataFrame, first: int | None = None) -> None:
         last = 1 + max((layer.last for layer in self._all_layers()), default=0)
         numbered = rows.select(*self.schema.names, F.lit(last).cast(LONG).alias(_WRITE_NO))
-        numbered.write.parquet(child(self.path, f"writes-{first or last}-{last}"))
+        writer = numbered.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True)
+        writer.parquet(child(self.path, f"writes-{first or last}-{last}"))
 
     def _all_layers(self) -> list[_Layer]:
         """Every layer, complete or not."""

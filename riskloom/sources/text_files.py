@@ -11,6 +11,8 @@ from riskloom.functions.clock import EXACT_TIME_FORMAT
 _CSV_OPTIONS = {
     "header": True,
     "escape": '"',
+    # Left unset, this makes the parser swallow NUL characters next to a quote.
+    "charToEscapeQuoteEscaping": '"',
     "lineSep": "\n",
     "ignoreLeadingWhiteSpace": False,
     "ignoreTrailingWhiteSpace": False,

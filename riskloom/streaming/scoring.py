@@ -12,7 +12,7 @@ from riskloom.functions.verdicts import FRAUD
 from riskloom.operators.history_digest import HistoryDigest
 from riskloom.operators.requests import rejected_requests, valid_requests
 from riskloom.operators.scoring import REQUEST_KEYS, answer_payloads, answer_requests, respond
-from riskloom.plans.scoring import RESPONSES, stored_responses
+from riskloom.plans.shared_tables import RESPONSES, stored_responses
 from riskloom.plans.support import output_folder
 from riskloom.schemas import BOOLEAN, LONG, TEXT, record
 from riskloom.sources.folders import child, make_folder

@@ -8,7 +8,7 @@ from riskloom.operators.boosting_history import quality_by_round, stopping_point
 from riskloom.operators.importance import feature_importance
 from riskloom.operators.scoring import answer_requests
 from riskloom.operators.trees import TreeModel
-from riskloom.plans.features import current_features
+from riskloom.plans.shared_tables import current_features
 from riskloom.schemas import FEATURE_NAMES, SCORING_REQUEST
 from riskloom.sources.models import ModelError, load_model, node_table, save_model
 from tests.support import assert_same_rows, frame, request, sql_result

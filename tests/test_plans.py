@@ -7,7 +7,8 @@ import pytest
 
 from riskloom.cli import jobs
 from riskloom.operators.scoring import answer_requests
-from riskloom.plans import features, screening
+from riskloom.plans import features, requests, screening
+from riskloom.plans.shared_tables import current_features
 from riskloom.sources.models import load_model
 from riskloom.sources.tables import read_table
 from tests.support import physical_plan, settings, tiny_slices
@@ -21,7 +22,7 @@ def shuffle_keys(rows):
 
 
 def test_the_feature_table_shuffles_its_rows_once_and_runs_no_python(spark, small_dir):
-    table = features.current_features(spark, small_dir)
+    table = current_features(spark, small_dir)
     assert sorted(shuffle_keys(table)) == ["customer_id", "merchant_name"]
     assert not re.search("Python|Arrow|Pandas", physical_plan(table))
 
@@ -41,8 +42,8 @@ def test_a_feature_group_reads_only_its_columns(spark, small_dir):
 
 
 def test_scoring_has_no_shuffle_and_evaluates_the_model_once(spark, small_dir):
-    requests = read_table(spark, small_dir, "scoring_requests")
-    responses = answer_requests(requests, load_model(spark, small_dir))
+    table = read_table(spark, small_dir, "scoring_requests")
+    responses = answer_requests(table, load_model(spark, small_dir))
     assert shuffle_keys(responses) == []
     assert physical_plan(responses).count("margin(") == 1
 
@@ -54,15 +55,20 @@ def test_the_daily_top_ten_is_limited_before_its_shuffle(spark, small_dir):
 
 @pytest.mark.parametrize("cut_hot_keys", [False, True])
 @pytest.mark.parametrize(
-    "name",
-    ["current_features", "velocity_features", "history_request_features", "parse_request_payloads"],
+    "job",
+    [
+        current_features,
+        features.velocity_features,
+        requests.history_request_features,
+        requests.parse_request_payloads,
+    ],
 )
-def test_wide_plans_compile_and_pair_no_rows(spark, awkward_dir, capsys, name, cut_hot_keys):
+def test_wide_plans_compile_and_pair_no_rows(spark, awkward_dir, capsys, job, cut_hot_keys):
     with (
         tiny_slices(spark) if cut_hot_keys else nullcontext(),
         settings(spark, {"spark.sql.adaptive.enabled": False}),
     ):
-        rows = jobs()[name](spark, awkward_dir)
+        rows = job(spark, awkward_dir)
         rows.explain("codegen")
         assert not re.search("Cartesian|NestedLoop", physical_plan(rows))
     sizes = re.findall(r"maxMethodCodeSize:(\d+)", capsys.readouterr().out)

@@ -1,6 +1,7 @@
 """Requests, verdicts and what the scoring jobs store."""
 
 import json
+import random
 from datetime import datetime
 
 import pytest
@@ -102,6 +103,29 @@ def test_json_fields_are_read_strictly(spark):
     assert found == cases
 
 
+def test_a_body_is_readable_exactly_when_it_is_one_json_object(spark):
+    # The bodies are damaged on purpose, for the test.
+    draw, whole = random.Random(2), json.dumps(body(city='é "x" \\ \n😀', extra=[1.5e3, {}, True]))
+    bodies = [whole[:end] for end in range(len(whole) + 1)]
+    for _ in range(3000):
+        at = draw.randrange(len(whole) + 1)
+        bodies.append(whole[:at] + draw.choice('"{}[],: 0e-\\\n') + whole[at + draw.randrange(2) :])
+
+    def city_in(text):
+        try:
+            return 1, json.loads(text).get("city")
+        except json.JSONDecodeError:
+            return 0, None
+
+    payloads = [{"payload_id": n, "kind": "single", "body": text} for n, text in enumerate(bodies)]
+    items = by_key(payload_items(frame(spark, payloads, REQUEST_PAYLOAD)), "payload_id")
+    for number, text in enumerate(bodies):
+        item_no, city = city_in(text)
+        # Half a surrogate pair cannot be stored as UTF-8.
+        storable = city and city.encode(errors="replace").decode()
+        assert (items[number]["item_no"], items[number]["city"]) == (item_no, storable), text
+
+
 def test_validation_hands_on_valid_requests_and_sets_the_rest_aside(spark, tmp_path):
     deliver(tmp_path, "scoring_requests", [request(1), request(2, amount=0.0, device_id=None)])
     validate_requests(spark, tmp_path, tmp_path / "out")

@@ -1,5 +1,6 @@
 """Files, scratch space and upserted tables."""
 
+import random
 from pathlib import Path
 from urllib.parse import urlparse
 
@@ -8,10 +9,10 @@ from pyspark.sql import functions as F
 
 from riskloom.cli import jobs
 from riskloom.plans.datasets import publish_dataset
-from riskloom.schemas import CUSTOMER, LONG, TEXT, record
+from riskloom.schemas import CUSTOMER, DOUBLE, LONG, TEXT, record
 from riskloom.sources.keyed_table import KeyedTable
 from riskloom.sources.scratch import scratch_folder, scratch_scope, shared_folder
-from riskloom.sources.text_files import read_csv
+from riskloom.sources.text_files import read_csv, read_json, write_csv, write_json
 from tests.support import by_key, csv_rows, frame, stored_records
 
 ENTRY = record(key=LONG, value=TEXT)
@@ -65,6 +66,23 @@ def test_a_scope_removes_only_the_scratch_folders_made_inside_it(spark):
     assert [Path(urlparse(folder).path).exists() for folder in (outside, inside)] == [True, False]
 
 
+@pytest.mark.parametrize(("write", "read"), [(write_csv, read_csv), (write_json, read_json)])
+def test_any_text_and_number_survives_a_round_trip(spark, tmp_path, write, read):
+    # The text is deliberate noise, made up for the test.
+    draw, symbols = random.Random(1), ',"\'\\\n\r\t #\0\x85\u2028\ufeffaé😀'
+
+    def noise():
+        return draw.choice([None] + ["".join(draw.choices(symbols, k=draw.randrange(6)))] * 9)
+
+    schema = record(first=TEXT, number=DOUBLE, last=TEXT)
+    rows = [
+        {"first": noise(), "number": draw.lognormvariate(0, 30), "last": noise()}
+        for _ in range(5000)
+    ]
+    write(frame(spark, rows, schema), str(tmp_path / "files"))
+    assert by_key(read(spark, str(tmp_path / "files"), schema), "number") == by_key(rows, "number")
+
+
 @pytest.mark.parametrize(
     "name", ["publish_dataset", "inject_fraud_scenarios", "post_ledger", "validate_requests"]
 )
