@@ -46,11 +46,13 @@ def payload_items(payloads: DataFrame, keep: Sequence[str] = ("payload_id",)) ->
             unreadable = text.isNotNull() & F.col(name).isNull()
             faults[name] = unreadable | faults.get(name, F.lit(False))
 
+    # The array function also ends the fused code here, before it grows too long to compile.
+    failed = F.array_compact(F.array(*names_of_failed(faults)))
     fault = (
         F.when(F.col("item_no").isNull(), "")
         .when(F.col("item_no") == 0, "unreadable body")
         .when(F.col("sent").isNull(), "not an object")
-        .otherwise(names_of_failed(faults))
+        .otherwise(F.array_join(failed, ","))
     )
     checked = items.withColumns(values).select(*keep, "item_no", *fields, fault.alias("fault"))
     return checked.withColumn("is_valid", F.col("fault") == "")

@@ -65,14 +65,15 @@ def field_faults() -> Columns:
     return faults | {name: outside(name) for name in NUMERIC_HINTS}
 
 
-def names_of_failed(faults: Columns) -> Column:
-    """The names whose fault holds, joined by commas; empty text when there is none."""
-    return F.concat_ws(",", *(F.when(fault, name) for name, fault in faults.items()))
+def names_of_failed(faults: Columns) -> list[Column]:
+    """For each of ``faults``, its name where it holds and null elsewhere."""
+    return [F.when(fault, name) for name, fault in faults.items()]
 
 
 def with_validation(requests: DataFrame) -> DataFrame:
     """Add ``failed_fields`` and ``is_valid``."""
-    checked = requests.withColumn("failed_fields", names_of_failed(field_faults()))
+    failed = F.concat_ws(",", *names_of_failed(field_faults()))
+    checked = requests.withColumn("failed_fields", failed)
     return checked.withColumn("is_valid", F.col("failed_fields") == "")
 
 

@@ -7,6 +7,7 @@ from riskloom.functions.columns import typed
 from riskloom.operators import ledger
 from riskloom.operators.export import in_time_order
 from riskloom.operators.funds_check import retain_declines, with_funds_check
+from riskloom.operators.recurring import unmet_payments
 from riskloom.operators.summaries import summarise_transactions
 from riskloom.plans.support import report, separate_output_folder
 from riskloom.rules import SEED
@@ -85,6 +86,16 @@ def balance_chain_breaks(spark: SparkSession, data_dir: str) -> DataFrame:
     return ledger.chain_breaks(read_table(spark, data_dir, "bank_transactions"))
 
 
+def recurring_payment_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The months in which a customer's regular income or loan instalment did not go through.
+
+    Income that stops may have been diverted, and a failed instalment often follows a drained
+    account. A customer's first and last month count even if the data covers only part of them.
+    """
+    transactions = read_table(spark, data_dir, "bank_transactions")
+    return unmet_payments(read_table(spark, data_dir, "bank_customers"), transactions)
+
+
 def _postings_and_customers(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
     entries = read_table(spark, data_dir, "ledger_entries")
     postings = entries.select("transaction_id", *ledger.POSTING_COLUMNS)

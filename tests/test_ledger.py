@@ -3,10 +3,12 @@
 import math
 import random
 from collections import defaultdict
+from datetime import date
 from decimal import Decimal
 
 from riskloom.operators.funds_check import with_funds_check
 from riskloom.operators.ledger import with_running_balance
+from riskloom.operators.recurring import unmet_payments
 from riskloom.plans.ledger import funds_check_replay, post_ledger
 from riskloom.schemas import CUSTOMER, LEDGER_ENTRY, TRANSACTION
 from tests.support import (
@@ -63,6 +65,24 @@ def test_a_hot_account_carries_its_balance_through_rich_and_dry_slices(spark, sl
         assert column(posted, "balance_after") == expected
 
 
+def test_recurring_payments_are_expected_in_every_month_between_active_ones(spark):
+    customer = {"customer_id": "A", "customer_type": "retired", "monthly_income": 900}
+    customers = frame(spark, [customer | {"has_emi": True, "emi_amount": 50}], CUSTOMER)
+    booked = [
+        transaction("t1", "2023-12-31 23:59", transaction_type="PENSION"),
+        transaction("t2", "2023-12-05 00:00", transaction_type="EMI", status="FAILED"),
+        transaction("t3", "2024-02-01 00:00", transaction_type="PENSION"),
+        transaction("t4", "2024-02-05 00:00", transaction_type="EMI", status="FAILED"),
+        transaction("t5", "2024-02-06 00:00", transaction_type="EMI"),
+    ]
+    gaps = unmet_payments(customers, frame(spark, booked, TRANSACTION))
+    assert sorted(gaps.collect()) == [
+        ("A", date(2023, 12, 1), "EMI", 50, True),
+        ("A", date(2024, 1, 1), "EMI", 50, False),
+        ("A", date(2024, 1, 1), "PENSION", 900, False),
+    ]
+
+
 def test_posting_keeps_declines_by_category(spark, medium_dir, tmp_path):
     entries = {row["transaction_id"]: row for row in stored_records(medium_dir, "ledger_entries")}
     replayed = by_key(funds_check_replay(spark, medium_dir))

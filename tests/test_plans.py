@@ -6,7 +6,7 @@ from contextlib import nullcontext
 import pytest
 
 from riskloom.cli import jobs
-from riskloom.operators.scoring import answer_requests
+from riskloom.operators.scoring import answer_payloads, answer_requests
 from riskloom.plans import features, requests, screening
 from riskloom.plans.shared_tables import current_features
 from riskloom.sources.models import load_model
@@ -21,6 +21,10 @@ def shuffle_keys(rows):
     return re.findall(r"Exchange (?:hashpartitioning\()?(?!Hashed)(\w+)", physical_plan(rows))
 
 
+def payload_answers(spark, folder):
+    return answer_payloads(read_table(spark, folder, "request_payloads"), load_model(spark, folder))
+
+
 def test_the_feature_table_shuffles_its_rows_once_and_runs_no_python(spark, small_dir):
     table = current_features(spark, small_dir)
     assert sorted(shuffle_keys(table)) == ["customer_id", "merchant_name"]
@@ -61,6 +65,7 @@ def test_the_daily_top_ten_is_limited_before_its_shuffle(spark, small_dir):
         features.velocity_features,
         requests.history_request_features,
         requests.parse_request_payloads,
+        payload_answers,
     ],
 )
 def test_wide_plans_compile_and_pair_no_rows(spark, awkward_dir, capsys, job, cut_hot_keys):
