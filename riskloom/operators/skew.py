@@ -7,7 +7,7 @@ slices, which bounds everything that is collected or broadcast about its hot key
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 MIN_SLICE_ROWS_SETTING = "spark.riskloom.minSliceRows"
@@ -23,19 +23,25 @@ HOT_SLICES = 2
 _SALTS_PER_SLICE = 4
 
 
+def shuffle_partitions(spark: SparkSession) -> int:
+    """How many partitions a shuffle starts out with."""
+    adaptive = spark.conf.get("spark.sql.adaptive.coalescePartitions.initialPartitionNum", None)
+    return int(adaptive or spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 def slice_sample(rows: DataFrame) -> tuple[DataFrame, int] | None:
     """A bounded sample of ``rows``, and how many sampled rows stand for one slice.
 
     None when all the rows together are no more than one task's work. The sample only decides how
     work is divided; no result depends on it.
     """
-    settings = rows.sparkSession.conf
-    least = int(settings.get(MIN_SLICE_ROWS_SETTING, str(DEFAULT_MIN_SLICE_ROWS)))
+    spark = rows.sparkSession
+    least = int(spark.conf.get(MIN_SLICE_ROWS_SETTING, str(DEFAULT_MIN_SLICE_ROWS)))
     total = rows.count()
     if total <= least * HOT_SLICES:
         return None
-    partitions = int(settings.get("spark.sql.shuffle.partitions"))
-    slice_rows = max(least, total // min(partitions * SLICES_PER_PARTITION, MAX_SLICES))
+    slices = min(shuffle_partitions(spark) * SLICES_PER_PARTITION, MAX_SLICES)
+    slice_rows = max(least, total // slices)
     per_slice = min(SAMPLES_PER_SLICE, slice_rows)
     return rows.sample(per_slice / slice_rows, seed=0), per_slice
 
@@ -57,9 +63,11 @@ def hot_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame | None:
 
 
 def spread(rows: DataFrame, key: str) -> DataFrame:
-    """``rows`` on all cores. Only input that comes in fewer splits than that is shuffled."""
+    """``rows`` on all cores. Only a table that comes in fewer splits than that is shuffled."""
     cores = rows.sparkSession.sparkContext.defaultParallelism
-    return rows.repartition(cores, key) if rows.rdd.getNumPartitions() < cores else rows
+    if rows.isStreaming or rows.rdd.getNumPartitions() >= cores:
+        return rows
+    return rows.repartition(cores, key)
 
 
 def fits_broadcast(rows: DataFrame) -> bool:

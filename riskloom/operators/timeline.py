@@ -7,7 +7,11 @@ rest of its key arrives as a few pre-aggregated *context rows*, which are shuffl
 rows and dropped afterwards. Results are exact wherever the cuts fall.
 
 Ordinary keys are a single slice with no context, so a table without hot keys gets the plain plan:
-one shuffle, shared by all measures.
+one shuffle, shared by all measures. For example::
+
+    Timeline.of(payments, ["customer_id"], ["second", "transaction_id"]).measure(
+        Place("payment_no"), TrailingTotals("amount", sums={"spent_last_hour": 3600})
+    )
 """
 
 from collections.abc import Callable, Mapping, Sequence
@@ -21,7 +25,7 @@ from pyspark.sql.types import ArrayType, StructType
 
 from riskloom.functions.clock import EXACT_TIME_FORMAT
 from riskloom.functions.columns import Columns, named
-from riskloom.operators.skew import HOT_SLICES, key_hash, slice_sample
+from riskloom.operators.skew import HOT_SLICES, key_hash, shuffle_partitions, slice_sample
 from riskloom.sources.scratch import stage
 
 SLICE = "_slice"
@@ -187,7 +191,7 @@ class Timeline:
         if self.cuts is None:
             return rows.repartition(*self.keys) if self.keys else rows
         # Spare partitions make it unlikely that two full slices hash to the same one.
-        usual = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        usual = shuffle_partitions(rows.sparkSession)
         return rows.repartition(max(usual, 4 * len(self.cuts.points)), *self.partition)
 
     def _placed(self, rows: DataFrame) -> DataFrame:

@@ -1,6 +1,6 @@
 """Batch jobs and reports.
 
 Each takes a session and the folder that holds the input tables, and returns a DataFrame. A job that
-stores something also takes ``output_dir``; without one it writes to a scratch folder that lasts as
-long as the application.
+stores something also takes ``output_dir``; without one it makes a new folder under
+``spark.checkpoint.dir`` and logs where that is.
 """

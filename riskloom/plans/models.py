@@ -23,17 +23,27 @@ from riskloom.plans.shared_tables import current_features, stored_features
 from riskloom.plans.support import output_folder, report
 from riskloom.schemas import METRICS_DOCUMENT, QUALITY
 from riskloom.sources.folders import child
-from riskloom.sources.models import CANDIDATE, LIVE, load_model, load_models
+from riskloom.sources.models import (
+    CANDIDATE,
+    LIVE,
+    METRICS,
+    load_model,
+    load_models,
+    training_record,
+)
 from riskloom.sources.scratch import scratch_scope, stage
 from riskloom.sources.tables import read_table
 from riskloom.sources.text_files import read_json, write_json
 
 
-def model_report(spark: SparkSession, data_dir: str) -> DataFrame:
+def model_report(spark: SparkSession, data_dir: str, model_dir: str | None = None) -> DataFrame:
     """Each training run's model file, features, headline scores and date.
 
-    A missing score reads as 0, and a missing date as ``unknown``.
+    The runs are those in ``saved_models``, or the one that training saved in ``model_dir``. A
+    missing score reads as 0, and a missing date as ``unknown``.
     """
+    if model_dir is not None:
+        return describe_saved_models(training_record(spark, model_dir))
     return describe_saved_models(read_table(spark, data_dir, "saved_models"))
 
 
@@ -64,7 +74,7 @@ def evaluate_saved_models(
 ) -> DataFrame:
     """Measure every saved model on the labelled transactions, and store ``metrics.json``."""
     models = load_models(spark, model_dir or data_dir)
-    path = child(output_folder(spark, output_dir, "evaluation"), "metrics.json")
+    path = child(output_folder(spark, output_dir, "evaluation"), METRICS)
     with scratch_scope(spark):
         scores = probabilities_by_model(labelled(current_features(spark, data_dir)), models)
         measured = as_metrics_document(quality(stage(scores, "scores"), ["model_name"]))

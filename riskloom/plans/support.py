@@ -5,7 +5,7 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 
 from riskloom.sources.folders import canonical
-from riskloom.sources.scratch import scratch_folder
+from riskloom.sources.scratch import new_folder
 
 log = logging.getLogger("riskloom")
 
@@ -13,8 +13,10 @@ _MAX_REPORT_LINES = 100
 
 
 def output_folder(spark: SparkSession, output_dir: str | None, job: str) -> str:
-    """``output_dir``, or a new scratch folder when the caller gave none."""
-    return scratch_folder(spark, job) if output_dir is None else str(output_dir)
+    """``output_dir``, or a new folder in the shared one when the caller gave none."""
+    folder = new_folder(spark, job) if output_dir is None else str(output_dir)
+    log.info("Output goes to %s", folder)
+    return folder
 
 
 def separate_output_folder(

@@ -1,4 +1,4 @@
-"""Saved models: a folder with a ``model_nodes`` table and the ordered feature list."""
+"""Saved models: a folder with a ``model_nodes`` table, the feature list and the metrics."""
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -12,6 +12,7 @@ from riskloom.sources.text_files import write_json
 
 LIVE = "live"
 CANDIDATE = "candidate"
+METRICS = "metrics.json"
 
 # Models are sent to every task, so their size is checked. 300 trees of depth 6 have 38,100 nodes.
 MAX_NODES = 1_000_000
@@ -64,3 +65,12 @@ def save_model(spark: SparkSession, model: TreeModel, folder: str) -> None:
         F.lit(model.name).alias("model_name"), F.lit(list(FEATURE_NAMES)).alias("feature_columns")
     )
     write_json(feature_list, child(folder, "model_features.json"))
+
+
+def training_record(spark: SparkSession, folder: str, name: str = LIVE) -> DataFrame:
+    """The training run that was saved in ``folder``, as a row of the ``saved_models`` table."""
+    return spark.read.text(child(folder, METRICS)).select(
+        F.lit(name).alias("model_name"),
+        F.lit(table_path(folder, "model_nodes")).alias("model_file"),
+        F.col("value").alias("metrics_json"),
+    )

@@ -8,7 +8,7 @@ from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
-from riskloom.sources.folders import child, hadoop_path
+from riskloom.sources.folders import child, hadoop_path, make_folder
 
 _scoped_folders: ContextVar[list[str] | None] = ContextVar("scoped_folders", default=None)
 
@@ -26,13 +26,17 @@ def shared_folder(spark: SparkSession) -> str:
     return folder
 
 
+def new_folder(spark: SparkSession, purpose: str) -> str:
+    """Make a new, empty folder in the shared one."""
+    return make_folder(spark, child(shared_folder(spark), f"riskloom-{purpose}-{uuid.uuid4().hex}"))
+
+
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
-    """A new, empty folder that lasts until the enclosing scope or else the application ends."""
-    folder = child(shared_folder(spark), f"riskloom-{purpose}-{uuid.uuid4().hex}")
-    system, location = hadoop_path(spark, folder)
-    system.mkdirs(location)
+    """A :func:`new_folder` that lasts until the enclosing scope or else the application ends."""
+    folder = new_folder(spark, purpose)
     scope = _scoped_folders.get()
     if scope is None:
+        system, location = hadoop_path(spark, folder)
         system.deleteOnExit(location)
     else:
         scope.append(folder)

@@ -1,8 +1,12 @@
 """Loading, evaluating and stopping saved tree models."""
 
 import math
+import subprocess
+import sys
 
+import numpy as np
 import pytest
+from pyspark import cloudpickle
 
 from riskloom.operators.boosting_history import quality_by_round, stopping_point
 from riskloom.operators.importance import feature_importance
@@ -51,6 +55,12 @@ def test_a_model_without_splits_has_no_risk_factors(spark):
     assert {row.importance for row in ranking} == {0}
 
 
+def test_a_model_scores_where_the_package_is_not_installed(tmp_path):
+    task = "import pickle, sys; sys.modules['riskloom'] = None; pickle.load(sys.stdin.buffer)()"
+    shipped = cloudpickle.dumps(lambda: list(STUMP.staged_margins({"amount": np.ones(3)})))
+    subprocess.run([sys.executable, "-c", task], input=shipped, cwd=tmp_path, check=True)
+
+
 def test_saving_replaces_the_earlier_model(spark, tmp_path):
     save_model(spark, LONE_LEAF, tmp_path)
     save_model(spark, STUMP, tmp_path)

@@ -2,6 +2,7 @@
 
 import random
 from pathlib import Path
+from types import SimpleNamespace
 from urllib.parse import urlparse
 
 import pytest
@@ -66,6 +67,12 @@ def test_a_scope_removes_only_the_scratch_folders_made_inside_it(spark):
     assert [Path(urlparse(folder).path).exists() for folder in (outside, inside)] == [True, False]
 
 
+def test_a_cluster_must_name_its_shared_folder():
+    context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
+    with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
+        shared_folder(SimpleNamespace(sparkContext=context, conf={}))
+
+
 @pytest.mark.parametrize(("write", "read"), [(write_csv, read_csv), (write_json, read_json)])
 def test_any_text_and_number_survives_a_round_trip(spark, tmp_path, write, read):
     # The text is deliberate noise, made up for the test.
