@@ -89,7 +89,7 @@ class KeyTotals(Measure):
 
     def context(self, timeline: Timeline) -> DataFrame:
         totals = timeline.hot_rows.groupBy(*timeline.keys).agg(*named(self.aggregates))
-        return totals.withColumn(SLICE, F.explode(timeline.all_slices()))
+        return totals.withColumn(SLICE, F.explode(timeline.cuts.all_slices()))
 
     def windows(self, timeline: Timeline) -> Columns:
         whole = timeline.in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)

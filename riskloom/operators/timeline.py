@@ -17,20 +17,17 @@ one shuffle, shared by all measures. For example::
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, replace
 from functools import cached_property
-from itertools import zip_longest
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, StructType
 
-from riskloom.functions.clock import EXACT_TIME_FORMAT
 from riskloom.functions.columns import Columns, named
-from riskloom.operators.skew import HOT_SLICES, key_hash, shuffle_partitions, slice_sample
+from riskloom.operators.cuts import Cuts
+from riskloom.operators.skew import shuffle_partitions
 from riskloom.sources.scratch import stage
 
 SLICE = "_slice"
 _OWN = "_own"
-_JSON_OPTIONS = {"timestampNTZFormat": EXACT_TIME_FORMAT}
 
 
 class Measure:
@@ -61,62 +58,6 @@ class Measure:
         return {}
 
 
-@dataclass(frozen=True)
-class Cuts:
-    """Where hot keys are cut: about one JSON-encoded position per slice, and the keys' hashes."""
-
-    schema: StructType
-    points: Sequence[str]
-    key_hashes: frozenset[int]
-
-    @classmethod
-    def find(cls, rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> "Cuts | None":
-        """Evenly spaced positions in each hot key's part of a bounded sample, if there is one."""
-        sampled = slice_sample(rows.select(*keys, *order))
-        if sampled is None:
-            return None
-        sample, per_slice = sampled
-        key = Window.partitionBy(*keys)
-        is_hot = F.count("*").over(key) >= HOT_SLICES * per_slice
-        ends_slice = F.row_number().over(key.orderBy(*order)) % per_slice == 0
-        found = (
-            sample.withColumn("_is_cut", ends_slice & is_hot)
-            .where("_is_cut")
-            .select(F.to_json(F.struct(*keys, *order), _JSON_OPTIONS), key_hash(keys))
-            .collect()
-        )
-        if not found:
-            return None
-        points, key_hashes = zip(*found)
-        return cls(sample.schema, points, frozenset(key_hashes))
-
-    @property
-    def coincide(self) -> bool:
-        """Whether rows that share one position would fill a whole slice."""
-        return len(set(self.points)) < len(self.points)
-
-    @cached_property
-    def sorted_points(self) -> Column:
-        """The positions as one constant array."""
-        text = F.lit(f"[{','.join(self.points)}]")
-        return F.sort_array(F.from_json(text, ArrayType(self.schema), _JSON_OPTIONS))
-
-    def count_up_to(self, position: Sequence[Column]) -> Column:
-        """How many cuts lie at or before ``position``; its missing last parts count as null."""
-        parts = zip_longest(position, self.schema, fillvalue=F.lit(None))
-        target = F.struct(*(part.cast(field.dataType).alias(field.name) for part, field in parts))
-        strides = [1 << bit for bit in reversed(range(len(self.points).bit_length()))]
-
-        def bisect(sought: Column) -> Column:
-            def advance(found: Column, stride: Column) -> Column:
-                next_cut = F.try_element_at(self.sorted_points, found + stride)
-                return F.when(next_cut <= sought, found + stride).otherwise(found)
-
-            return F.aggregate(F.lit(strides), F.lit(0), advance)
-
-        return F.transform(F.array(target), bisect)[0]
-
-
 @dataclass(frozen=True)
 class Timeline:
     """The rows of each key in a fixed order. Make one with :meth:`of`."""
@@ -229,7 +170,7 @@ class Timeline:
     @cached_property
     def is_hot(self) -> Column:
         """Whether a row's key is cut into slices."""
-        return key_hash(self.keys).isin(*self.cuts.key_hashes) if self.cuts else F.lit(False)
+        return self.cuts.is_hot if self.cuts else F.lit(False)
 
     @cached_property
     def hot_rows(self) -> DataFrame:
@@ -240,17 +181,7 @@ class Timeline:
         """The slice of the row's key in which ``position``, a prefix of the order, begins."""
         if self.cuts is None:
             return F.lit(0)
-        found = self.cuts.count_up_to([*map(F.col, self.keys), *position])
-        return F.when(self.is_hot, found).otherwise(0)
-
-    def all_slices(self) -> Column:
-        """The numbers of all slices of a hot key, as an array."""
-        first = self.slice_at()
-        own_cuts = F.filter(
-            self.cuts.sorted_points,
-            lambda cut: key_hash([cut[name] for name in self.keys]) == key_hash(self.keys),
-        )
-        return F.sequence(first, first + F.size(own_cuts))
+        return F.when(self.is_hot, self.cuts.slice_at(position)).otherwise(0)
 
     def per_slice(self, aggregates: Mapping[str, Column], *groups: str | Column) -> DataFrame:
         """``aggregates`` for each slice of each hot key, further divided by ``groups``."""
