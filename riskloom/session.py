@@ -12,9 +12,7 @@ TUNING = {
     "spark.sql.codegen.hugeMethodLimit": "8000",
     # Recording a Python call site for every column doubles the time to build a wide plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
-    # Training shuffles histograms as objects.
-    "spark.serializer": "org.apache.spark.serializer.KryoSerializer",
-    # Its checkpointed input would otherwise stay in the shared folder.
+    # The checkpointed input of a training run would otherwise stay in the shared folder.
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
 }
 
