@@ -144,13 +144,13 @@ def _updates(draw: random.Random, transactions: list[dict]) -> list[dict]:
 
 
 def _request(draw: random.Random, number: int, transactions: list[dict]) -> dict:
-    like = draw.choice(transactions)
+    like, fraction = draw.choice(transactions), number % 3 * 0.4
     row = _payment(draw, f"R{number // 2}")
     for name in ("transaction_type", "merchant_name", "merchant_category", "city", "device_id"):
         row[name] = "Unheard of" if row[name] is None else row[name]
     row |= {
         "request_id": number,
-        "received_at": START + timedelta(seconds=sum(draw.choices(_EDGES[:7], k=4))),
+        "received_at": START + timedelta(seconds=sum(draw.choices(_EDGES[:7], k=4)) + fraction),
         "customer_id": draw.choice([like["customer_id"]] * 9 + ["STRANGER"]),
         "timestamp": draw.choice([like["timestamp"], _time(draw), _time(draw) + _LONG_AFTER]),
         "balance_before": draw.choice([0.0, 1000.0, 80_000.0]),
