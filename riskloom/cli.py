@@ -8,6 +8,7 @@ import dataclasses
 import inspect
 import logging
 from collections.abc import Callable, Sequence
+from types import ModuleType
 
 from pyspark.sql import DataFrame
 
@@ -51,11 +52,11 @@ _JOB_MODULES = (
 )
 
 
-def jobs() -> dict[str, Job]:
+def jobs(modules: Sequence[ModuleType] = _JOB_MODULES) -> dict[str, Job]:
     """The public functions of the job modules, by name."""
     return {
         name: function
-        for module in _JOB_MODULES
+        for module in modules
         for name, function in vars(module).items()
         if inspect.isfunction(function)
         and function.__module__ == module.__name__
@@ -63,9 +64,13 @@ def jobs() -> dict[str, Job]:
     }
 
 
-def main(arguments: Sequence[str] | None = None) -> int:
-    """Run one job, and return the exit status."""
-    chosen = vars(_parser().parse_args(arguments))
+def main(
+    arguments: Sequence[str] | None = None,
+    modules: Sequence[ModuleType] = _JOB_MODULES,
+    program: str = "riskloom",
+) -> int:
+    """Run one of the jobs in ``modules``, and return the exit status."""
+    chosen = vars(_parser(modules, program).parse_args(arguments))
     job = chosen["job"]
     options = {name: _value(name, default, chosen) for name, default in _defaults(job).items()}
 
@@ -84,10 +89,10 @@ def main(arguments: Sequence[str] | None = None) -> int:
     return 0
 
 
-def _parser() -> argparse.ArgumentParser:
-    parser = argparse.ArgumentParser(prog="riskloom", description="Fraud analytics on Spark.")
+def _parser(modules: Sequence[ModuleType], program: str) -> argparse.ArgumentParser:
+    parser = argparse.ArgumentParser(prog=program, description="Run a job on a folder of tables.")
     commands = parser.add_subparsers(required=True, metavar="JOB")
-    for name, job in jobs().items():
+    for name, job in jobs(modules).items():
         about = inspect.getdoc(job)
         headline = about.splitlines()[0].replace("%", "%%")
         command = commands.add_parser(name, help=headline, description=about)
