@@ -10,49 +10,53 @@ from dataclasses import dataclass
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from riskloom.llm.arrays import indices, let
+from riskloom.llm.arrays import indices, let, running
 from riskloom.llm.spans import WIDE_CHAR_BYTES, WIDE_CHARSET, span
 
+_GAP_BITS = 8
+_MAX_GAP = (1 << _GAP_BITS) - 1
+
 
 @dataclass(frozen=True)
 class ClosedSyncmers:
     """Column expressions for anchors of ``k`` code points, chosen by inner stretches of ``s``."""
 
-    k: int = 32
+    k: int = 48
     s: int = 5
 
     def __post_init__(self) -> None:
-        if not 1 <= self.s <= self.k - 3 or self.k - self.s > 255:
-            raise ValueError("s must be positive, and 3 to 255 less than k")
+        if not 1 <= self.s <= self.k - 3 or self.k - self.s > _MAX_GAP:
+            raise ValueError(f"s must be positive, and 3 to {_MAX_GAP} less than k")
 
     def fingerprint(self, text: Column) -> Column:
-        """The anchors of a whole text in order, each its ``start`` and 32-bit ``hash``.
+        """The anchors of a whole text in order, as 40-bit numbers; see :func:`located`.
 
-        A text too short to hold a syncmer has one anchor, the hash of all of it. That includes
-        the empty text, and null counts as empty.
+        Each is a 32-bit hash and then the distance from the anchor before, so moving a passage
+        changes the number of its first anchor only. A text too short to hold a syncmer has one
+        anchor, the hash of all of it. That includes the empty text, and null counts as empty.
         """
 
-        def anchors(wide: Column) -> Column:
-            def anchor(start: Column, stretch: Column) -> Column:
-                return F.struct(start.alias("start"), F.hash(stretch).alias("hash"))
+        def anchor(stretch: Column, gap: Column) -> Column:
+            return F.shiftleft(F.hash(stretch).bitwiseAND(0xFFFFFFFF), _GAP_BITS) + gap
+
+        def anchors(wide: Column, starts: Column) -> Column:
+            def at(start: Column, number: Column) -> Column:
+                stretch = F.substring(wide, start * WIDE_CHAR_BYTES + 1, self.k * WIDE_CHAR_BYTES)
+                return anchor(stretch, start - F.coalesce(F.get(starts, number - 1), F.lit(0)))
 
-            def at(start: Column) -> Column:
-                first_byte = start * WIDE_CHAR_BYTES + 1
-                return anchor(start, F.substring(wide, first_byte, self.k * WIDE_CHAR_BYTES))
+            whole_text = F.array(anchor(wide, F.lit(0)))
+            return F.when(F.size(starts) > 0, F.transform(starts, at)).otherwise(whole_text)
 
-            inner_bytes = self.s * WIDE_CHAR_BYTES
+        def of_encoded(wide: Column) -> Column:
+            size = self.s * WIDE_CHAR_BYTES
+            last = F.greatest(F.length(wide) - (size - 1), F.lit(1))
             inner = F.transform(
-                indices(F.length(wide) - (inner_bytes - 1), WIDE_CHAR_BYTES),
-                lambda offset: F.hash(F.substring(wide, offset + 1, inner_bytes)),
-            )
-            return let(
-                let(inner, self._starts),
-                lambda starts: F.when(F.size(starts) > 0, F.transform(starts, at)).otherwise(
-                    F.array(anchor(F.lit(0), wide))
-                ),
+                F.sequence(F.lit(1), last, F.lit(WIDE_CHAR_BYTES)),
+                lambda first_byte: F.hash(F.substring(wide, first_byte, size)),
             )
+            return let(let(inner, self._starts), lambda starts: anchors(wide, starts))
 
-        return let(F.encode(F.coalesce(text, F.lit("")), WIDE_CHARSET), anchors)
+        return let(F.encode(F.coalesce(text, F.lit("")), WIDE_CHARSET), of_encoded)
 
     def shared_passages(self, one: Column, other: Column) -> Column:
         """Where the texts of two fingerprints agree: spans in one, with their ``other_start``.
@@ -61,9 +65,9 @@ class ClosedSyncmers:
         shift are joined into one passage.
         """
 
-        def tagged(anchors: Column, side: int) -> Column:
+        def tagged(fingerprint: Column, side: int) -> Column:
             return F.transform(
-                anchors,
+                located(fingerprint),
                 lambda a: F.struct(
                     a["hash"].alias("hash"), F.lit(side).alias("side"), a["start"].alias("start")
                 ),
@@ -136,32 +140,27 @@ class ClosedSyncmers:
         return let(F.transform(indices(F.size(inner), block), lambda at: lowest(at, block)), chosen)
 
 
-def placed_anchors(fingerprint: Column) -> Column:
-    """Each anchor as one 40-bit number: its hash, then its distance from the anchor before.
+def located(fingerprint: Column) -> Column:
+    """The ``start``, in code points, and the ``hash`` of every anchor."""
 
-    Nothing is lost, and moving a passage changes the number of its first anchor only.
-    """
+    def unpacked(anchors: Column) -> Column:
+        gaps = F.transform(anchors, lambda anchor: anchor.bitwiseAND(_MAX_GAP).cast("int"))
+        return F.zip_with(
+            running(gaps, lambda before, gap: before + gap),
+            anchors,
+            lambda start, anchor: F.struct(
+                start.alias("start"), F.shiftright(anchor, _GAP_BITS).alias("hash")
+            ),
+        )
 
-    def placed(anchor: Column, number: Column) -> Column:
-        gap = anchor["start"] - F.coalesce(F.get(fingerprint, number - 1)["start"], F.lit(0))
-        return F.shiftleft(anchor["hash"].bitwiseAND(0xFFFFFFFF), 8) + gap
-
-    return F.transform(fingerprint, placed)
+    return let(fingerprint, unpacked)
 
 
 def likeness(one: Column, other: Column) -> Column:
-    """From 0 to 1: the Jaccard similarity of two fingerprints' :func:`placed_anchors`."""
-
-    def jaccard(first: Column, second: Column) -> Column:
-        return F.size(F.array_intersect(first, second)) / F.size(F.array_union(first, second))
-
-    return let(
-        F.array(let(one, placed_anchors), let(other, placed_anchors)),
-        lambda both: jaccard(both[0], both[1]),
-    )
+    """From 0 to 1: the share of anchors that both texts have, equally far from the one before."""
+    return F.size(F.array_intersect(one, other)) / F.size(F.array_union(one, other))
 
 
 def as_text(fingerprint: Column) -> Column:
-    """A fingerprint as a string, ten hex digits for each of its :func:`placed_anchors`."""
-    digits = F.transform(let(fingerprint, placed_anchors), lambda each: F.lpad(F.hex(each), 10, "0"))
-    return F.array_join(digits, "")
+    """A fingerprint as a string, with ten hex digits for each anchor."""
+    return F.array_join(F.transform(fingerprint, lambda anchor: F.lpad(F.hex(anchor), 10, "0")), "")
