@@ -59,7 +59,8 @@ def benchmark_windows(
 
     item_id = F.col("item_id").cast("string").alias("item_id")
     texts = items.select(item_id, F.explode(F.array(*text_columns)).alias("text"))
-    lowered = F.translate("text", string.ascii_uppercase, string.ascii_lowercase)
+    text = F.coalesce("text", F.lit(""))
+    lowered = F.translate(text, string.ascii_uppercase, string.ascii_lowercase)
     found = let(F.regexp_extract_all(lowered, F.lit(_WORD), 0), windows)
     return texts.select(F.explode(found).alias("window"), "item_id").distinct()
 
