@@ -108,36 +108,44 @@ class ClosedSyncmers:
     def _starts(self, inner: Column) -> Column:
         """The starts of the syncmers, from the hashes of all inner stretches.
 
-        A window of hashes covers the whole block next to either of its edges. So an edge that is
-        above that block's minimum is out after one comparison, which nine in ten are.
+        A window of hashes covers the whole block next to either of its edges. So only *low*
+        hashes, those not above a neighbouring block's minimum, can be an edge or undercut one.
         """
         reach = self.k - self.s
         block = (reach + 1) // 2
 
-        def lowest(first: Column, count: int) -> Column:
-            return F.least(*(F.get(inner, first + step) for step in range(count)))
+        def block_minimum(first: Column) -> Column:
+            return F.least(*(F.get(inner, first + step) for step in range(block)))
 
-        def chosen(minima: Column) -> Column:
-            def low_in_block(number: Column) -> Column:
-                places = F.sequence(number * block, number * block + (block - 1))
-                bar = F.greatest(F.get(minima, number - 1), F.get(minima, number + 1))
-                return let(bar, lambda limit: F.filter(places, lambda at: F.get(inner, at) <= limit))
+        def low_places(minima: Column, number: Column) -> Column:
+            places = F.sequence(number * block, number * block + (block - 1), F.lit(1))
+            bar = F.greatest(F.get(minima, number - 1), F.get(minima, number + 1))
+            return let(bar, lambda limit: F.filter(places, lambda at: F.get(inner, at) <= limit))
 
+        def starts(minima: Column, lows: Column) -> Column:
             def is_edge(at: Column, direction: int) -> Column:
-                neighbour = F.get(minima, (at / block).cast("int") + direction)
-                fits = F.get(inner, at + direction * reach).isNotNull()
-                others = lowest(at + 1 if direction > 0 else at - reach, reach)
-                return (inner[at] <= neighbour) & fits & (inner[at] <= others)
-
-            def starts(low: Column) -> Column:
-                opening = F.filter(low, lambda at: is_edge(at, 1))
-                closing = F.filter(low, lambda at: is_edge(at, -1))
-                return F.array_union(opening, F.transform(closing, lambda at: at - reach))
+                def undercuts(other: Column) -> Column:
+                    ahead = (other - at) * direction
+                    return (inner[other] < inner[at]) & (ahead > 0) & (ahead <= reach)
+
+                number = (at / block).cast("int")
+                beyond = F.coalesce(F.get(lows, number + 2 * direction), F.array())
+                return (
+                    (inner[at] <= F.get(minima, number + direction))
+                    & F.get(inner, at + direction * reach).isNotNull()
+                    & ~F.exists(lows[number], undercuts)
+                    & ~F.exists(beyond, undercuts)
+                )
+
+            opening = F.filter(F.flatten(lows), lambda at: is_edge(at, 1))
+            closing = F.filter(F.flatten(lows), lambda at: is_edge(at, -1))
+            return F.sort_array(F.array_union(opening, F.transform(closing, lambda at: at - reach)))
 
-            low = F.flatten(F.transform(indices(F.size(minima)), low_in_block))
-            return F.sort_array(let(low, starts))
+        def chosen(minima: Column) -> Column:
+            by_block = F.transform(minima, lambda _, number: low_places(minima, number))
+            return let(by_block, lambda lows: starts(minima, lows))
 
-        return let(F.transform(indices(F.size(inner), block), lambda at: lowest(at, block)), chosen)
+        return let(F.transform(indices(F.size(inner), block), block_minimum), chosen)
 
 
 def located(fingerprint: Column) -> Column:
