@@ -50,8 +50,10 @@ BEHAVIOUR_COLUMNS = (
     "amount_vs_max_30d",
 )
 
+PAYMENT_FACTS = ("amount", "city", "merchant_name")
+
 SEQUENCE = Place("txn_sequence")
-PREVIOUS = Previous("previous", ("second", "amount", "city", "merchant_name"))
+PREVIOUS = Previous("previous", ("second", *PAYMENT_FACTS))
 MERCHANT_SEEN = LastSeen("merchant_seen", "merchant_name")
 MERCHANTS_7D = TrailingDistinct("unique_merchants_7d", "merchant_name", SPANS["7d"])
 CITIES_7D = TrailingDistinct("unique_cities_7d", "city", SPANS["7d"])
@@ -141,7 +143,8 @@ def with_velocity_features(transactions: DataFrame) -> DataFrame:
 
 def with_distinct_features(transactions: DataFrame) -> DataFrame:
     """Add the exact numbers of merchants and cities that the customer used in the last week."""
-    rows = customer_timeline(transactions).measure(MERCHANTS_7D, CITIES_7D)
+    values = (MERCHANTS_7D.value, CITIES_7D.value)
+    rows = customer_timeline(transactions).measure(MERCHANTS_7D, CITIES_7D, reading=values)
     counts = (MERCHANTS_7D.name, CITIES_7D.name)
     return rows.withColumns({name: F.col(name).cast("int") for name in counts}).drop("second")
 
@@ -245,6 +248,7 @@ def assemble_features(
         velocity(VELOCITY_SPANS, ["30d"]),
         amounts,
         widen=with_settled_features,
+        reading=PAYMENT_FACTS,
     )
     return (
         measured.select("*", "settled.*")

@@ -18,6 +18,7 @@ from riskloom.operators.features import (
     CITIES_7D,
     MERCHANT_SEEN,
     MERCHANTS_7D,
+    PAYMENT_FACTS,
     PREVIOUS,
     VELOCITY_SPANS,
     history_columns,
@@ -26,9 +27,10 @@ from riskloom.operators.features import (
 from riskloom.operators.profiles import customer_profile_columns, with_second
 from riskloom.operators.requests import as_payment
 from riskloom.operators.running import LastSeen, RunningMoments, RunningSums
+from riskloom.operators.skew import fits_broadcast
 from riskloom.operators.timeline import Timeline
 from riskloom.rules import DEFAULT_RULES, FeatureRules
-from riskloom.schemas import FEATURES
+from riskloom.schemas import FEATURES, TIME
 
 HISTORY_COLUMNS = ("transaction_id", "customer_id", "timestamp", "amount", "merchant_name", "city")
 
@@ -43,7 +45,14 @@ def history_features(
     rules: FeatureRules = DEFAULT_RULES,
 ) -> DataFrame:
     """The columns ``keep`` and the features of each valid request as the next transaction."""
-    return finish_features(look_back(requests, transactions, keep, rules), keep, rules)
+    latest = requests.agg(F.max("timestamp").cast("string")).first()[0]
+    history = transactions.where(F.col("timestamp") <= F.lit(latest).cast(TIME))
+    of_customers, at_merchants = (
+        _narrowed(history, requests.select(key).distinct())
+        for key in ("customer_id", "merchant_name")
+    )
+    looked_back = look_back(requests, of_customers, keep, rules, at_merchants)
+    return finish_features(looked_back, keep, rules)
 
 
 def look_back(
@@ -51,11 +60,11 @@ def look_back(
     transactions: DataFrame,
     keep: Sequence[str],
     rules: FeatureRules,
-    merchant_transactions: DataFrame | None = None,
+    merchant_transactions: DataFrame,
 ) -> DataFrame:
     """Each request with what ``transactions`` say about the time up to it, itself not included.
 
-    Merchants are looked up in ``merchant_transactions`` if it is given.
+    Merchants are looked up in ``merchant_transactions``.
     """
     payments = as_payment(requests)
     own = F.struct(
@@ -72,11 +81,11 @@ def look_back(
         ),
         velocity(VELOCITY_SPANS, ["30d"], "booked_amount"),
         RunningMoments("amounts", "booked_amount"),
+        reading=(*PAYMENT_FACTS, "booked_amount"),
     )
     customers = by_customer.where("is_request").drop(*keep).select("*", "own.*")
 
-    at_merchants = transactions if merchant_transactions is None else merchant_transactions
-    events = _interleave(at_merchants, payments.select(*HISTORY_COLUMNS, "request_id"))
+    events = _interleave(merchant_transactions, payments.select(*HISTORY_COLUMNS, "request_id"))
     booked = F.col("booked_amount")
     sums = {"merchant_visits": flag(booked.isNotNull()), "merchant_takings": booked}
     by_merchant = Timeline.of(events, ["merchant_name"], _ORDER).measure(RunningSums(sums))
@@ -108,6 +117,11 @@ def finish_features(looked_back: DataFrame, keep: Sequence[str], rules: FeatureR
     return featured.selectExpr(*keep, *typed(FEATURES))
 
 
+def _narrowed(history: DataFrame, keys: DataFrame) -> DataFrame:
+    """``history`` without the rows of other ``keys``, unless dropping them would take a shuffle."""
+    return history.join(keys, keys.columns, "left_semi") if fits_broadcast(keys) else history
+
+
 def _interleave(transactions: DataFrame, requests: DataFrame) -> DataFrame:
     history = transactions.select(
         *HISTORY_COLUMNS, F.col("amount").alias("booked_amount"), F.lit(False).alias("is_request")

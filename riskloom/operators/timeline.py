@@ -107,16 +107,22 @@ class Timeline:
         return replace(timeline, rows=timeline._placed(rows))
 
     def measure(
-        self, *measures: Measure, widen: Callable[[DataFrame], DataFrame] | None = None
+        self,
+        *measures: Measure,
+        widen: Callable[[DataFrame], DataFrame] | None = None,
+        reading: Sequence[str] | None = None,
     ) -> DataFrame:
         """The input rows with the columns of ``measures`` added.
 
         ``widen`` adds columns to the rows before their shuffle, at no cost to the context.
+
+        ``reading`` names the columns that the measures read beside the keys and the order. Just
+        those are then stored once for the hot keys, where each measure would scan the input again.
         """
         own = self.rows if widen is None else self._placed(widen(self.rows.drop(SLICE)))
         rows, inputs = own.withColumn(_OWN, F.lit(True)), [each.inputs(self) for each in measures]
         if self.cuts:
-            rows, inputs = self._with_context(rows, measures, inputs)
+            rows, inputs = self._with_context(rows, measures, inputs, reading)
         rows = self.shuffled(rows)
         marks = [each.marks(self) for each in measures]
         if any(marks):
@@ -139,10 +145,17 @@ class Timeline:
         return rows.withColumn(SLICE, self.slice_at(*map(F.col, self.order)))
 
     def _with_context(
-        self, rows: DataFrame, measures: Sequence[Measure], inputs: Sequence[Columns]
+        self,
+        rows: DataFrame,
+        measures: Sequence[Measure],
+        inputs: Sequence[Columns],
+        reading: Sequence[str] | None,
     ) -> tuple[DataFrame, list[Columns]]:
         """Own and context rows together, and inputs that read either kind of row."""
-        fed = replace(self, rows=_extend(self.rows, inputs))
+        hot = self.rows
+        if reading is not None:
+            hot = stage(self.hot_rows.select(*self.partition, *self.order, *reading), "hot-rows")
+        fed = replace(self, rows=_extend(hot, inputs))
         address, either_kind = set(self.rows.columns), []
         for number, (each, own_inputs) in enumerate(zip(measures, inputs)):
             context, parcel = each.context(fed), f"_context_{number}"

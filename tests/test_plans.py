@@ -8,6 +8,7 @@ import pytest
 from riskloom.cli import jobs
 from riskloom.operators.scoring import answer_payloads, answer_requests
 from riskloom.plans import features, requests, screening
+from riskloom.plans.scoring import score_with_history
 from riskloom.plans.shared_tables import current_features
 from riskloom.sources.models import load_model
 from riskloom.sources.tables import read_table
@@ -78,3 +79,10 @@ def test_wide_plans_compile_and_pair_no_rows(spark, awkward_dir, capsys, job, cu
         assert not re.search("Cartesian|NestedLoop", physical_plan(rows))
     sizes = re.findall(r"maxMethodCodeSize:(\d+)", capsys.readouterr().out)
     assert max(map(int, sizes)) < JIT_LIMIT_BYTES
+
+
+@pytest.mark.parametrize(("job", "scans"), [(current_features, 1), (score_with_history, 3)])
+def test_hot_rows_are_read_once_for_all_contexts(spark, awkward_dir, sliced, job, scans):
+    with settings(spark, {"spark.sql.maxMetadataStringLength": 1000}):
+        plan = physical_plan(job(spark, awkward_dir))
+    assert "hot-rows" in plan and plan.count("bank_transactions.parquet") <= scans
