@@ -1,16 +1,15 @@
 """Replaying a ledger while declining the debits that an account cannot cover.
 
 Whether a debit passes depends on which earlier ones were declined, so this is a fold and not a
-running sum. It runs in Python over Arrow batches, in whole paise, and holds one batch at a time.
+running sum. It runs over Arrow batches, in whole paise, and holds one batch at a time. Until an
+account's first decline in a batch the two agree, and NumPy's running sum does the work.
 
 A hot account is cut into slices like any other hot key. Its slices are replayed side by side once
 their opening balances are known, and :func:`_slice_openings` finds those.
 """
 
-from collections import defaultdict, deque
 from collections.abc import Iterator, Mapping
-from functools import reduce
-from itertools import accumulate, pairwise
+from itertools import accumulate
 
 import numpy as np
 import pyarrow as pa
@@ -41,8 +40,6 @@ OTHER_DECLINE_RETENTION = 0.1
 _ACCOUNT_SLICE = ["customer_id", SLICE]
 _MOVES_PER_PACK = 10_000
 
-Openings = dict[tuple[str, int], int]
-
 
 def with_funds_check(entries: DataFrame, customers: DataFrame) -> DataFrame:
     """Each entry once, with ``declined`` and the balance around it. Declined entries are FAILED."""
@@ -54,7 +51,9 @@ def with_funds_check(entries: DataFrame, customers: DataFrame) -> DataFrame:
     timeline = Timeline.of(rows, ["customer_id"], POSTING_ORDER, source=entries, distinct=True)
     rows = timeline.rows
     if timeline.cuts:
-        rows = _reopened(rows, _slice_openings(timeline), "left")
+        # There is one opening for each slice, and slices are bounded in number.
+        rows = rows.join(F.broadcast(_slice_openings(timeline)), _ACCOUNT_SLICE, "left")
+        rows = rows.withColumn("opening", F.coalesce("known", "opening")).drop("known")
 
     declined = is_posted() & ~F.col("is_credit") & (F.col("before") < -F.col("move"))
     return (
@@ -93,59 +92,78 @@ def _replay(rows: DataFrame, timeline: Timeline) -> DataFrame:
     return ordered.mapInArrow(_fold, record(ordered.schema, before=LONG, after=LONG))
 
 
+def _balances(opening: int, moves: np.ndarray) -> np.ndarray:
+    """``opening`` and the balance after each move: a running sum up to the first decline."""
+    balances = np.cumsum(np.append(opening, moves))
+    overdrawn = np.flatnonzero((balances[1:] < 0) & (moves < 0))
+    if len(overdrawn):
+        first = overdrawn[0]
+        folded = accumulate(moves[first:].tolist(), _post, initial=int(balances[first]))
+        balances[first:] = list(folded)
+    return balances
+
+
 def _fold(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     balance = 0
     for batch in batches:
         starts = batch["starts_slice"].to_numpy(zero_copy_only=False)
-        openings, moves = (batch[name].to_numpy().tolist() for name in ("opening", "move"))
-        before, after = [], []
-        for low, high in pairwise(np.union1d(np.flatnonzero(starts), [0, len(batch)])):
-            opening = openings[low] if starts[low] else balance
-            balances = list(accumulate(moves[low:high], _post, initial=opening))
-            before += balances[:-1]
-            after += balances[1:]
-            balance = balances[-1]
-        with_before = batch.append_column("before", pa.array(before, pa.int64()))
-        yield with_before.append_column("after", pa.array(after, pa.int64()))
-
-
-def _slice_openings(timeline: Timeline) -> Openings:
-    """The balance at which each slice of each hot account opens.
-
-    A slice that opens with enough to decline nothing just adds its net flow. Only a slice that runs
-    dry must be folded before the next can open, and that step cannot be parallel. So it is kept
-    small: one task folds the slice's packed moves, and all accounts take the step together.
+        moves = batch["move"].to_numpy()
+        edges = np.union1d(np.flatnonzero(starts), [0, len(batch)])
+        lows, highs = edges[:-1], edges[1:]
+        openings = np.where(starts[lows], batch["opening"].to_numpy()[lows], balance)
+
+        flow = np.cumsum(moves)
+        after = flow + np.repeat(openings - flow[lows] + moves[lows], highs - lows)
+        runs_dry = np.logical_or.reduceat((after < 0) & (moves < 0), lows)
+        for low, high, opening in zip(lows[runs_dry], highs[runs_dry], openings[runs_dry]):
+            after[low:high] = _balances(opening, moves[low:high])[1:]
+        before = np.roll(after, 1)
+        before[lows], balance = openings, after[-1]
+        with_before = batch.append_column("before", pa.array(before))
+        yield with_before.append_column("after", pa.array(after))
+
+
+def _slice_openings(timeline: Timeline) -> DataFrame:
+    """The ``known`` balance at which each slice of each hot account opens.
+
+    A balance has to be carried through an account's packs in order, so that step is kept small. A
+    pack that opens with enough to decline nothing just adds its net flow. Declines only raise a
+    balance, so the moves of a pack that is safe even without them are not sent along at all.
     """
-    balances, waiting, openings = {}, defaultdict(deque), {}
-    with scratch_scope(timeline.rows.sparkSession):
-        packs = stage(_packed_moves(timeline), "hot-accounts", partition_by=[SLICE])
-        outlines = packs.groupBy(*_ACCOUNT_SLICE, "opening").agg(
-            F.max("enough").alias("enough"), F.sum("net_flow").alias("net_flow")
-        )
-        for outline in sorted(outlines.collect()):
-            balances[outline.customer_id] = outline.opening
-            waiting[outline.customer_id].append(outline)
-
-        while any(waiting.values()):
-            dry = {}
-            for account, slices in waiting.items():
-                while slices:
-                    outline = slices.popleft()
-                    openings[account, outline[SLICE]] = balances[account]
-                    if slices and balances[account] < outline.enough:
-                        dry[account, outline[SLICE]] = balances[account]
-                        break
-                    balances[account] += outline.net_flow
-            if dry:
-                balances.update(_closing_balances(packs, dry))
-    return openings
+    spark = timeline.rows.sparkSession
+    pack = [*_ACCOUNT_SLICE, "pack_no"]
+    with scratch_scope(spark):
+        packs = stage(_packed_moves(timeline), "hot-accounts")
+        so_far = Window.partitionBy("customer_id").orderBy(SLICE, "pack_no")
+        at_least = F.col("opening") + F.sum("net_flow").over(so_far) - F.col("net_flow")
+        outlines = packs.drop("moves").withColumn("at_risk", at_least < F.col("enough"))
+        risky = packs.select(*pack, "moves").join(outlines.where("at_risk"), pack, "left_semi")
+        chain = outlines.join(risky, pack, "left").repartition("customer_id")
+        schema = f"customer_id string, {SLICE} long, known long"
+        openings = chain.sortWithinPartitions(*pack).mapInArrow(_carry, schema)
+        return spark.createDataFrame(openings.toArrow())
+
+
+def _carry(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    account, balance = None, 0
+    for pack in (pack for batch in batches for pack in batch.to_struct_array()):
+        if pack["customer_id"].as_py() != account:
+            account, balance = pack["customer_id"].as_py(), pack["opening"].as_py()
+        if pack["pack_no"].as_py() == 0:
+            opened = {"customer_id": account, SLICE: pack[SLICE].as_py(), "known": balance}
+            yield pa.RecordBatch.from_pylist([opened])
+        if balance >= pack["enough"].as_py():
+            balance += pack["net_flow"].as_py()
+        else:
+            balance = int(_balances(balance, pack["moves"].values.to_numpy())[-1])
 
 
 def _packed_moves(timeline: Timeline) -> DataFrame:
-    """Hot slices as ordered arrays of moves, with the slice opening that is enough for each."""
+    """Hot slices as ordered arrays of moves, with the balance that is ``enough`` for each."""
     in_order = Window.partitionBy(*_ACCOUNT_SLICE).orderBy(*POSTING_ORDER)
     progress = {"place": F.row_number().over(in_order), "flow": F.sum("move").over(in_order)}
     pack_no = F.floor(F.col("place") / _MOVES_PER_PACK).alias("pack_no")
+    flow_before = F.min_by(F.col("flow") - F.col("move"), "place")
     return (
         timeline.shuffled(timeline.hot_rows)
         .withColumns(progress)
@@ -153,30 +171,6 @@ def _packed_moves(timeline: Timeline) -> DataFrame:
         .agg(
             F.sort_array(F.collect_list(F.struct("place", "move")))["move"].alias("moves"),
             F.sum("move").alias("net_flow"),
-            (-F.min("flow")).alias("enough"),
+            (flow_before - F.min("flow")).alias("enough"),
         )
     )
-
-
-def _closing_balances(packs: DataFrame, openings: Openings) -> dict[str, int]:
-    """Where each account's one slice in ``openings`` closes."""
-
-    def close(slice_packs: pa.Table) -> pa.Table:
-        balance = slice_packs["opening"][0].as_py()
-        for index in np.argsort(slice_packs["pack_no"]):
-            moves = slice_packs["moves"][index].values.to_numpy().tolist()
-            balance = reduce(_post, moves, balance)
-        return pa.table({"customer_id": slice_packs["customer_id"][:1], "closing": [balance]})
-
-    wanted = packs.where(F.col(SLICE).isin(*{number for _, number in openings}))
-    accounts = _reopened(wanted, openings, "inner").groupBy("customer_id")
-    return dict(accounts.applyInArrow(close, "customer_id string, closing long").collect())
-
-
-def _reopened(rows: DataFrame, openings: Openings, how: str) -> DataFrame:
-    """``rows`` with ``opening`` replaced on the slices in ``openings``, a bounded number."""
-    table = pa.Table.from_pylist(
-        [{"customer_id": key, SLICE: no, "known": paise} for (key, no), paise in openings.items()]
-    )
-    joined = rows.join(F.broadcast(rows.sparkSession.createDataFrame(table)), _ACCOUNT_SLICE, how)
-    return joined.withColumn("opening", F.coalesce("known", "opening")).drop("known")

@@ -6,6 +6,9 @@ from collections import defaultdict
 from datetime import date
 from decimal import Decimal
 
+import pyarrow as pa
+
+from riskloom.operators import funds_check
 from riskloom.operators.funds_check import with_funds_check
 from riskloom.operators.ledger import with_running_balance
 from riskloom.operators.recurring import unmet_payments
@@ -65,6 +68,27 @@ def test_a_hot_account_carries_its_balance_through_rich_and_dry_slices(spark, sl
         assert column(posted, "balance_after") == expected
 
 
+def test_dry_slices_cost_no_jobs_of_their_own(spark, sliced, monkeypatch):
+    def jobs_for(name, movements, closing):
+        spark.sparkContext.setJobGroup(name, name)
+        posted = with_funds_check(*account(spark, 0, movements))
+        assert column(posted, "balance_after")[-1] == closing
+        spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+        return len(spark.sparkContext.statusTracker().getJobIdsForGroup(name))
+
+    monkeypatch.setattr(funds_check, "_MOVES_PER_PACK", 7)
+    with settings(spark, {"spark.sql.adaptive.enabled": False}):
+        assert jobs_for("dry", [2, -3] * 400, 2) == jobs_for("rich", [3, -2] * 400, 400)
+
+
+def test_entries_are_folded_one_by_one_only_from_a_decline(monkeypatch):
+    folded = []
+    monkeypatch.setattr(funds_check, "_post", lambda balance, move: folded.append(move) or balance)
+    entries = {"starts_slice": [True, False] * 2, "opening": [5] * 4, "move": [1, -6, -1, -9]}
+    (posted,) = funds_check._fold([pa.record_batch(entries)])
+    assert (posted["after"].to_pylist(), folded) == ([6, 0, 4, 4], [-9])
+
+
 def test_recurring_payments_are_expected_in_every_month_between_active_ones(spark):
     customer = {"customer_id": "A", "customer_type": "retired", "monthly_income": 900}
     customers = frame(spark, [customer | {"has_emi": True, "emi_amount": 50}], CUSTOMER)
