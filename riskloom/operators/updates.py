@@ -1,25 +1,28 @@
 """Working out which stored rows a delivery of corrected transactions changes."""
 
-from functools import partial
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from riskloom.operators.copies import once_each
 from riskloom.operators.features import assemble_features
-from riskloom.operators.profiles import profile_merchants, with_merchant_profile
+from riskloom.operators.profiles import profile_merchants
 from riskloom.operators.skew import lookup_join
-from riskloom.schemas import FEATURE_TABLE, LONG, TEXT, TIME, TRANSACTION, record
+from riskloom.schemas import DOUBLE, FEATURE_TABLE, LONG, TEXT, TIME, TRANSACTION, record
 from riskloom.sources.scratch import stage
 
 # A stored transaction remembers the update that it came from, so that an older one cannot undo it.
 VERSIONED_TRANSACTION = record(TRANSACTION, change_kind=TEXT, received_at=TIME, update_id=LONG)
 
+# One update changes these for every row at its merchant, so they are stored once per merchant.
+MERCHANT_FIGURES = record(merchant_name=TEXT, merchant_txn_count=LONG, merchant_avg_amount=DOUBLE)
+
 # A stored feature row remembers the merchant and the version that it was computed from.
 _PROVENANCE = record(merchant_name=TEXT, update_id=LONG)
-VERSIONED_FEATURES = record(FEATURE_TABLE, _PROVENANCE)
-
-_MERCHANT_FEATURES = ("merchant_txn_count", "merchant_avg_amount")
+VERSIONED_FEATURES = record(
+    StructType([field for field in FEATURE_TABLE if field.name not in MERCHANT_FIGURES.names]),
+    _PROVENANCE,
+)
 
 
 def first_versions(transactions: DataFrame) -> DataFrame:
@@ -57,19 +60,33 @@ def newer_versions(stored: DataFrame, updates: DataFrame) -> DataFrame:
     )
 
 
-def versioned_features(stored: DataFrame) -> DataFrame:
-    """The whole feature table of versioned transactions."""
-    whole_profile = partial(with_merchant_profile, transactions=stored)
-    return assemble_features(stored, whole_profile, keep=_PROVENANCE.names)
+def versioned_features(stored: DataFrame, source: DataFrame | None = None) -> DataFrame:
+    """The feature rows of whole customers' versioned transactions, without merchant figures."""
+    blanks = {name: F.lit(None) for name in MERCHANT_FIGURES.names[1:]}
+    features = assemble_features(
+        stored, lambda rows: rows.withColumns(blanks), keep=_PROVENANCE.names, source=source
+    )
+    return features.select(*VERSIONED_FEATURES.names)
+
 
+def merchant_figures(stored: DataFrame) -> DataFrame:
+    """The :data:`MERCHANT_FIGURES` of every named merchant."""
+    named = stored.where(F.col("merchant_name").isNotNull())
+    return profile_merchants(named).select(*MERCHANT_FIGURES.names)
 
-def stale_features(features: DataFrame, stored: DataFrame) -> DataFrame | None:
-    """The rows to upsert into versioned ``features`` to match ``stored``; None if they already do.
+
+def whole_features(features: DataFrame, merchants: DataFrame) -> DataFrame:
+    """The feature table, from its two stored parts."""
+    joined = lookup_join(features, merchants, "merchant_name")
+    return joined.fillna(0, MERCHANT_FIGURES.names).select(*FEATURE_TABLE.names)
+
+
+def stale_rows(features: DataFrame, stored: DataFrame) -> tuple[DataFrame, DataFrame] | None:
+    """The merchant figures and feature rows to upsert to match ``stored``; None if they do.
 
     Changes are found by comparing versions, so it does not matter how many merges, or how many
     interrupted refreshes, came before. A changed transaction touches the customer and the merchant
-    of both its old and its new version. Touched customers are computed anew. Other customers' rows
-    at a touched merchant only get that merchant's new profile.
+    of both its old and its new version, and only those are computed anew.
     """
     parties = ("customer_id", "merchant_name")
     updated = F.col("update_id").isNotNull()
@@ -82,14 +99,7 @@ def stale_features(features: DataFrame, stored: DataFrame) -> DataFrame | None:
         return None
 
     customers, merchants = (touched.select(name).distinct() for name in parties)
-    profiles = stage(profile_merchants(stored.drop("is_fraud")), "merchants")
-    recomputed = assemble_features(
-        lookup_join(stored, customers, "customer_id", "left_semi"),
-        lambda rows: lookup_join(rows, profiles, "merchant_name", source=stored),
-        keep=_PROVENANCE.names,
-        source=stored,
+    return (
+        merchant_figures(stored).join(merchants, "merchant_name", "left_semi"),
+        versioned_features(lookup_join(stored, customers, "customer_id", "left_semi"), stored),
     )
-    others = lookup_join(features.drop(*_MERCHANT_FEATURES), customers, "customer_id", "left_anti")
-    moved_profiles = profiles.join(merchants, "merchant_name", "left_semi")
-    patched = lookup_join(others, moved_profiles, "merchant_name", "inner", source=stored)
-    return recomputed.unionByName(patched)

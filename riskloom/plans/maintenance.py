@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from riskloom.operators import updates
 from riskloom.plans.support import output_folder
-from riskloom.schemas import FEATURE_TABLE, TRANSACTION
+from riskloom.schemas import TRANSACTION
 from riskloom.sources.folders import child
 from riskloom.sources.keyed_table import KeyedTable
 from riskloom.sources.scratch import scratch_scope
@@ -33,18 +33,27 @@ def merge_transaction_updates(
 def refresh_feature_table(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Merge the updates, and upsert the feature rows that they affect, to match a full rebuild."""
+    """Merge the updates, and upsert the feature rows that they affect, to match a full rebuild.
+
+    The two merchant features are kept in a table of their own and joined on reading, so an update
+    at a large merchant rewrites one customer's rows and one profile.
+    """
     output_dir = output_folder(spark, output_dir, "refresh")
     transactions = _stored_transactions(spark, data_dir, output_dir)
     features = KeyedTable(spark, child(output_dir, "features"), updates.VERSIONED_FEATURES, _KEY)
+    merchants = KeyedTable(
+        spark, child(output_dir, "merchants"), updates.MERCHANT_FIGURES, ["merchant_name"]
+    )
     with scratch_scope(spark):
-        if not features.exists():
+        # The feature rows record what has been taken in, so they are always written last.
+        if not (merchants.exists() and features.exists()):
+            merchants.upsert(updates.merchant_figures(transactions.read()))
             features.upsert(updates.versioned_features(transactions.read()))
         _merge(transactions, read_table(spark, data_dir, "transaction_updates"))
-        corrections = updates.stale_features(features.read(), transactions.read())
-        if corrections is not None:
-            features.upsert(corrections)
-    return features.read().select(*FEATURE_TABLE.names)
+        if stale := updates.stale_rows(features.read(), transactions.read()):
+            merchants.upsert(stale[0])
+            features.upsert(stale[1])
+    return updates.whole_features(features.read(), merchants.read())
 
 
 def _stored_transactions(spark: SparkSession, data_dir: str, output_dir: str) -> KeyedTable:

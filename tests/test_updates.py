@@ -43,5 +43,9 @@ def test_a_refresh_catches_up_with_a_merge_and_writes_only_affected_rows(spark,
 
     assert result["same customer"]["customer_total_txns"] == 1
     assert result["same merchant"]["merchant_txn_count"] == 1
-    changes = tmp_path / "out" / "features" / "writes-2-2"
-    assert set(by_key(spark.read.parquet(str(changes)))) == set(result) - {"unrelated"}
+    rows, profiles = (
+        spark.read.parquet(str(tmp_path / "out" / table / "writes-2-2"))
+        for table in ("features", "merchants")
+    )
+    assert set(by_key(rows)) == {"moved", "same customer"}
+    assert set(by_key(profiles, "merchant_name")) == {"M1", "M3"}
