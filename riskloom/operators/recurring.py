@@ -12,7 +12,10 @@ INSTALMENT_TYPE = "EMI"
 
 
 def due_payments(customers: DataFrame, transactions: DataFrame) -> DataFrame:
-    """Each customer's income and loan instalment, from their first active month to their last."""
+    """Each customer's income and loan instalment, in every month that ``transactions`` covers.
+
+    They are due from the month in which the account was opened, however silent it has been.
+    """
 
     def payment(kind: str, amount: str) -> Column:
         return F.struct(F.lit(kind).alias("transaction_type"), F.col(amount).alias("due_amount"))
@@ -25,13 +28,13 @@ def due_payments(customers: DataFrame, transactions: DataFrame) -> DataFrame:
     expected = F.array(*incomes, F.when(has_loan, payment(INSTALMENT_TYPE, "emi_amount")))
 
     month = start_of_month("timestamp")
-    active = transactions.groupBy("customer_id").agg(
-        F.sequence(F.min(month), F.max(month), F.expr("INTERVAL 1 MONTH")).alias("months")
-    )
+    covered = transactions.agg(F.min(month), F.max(month)).first()
+    first, last = (F.lit(end).cast("date") for end in covered)
+    opened = F.greatest(start_of_month("account_created"), first)
+    months = F.when(opened <= last, F.sequence(opened, last, F.expr("INTERVAL 1 MONTH")))
     return (
-        customers.select("customer_id", F.inline(F.array_compact(expected)))
-        .join(active, "customer_id")
-        .withColumn("month_start", F.explode("months"))
+        customers.select("customer_id", "account_created", F.inline(F.array_compact(expected)))
+        .withColumn("month_start", F.explode(months))
         .select("customer_id", "month_start", "transaction_type", "due_amount")
     )
 

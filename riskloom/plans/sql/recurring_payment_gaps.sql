@@ -1,11 +1,13 @@
 -- The months in which a customer's regular income or loan instalment did not go through.
-WITH months AS (
-    SELECT customer_id,
-        unnest(generate_series(
-            date_trunc('month', min(timestamp)), max(timestamp), INTERVAL 1 MONTH
-        ))::DATE AS month_start
+WITH covered AS (
+    SELECT unnest(generate_series(
+        date_trunc('month', min(timestamp)), max(timestamp), INTERVAL 1 MONTH
+    ))::DATE AS month_start
     FROM bank_transactions
-    GROUP BY customer_id
+), months AS (
+    SELECT customer_id, month_start
+    FROM bank_customers
+    JOIN covered ON account_created IS NULL OR date_trunc('month', account_created) <= month_start
 ), due AS (
     SELECT customer_id,
         CASE customer_type
