@@ -1,36 +1,58 @@
 """Time order for exported files, and row numbers for files read back."""
 
-from pyspark.sql import DataFrame, Window
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from riskloom.functions.numeric import or_zero
+from riskloom.session import ship_with_tasks
+from riskloom.sources.scratch import checkpoint
+
+ship_with_tasks(__name__)
 
 
 def in_time_order(transactions: DataFrame) -> DataFrame:
-    """``transactions`` by time and then id, range-partitioned so that files sort by name.
+    """``transactions`` by time and then id, sorted once however often they are written.
 
     The input partition is a last sort key, which lets a flood of exact copies span several files.
     """
     tagged = transactions.withColumn("origin", F.spark_partition_id())
-    return tagged.orderBy("timestamp", "transaction_id", "origin").drop("origin")
+    return checkpoint(tagged.orderBy("timestamp", "transaction_id", "origin").drop("origin"))
 
 
-def with_row_number(file_rows: DataFrame) -> DataFrame:
-    """Put ``row_no`` before the rows of unsplit files: their order with the files taken by name.
+def with_row_number(file_rows: DataFrame, parquet_copy: DataFrame) -> DataFrame:
+    """Put ``row_no`` before the rows of unsplit files, without a shuffle.
 
-    Each file is numbered on its own and shifted by the rows in the files before it.
+    Each file is numbered as it is read, and shifted by the rows in the files before it. Those are
+    counted from ``parquet_copy``, the same partitions written as Parquet, which takes no parsing.
     """
-    rows = file_rows.withColumn("file", F.col("_metadata.file_name"))
-    files_before = Window.orderBy("file").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = (
-        rows.groupBy("file")
-        .count()
-        .select("file", or_zero(F.sum("count").over(files_before)).alias("offset"))
-    )
-    place = F.row_number().over(Window.partitionBy("file").orderBy("reading_order"))
+
+    @F.arrow_udf("long")
+    def place_in_file(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        current, passed = -1, 0
+        for files in map(np.asarray, batches):
+            rows = np.arange(len(files))
+            opens_file = files != np.append(current, files[:-1])
+            places = rows + 1 - np.maximum.accumulate(np.where(opens_file, rows, -passed))
+            current, passed = files[-1], places[-1]
+            yield pa.array(places)
+
+    # There is one row here for each file.
+    sizes = parquet_copy.groupBy(_file_number().alias("file")).count()
+    before = F.sum("count").over(Window.orderBy("file")) - F.col("count")
+    offsets = sizes.select("file", before.alias("offset"))
     return (
-        rows.withColumn("reading_order", F.monotonically_increasing_id())
-        .withColumn("place", place)
-        .join(offsets, "file")
+        file_rows.withColumn("file", _file_number())
+        .withColumn("place", place_in_file.asNondeterministic()("file"))
+        .join(F.broadcast(offsets), "file")
         .select((F.col("offset") + F.col("place")).alias("row_no"), *file_rows.columns)
     )
+
+
+def _file_number() -> Column:
+    """A file's place by the two numbers in its name, whose digits can outgrow their padding."""
+    name = F.col("_metadata.file_name")
+    part, piece = (F.regexp_extract(name, r"^part-(\d+)-.*c(\d+)\.", group) for group in (1, 2))
+    return F.shiftleft(part.cast("long"), 32) + piece.cast("long")

@@ -17,18 +17,25 @@ from riskloom.sources.text_files import read_csv, write_csv
 def publish_dataset(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Store customers and time-ordered transactions as Parquet for jobs and as CSV for people.
 
-    Returns the transactions as they read back from the CSV files, numbered in file order.
+    The customers' and the transactions' summaries are logged, and stored whole as CSV. Returns the
+    transactions as they read back from the CSV files, numbered in file order.
     """
     output_dir = separate_output_folder(spark, data_dir, output_dir, "dataset")
     customers = read_table(spark, data_dir, "bank_customers")
     transactions = read_table(spark, data_dir, "bank_transactions")
-    tables = {"bank_customers": customers, "bank_transactions": in_time_order(transactions)}
-    for name, rows in tables.items():
-        write_table(rows, output_dir, name)
-        write_csv(rows, child(output_dir, f"{name}.csv"))
-    report("Customers", count_segments(customers))
-    report("Transactions", summarise_transactions(transactions))
-    return with_row_number(read_csv(spark, child(output_dir, "bank_transactions.csv"), TRANSACTION))
+
+    def publish(rows: DataFrame, name: str) -> DataFrame:
+        path = child(output_dir, f"{name}.csv")
+        write_csv(rows, path)
+        return read_csv(spark, path, rows.schema)
+
+    publish(write_table(customers, output_dir, "bank_customers"), "bank_customers")
+    ordered = in_time_order(transactions)
+    stored = write_table(ordered, output_dir, "bank_transactions")
+    published = publish(ordered, "bank_transactions")
+    report("Customers", publish(count_segments(customers), "segment_counts"))
+    report("Transactions", publish(summarise_transactions(stored), "transaction_summary"))
+    return with_row_number(published, stored)
 
 
 def select_fraud_targets(

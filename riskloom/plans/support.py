@@ -9,8 +9,6 @@ from riskloom.sources.scratch import new_folder
 
 log = logging.getLogger("riskloom")
 
-_MAX_REPORT_LINES = 100
-
 
 def output_folder(spark: SparkSession, output_dir: str | None, job: str) -> str:
     """``output_dir``, or a new folder in the shared one when the caller gave none."""
@@ -30,9 +28,6 @@ def separate_output_folder(
 
 
 def report(title: str, figures: DataFrame) -> None:
-    """Log a small table, a line per row."""
-    rows = figures.take(_MAX_REPORT_LINES + 1)
-    for row in rows[:_MAX_REPORT_LINES]:
+    """Log a whole summary table, a line per row, holding one partition of it at a time."""
+    for row in figures.toLocalIterator():
         log.info("%s: %s", title, ", ".join(f"{name}={row[name]}" for name in figures.columns))
-    if len(rows) > _MAX_REPORT_LINES:
-        log.info("%s: further rows are not shown", title)

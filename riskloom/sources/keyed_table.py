@@ -2,7 +2,7 @@
 
 import re
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from riskloom.schemas import LONG, record
-from riskloom.sources.folders import child, exists, list_names, size_in_bytes
+from riskloom.sources.folders import child, exists, hadoop_path, list_names, size_in_bytes
 
 _WRITE_NO = "_write_no"
 
@@ -30,8 +30,9 @@ class KeyedTable:
     Every write goes to a new folder and counts only once Spark has marked it complete. So an upsert
     costs as much as its own rows, and a job that dies part-way leaves the table as it was. When
     the layers grow too many, or outgrow the first, they are merged; a large old layer is left alone
-    until the newer ones rival its size. Nothing reads a folder whose numbers lie within another's,
-    so a retention policy may expire it. There is one writer at a time.
+    until the newer ones rival its size. A finished merge removes the layers that it replaces, if
+    this object wrote them. Nothing reads those of earlier runs either, whose numbers lie within
+    another folder's, so a retention policy may expire them. There is one writer at a time.
 
     Merged layers are laid out by ``cluster_by``, so that filters on those columns skip most files.
     """
@@ -42,6 +43,7 @@ class KeyedTable:
     key: Sequence[str]
     cluster_by: Sequence[str] = ()
     max_layers: int = 24
+    _written: set[str] = field(default_factory=set, init=False, compare=False)
 
     def exists(self) -> bool:
         """Whether anything has been stored yet."""
@@ -55,7 +57,7 @@ class KeyedTable:
         """
         if layers := self._live_layers():
             return self._newest_rows(layers, where)
-        blanks = (F.lit(None).cast(field.dataType).alias(field.name) for field in self.schema)
+        blanks = (F.lit(None).cast(each.dataType).alias(each.name) for each in self.schema)
         return self.spark.range(1).select(*blanks).limit(0)
 
     def upsert(self, rows: DataFrame) -> None:
@@ -73,6 +75,10 @@ class KeyedTable:
 
     def _merge(self, layers: Sequence[_Layer]) -> None:
         self._write(self._clustered(self._newest_rows(layers)), layers[0].first)
+        for folder in self._written & {layer.folder for layer in layers}:
+            system, location = hadoop_path(self.spark, folder)
+            system.delete(location, True)
+            self._written.remove(folder)
 
     def _newest_rows(self, layers: Sequence[_Layer], where: Column | None = None) -> DataFrame:
         def scan(*some: _Layer) -> DataFrame:
@@ -99,7 +105,9 @@ class KeyedTable:
         last = 1 + max((layer.last for layer in self._all_layers()), default=0)
         numbered = rows.select(*self.schema.names, F.lit(last).cast(LONG).alias(_WRITE_NO))
         writer = numbered.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True)
-        writer.parquet(child(self.path, f"writes-{first or last}-{last}"))
+        folder = child(self.path, f"writes-{first or last}-{last}")
+        writer.parquet(folder)
+        self._written.add(folder)
 
     def _all_layers(self) -> list[_Layer]:
         """Every layer, complete or not."""

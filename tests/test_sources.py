@@ -1,6 +1,7 @@
 """Files, scratch space and upserted tables."""
 
 import random
+from dataclasses import replace
 from pathlib import Path
 from types import SimpleNamespace
 from urllib.parse import urlparse
@@ -14,7 +15,16 @@ from riskloom.schemas import CUSTOMER, DOUBLE, LONG, TEXT, record
 from riskloom.sources.keyed_table import KeyedTable
 from riskloom.sources.scratch import scratch_folder, scratch_scope, shared_folder
 from riskloom.sources.text_files import read_csv, read_json, write_csv, write_json
-from tests.support import by_key, csv_rows, frame, stored_records
+from tests.support import (
+    assert_same_rows,
+    by_key,
+    csv_rows,
+    frame,
+    physical_plan,
+    settings,
+    sql_result,
+    stored_records,
+)
 
 ENTRY = record(key=LONG, value=TEXT)
 
@@ -47,10 +57,16 @@ def test_small_upserts_do_not_rewrite_a_large_table(spark, table, tmp_path):
     table.upsert(spark.range(50_000).selectExpr("id AS key", "md5(string(id)) AS value"))
     for number in range(3):
         table.upsert(entries(spark, {number: "changed"}))
-    assert (tmp_path / "writes-2-5").exists()
+    assert sorted(folder.name for folder in tmp_path.iterdir()) == ["writes-1-1", "writes-2-5"]
     assert (table.read().count(), table.read().where("value = 'changed'").count()) == (50_000, 3)
 
 
+def test_a_merge_leaves_the_layers_of_an_earlier_run(spark, table, tmp_path):
+    replace(table).upsert(entries(spark, {0: "earlier"}))
+    table.upsert(spark.range(5000).selectExpr("id AS key", "md5(string(id)) AS value"))
+    assert sorted(folder.name for folder in tmp_path.iterdir()) == ["writes-1-1", "writes-1-3"]
+
+
 def test_an_unfinished_write_is_ignored(spark, table, tmp_path):
     table.upsert(entries(spark, {1: "kept"}))
     table.upsert(entries(spark, {1: "half written"}))
@@ -113,3 +129,23 @@ def test_published_files_are_exact_ordered_and_replaced(spark, small_dir, awkwar
     assert by_key(stored_records(tmp_path, "bank_customers"), "customer_id") == customers
     customer_csv = read_csv(spark, str(tmp_path / "bank_customers.csv"), CUSTOMER)
     assert by_key(customer_csv, "customer_id") == customers
+
+
+def test_rows_are_numbered_across_many_files_without_a_shuffle(spark, awkward_dir):
+    layout = {
+        "spark.sql.adaptive.coalescePartitions.enabled": False,
+        "spark.sql.files.maxRecordsPerFile": 40,
+        "spark.sql.execution.arrow.maxRecordsPerBatch": 7,
+    }
+    with settings(spark, layout):
+        published = publish_dataset(spark, awkward_dir)
+        assert_same_rows(published, sql_result("publish_dataset", awkward_dir).to_pylist())
+    above_the_csv, _ = physical_plan(published.select("*")).split("FileScan csv")
+    assert "Exchange" not in above_the_csv
+
+
+def test_every_customer_type_is_reported(spark, tables_of, tmp_path, caplog):
+    customers = [{"customer_id": str(n), "customer_type": f"type {n}"} for n in range(150)]
+    with caplog.at_level("INFO", "riskloom"):
+        publish_dataset(spark, tables_of(bank_customers=customers, bank_transactions=[]), tmp_path)
+    assert caplog.text.count("Customers:") == len(csv_rows(tmp_path / "segment_counts.csv")) == 151
