@@ -3,6 +3,7 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+MICROSECONDS = 1_000_000
 HOUR = 3_600
 DAY = 24 * HOUR
 
@@ -22,6 +23,12 @@ def epoch_second(time: str) -> Column:
     return elapsed.cast("long") - _SECONDS_FROM_YEAR_ONE_TO_1970
 
 
+def epoch_microsecond(time: str) -> Column:
+    """Microseconds since 1970, on the clock of :func:`epoch_second`."""
+    fraction = F.extract(F.lit("SECOND"), F.col(time)) % 1
+    return epoch_second(time) * MICROSECONDS + (fraction * MICROSECONDS).cast("long")
+
+
 def calendar_date(time: str) -> Column:
     """The date part of ``time``."""
     return F.col(time).cast("date")

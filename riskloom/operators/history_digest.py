@@ -3,7 +3,7 @@
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, GroupedData
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from riskloom.functions.clock import SPANS, epoch_second
@@ -15,6 +15,7 @@ from riskloom.operators.running import RunningMoments
 from riskloom.operators.skew import lookup_join
 from riskloom.operators.timeline import Timeline
 from riskloom.rules import DEFAULT_RULES, FeatureRules
+from riskloom.sources.folders import child, exists
 from riskloom.sources.scratch import stage
 
 # No window is longer than a period, so a window reaches at most into the period before.
@@ -26,8 +27,8 @@ _PAIR = ["customer_id", "merchant_name"]
 class HistoryDigest:
     """Transactions stored by thirty-day period, with summaries of each period.
 
-    A batch reads in detail only the periods that its windows reach, and only its own customers and
-    merchants. Everything older comes from the summaries.
+    A batch reads in detail only its own customers and merchants, each in the periods that its own
+    requests reach. Everything older comes from the summaries.
     """
 
     detail: DataFrame
@@ -36,10 +37,18 @@ class HistoryDigest:
     first_visits: DataFrame
 
     @classmethod
-    def of(cls, transactions: DataFrame) -> "HistoryDigest":
-        """Build the digest in scratch space."""
+    def of(cls, transactions: DataFrame, folder: str) -> "HistoryDigest":
+        """The digest kept in ``folder``; parts that are not complete there yet are built."""
+        spark = transactions.sparkSession
+
+        def kept(name: str, rows: DataFrame, *partition_by: str) -> DataFrame:
+            path = child(folder, name)
+            if not exists(spark, child(path, "_SUCCESS")):
+                rows.write.partitionBy(*partition_by).parquet(path, mode="overwrite")
+            return spark.read.schema(rows.schema).parquet(path)
+
         rows = transactions.select(*HISTORY_COLUMNS, _period().alias("period"))
-        detail = stage(rows.hint("rebalance", "period"), "history", partition_by=["period"])
+        detail = kept("detail", rows.hint("rebalance", "period"), "period")
         timed = with_second(detail)
 
         so_far = Timeline.of(timed, ["customer_id"], TIME_ORDER).measure(
@@ -53,8 +62,8 @@ class HistoryDigest:
             F.count("*").alias("visits"), F.sum("amount").alias("takings")
         )
         first_visits = timed.groupBy(*_PAIR).agg(F.min("second").alias("first_visit"))
-        summaries = (stage(each, "history") for each in (customers, merchants, first_visits))
-        return cls(detail, *summaries)
+        summaries = {"customers": customers, "merchants": merchants, "first_visits": first_visits}
+        return cls(detail, **{name: kept(name, rows) for name, rows in summaries.items()})
 
     def features(
         self,
@@ -63,15 +72,9 @@ class HistoryDigest:
         rules: FeatureRules = DEFAULT_RULES,
     ) -> DataFrame:
         """The same rows as ``history_features`` gives for these valid requests."""
-        reach = (or_zero(F.min(_period())) - 1, or_zero(F.max(_period())))
-        start, end = requests.agg(*reach).first()
-        recent = self.detail.where(F.col("period").between(start, end))
-        of_customers, at_merchants = (
-            stage(lookup_join(recent, requests.select(key).distinct(), key, "left_semi"), "recent")
-            for key in _PAIR
-        )
-        rows = look_back(requests, of_customers, keep, rules, at_merchants)
-        for keys, summary in self._summaries_before(start, requests):
+        customers, merchants = _reach(requests, "customer_id", 1), _reach(requests, "merchant_name")
+        rows = look_back(requests, self._recent(customers), keep, rules, self._recent(merchants))
+        for keys, summary in self._summaries(requests, customers, merchants):
             rows = lookup_join(rows, summary, keys, source=requests)
 
         whole_history = {
@@ -83,25 +86,41 @@ class HistoryDigest:
         }
         return finish_features(rows.withColumns(whole_history), keep, rules)
 
-    def _summaries_before(
-        self, period: int, requests: DataFrame
+    def _recent(self, reach: DataFrame) -> DataFrame:
+        """The transactions of each key in its own periods. Other periods are not opened."""
+        wanted = reach.select(F.explode(F.sequence("start", "end"))).distinct().collect()
+        opened = self.detail.where(F.col("period").isin([period for (period,) in wanted]))
+        own = lookup_join(opened, reach, reach.columns[0], "inner")
+        return stage(own.where("period BETWEEN start AND end").select(*HISTORY_COLUMNS), "recent")
+
+    def _summaries(
+        self, requests: DataFrame, customers: DataFrame, merchants: DataFrame
     ) -> list[tuple[list[str], DataFrame]]:
-        """What was known when ``period`` began: per customer, per merchant and per pair."""
+        """What was known when each key's periods began: per customer, per merchant and per pair."""
 
-        def older(summary: DataFrame, key: str) -> GroupedData:
-            wanted = requests.select(key).distinct()
-            return summary.where(F.col("period") < period).join(wanted, key).groupBy(key)
+        def older(summary: DataFrame, reach: DataFrame) -> DataFrame:
+            return summary.join(reach, reach.columns[0]).where(F.col("period") < F.col("start"))
 
-        states = older(self.customers, "customer_id").agg(F.max("state").alias("state"))
-        trade = older(self.merchants, "merchant_name").agg(
-            F.sum("visits").alias("visits"), F.sum("takings").alias("takings")
+        states = older(self.customers, customers).groupBy("customer_id")
+        trade = older(self.merchants, merchants).groupBy("merchant_name")
+        pairs = lookup_join(requests.select(*_PAIR).distinct(), customers, "customer_id")
+        visits = self.first_visits.join(stage(pairs, "pairs"), _PAIR).where(
+            F.col("first_visit") < F.col("start") * _PERIOD_SECONDS
         )
+        sums = (F.sum(name).alias(name) for name in ("visits", "takings"))
+        latest = states.agg(F.max("state").alias("state")).select("customer_id", "state.*")
         return [
-            (["customer_id"], states.select("customer_id", "state.*")),
-            (["merchant_name"], trade),
-            (_PAIR, self.first_visits.where(F.col("first_visit") < period * _PERIOD_SECONDS)),
+            (["customer_id"], latest),
+            (["merchant_name"], trade.agg(*sums)),
+            (_PAIR, visits.select(*_PAIR, "first_visit")),
         ]
 
 
+def _reach(requests: DataFrame, key: str, periods_back: int = 0) -> DataFrame:
+    """Each ``key`` with the ``start`` and ``end`` of the periods that its requests look at."""
+    bounds = (F.min(_period()) - periods_back).alias("start"), F.max(_period()).alias("end")
+    return stage(requests.groupBy(key).agg(*bounds), "reach")
+
+
 def _period() -> Column:
     return F.floor(epoch_second("timestamp") / _PERIOD_SECONDS)

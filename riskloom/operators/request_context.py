@@ -3,10 +3,11 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from riskloom.operators.features import MERCHANT_SEEN, velocity
-from riskloom.operators.profiles import with_second
+from riskloom.functions.clock import DAY, MICROSECONDS, epoch_microsecond
+from riskloom.operators.features import MERCHANT_SEEN
 from riskloom.operators.running import Previous
 from riskloom.operators.timeline import Timeline
+from riskloom.operators.trailing import TrailingTotals
 from riskloom.schemas import BOOLEAN, DOUBLE, LONG, record
 
 ARRIVAL_ORDER = ("received_at", "request_id")
@@ -23,15 +24,19 @@ CONTEXT = record(
 def with_context(requests: DataFrame) -> DataFrame:
     """Valid requests with their hints replaced by what the customer's earlier requests show.
 
-    The clock is ``received_at``. A request sees itself and those that arrived before it.
+    The clock is ``received_at``, to the microsecond. A request sees itself and those that arrived
+    before it, and its gap is the whole seconds that have passed.
     """
     rows = requests.drop(*CONTEXT.names)
-    timed = with_second(rows, "received_at")
-    measured = Timeline.of(timed, ["customer_id"], ["second", *ARRIVAL_ORDER]).measure(
-        Previous("previous", ("second", "city")), MERCHANT_SEEN, velocity(["24h"])
+    timed = rows.withColumn("instant", epoch_microsecond("received_at"))
+    day = DAY * MICROSECONDS
+    measured = Timeline.of(timed, ["customer_id"], ["instant", "request_id"]).measure(
+        Previous("previous", ("instant", "city")),
+        MERCHANT_SEEN,
+        TrailingTotals("amount", counts={"txn_count_24h": day}, sums={"amount_sum_24h": day}),
     )
     novelty = {
-        "time_since_last_txn": F.col("second") - F.col("previous.second"),
+        "time_since_last_txn": F.expr(f"(instant - previous.instant) div {MICROSECONDS}"),
         "is_new_merchant": F.col(MERCHANT_SEEN.name).isNull(),
         "is_new_city": (F.col("city") != F.col("previous.city")).eqNullSafe(True),
     }

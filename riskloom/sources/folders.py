@@ -1,5 +1,6 @@
 """The few file-system calls that Spark's readers and writers lack, for any Hadoop URI."""
 
+import hashlib
 import os
 
 from pyspark.sql import SparkSession
@@ -43,6 +44,16 @@ def size_in_bytes(spark: SparkSession, path: str) -> int:
     return system.getContentSummary(location).getLength()
 
 
+def files_version(spark: SparkSession, path: str) -> str:
+    """A short digest of the names, sizes and modification times of the files at ``path``."""
+    system, location = hadoop_path(spark, path)
+    files = sorted(
+        (status.getPath().toString(), status.getLen(), status.getModificationTime())
+        for status in system.listStatus(location)
+    )
+    return hashlib.sha256(repr(files).encode()).hexdigest()[:16]
+
+
 def canonical(spark: SparkSession, path: str) -> str:
     """One spelling for all ways to write ``path``, with local links followed."""
     system, location = hadoop_path(spark, path)

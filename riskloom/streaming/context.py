@@ -9,21 +9,21 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from riskloom.functions.clock import calendar_date
 from riskloom.operators.request_context import ARRIVAL_ORDER, CONTEXT, with_context
 from riskloom.operators.requests import valid_requests
 from riskloom.operators.skew import lookup_join
 from riskloom.plans.support import output_folder
-from riskloom.schemas import DATE, DOUBLE, LONG, TEXT, TIME, record
+from riskloom.schemas import DOUBLE, LONG, TEXT, TIME, record
 from riskloom.sources.folders import child
 from riskloom.sources.keyed_table import KeyedTable
 from riskloom.sources.scratch import stage
+from riskloom.streaming.layout import CELL, cells_around, with_cell
 from riskloom.streaming.runner import CATCH_UP, Pace, arrivals, run_stream
 
 _FACTS = record(
+    CELL,
     received_at=TIME,
     request_id=LONG,
-    day=DATE,
     customer_id=TEXT,
     amount=DOUBLE,
     merchant_name=TEXT,
@@ -37,14 +37,13 @@ def stream_request_context(
 ) -> DataFrame:
     """Store each valid request's gap, 24-hour activity and new-merchant and new-city hints."""
     output_dir = output_folder(spark, output_dir, "context")
+    described = record(_FACTS, CONTEXT)
     memory = _Memory(
-        KeyedTable(
-            spark, child(output_dir, "context"), record(_FACTS, CONTEXT), ["request_id"], ["day"]
-        ),
-        KeyedTable(spark, child(output_dir, "latest_visits"), _FACTS, _VISIT),
+        KeyedTable(spark, child(output_dir, "context"), described, ["request_id"], CELL.names),
+        KeyedTable(spark, child(output_dir, "latest_visits"), _FACTS, _VISIT, ["bucket"]),
     )
     requests = valid_requests(arrivals(spark, data_dir, "scoring_requests", pace))
-    facts = requests.withColumn("day", calendar_date("received_at")).select(*_FACTS.names)
+    facts = with_cell(requests, "received_at").select(*_FACTS.names)
     run_stream(facts, lambda new, _: memory.take_in(new), output_dir, pace)
     return memory.requests.read().select("request_id", "customer_id", *CONTEXT.names)
 
@@ -71,7 +70,8 @@ class _Memory:
     def _relevant_past(self, new: DataFrame) -> DataFrame:
         """The stored requests that bear on ``new``: the last day's, and the latest per merchant.
 
-        A customer whose new requests belong before stored ones gets their whole past instead.
+        A customer whose new requests belong before stored ones gets their whole past instead,
+        which is read from that customer's bucket alone.
         """
         position = F.struct(*ARRIVAL_ORDER)
         customers = stage(new.groupBy("customer_id").agg(F.min(position).alias("start")), "starts")
@@ -80,10 +80,14 @@ class _Memory:
             rows = lookup_join(stored, wanted, "customer_id", "inner")
             return rows.select(*_FACTS.names, (position >= F.col("start")).alias("is_due"))
 
-        visits = stage(of(customers, self.latest_visits.read()), "visits")
-        day_before = new.agg(F.min("day") - 1).first()[0]
-        past = visits.unionByName(of(customers, self.requests.read(F.col("day") >= day_before)))
-        overtaken = visits.where("is_due").select("customer_id").distinct()
-        if overtaken.isEmpty():
+        def buckets_of(rows: DataFrame) -> list[int]:
+            return rows.agg(F.collect_set("bucket")).first()[0]
+
+        known_visits = self.latest_visits.read(F.col("bucket").isin(buckets_of(new)))
+        visits = stage(of(customers, known_visits), "visits")
+        past = visits.unionByName(of(customers, self.requests.read(cells_around(new, 1, 0))))
+        overtaken = visits.where("is_due")
+        if not (buckets := buckets_of(overtaken)):
             return past
-        return past.unionByName(of(customers.join(overtaken, "customer_id"), self.requests.read()))
+        late = customers.join(overtaken.select("customer_id").distinct(), "customer_id")
+        return past.unionByName(of(late, self.requests.read(F.col("bucket").isin(buckets))))

@@ -15,7 +15,7 @@ from riskloom.operators.scoring import REQUEST_KEYS, answer_payloads, answer_req
 from riskloom.plans.shared_tables import RESPONSES, stored_responses
 from riskloom.plans.support import output_folder
 from riskloom.schemas import BOOLEAN, LONG, TEXT, record
-from riskloom.sources.folders import child, make_folder
+from riskloom.sources.folders import child, files_version, make_folder
 from riskloom.sources.keyed_table import KeyedTable
 from riskloom.sources.models import LIVE, load_model
 from riskloom.sources.scratch import stage
@@ -48,9 +48,15 @@ def stream_score_with_history(
     model_name: str = LIVE,
     pace: Pace = CATCH_UP,
 ) -> DataFrame:
-    """Answer arriving requests from the stored transactions, as of each request's own time."""
+    """Answer arriving requests from the stored transactions, as of each request's own time.
+
+    The history is prepared once under ``output_dir``, and again only when its files have changed.
+    """
     model = load_model(spark, model_dir or data_dir, model_name)
-    history = HistoryDigest.of(read_table(spark, data_dir, "bank_transactions"))
+    output_dir = output_folder(spark, output_dir, "responses")
+    version = files_version(spark, table_path(data_dir, "bank_transactions"))
+    transactions = read_table(spark, data_dir, "bank_transactions")
+    history = HistoryDigest.of(transactions, child(output_dir, f"history-{version}"))
 
     def answer(requests: DataFrame) -> DataFrame:
         return respond(history.features(valid_requests(requests), REQUEST_KEYS), model)

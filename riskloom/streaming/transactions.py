@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from riskloom.functions.clock import DAY, SPANS, calendar_date, epoch_second
+from riskloom.functions.clock import DAY, SPANS, epoch_second
 from riskloom.operators.features import (
     VELOCITY_COLUMNS,
     VELOCITY_SPANS,
@@ -14,13 +14,14 @@ from riskloom.operators.features import (
 from riskloom.operators.profiles import profile_entities
 from riskloom.operators.skew import lookup_join
 from riskloom.plans.support import output_folder
-from riskloom.schemas import DATE, DOUBLE, FEATURES, TEXT, TIME, record
+from riskloom.schemas import DOUBLE, FEATURES, TEXT, TIME, record
 from riskloom.sources.folders import child
 from riskloom.sources.keyed_table import KeyedTable
 from riskloom.sources.scratch import stage
+from riskloom.streaming.layout import CELL, cells_around, with_cell
 from riskloom.streaming.runner import CATCH_UP, Pace, arrivals, run_stream
 
-_FACTS = record(transaction_id=TEXT, customer_id=TEXT, timestamp=TIME, day=DATE, amount=DOUBLE)
+_FACTS = record(CELL, transaction_id=TEXT, customer_id=TEXT, timestamp=TIME, amount=DOUBLE)
 _VELOCITY = record(_FACTS, StructType([FEATURES[name] for name in VELOCITY_COLUMNS]))
 _REACH = SPANS["7d"]
 
@@ -34,39 +35,25 @@ def stream_velocity_features(
     """
     output_dir = output_folder(spark, output_dir, "velocity")
     path = child(output_dir, "velocity")
-    table = KeyedTable(spark, path, _VELOCITY, ["transaction_id"], cluster_by=["day"])
+    table = KeyedTable(spark, path, _VELOCITY, ["transaction_id"], cluster_by=CELL.names)
     transactions = arrivals(spark, data_dir, "bank_transactions", pace)
-    facts = transactions.withColumn("day", calendar_date("timestamp")).select(*_FACTS.names)
+    facts = with_cell(transactions, "timestamp").select(*_FACTS.names)
     run_stream(facts, lambda new, _: table.upsert(_changed_velocity(table, new)), output_dir, pace)
     return table.read().select("transaction_id", "customer_id", *VELOCITY_COLUMNS)
 
 
 def stream_entity_profiles(
-    spark: SparkSession,
-    data_dir: str,
-    output_dir: str | None = None,
-    pace: Pace = CATCH_UP,
-    forget_ids_after: str | None = None,
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, pace: Pace = CATCH_UP
 ) -> DataFrame:
     """Keep the stored customer and merchant profiles current, counting each transaction once.
 
-    By default a copy is recognised whenever it comes, so the state store keeps every id. If copies
-    are known to follow their original within, say, ``"7 days"``, give that as ``forget_ids_after``
-    to bound the state. It is measured in arrival time, so late transactions still count.
+    A copy is recognised whenever it comes, so the state store keeps every id, on disk.
     """
     output_dir = output_folder(spark, output_dir, "profiles")
     transactions = arrivals(spark, data_dir, "bank_transactions", pace).select(
         "transaction_id", "customer_id", "merchant_name", "amount", "is_fraud"
     )
-    if forget_ids_after is None:
-        first_seen = transactions.dropDuplicates(["transaction_id"])
-    else:
-        first_seen = (
-            transactions.withColumn("arrived_at", F.current_timestamp())
-            .withWatermark("arrived_at", forget_ids_after)
-            .dropDuplicatesWithinWatermark(["transaction_id"])
-        )
-    profiles = profile_entities(first_seen)
+    profiles = profile_entities(transactions.dropDuplicates(["transaction_id"]))
     key = ["entity_type", "entity_key"]
     table = KeyedTable(spark, child(output_dir, "profiles"), profiles.schema, key)
     run_stream(profiles, lambda changed, _: table.upsert(changed), output_dir, pace)
@@ -79,13 +66,11 @@ def _changed_velocity(table: KeyedTable, new: DataFrame) -> DataFrame:
     Only stored rows within a week of the same customer's new ones are read. A row is affected
     exactly when its weekly count comes out higher than the stored one.
     """
-    days = _REACH // DAY
-    first_day, last_day = new.agg(F.min("day") - days, F.max("day") + days).first()
     second = epoch_second("timestamp")
     reach = new.groupBy("customer_id").agg(
         (F.min(second) - _REACH).alias("reach_start"), (F.max(second) + _REACH).alias("reach_end")
     )
-    stored = table.read(F.col("day").between(first_day, last_day))
+    stored = table.read(cells_around(new, _REACH // DAY, _REACH // DAY))
     nearby = (
         lookup_join(stored, reach, "customer_id", "inner")
         .where(second.between(F.col("reach_start"), F.col("reach_end")))

@@ -1,7 +1,7 @@
 """Shared fixtures. ``TEST_DATA_DIR`` names the folder that holds the sample data sets."""
 
 import os
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from pathlib import Path
 
 import pytest
@@ -60,6 +60,18 @@ def empty_dir(tmp_path_factory: pytest.TempPathFactory, awkward_dir: str) -> str
     return str(folder)
 
 
+@pytest.fixture
+def tables_of(tmp_path: Path) -> Callable[..., Path]:
+    """Stores the records given for each table name, and returns their folder."""
+
+    def store(**tables: list[dict]) -> Path:
+        for name, records in tables.items():
+            deliver(tmp_path / "tables", name, records)
+        return tmp_path / "tables"
+
+    return store
+
+
 @pytest.fixture
 def sliced(spark: SparkSession) -> Iterator[None]:
     """Makes keys of a few dozen rows count as hot."""

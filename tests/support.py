@@ -51,6 +51,34 @@ def request(request_id: int, time: str = "2024-01-10 12:00:00", **changes: objec
     return transaction(f"R{request_id}", time) | arrival | changes
 
 
+def score(
+    score_id: int, probability: float | None, is_fraud: bool | None, **changes: object
+) -> dict:
+    """An entry of the score log, made up for the tests, with ``changes`` applied."""
+    return {
+        "score_id": score_id,
+        "scorer": "s",
+        "transaction_id": f"t{score_id}",
+        "scored_at": datetime(2024, 1, 10),
+        "probability": probability,
+        "is_fraud": is_fraud,
+    } | changes
+
+
+def stump(
+    feature: str = "amount", threshold: float = 500.0, name: str = "live", tree_no: int = 1
+) -> list[dict]:
+    """The nodes of a tree that gives probability 0.2 below ``threshold``, and 0.8 from there."""
+    leaf = {"model_name": name, "tree_no": tree_no, "is_leaf": True, "feature": "", "gain": 0.0}
+    leaf |= {"threshold": 0.0, "left_no": -1, "right_no": -1}
+    split = {"is_leaf": False, "feature": feature, "threshold": threshold, "gain": 1.0}
+    return [
+        leaf | split | {"node_no": 0, "left_no": 1, "right_no": 2, "leaf_value": 0.0},
+        leaf | {"node_no": 1, "leaf_value": -math.log(4)},
+        leaf | {"node_no": 2, "leaf_value": math.log(4)},
+    ]
+
+
 def arrow_table(records: Iterable[Record], schema: StructType) -> pa.Table:
     """The fields of ``records`` that ``schema`` names; missing ones are null."""
     return pa.Table.from_pylist(list(records), to_arrow_schema(schema))
@@ -113,6 +141,11 @@ def assert_same_rows(
         assert not missed, f"expected {missed} in {left}"
 
 
+def assert_rows(actual: DataFrame, *expected: tuple) -> None:
+    """:func:`assert_same_rows` for rows that are written out as tuples."""
+    assert_same_rows(actual, [dict(zip(actual.columns, row, strict=True)) for row in expected])
+
+
 def _same(left: object, right: object) -> bool:
     if isinstance(left, float) and isinstance(right, float):
         both_nan = math.isnan(left) and math.isnan(right)

@@ -4,16 +4,20 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from riskloom.cli import jobs
+from riskloom.schemas import TRANSACTION
 from riskloom.sources.keyed_table import KeyedTable
 from riskloom.streaming import context, scoring, transactions
+from riskloom.streaming.layout import cells_around, with_cell
 from riskloom.streaming.runner import Pace, run_stream
 from tests.support import (
     assert_same_rows,
     by_key,
     deliver,
+    frame,
     request,
     sql_result,
     stored_records,
+    stump,
     transaction,
 )
 
@@ -62,13 +66,6 @@ def test_disorder_and_a_crash_change_nothing(spark, awkward_dir, tmp_path, monke
     assert_same_rows(result, sql_result(name, awkward_dir).to_pylist())
 
 
-def test_profiles_with_bounded_state_still_count_late_rows(spark, awkward_dir):
-    result = transactions.stream_entity_profiles(
-        spark, awkward_dir, pace=FILE_BY_FILE, forget_ids_after="1 hour"
-    )
-    assert_same_rows(result, sql_result("stream_entity_profiles", awkward_dir).to_pylist())
-
-
 def test_a_stream_tells_an_empty_folder_from_a_missing_table(spark, small_dir, tmp_path):
     with pytest.raises(FileNotFoundError, match="scoring_requests"):
         scoring.stream_scoring(spark, tmp_path, model_dir=small_dir)
@@ -111,3 +108,27 @@ def test_a_late_transaction_rewrites_only_the_windows_that_it_falls_into(spark,
     assert counts == {"before": 1, "late": 2, "inside": 2, "outside": 2}
     changes = tmp_path / "out" / "velocity" / "writes-2-2"
     assert set(by_key(spark.read.parquet(str(changes)))) == {"late", "inside"}
+
+
+def test_a_late_row_reaches_only_its_own_bucket_of_history(spark):
+    def cells(*rows):
+        payments = [transaction(key, time, customer_id=key[0]) for key, time in rows]
+        return with_cell(frame(spark, payments, TRANSACTION), "timestamp")
+
+    new = cells(("A late", "2024-01-05"), ("B on time", "2024-03-01"))
+    days = ("2024-01-01", "2024-02-01", "2024-02-27")
+    stored = cells(*((f"{customer} {day}", day) for customer in "ABC" for day in days))
+    assert set(by_key(stored.where(cells_around(new, 7, 7)))) == {"A 2024-01-01", "B 2024-02-27"}
+
+
+def test_a_restart_reuses_the_digest_until_the_history_changes(spark, tables_of, tmp_path):
+    def digest_files():
+        scoring.stream_score_with_history(spark, folder, tmp_path / "out")
+        return set(tmp_path.glob("out/history-*/**/*.parquet"))
+
+    history = [transaction("t1")]
+    folder = tables_of(bank_transactions=history, scoring_requests=[], model_nodes=stump())
+    first = digest_files()
+    assert first and digest_files() == first
+    tables_of(bank_transactions=[transaction("t2")])
+    assert digest_files() > first
