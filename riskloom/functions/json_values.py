@@ -5,7 +5,7 @@ Every reader returns null for a value that it cannot read; none of them raises.
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType
 
@@ -16,6 +16,19 @@ _ISO_TIME = (
     r"\A(\d{4}-\d\d-\d\d[T ]\d\d:\d\d(?::\d\d(?:\.\d+)?)?)"
     r"(?:Z|[+-](?:[01]\d|2[0-3])(?::?[0-5]\d)?)?\z"
 )
+_BEYOND_DECIMAL = r"\.\d{19,}[1-9]"
+
+# An epoch number above this counts milliseconds, and otherwise seconds.
+_LAST_EPOCH_SECOND = 20_000_000_000
+
+
+def let_last_key_win(spark: SparkSession) -> None:
+    """Make this session read a repeated key of a JSON object as its last value.
+
+    Spark would reject the whole document. It has no option for that but this setting, which it
+    consults whenever a query runs.
+    """
+    spark.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
 
 
 def json_document(text: Column) -> Column:
@@ -56,19 +69,30 @@ def is_string(value: Column) -> Column:
     return F.schema_of_variant(value) == "STRING"
 
 
-def read_as(text: Column, kind: DataType) -> Column:
+def read_as(text: Column, kind: DataType, lenient: bool = False) -> Column:
     """The spelling of a value as a ``kind``, so numbers and booleans may be quoted.
 
     Integers must be whole. A time is an ISO date and time; it keeps its wall-clock value, and any
-    zone is ignored.
+    zone is ignored. With ``lenient``, 0 and 1 are booleans too, and epoch numbers are UTC times.
     """
     if kind == BOOLEAN:
-        return F.when(text.isin("true", "false"), text == "true")
-    if kind == TIME:
-        return F.regexp_extract(text, _ISO_TIME, 1).try_cast(TIME)
+        truths, untruths = (["true", "1"], ["false", "0"]) if lenient else (["true"], ["false"])
+        return F.when(text.isin(truths), True).when(text.isin(untruths), False)
     number = F.when(text.rlike(_NUMBER), text.try_cast(DOUBLE))
+    if kind == TIME:
+        written = F.regexp_extract(text, _ISO_TIME, 1).try_cast(TIME)
+        return F.coalesce(written, _epoch_time(number)) if lenient else written
     if kind == DOUBLE:
         return number
     if kind in (INT, LONG):
-        return F.when(number % 1 == 0, F.coalesce(text.try_cast(kind), number.try_cast(kind)))
+        # A double drops the last digits of a long fraction, and a decimal those of a tiny number.
+        exact = text.try_cast("decimal(38, 19)")
+        is_whole = (number % 1 == 0) & (exact % 1 == 0) & ~text.rlike(_BEYOND_DECIMAL)
+        return F.when(is_whole, exact.try_cast(kind))
     raise TypeError(f"JSON values cannot be read as {kind.simpleString()}")
+
+
+def _epoch_time(number: Column) -> Column:
+    seconds = F.when(F.abs(number) > _LAST_EPOCH_SECOND, number / 1000).otherwise(number)
+    in_range = F.when(F.abs(seconds) <= _LAST_EPOCH_SECOND, seconds).cast("decimal(18, 6)")
+    return F.expr("TIMESTAMP_NTZ '1970-01-01 00:00:00'") + F.make_dt_interval(secs=in_range)

@@ -9,6 +9,7 @@ from riskloom.functions.json_values import (
     is_object,
     is_string,
     json_document,
+    let_last_key_win,
     list_under,
     members,
     read_as,
@@ -20,13 +21,17 @@ from riskloom.schemas import REQUEST_FIELDS, REQUIRED_REQUEST_FIELDS, TEXT
 SINGLE, BATCH = "single", "batch"
 
 
-def payload_items(payloads: DataFrame, keep: Sequence[str] = ("payload_id",)) -> DataFrame:
+def payload_items(
+    payloads: DataFrame, keep: Sequence[str] = ("payload_id",), lenient: bool = False
+) -> DataFrame:
     """A row per request: ``keep``, ``item_no``, the typed fields, ``fault`` and ``is_valid``.
 
     Items count from 1. A body that is not a request or a list of them gives one invalid row with
     ``item_no`` 0, and an empty list gives one valid row with a null ``item_no``, so that every
     payload appears. A missing or unreadable field is null. ``fault`` says what is wrong.
+    Of a repeated key the last value counts; ``lenient`` is as in ``read_as``.
     """
+    let_last_key_win(payloads.sparkSession)
     item, fields = F.col("item"), REQUEST_FIELDS.names
     items = _split_into_items(spread(payloads, "payload_id"), keep).select(
         *keep,
@@ -41,7 +46,7 @@ def payload_items(payloads: DataFrame, keep: Sequence[str] = ("payload_id",)) ->
         if field.dataType == TEXT:
             values[name] = F.when(is_string(F.col("sent")[name]), text)
         else:
-            values[name] = read_as(text, field.dataType)
+            values[name] = read_as(text, field.dataType, lenient)
         if name not in REQUIRED_REQUEST_FIELDS.names:
             unreadable = text.isNotNull() & F.col(name).isNull()
             faults[name] = unreadable | faults.get(name, F.lit(False))

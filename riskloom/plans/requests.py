@@ -16,9 +16,12 @@ from riskloom.plans.support import separate_output_folder
 from riskloom.sources.tables import read_table, write_table
 
 
-def parse_request_payloads(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The typed requests in raw JSON bodies, in list order, with the invalid ones marked."""
-    items = payload_items(read_table(spark, data_dir, "request_payloads"))
+def parse_request_payloads(spark: SparkSession, data_dir: str, lenient: bool = False) -> DataFrame:
+    """The typed requests in raw JSON bodies, in list order, with the invalid ones marked.
+
+    With ``lenient``, 0 and 1 pass as booleans, and epoch seconds or milliseconds as times.
+    """
+    items = payload_items(read_table(spark, data_dir, "request_payloads"), lenient=lenient)
     return items.where(F.col("item_no").isNotNull()).drop("fault")
 
 
