@@ -4,4 +4,6 @@ WITH cases AS MATERIALIZED (
     FROM (${staged_scores})
     WHERE model_name = 'candidate'
 )
-SELECT population AS round_no, log_loss, roc_auc, pr_auc FROM (${quality})
+SELECT population AS round_no, log_loss, roc_auc, pr_auc
+FROM (SELECT DISTINCT tree_no AS population FROM model_nodes WHERE model_name = 'candidate')
+LEFT JOIN (${quality}) USING (population)

@@ -1,6 +1,11 @@
 """Parquet tables by name. A table ``name`` in a folder is the file or folder ``name.parquet``."""
 
+from collections.abc import Iterable, Sequence
+
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from riskloom import schemas
 from riskloom.sources.folders import child
@@ -34,3 +39,9 @@ def write_table(rows: DataFrame, folder: str, name: str) -> DataFrame:
     path = table_path(folder, name)
     rows.write.mode("overwrite").parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
+def small_table(spark: SparkSession, rows: Iterable[Sequence], schema: StructType) -> DataFrame:
+    """A few ``rows`` as a table. It goes by way of Arrow, so reading it starts no Python worker."""
+    records = [dict(zip(schema.names, row)) for row in rows]
+    return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(schema)), schema)

@@ -91,8 +91,8 @@ def test_stopping_waits_for_a_strictly_lower_loss(spark, losses, best, stopped):
     assert found == ("m", len(losses), best, stopped, losses[best - 1])
 
 
-def test_staged_quality_is_the_same_with_too_much_fraud_to_broadcast(spark, awkward_dir):
+def test_staged_quality_is_the_same_in_many_margin_ranges(spark, awkward_dir):
     model = load_model(spark, awkward_dir, "candidate")
-    found = quality_by_round(current_features(spark, awkward_dir), model, max_broadcast_fraud=0)
+    found = quality_by_round(current_features(spark, awkward_dir), model, range_rows=40)
     expected = sql_result("staged_model_metrics", awkward_dir)
     assert_same_rows(found.select(*expected.column_names), expected.to_pylist())
