@@ -11,6 +11,8 @@ from riskloom.functions.numeric import or_zero, ratio
 from riskloom.operators.trees import TreeModel
 from riskloom.schemas import FEATURE_NAMES, RISK_FACTORS
 
+N_FACTORS = 3
+
 
 def feature_importance(nodes: DataFrame, pooled: Callable[[str], Column] = F.avg) -> DataFrame:
     """A row per model and feature, used or not, with its share of the model's split gain.
@@ -39,7 +41,7 @@ def feature_importance(nodes: DataFrame, pooled: Callable[[str], Column] = F.avg
 
 
 def leading_features(
-    model: TreeModel, count: int = 3, least: float = 0.01
+    model: TreeModel, count: int = N_FACTORS, least: float = 0.01
 ) -> Sequence[tuple[str, float]]:
     """Up to ``count`` features whose share of mean gain is above ``least``, with those shares."""
     gains = defaultdict(list)
@@ -52,7 +54,7 @@ def leading_features(
     return [(name, scores[name] / total) for name in ranked[:count] if scores[name] / total > least]
 
 
-def risk_factors(model: TreeModel, count: int = 3) -> Column:
+def risk_factors(model: TreeModel, count: int = N_FACTORS) -> Column:
     """The :func:`leading_features` with a row's own values.
 
     The list names the same features on every row; it does not explain an individual score.

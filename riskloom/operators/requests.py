@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from riskloom.functions.columns import Columns, typed
 from riskloom.functions.feature_columns import balance_columns, calendar_columns, payment_columns
-from riskloom.functions.numeric import flag
+from riskloom.functions.numeric import flag, ratio
 from riskloom.rules import DEFAULT_RULES, FeatureRules
 from riskloom.schemas import DOUBLE, FEATURES, REQUIRED_REQUEST_FIELDS, record
 
@@ -45,6 +45,9 @@ AMOUNT_MULTIPLES = {
 
 NUMERIC_HINTS = ("time_since_last_txn", "txn_count_24h", "amount_sum_24h")
 
+# The features that are the same for every request that is scored on its own.
+CONSTANT_FEATURES = {*TYPICAL_HISTORY, "status_encoded", "is_credit_encoded"} - set(NUMERIC_HINTS)
+
 # A caller may give the gap with a fraction of a second.
 _REQUEST_FEATURES = record(
     **{field.name: field.dataType for field in FEATURES} | {"time_since_last_txn": DOUBLE}
@@ -122,6 +125,7 @@ def stand_in_columns(rules: FeatureRules = DEFAULT_RULES, aligned: bool = False)
     if not aligned:
         columns |= balance_columns(rules, impact_without_funds=1.0)
         columns["day_of_week"] = F.weekday("timestamp") + 1
+    columns["balance_change_pct"] = ratio(-F.col("amount"), F.col("balance_before"), otherwise=0.0)
     return columns
 
 

@@ -7,11 +7,15 @@ from pyspark.sql import functions as F
 
 from riskloom.functions.columns import named
 from riskloom.functions.verdicts import FRAUD, is_flagged, prediction, risk_level, verdict_columns
-from riskloom.operators.importance import risk_factors
+from riskloom.operators.importance import N_FACTORS, risk_factors
+from riskloom.operators.metrics import quality
 from riskloom.operators.payloads import payload_items
 from riskloom.operators.requests import stand_in_features, valid_requests
+from riskloom.operators.splits import labelled
 from riskloom.operators.trees import TreeModel
-from riskloom.schemas import RESPONSE
+from riskloom.schemas import RESPONSE, TEXT, record
+from riskloom.sources.scratch import stage
+from riskloom.sources.tables import small_table
 
 REQUEST_KEYS = ("request_id", "transaction_id")
 
@@ -23,19 +27,29 @@ def with_prediction(features: DataFrame, model: TreeModel) -> DataFrame:
     return features.withColumn("probability", model.probability()).withColumns(verdict)
 
 
-def probabilities_by_model(features: DataFrame, models: Sequence[TreeModel]) -> DataFrame:
-    """``model_name``, ``probability`` and ``is_fraud`` for each row and model, in a single pass."""
+def measure_models(features: DataFrame, models: Sequence[TreeModel]) -> DataFrame:
+    """Each ``model_name`` with its ``quality`` on the labelled rows, also if there are none."""
     scores = F.array(*(F.struct(F.lit(model.name), model.probability()) for model in models))
     per_model = scores.cast("array<struct<model_name:string,probability:double>>")
-    return features.select(F.inline(per_model), "is_fraud")
+    scored = stage(labelled(features).select(F.inline(per_model), "is_fraud"), "scores")
+    names = [(model.name,) for model in models]
+    measured = small_table(features.sparkSession, names, record(model_name=TEXT)).join(
+        quality(scored, ["model_name"]), "model_name", "left"
+    )
+    return measured.fillna(0, measured.drop("roc_auc", "pr_auc", "log_loss").columns)
 
 
-def respond(features: DataFrame, model: TreeModel, keep: Sequence[str] = REQUEST_KEYS) -> DataFrame:
+def respond(
+    features: DataFrame,
+    model: TreeModel,
+    keep: Sequence[str] = REQUEST_KEYS,
+    n_factors: int = N_FACTORS,
+) -> DataFrame:
     """The columns ``keep``, the verdict fields and ``top_risk_factors`` for rows of features."""
     return features.withColumn("probability", model.probability()).select(
         *keep,
         *named(verdict_columns(F.col("probability"))),
-        risk_factors(model).alias("top_risk_factors"),
+        risk_factors(model, n_factors).alias("top_risk_factors"),
     )
 
 
@@ -44,11 +58,12 @@ def answer_requests(
     model: TreeModel,
     keep: Sequence[str] = REQUEST_KEYS,
     aligned: bool = False,
+    n_factors: int = N_FACTORS,
 ) -> DataFrame:
     """A response for each valid request, from that request alone. It works on a stream too."""
     carried = [name for name in keep if name != "amount"]
     features = stand_in_features(valid_requests(requests), carried, aligned=aligned)
-    return respond(features, model, keep)
+    return respond(features, model, keep, n_factors)
 
 
 def count_verdicts(responses: DataFrame) -> DataFrame:
@@ -57,7 +72,9 @@ def count_verdicts(responses: DataFrame) -> DataFrame:
     return responses.agg(F.count("*").alias("total"), flagged.alias("fraud_count"))
 
 
-def answer_payloads(payloads: DataFrame, model: TreeModel) -> DataFrame:
+def answer_payloads(
+    payloads: DataFrame, model: TreeModel, lenient: bool = False, n_factors: int = N_FACTORS
+) -> DataFrame:
     """One row per payload: whether it is ``accepted``, and its responses or the ``reason`` why not.
 
     One invalid request rejects its whole batch. An accepted payload has its ``results`` in request
@@ -65,8 +82,8 @@ def answer_payloads(payloads: DataFrame, model: TreeModel) -> DataFrame:
     row, so none is larger than the body that it came from.
     """
     keep = ("payload_id", "kind", "item_no", "is_valid", "fault", "transaction_id")
-    items = payload_items(payloads, keep[:2])
-    responses = respond(stand_in_features(items, keep), model, keep)
+    items = payload_items(payloads, keep[:2], lenient)
+    responses = respond(stand_in_features(items, keep), model, keep, n_factors)
 
     item_no, accepted = F.col("item_no"), F.bool_and("is_valid")
     numbered = F.struct(item_no, F.struct(*RESPONSE.names).alias("response"))

@@ -21,7 +21,7 @@ Node = Mapping[str, object]
 Tree = Mapping[int, Node]
 FeatureValues = Mapping[str, np.ndarray]
 
-_ROOT = 0
+ROOT = 0
 
 
 @dataclass(frozen=True)
@@ -61,6 +61,11 @@ class TreeModel:
         """:attr:`inputs` as doubles."""
         return [F.expr(f"CAST({name} AS DOUBLE) AS {name}") for name in self.inputs]
 
+    def margins(self, values: FeatureValues) -> np.ndarray:
+        """The margins of a batch of rows."""
+        start = np.zeros(len(next(iter(values.values()))))
+        return sum((_leaf_values(tree, values) for tree in self.trees), start)
+
     def staged_margins(self, values: FeatureValues) -> Iterator[np.ndarray]:
         """The margins of a batch of rows after each tree in turn."""
         margins = np.zeros(len(next(iter(values.values()))))
@@ -75,8 +80,7 @@ class TreeModel:
         @F.arrow_udf("double")
         def margin(*columns: pa.Array) -> pa.Array:
             values = {name: np.asarray(column) for name, column in zip(inputs, columns)}
-            start = np.zeros(len(columns[0]))
-            return pa.array(sum((_leaf_values(tree, values) for tree in self.trees), start))
+            return pa.array(self.margins(values))
 
         return 1 / (1 + F.exp(-margin(*self.input_columns())))
 
@@ -97,5 +101,5 @@ def _leaf_values(tree: Tree, values: FeatureValues) -> np.ndarray:
         left, right = leaf_number(tree[node["left_no"]]), leaf_number(tree[node["right_no"]])
         return right + (values[node["feature"]] < node["threshold"]) * (left - right)
 
-    reached = leaf_number(tree[_ROOT])
+    reached = leaf_number(tree[ROOT])
     return np.array(leaves).take(reached)

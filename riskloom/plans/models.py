@@ -1,8 +1,10 @@
-"""Reports on saved models.
+"""Importing saved models, and reports on them.
 
 ``model_dir`` is the folder with the ``model_nodes`` table; by default it is ``data_dir``.
 """
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -13,26 +15,26 @@ from riskloom.operators.boosting_history import (
     stopping_point,
 )
 from riskloom.operators.importance import feature_importance
-from riskloom.operators.metrics import quality
 from riskloom.operators.model_records import as_metrics_document, describe_saved_models
 from riskloom.operators.monitoring import spot_check
-from riskloom.operators.scoring import probabilities_by_model
+from riskloom.operators.scoring import measure_models
 from riskloom.operators.splits import labelled
 from riskloom.operators.summaries import summarise_features
 from riskloom.plans.shared_tables import current_features, stored_features
 from riskloom.plans.support import output_folder, report
 from riskloom.schemas import METRICS_DOCUMENT, QUALITY
 from riskloom.sources.folders import child
+from riskloom.sources.model_files import read_model_files
 from riskloom.sources.models import (
     CANDIDATE,
     LIVE,
     METRICS,
+    all_models,
     load_model,
-    load_models,
     training_record,
 )
 from riskloom.sources.scratch import scratch_scope, stage
-from riskloom.sources.tables import read_table
+from riskloom.sources.tables import read_table, write_table
 from riskloom.sources.text_files import read_json, write_json
 
 
@@ -53,6 +55,19 @@ def saved_model_importance(spark: SparkSession, data_dir: str) -> DataFrame:
     return ranking.withColumn("in_top_ten", F.col("importance_rank") <= 10)
 
 
+def import_model_files(
+    spark: SparkSession, files_dir: str, model_dir: str | None = None
+) -> DataFrame:
+    """Import boosted-tree models from a folder of JSON files, so that they can be scored here.
+
+    The files are those that single-machine training saves, and each model is named after its file.
+    ``model_dir`` receives them as its ``model_nodes`` table, which is returned as stored.
+    """
+    with scratch_scope(spark):
+        nodes = read_model_files(spark, files_dir)
+        return write_table(nodes, output_folder(spark, model_dir, "model"), "model_nodes")
+
+
 def prediction_audit(
     spark: SparkSession,
     data_dir: str,
@@ -72,13 +87,18 @@ def prediction_audit(
 def evaluate_saved_models(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, model_dir: str | None = None
 ) -> DataFrame:
-    """Measure every saved model on the labelled transactions, and store ``metrics.json``."""
-    models = load_models(spark, model_dir or data_dir)
+    """Measure every saved model on the labelled transactions, and store ``metrics.json``.
+
+    While nothing is labelled, counts and ratios are 0 and the areas are null.
+    """
+    groups = all_models(spark, model_dir or data_dir)
     path = child(output_folder(spark, output_dir, "evaluation"), METRICS)
     with scratch_scope(spark):
-        scores = probabilities_by_model(labelled(current_features(spark, data_dir)), models)
-        measured = as_metrics_document(quality(stage(scores, "scores"), ["model_name"]))
-        records = measured.select("model_name", "row_count", *METRICS_DOCUMENT.names)
+        features = current_features(spark, data_dir)
+        measured = reduce(DataFrame.union, (measure_models(features, group) for group in groups))
+        records = as_metrics_document(measured).select(
+            "model_name", "row_count", *METRICS_DOCUMENT.names
+        )
         write_json(records, path)
     return read_json(spark, path, records.schema).select("model_name", "row_count", *QUALITY.names)
 
@@ -100,5 +120,7 @@ def early_stopping_round(
     spark: SparkSession, data_dir: str, model_dir: str | None = None, patience: int = PATIENCE
 ) -> DataFrame:
     """How many trees of each saved model are worth keeping, judged on the labelled transactions."""
-    models = load_models(spark, model_dir or data_dir)
-    return stopping_point(loss_by_round(current_features(spark, data_dir), models), patience)
+    features = current_features(spark, data_dir)
+    groups = all_models(spark, model_dir or data_dir)
+    losses = (stage(loss_by_round(features, group), "losses") for group in groups)
+    return stopping_point(reduce(DataFrame.union, losses), patience)

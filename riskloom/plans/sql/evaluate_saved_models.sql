@@ -4,6 +4,8 @@ WITH cases AS MATERIALIZED (
     FROM (${scored_transactions})
     WHERE is_fraud IS NOT NULL
 )
-SELECT population AS model_name, row_count, true_negatives, false_positives, false_negatives,
-    true_positives, accuracy, precision, recall, f1, roc_auc, pr_auc
-FROM (${quality})
+SELECT population AS model_name,
+    coalesce(COLUMNS('^(row_count|true_.*|false_.*|accuracy|precision|recall|f1)$'), 0) AS '\0',
+    roc_auc, pr_auc
+FROM (SELECT DISTINCT model_name AS population FROM model_nodes)
+LEFT JOIN (${quality}) USING (population)

@@ -1,5 +1,7 @@
 """Saved models: a folder with a ``model_nodes`` table, the feature list and the metrics."""
 
+from collections.abc import Iterator
+
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -7,6 +9,7 @@ from pyspark.sql import functions as F
 from riskloom.operators.trees import TreeModel
 from riskloom.schemas import FEATURE_NAMES, MODEL_NODE
 from riskloom.sources.folders import child, exists
+from riskloom.sources.model_store import ModelStore
 from riskloom.sources.tables import read_table, table_path, write_table
 from riskloom.sources.text_files import write_json
 
@@ -14,7 +17,7 @@ LIVE = "live"
 CANDIDATE = "candidate"
 METRICS = "metrics.json"
 
-# Models are sent to every task, so their size is checked. 300 trees of depth 6 have 38,100 nodes.
+# A model is sent to every task, so its size is checked. 300 trees of depth 6 have 38,100 nodes.
 MAX_NODES = 1_000_000
 
 
@@ -23,28 +26,21 @@ class ModelError(RuntimeError):
 
 
 def load_models(spark: SparkSession, folder: str, *names: str) -> list[TreeModel]:
-    """The models called ``names`` in ``folder``, or all of them when none is named."""
-    path = table_path(folder, "model_nodes")
-    if not exists(spark, path):
-        raise ModelError(f"No model is saved at {path}; train one first")
-    table = read_table(spark, folder, "model_nodes")
-    if names:
-        table = table.where(F.col("model_name").isin(*names))
-    nodes = table.limit(MAX_NODES + 1).toArrow().to_pylist()
-    if len(nodes) > MAX_NODES:
-        raise ModelError(f"The models at {path} have more than {MAX_NODES:,} nodes")
+    """The models called ``names`` in ``folder``; in a model store, of the version in service."""
+    return [_load(spark, folder, name) for name in names]
 
-    found = sorted({node["model_name"] for node in nodes})
-    if missing := sorted(set(names) - set(found)):
-        raise ModelError(f"No model named {', '.join(missing)} is saved at {path}")
-    models = [
-        TreeModel.from_nodes(name, (node for node in nodes if node["model_name"] == name))
-        for name in names or found
-    ]
-    for model in models:
-        if unknown := sorted(set(model.inputs) - set(FEATURE_NAMES)):
-            raise ModelError(f"Model {model.name} reads unknown features: {', '.join(unknown)}")
-    return models
+
+def all_models(spark: SparkSession, folder: str) -> Iterator[list[TreeModel]]:
+    """Every model in ``folder``, in groups that are small enough to send to tasks together."""
+    names, total = [], 0
+    for name, size in sorted(_saved_nodes(spark, folder).groupBy("model_name").count().collect()):
+        if names and total + size > MAX_NODES:
+            yield load_models(spark, folder, *names)
+            names, total = [], 0
+        names, total = [*names, name], total + size
+    if not names:
+        raise ModelError(f"No model is saved at {folder}; train one first")
+    yield load_models(spark, folder, *names)
 
 
 def load_model(spark: SparkSession, folder: str, name: str = LIVE) -> TreeModel:
@@ -74,3 +70,23 @@ def training_record(spark: SparkSession, folder: str, name: str = LIVE) -> DataF
         F.lit(table_path(folder, "model_nodes")).alias("model_file"),
         F.col("value").alias("metrics_json"),
     )
+
+
+def _saved_nodes(spark: SparkSession, folder: str) -> DataFrame:
+    folder = ModelStore(spark, folder).serving_folder() or folder
+    if not exists(spark, path := table_path(folder, "model_nodes")):
+        raise ModelError(f"No model is saved at {path}; train one first")
+    return read_table(spark, folder, "model_nodes")
+
+
+def _load(spark: SparkSession, folder: str, name: str) -> TreeModel:
+    own = _saved_nodes(spark, folder).where(F.col("model_name") == name)
+    nodes = own.limit(MAX_NODES + 1).toArrow().to_pylist()
+    if not nodes:
+        raise ModelError(f"No model named {name} is saved at {folder}")
+    if len(nodes) > MAX_NODES:
+        raise ModelError(f"Model {name} has more than {MAX_NODES:,} nodes")
+    model = TreeModel.from_nodes(name, nodes)
+    if unknown := sorted(set(model.inputs) - set(FEATURE_NAMES)):
+        raise ModelError(f"Model {name} reads unknown features: {', '.join(unknown)}")
+    return model
