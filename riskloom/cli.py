@@ -6,6 +6,7 @@ Every job is a sub-command, and the job's keyword parameters are its options.
 import argparse
 import dataclasses
 import inspect
+import json
 import logging
 from collections.abc import Callable, Sequence
 from types import ModuleType
@@ -23,6 +24,7 @@ from riskloom.plans import (
     requests,
     scoring,
     screening,
+    selection,
     training,
 )
 from riskloom.plans.support import log
@@ -38,6 +40,7 @@ _JOB_MODULES = (
     end_to_end,
     features,
     training,
+    selection,
     scoring,
     requests,
     models,
@@ -117,6 +120,8 @@ def _add_option(command: argparse.ArgumentParser, name: str, default: object) ->
         return
     if isinstance(default, bool):
         kind = {"action": argparse.BooleanOptionalAction}
+    elif isinstance(default, tuple):
+        kind = {"type": json.loads, "metavar": "JSON"}
     else:
         kind = {"type": str if default is None else type(default)}
     hint = None if default is None else f"default: {default}"

@@ -6,12 +6,13 @@ from fractions import Fraction
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from riskloom.functions.columns import Columns, not_after
+from riskloom.functions.columns import Columns, named, not_after
 from riskloom.functions.draws import Draws
 from riskloom.functions.numeric import ratio
 from riskloom.operators.running import KeyTotals, Place
 from riskloom.operators.timeline import Timeline
 from riskloom.rules import SEED
+from riskloom.schemas import TEXT, TIME
 
 TRAIN, VALIDATION, TEST = SPLITS = ("train", "validation", "test")
 
@@ -24,6 +25,8 @@ class SplitShares:
     test: Fraction = Fraction(1, 5)
 
     def __post_init__(self) -> None:
+        for name in (VALIDATION, TEST):
+            object.__setattr__(self, name, Fraction(str(getattr(self, name))))
         if min(self.validation, self.test) < 0 or self.validation + self.test >= 1:
             raise ValueError("Held-out shares must not be negative and must leave rows to train on")
 
@@ -86,6 +89,16 @@ def with_time_split(
     return _ranked(timeline).select(*rows.columns, _part_by_place(ends, rest=TEST).alias("split"))
 
 
+def in_time_training_part(rows: DataFrame, shares: SplitShares = DEFAULT_SHARES) -> Column:
+    """Whether a row, or a copy of it, is trained on when ``rows`` are split by time."""
+    position = F.struct("timestamp", "transaction_id")
+    divided = with_time_split(rows.select("transaction_id", "timestamp", "is_fraud"), shares, True)
+    as_text = F.max(position).cast("struct<time string, id string>")
+    time, last_id = divided.where(F.col("split") == TRAIN).agg(as_text).first()[0] or (None, None)
+    last = {"timestamp": F.lit(time).cast(TIME), "transaction_id": F.lit(last_id).cast(TEXT)}
+    return F.col("is_fraud").isNotNull() & (position <= F.struct(*named(last)))
+
+
 def stratified_split_sizes(rows: DataFrame, shares: SplitShares = DEFAULT_SHARES) -> DataFrame:
     """:func:`split_sizes` of a stratified split, worked out from the two class sizes alone."""
     classes = rows.agg(
