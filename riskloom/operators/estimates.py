@@ -5,11 +5,13 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from riskloom.functions.clock import SPANS
 from riskloom.functions.columns import named
-from riskloom.functions.numeric import ratio
-from riskloom.operators.features import CITIES_7D, MERCHANTS_7D, customer_timeline
+from riskloom.functions.numeric import or_zero, ratio
 from riskloom.operators.metrics import class_counts, judged, quality, ranking_aggregates
-from riskloom.operators.running import Previous
+from riskloom.operators.profiles import with_second
+from riskloom.operators.running import Previous, RunningSums
+from riskloom.operators.timeline import Timeline
 from riskloom.schemas import FEATURE_NAMES
 from riskloom.sources.scratch import stage
 
@@ -109,18 +111,44 @@ def estimate_feature_cuts(features: DataFrame, bins: int = 256, accuracy: int =
 def estimate_weekly_variety(transactions: DataFrame) -> DataFrame:
     """Each transaction once, with the customer's merchants and cities of the last seven days.
 
-    Names are replaced by 64-bit hashes before the shuffle, so rows are small and sort as numbers.
-    The only error is a hash collision inside one customer's week.
+    Sightings are reduced to the first and last per customer, value and calendar week before any
+    shuffle, with 64-bit hashes for names. They give the moments at which a count rises or falls,
+    and a single running sum reads those off. The only error is a hash collision.
     """
-    names = ("merchant_name", "city")
-    hashes = {name: F.when(F.col(name).isNotNull(), F.xxhash64(name)) for name in names}
-    measured = customer_timeline(transactions.withColumns(hashes)).measure(
-        Previous("previous", ["transaction_id"]), MERCHANTS_7D, CITIES_7D
+    week = SPANS["7d"]
+    counts = {"approx_merchants_7d": "merchant_name", "approx_cities_7d": "city"}
+    rows = with_second(transactions)
+    hashes = F.array(*(F.when(F.isnotnull(name), F.xxhash64(name)) for name in counts.values()))
+    sightings = rows.select("customer_id", "second", F.posexplode(hashes).alias("kind", "value"))
+    value = ["customer_id", "kind", "value"]
+    visits = (
+        sightings.where(F.isnotnull("value"))
+        .groupBy(*value, F.floor(F.col("second") / week))
+        .agg(F.min("second").alias("first"), F.max("second").alias("last"))
     )
-    is_copy = F.col("transaction_id").eqNullSafe(F.col("previous.transaction_id"))
-    return measured.where(~is_copy).select(
-        "transaction_id",
-        "customer_id",
-        F.col(MERCHANTS_7D.name).alias("approx_merchants_7d"),
-        F.col(CITIES_7D.name).alias("approx_cities_7d"),
+
+    def step(gap: Column, second: Column, size: int) -> Column:
+        change = F.struct(second.alias("second"), F.lit(size).alias("step"))
+        return F.when(gap.isNull() | (gap > week), change)
+
+    first, last, in_turn = F.col("first"), F.col("last"), Window.partitionBy(*value).orderBy("last")
+    rises = step(first - F.lag(last).over(in_turn), first, 1)
+    falls = step(F.lead(first).over(in_turn) - last, last + week + 1, -1)
+    steps = visits.withColumn("steps", F.array_compact(F.array(rises, falls))).select(
+        "customer_id", "kind", F.inline("steps")
+    )
+
+    # A step has no id, so it sorts before the transactions of its second.
+    order = ["second", "transaction_id"]
+    events = rows.select("customer_id", *order).unionByName(
+        stage(steps, "steps"), allowMissingColumns=True
+    )
+    sums = {name: F.when(F.col("kind") == kind, F.col("step")) for kind, name in enumerate(counts)}
+    measured = Timeline.of(events, ["customer_id"], order).measure(
+        RunningSums(sums), Previous("previous", ["transaction_id"])
+    )
+    own_id = F.col("transaction_id")
+    is_first_copy = own_id.isNotNull() & ~own_id.eqNullSafe(F.col("previous.transaction_id"))
+    return measured.where(is_first_copy).select(
+        own_id, "customer_id", *(or_zero(name).alias(name) for name in counts)
     )

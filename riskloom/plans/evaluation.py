@@ -6,8 +6,9 @@ from pyspark.sql import functions as F
 from riskloom.functions.clock import start_of_month
 from riskloom.functions.columns import named
 from riskloom.functions.verdicts import verdict_columns
-from riskloom.operators import curves, estimates, metrics, monitoring
-from riskloom.sources.tables import read_table
+from riskloom.operators import calibration, curves, estimates, metrics, monitoring
+from riskloom.plans.support import output_folder
+from riskloom.sources.tables import read_table, table_path, write_table
 
 _SCORER = ["scorer"]
 
@@ -108,5 +109,22 @@ def segment_model_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def calibrate_scores(
+    spark: SparkSession, data_dir: str, mapping_dir: str | None = None, refit: bool = True
+) -> DataFrame:
+    """Each logged probability with the fraud rate that it stands for, by its scorer's outcomes.
+
+    The mapping never falls as the score rises, and is stored as ``calibration`` in ``mapping_dir``.
+    Without ``refit``, the mapping that is already there corrects the scores.
+    """
+    mapping_dir = output_folder(spark, mapping_dir, "calibration")
+    scores = _scores(spark, data_dir)
+    if refit:
+        write_table(calibration.fit_calibration(scores), mapping_dir, "calibration")
+    blocks = spark.read.schema(calibration.BLOCK).parquet(table_path(mapping_dir, "calibration"))
+    logged = scores.select("score_id", "scorer", "transaction_id", "probability")
+    return calibration.with_calibration(logged, blocks)
+
+
 def _scores(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "score_log")

@@ -4,7 +4,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from riskloom.functions.feature_columns import outlier_columns
 from riskloom.operators import features, profiles
+from riskloom.operators.drift import monthly_drift
 from riskloom.operators.estimates import estimate_feature_cuts, estimate_weekly_variety
+from riskloom.operators.splits import in_time_training_part
 from riskloom.operators.summaries import (
     preview_features,
     profile_feature_classes,
@@ -109,7 +111,7 @@ def rolling_distinct_features(spark: SparkSession, data_dir: str) -> DataFrame:
 def approx_rolling_distinct(spark: SparkSession, data_dir: str) -> DataFrame:
     """The week's merchant and city counts from hashed names, once per transaction.
 
-    It shuffles less than the exact counts when names are long.
+    Repeated visits are merged before the shuffle, which pays on very active accounts.
     """
     return estimate_weekly_variety(_transactions(spark, data_dir))
 
@@ -217,5 +219,15 @@ def feature_quantile_bins(spark: SparkSession, data_dir: str, bins: int = 256) -
     return estimate_feature_cuts(current_features(spark, data_dir), bins)
 
 
+def feature_drift(spark: SparkSession, data_dir: str, feature_dir: str | None = None) -> DataFrame:
+    """How far each feature's distribution lies, month by month, from that of the training rows.
+
+    Training rows are those of the time-ordered split. A population stability index over about 0.25
+    is commonly taken as a reason to retrain.
+    """
+    table = stored_features(spark, data_dir, feature_dir)
+    return monthly_drift(table, in_time_training_part(table))
+
+
 def _transactions(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "bank_transactions")

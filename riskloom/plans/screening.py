@@ -2,12 +2,15 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from riskloom.operators.cases import CASE_GAP, alerts_with_cases, summarise_cases
 from riskloom.operators.monitoring import riskiest_per_day
 from riskloom.operators.scoring import with_prediction
 from riskloom.operators.screening import high_amounts, scenario_alerts
 from riskloom.plans.shared_tables import current_features
+from riskloom.plans.support import output_folder
 from riskloom.sources.models import LIVE, load_model
-from riskloom.sources.tables import read_table
+from riskloom.sources.scratch import scratch_scope
+from riskloom.sources.tables import read_table, write_table
 
 
 def high_amount_activity(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -49,3 +52,24 @@ def daily_review_queue(
         "amount",
         "probability",
     )
+
+
+def build_alert_cases(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    model_dir: str | None = None,
+    model_name: str = LIVE,
+    gap_seconds: int = CASE_GAP,
+) -> DataFrame:
+    """Gather each customer's flagged transactions into cases, so that a spree is looked into once.
+
+    A case ends when no alert follows for ``gap_seconds``. Stores ``alerts``, each with its case,
+    and ``alert_cases``, which it returns.
+    """
+    model = load_model(spark, model_dir or data_dir, model_name)
+    output_dir = output_folder(spark, output_dir, "cases")
+    with scratch_scope(spark):
+        scored = with_prediction(current_features(spark, data_dir), model)
+        alerts = write_table(alerts_with_cases(scored, gap_seconds), output_dir, "alerts")
+    return write_table(summarise_cases(alerts), output_dir, "alert_cases")

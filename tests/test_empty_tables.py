@@ -11,9 +11,11 @@ from riskloom.cli import jobs
         "approx_alert_thresholds",
         "approx_ranking_metrics",
         "approx_rolling_distinct",
+        "calibrate_scores",
         "feature_quantile_bins",
         "inject_fraud_scenarios",
         "post_ledger",
+        "request_explanations",
         "select_fraud_targets",
         "stratified_split",
         "thinned_curves",
