@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import BinaryType, LongType, StructField, StructType
 
-from riskloom.llm.batches import batched, each_text
+from riskloom.llm.batches import batched
 from riskloom.llm.vocabulary import Vocabulary
 
 CAPACITY = 2048
@@ -147,12 +147,10 @@ def _pieces(
     arrow_schema = to_arrow_schema(schema)
 
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
-        encode = vocabulary.encoder()
+        encode = vocabulary.batch_encoder()
         for batch in batches:
-            for doc_id, text in zip(batch["doc_id"].to_pylist(), each_text(batch["text"])):
-                encoded = encode(text)
-                encoded.append(end_id)
-                ids = np.asarray(encoded, ID_TYPE)
+            for doc_id, encoded in zip(batch["doc_id"].to_pylist(), encode(batch["text"])):
+                ids = np.append(encoded, end_id).astype(ID_TYPE)
                 for start in range(0, len(ids), capacity):
                     piece = ids[start : start + capacity].tobytes()
                     yield {

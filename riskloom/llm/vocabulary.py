@@ -2,22 +2,22 @@
 
 import hashlib
 import os
-import re
-from array import array
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
 from pathlib import Path
 
+import pyarrow as pa
 import sentencepiece
 import tokenizers
 
+from riskloom.llm.batches import each_text
+from riskloom.llm.word_encoding import WordEncoder, is_plain_byte_level
+
 MAX_FILE_BYTES = 64 << 20
 
 _LIBRARIES = {".json": "tokenizers", ".model": "sentencepiece"}
-_MAX_REMEMBERED_WORDS = 600_000
-_SPACE_AFTER_WORD = re.compile(r" (?<=\S )")
 
-Encoder = Callable[[str], array]
+Encoder = Callable[[str], list[int]]
 
 
 @dataclass(frozen=True)
@@ -52,18 +52,23 @@ class Vocabulary:
         With ``specials_as_text``, a special token's string inside a text is ordinary text.
         """
         if self.library == "sentencepiece":
-            processor = sentencepiece.SentencePieceProcessor(model_proto=self.content)
-            return lambda text: array("I", processor.encode(text))
+            return sentencepiece.SentencePieceProcessor(model_proto=self.content).encode
         tokenizer = self._tokenizer()
         tokenizer.encode_special_tokens = specials_as_text
-        if _is_plain_byte_level(tokenizer):
-            return _WordByWord(tokenizer)
-        return lambda text: array("I", tokenizer.encode(text, add_special_tokens=False).ids)
+        return lambda text: tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids
+
+    def batch_encoder(self) -> Callable[[pa.Array], Iterator[Sequence[int]]]:
+        """:meth:`encoder` for an array of texts, null as empty; often several times faster."""
+        tokenizer = self._tokenizer() if self.library == "tokenizers" else None
+        if tokenizer is None or not is_plain_byte_level(tokenizer):
+            encode = self.encoder()
+            return lambda texts: map(encode, each_text(texts))
+        return WordEncoder(tokenizer)
 
     @property
     def is_lossless(self) -> bool:
         """Whether decoding ids always gives back the very text that they came from."""
-        return self.library == "tokenizers" and _is_plain_byte_level(self._tokenizer())
+        return self.library == "tokenizers" and is_plain_byte_level(self._tokenizer())
 
     def decoder(self) -> Callable[[Sequence[int]], str]:
         """A function from ids to their text, for a vocabulary that :attr:`is_lossless`."""
@@ -77,39 +82,3 @@ class Vocabulary:
         tokenizer.no_truncation()
         tokenizer.no_padding()
         return tokenizer
-
-
-def _is_plain_byte_level(tokenizer: tokenizers.Tokenizer) -> bool:
-    """Whether text is encoded unchanged, and no token spans from a word into the next space."""
-    splitter = tokenizer.pre_tokenizer
-    return (
-        tokenizer.normalizer is None
-        and isinstance(splitter, tokenizers.pre_tokenizers.ByteLevel)
-        and splitter.use_regex
-        and not splitter.add_prefix_space
-        and not any(
-            token.lstrip or token.rstrip or " " in token.content
-            for token in tokenizer.get_added_tokens_decoder().values()
-        )
-    )
-
-
-class _WordByWord:
-    """Gives the ids of the whole text, but asks the tokenizer only for words it has not seen."""
-
-    def __init__(self, tokenizer: tokenizers.Tokenizer):
-        self._tokenizer = tokenizer
-        self._known: dict[str, bytes] = {}
-
-    def __call__(self, text: str) -> array:
-        if len(self._known) > _MAX_REMEMBERED_WORDS:
-            self._known.clear()
-        opening, *words = _SPACE_AFTER_WORD.split(text)
-        unseen = list(set(words).difference(self._known))
-        first, *encoded = self._tokenizer.encode_batch_fast(
-            [opening, *(" " + word for word in unseen)], add_special_tokens=False
-        )
-        self._known.update(zip(unseen, (array("I", each.ids).tobytes() for each in encoded)))
-        ids = array("I", first.ids)
-        ids.frombytes(b"".join(map(self._known.__getitem__, words)))
-        return ids
