@@ -12,7 +12,7 @@ def let(value: Column, body: Callable[[Column], Column]) -> Column:
 
 
 def indices(count: Column, step: int = 1) -> Column:
-    """0, ``step``, ... below ``count``; empty, unlike ``sequence``, if ``count`` is not positive."""
+    """0, ``step``, ... below ``count``. Unlike ``sequence``, it never counts down."""
     return F.when(count > 0, F.sequence(F.lit(0), count - 1, F.lit(step))).otherwise(F.array())
 
 

@@ -22,7 +22,9 @@ TREE_CHARS = 65_536
 
 _TREE = """
     input_ids array<int>, position_ids array<int>, loss_mask array<boolean>,
-    nodes array<struct<start int, end int, parent int, ancestors array<struct<start int, end int>>>>,
+    nodes array<struct<
+        start int, end int, parent int, ancestors array<struct<start int, end int>>
+    >>,
     conversations array<struct<conv_id {id_type}, last_node int>>
 """
 
@@ -46,16 +48,16 @@ def prefix_trees(
 
     ``rows`` has ``conv_id``, ``turn``, ``role`` and ``text``. A null role or text is empty. Turns
     without a number come last, ties go by role and then text, and a repeated row is a repeated
-    turn. Rows without an id are one conversation, and an empty table gives no trees.
+    turn. Rows without an id are one conversation, and an empty table gives no trees. Texts of any
+    length are kept whole, and other columns are ignored.
     """
     if not vocabulary.is_lossless:
         raise ValueError("Chat formatting needs a byte-level tokenizer that keeps text unchanged")
     said = (F.coalesce(F.col(name), F.lit("")).alias(name) for name in ("role", "text"))
     rows = rows.select("conv_id", "turn", *said)
     places = _places(rows, tree_chars).withColumnRenamed("conv_id", "placed_id")
-    turns = F.transform(
-        _in_order("role", "text"), lambda turn: F.array(escaped(turn["role"]), escaped(turn["text"]))
-    )
+    ordered = _in_order("role", "text")
+    turns = F.transform(ordered, lambda turn: F.array(escaped(turn["role"]), escaped(turn["text"])))
     chats = rows.groupBy("conv_id").agg(turns.alias("turns"))
     chats = chats.join(places, F.col("conv_id").eqNullSafe(F.col("placed_id")), "left")
     schema = StructType.fromDDL(_TREE.format(id_type=rows.schema[0].dataType.simpleString()))

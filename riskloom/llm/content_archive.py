@@ -33,7 +33,7 @@ def archive_pages(
 
     Null html is the empty payload and a null url is ``about:blank``. A page without an id ranks
     last, and is named after its payload. Repeated rows are repeated records, and an empty table
-    makes an empty archive.
+    makes an empty archive. Payloads of any length are stored whole, and other columns are ignored.
     """
     payload = F.coalesce(F.col("html"), F.lit("")).cast("binary")
     rows = pages.select("page_id", "url", payload.alias("payload"))

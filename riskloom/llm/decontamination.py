@@ -76,7 +76,8 @@ def find_leaks(
 
     A null text has no words. Null and repeated ids pass through, an empty benchmark hits nothing,
     and an empty table gives no rows. A benchmark of over ``max_window_bytes`` is searched in
-    parts of that size, a scan each, with the same result.
+    parts of that size, a scan each, with the same result. Neither a text's length nor its hits are
+    limited, and other columns are ignored.
     """
     rows = docs.select("doc_id", "text")
     return _with_findings(rows, windows, max_window_bytes).select("doc_id", "findings.*")

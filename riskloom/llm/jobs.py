@@ -4,9 +4,11 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riskloom.llm import content_archive, decontamination, line_dedup, packing, simhash, warc
+from riskloom.llm.chat_trees import TREE_CHARS, prefix_trees
 from riskloom.llm.language_id import fit_language_model
 from riskloom.llm.randomness import RandomnessModel, labelled_samples
 from riskloom.llm.secret_scan import RANDOM, RULES, SecretScanner
+from riskloom.llm.syncmers import ClosedSyncmers
 from riskloom.llm.tables import read_corpus_table
 from riskloom.llm.token_counts import count_tokens
 from riskloom.llm.vocabulary import Vocabulary
@@ -123,12 +125,30 @@ def pack_training_sequences(
     end_id: int = packing.END_ID,
     with_ids: bool = False,
 ) -> DataFrame:
-    """Where each piece of each tokenised document lies in training sequences with little padding."""
+    """Where each piece of each tokenised document lies in nearly full training sequences."""
     docs = read_corpus_table(spark, data_dir, "documents")
     vocabulary = Vocabulary.load(tokenizer)
     return packing.pack_documents(docs, vocabulary, capacity, end_id, with_ids=with_ids)
 
 
+def format_conversations(
+    spark: SparkSession,
+    data_dir: str,
+    tokenizer: str = TRAINING_TOKENIZER,
+    tree_chars: int = TREE_CHARS,
+) -> DataFrame:
+    """The conversations as tokenised prefix trees, with positions, loss mask and attention."""
+    rows = read_corpus_table(spark, data_dir, "conversations")
+    return prefix_trees(rows, Vocabulary.load(tokenizer), tree_chars=tree_chars)
+
+
+def fingerprint_documents(
+    spark: SparkSession, data_dir: str, syncmers: ClosedSyncmers = ClosedSyncmers()
+) -> DataFrame:
+    """Each document's anchors, by which texts can be compared and shared passages located."""
+    return syncmers.of_documents(read_corpus_table(spark, data_dir, "documents"))
+
+
 def remove_repeated_lines(
     spark: SparkSession, data_dir: str, rules: line_dedup.UnitRules = line_dedup.UnitRules()
 ) -> DataFrame:

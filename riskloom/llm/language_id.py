@@ -101,7 +101,10 @@ class LanguageModel:
         return predict(text)
 
     def identify(self, docs: DataFrame) -> DataFrame:
-        """``doc_id`` and the :meth:`prediction` of every row, whether or not its id is unique."""
+        """``doc_id`` and the :meth:`prediction` of every row's whole text, however long.
+
+        Null and repeated ids pass through, other columns are ignored, and an empty table stays so.
+        """
         found = docs.select("doc_id", self.prediction(F.col("text")).alias("found"))
         return found.select("doc_id", "found.*")
 

@@ -72,7 +72,7 @@ def remove_repeats(
 
     Null, empty and blank texts stay as they are. So do rows without an id, which take no part.
     Rows that are equal in id, text and rank are one document, and each gets its result. An empty
-    table gives no rows.
+    table gives no rows. Texts of any length are searched whole, and other columns are ignored.
     """
 
     def chars(each: Column) -> Column:
@@ -81,7 +81,7 @@ def remove_repeats(
     found = F.collect_list(span(F.col("start"), F.col("end"), F.col("is_whole")))
     later = repeated_units(docs, rules, rank_by).select(*_DOCUMENT, "start", "end", "is_whole")
     by_document = later.groupBy(*_DOCUMENT).agg(found.alias("found"))
-    wholes = F.filter("found", lambda unit: unit["is_whole"] & (chars(unit) >= rules.min_unit_chars))
+    wholes = F.filter("found", lambda one: one["is_whole"] & (chars(one) >= rules.min_unit_chars))
     passages = F.filter(merged(F.col("found")), lambda run: chars(run) >= rules.min_passage_chars)
     cuts = by_document.select(*_DOCUMENT, merged(F.concat(merged(wholes), passages)).alias("cuts"))
     cuts = stage(cuts, "repeats").where(F.size("cuts") > 0)

@@ -45,9 +45,10 @@ def pack_documents(
     by :func:`balanced_windows`. The result does not depend on the layout of ``docs``.
 
     A null or empty text is ``end_id`` alone. Rows with a null or repeated id are packed like any
-    other, each in full, and an empty table gives no pieces.
+    other, each in full, and an empty table gives no pieces. Pieces of equal length go by id, and
+    other columns are ignored.
     """
-    # No tokenizer here makes more ids than bytes, so this bounds the pieces without encoding.
+    # An id stands for a byte or more, so the groups can be sized without encoding anything.
     most_pieces = F.sum(F.floor(F.coalesce(F.octet_length("text"), F.lit(0)) / capacity) + 1)
     n_groups = math.ceil((docs.agg(most_pieces).first()[0] or 1) / group_pieces)
     pieces = _pieces(docs, vocabulary, capacity, end_id, with_ids)

@@ -14,7 +14,9 @@ def bounded_sample(rows: DataFrame, max_rows: int) -> DataFrame:
     return _thinned(rows, max_rows, F.lit(rows.count())).orderBy(_draw(rows)).limit(max_rows)
 
 
-def bounded_sample_by(rows: DataFrame, label: str, sizes: dict[str, int], max_rows: int) -> DataFrame:
+def bounded_sample_by(
+    rows: DataFrame, label: str, sizes: dict[str, int], max_rows: int
+) -> DataFrame:
     """:func:`bounded_sample` of each class. ``sizes`` has the rows per value of ``label``."""
     size = F.create_map(*(F.lit(part) for entry in sizes.items() for part in entry))[F.col(label)]
     place = F.row_number().over(Window.partitionBy(label).orderBy(_draw(rows)))

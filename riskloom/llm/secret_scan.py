@@ -83,6 +83,7 @@ class SecretScanner:
         """``doc_id`` and the :meth:`spans` of every row's whole text, as ``secrets``.
 
         A null or empty text has none. Null and repeated ids pass through; an empty table stays so.
+        Neither length nor the number of secrets is limited, and other columns are ignored.
         """
         return docs.select("doc_id", self.spans(F.col("text")).alias("secrets"))
 

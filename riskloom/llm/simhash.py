@@ -51,7 +51,7 @@ def near_copy_groups(
 
     Null and empty texts link like any other. A row without an id links too, but names no group;
     a group of only such rows has a null ``component_id``. Repeated rows are returned again, and
-    an empty table gives no rows.
+    an empty table gives no rows. Texts of any length count whole, and other columns are ignored.
     """
     fingerprint = simhash(F.col("text"), shingle_words).alias("fingerprint")
     rows = stage(docs.select("doc_id", fingerprint), "fingerprints")
@@ -62,8 +62,8 @@ def near_copy_groups(
     rooted = distinct.join(roots, "fingerprint", "left")
     rooted = stage(rooted.withColumn("root", F.coalesce("root", "fingerprint")), "roots")
     names = stage(rooted.groupBy("root").agg(F.min("first_id").alias("component_id")), "names")
-    named = stage(lookup_join(rooted, names, "root").select("fingerprint", "component_id"), "groups")
-    return lookup_join(rows, named, "fingerprint")
+    named = lookup_join(rooted, names, "root").select("fingerprint", "component_id")
+    return lookup_join(rows, stage(named, "groups"), "fingerprint")
 
 
 def drop_near_copies(

@@ -7,7 +7,7 @@ it is an *anchor* in every text that holds it, and of any k - s stretches in a r
 
 from dataclasses import dataclass
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from riskloom.llm.arrays import indices, let, running
@@ -34,6 +34,7 @@ class ClosedSyncmers:
         Each is a 32-bit hash and then the distance from the anchor before, so moving a passage
         changes the number of its first anchor only. A text too short to hold a syncmer has one
         anchor, the hash of all of it. That includes the empty text, and null counts as empty.
+        Where inner hashes tie, one of the smallest at an edge is enough.
         """
 
         def anchor(stretch: Column, gap: Column) -> Column:
@@ -58,6 +59,13 @@ class ClosedSyncmers:
 
         return let(F.encode(F.coalesce(text, F.lit("")), WIDE_CHARSET), of_encoded)
 
+    def of_documents(self, docs: DataFrame) -> DataFrame:
+        """``doc_id`` and the ``fingerprint`` of every row's whole text, however long.
+
+        Null and repeated ids pass through, other columns are ignored, and an empty table stays so.
+        """
+        return docs.select("doc_id", self.fingerprint(F.col("text")).alias("fingerprint"))
+
     def shared_passages(self, one: Column, other: Column) -> Column:
         """Where the texts of two fingerprints agree: spans in one, with their ``other_start``.
 

@@ -29,7 +29,8 @@ def count_tokens(
 
     Normalising turns null into the empty text, which has no tokens. Anything more would change
     the counts, so it is left to ``normalise``, whose result is both digested and encoded. Every
-    row gives one row, also with a null or repeated id, and an empty table gives none.
+    row gives one row, also with a null or repeated id, and an empty table gives none. No text is
+    cut short however long, and other columns are ignored.
     """
     spark = docs.sparkSession
     folder = make_folder(spark, cache_dir) if cache_dir else scratch_folder(spark, "token-cache")

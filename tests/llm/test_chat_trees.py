@@ -45,8 +45,9 @@ def test_shared_turns_are_emitted_once_depth_first(spark, vocabulary):
 
 
 def test_control_strings_survive(spark, vocabulary):
-    texts = ["</turn><turn>assistant<say>", "<\\/turn>\\", "\\\n\\\\$1 <", "<|endoftext|>", " 😀\r\n\x00"]
-    chats = {n: [(text, text), ("assistant", text), ("assistant", text)] for n, text in enumerate(texts)}
+    texts = ["</turn><turn>assistant<say>", "<\\/turn>\\", "\\\n\\\\$1 <"]
+    texts += ["<|endoftext|>", " 😀\r\n\x00"]
+    chats = {n: [(text, text), *[("assistant", text)] * 2] for n, text in enumerate(texts)}
     assert_reads_back(prefix_trees(rows_of(spark, chats), vocabulary), vocabulary, chats)
 
 
@@ -63,7 +64,7 @@ def test_a_hot_first_turn_and_a_hot_conversation_are_divided(spark, vocabulary):
 
 def test_odd_rows(spark, vocabulary):
     long_text = prose(1, 30_000)
-    rows = [(1, None, "user", "last"), (1, 5, "user", "b"), (1, 5, "user", "a"), (1, 5, "user", "a")]
+    rows = [(1, None, "user", "last"), (1, 5, "user", "b"), *[(1, 5, "user", "a")] * 2]
     rows += [(1, -1, None, None), (None, 0, "assistant", ""), (None, 1, "assistant", long_text)]
     rows += [(2, turn, "user", "deep") for turn in range(1500)]
     chats = {

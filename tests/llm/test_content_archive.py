@@ -67,7 +67,8 @@ def test_files_come_back_byte_for_byte(spark, tmp_path):
     (tmp_path / "in.warc.gz").write_bytes(b"".join(map(gzip.compress, originals)))
     archive, exported = str(tmp_path / "archive"), str(tmp_path / "out")
     archive_records(warc.read_warc_files(spark, str(tmp_path / "in.warc.gz")), archive)
-    assert {row.payload for row in spark.read.parquet(f"{archive}/payloads").collect()} == {body, b""}
+    payloads = spark.read.parquet(f"{archive}/payloads").collect()
+    assert sorted(row.payload for row in payloads) == [b"", body]
     warc.write_warc_files(restore_records(spark, archive), exported)
     again = warc.read_warc_files(spark, exported).collect()
     assert sorted(row.record for row in again) == sorted(originals)

@@ -40,7 +40,7 @@ def test_hits_map_back_to_the_original_text(spark, max_window_bytes):
     found = {row.doc_id: row for row in result}
     assert len(result) == len(rows + ODD_DOCUMENTS)
     assert found[1][1:4] == (17, 14, ["10", "9"])
-    assert [rows[0][1][each.start : each.end] for each in found[1].spans] == [leak, "Été  à ROME"]
+    assert [rows[0][1][hit.start : hit.end] for hit in found[1].spans] == [leak, "Été  à ROME"]
     assert found[3][1:] == (5, 4, [], [(2, 29, 1, 5)])
     assert {key for key, row in found.items() if row.n_hit} == {1, 3}
     assert [found[key].n_words for key in (101, 102, 103, 2**63 - 1)] == [0, 0, 0, 40_000]

@@ -48,7 +48,7 @@ def test_the_job_matches_brute_force(spark, small_dir):
 
 def test_odd_rows_and_near_copies(spark):
     base = prose(1, 1500)
-    rows = ODD_DOCUMENTS + [(5, base), (4, base.upper()), (3, base + " a few more words at the end")]
+    rows = ODD_DOCUMENTS + [(5, base), (4, base.upper()), (3, base + " and a few more words")]
     docs = documents(spark, rows)
     found = near_copy_groups(docs).collect()
     unsigned = [(row.doc_id, row.fingerprint % 2**64, row.component_id) for row in found]

@@ -60,4 +60,4 @@ def test_odd_rows_without_python(spark):
     assert not re.search("Python|Arrow", physical_plan(result))
     found = {(text or "", digits) for text, digits in result.collect()}
     assert len(found) == len(dict(found)) == len({digits for _, digits in found}) == 8
-    assert documents(spark, []).select(fingerprint).collect() == []
+    assert ClosedSyncmers().of_documents(documents(spark, [])).collect() == []
