@@ -27,14 +27,14 @@ class UnitRules:
     and a sentence that long by clause, since a passage pasted into a long line changes the digest
     of the whole. None keeps units whole.
 
-    A repeated whole unit goes from ``min_unit_chars`` up. Shorter ones and parts repeat by chance,
-    so they go only in an unbroken run of repeats of ``min_passage_chars``.
+    Repeated units go where an unbroken run of them has ``min_chars`` characters. The default cuts
+    copied passages, and leaves alone a document that only shares a stock phrase or a short notice.
+    To strip such lines too, lower it and keep units whole.
     """
 
     unit: str = "line"
     max_unit_chars: int | None = 120
-    min_unit_chars: int = 20
-    min_passage_chars: int = 80
+    min_chars: int = 120
 
 
 def repeated_units(
@@ -44,8 +44,8 @@ def repeated_units(
 
     Units are equal if they differ only in case and white space. Occurrences rank by the columns
     ``rank_by``, nulls last, then by ``doc_id`` and by offset. A row has ``doc_id``, ``text_hash``,
-    ``start`` and ``end`` in code points of the original text, ``is_whole``, and the earliest
-    occurrence's ``first_doc_id`` and ``first_start``.
+    ``start`` and ``end`` in code points of the original text, and the earliest occurrence's
+    ``first_doc_id`` and ``first_start``.
     """
     units = stage(_units(docs, rules, rank_by), "units")
     occurrence = F.struct(*(["rank"] if rank_by else []), *_DOCUMENT, "start")
@@ -56,7 +56,6 @@ def repeated_units(
         *_DOCUMENT,
         "start",
         (F.col("start") + F.col("length")).alias("end"),
-        "is_whole",
         F.col("first.doc_id").alias("first_doc_id"),
         F.col("first.start").alias("first_start"),
     )
@@ -78,13 +77,10 @@ def remove_repeats(
     def chars(each: Column) -> Column:
         return each["end"] - each["start"]
 
-    found = F.collect_list(span(F.col("start"), F.col("end"), F.col("is_whole")))
-    later = repeated_units(docs, rules, rank_by).select(*_DOCUMENT, "start", "end", "is_whole")
-    by_document = later.groupBy(*_DOCUMENT).agg(found.alias("found"))
-    wholes = F.filter("found", lambda one: one["is_whole"] & (chars(one) >= rules.min_unit_chars))
-    passages = F.filter(merged(F.col("found")), lambda run: chars(run) >= rules.min_passage_chars)
-    cuts = by_document.select(*_DOCUMENT, merged(F.concat(merged(wholes), passages)).alias("cuts"))
-    cuts = stage(cuts, "repeats").where(F.size("cuts") > 0)
+    found = F.collect_list(span(F.col("start"), F.col("end")))
+    long_runs = F.filter(merged(found), lambda run: chars(run) >= rules.min_chars)
+    later = repeated_units(docs, rules, rank_by)
+    cuts = stage(later.groupBy(*_DOCUMENT).agg(long_runs.alias("cuts")), "repeats")
 
     texts = docs.select("doc_id", "text", F.hash("text").alias("text_hash"))
     spans = F.coalesce("cuts", F.array())
@@ -119,22 +115,16 @@ def _units(docs: DataFrame, rules: UnitRules, rank_by: Sequence[str]) -> DataFra
     )
     sentences = cut_if_long(F.col("whole.text"), _SENTENCE)
     clauses = F.flatten(F.transform(sentences, lambda sentence: cut_if_long(sentence, _CLAUSE)))
-    parts = wholes.select(
-        *keys,
-        F.col("whole.start").alias("base"),
-        (F.col("whole.end") - F.col("whole.start")).alias("whole_length"),
-        F.inline(laid_end_to_end(clauses)),
-    )
+    base = F.col("whole.start").alias("base")
+    parts = wholes.select(*keys, base, F.inline(laid_end_to_end(clauses)))
     normal = F.trim(F.regexp_replace(F.lower("text"), r"\s{2,}|[\t-\r]", " "))
-    length = F.col("end") - F.col("start")
     return (
         parts.where(F.col("text").rlike(r"\S"))
         .withColumn("normal", normal)
         .select(
             *keys,
             (F.col("base") + F.col("start")).alias("start"),
-            length.alias("length"),
-            (length == F.col("whole_length")).alias("is_whole"),
+            (F.col("end") - F.col("start")).alias("length"),
             F.xxhash64("normal").alias("digest"),
             F.hash("normal").alias("digest_rest"),
         )
