@@ -184,9 +184,9 @@ def test_each_payload_gets_one_answer_or_one_reason(spark, small_dir, tmp_path):
 
 
 @pytest.mark.parametrize("since", ["2024-03-20", "2024-04-25"])
-def test_summaries_stand_in_exactly_for_older_history(spark, awkward_dir, since):
+def test_summaries_stand_in_exactly_for_older_history(spark, awkward_dir, tmp_path, since):
     requests = valid_requests(read_table(spark, awkward_dir, "scoring_requests"))
     late = requests.where(F.col("timestamp").cast("date") >= since)
-    digest = HistoryDigest.of(read_table(spark, awkward_dir, "bank_transactions"))
+    digest = HistoryDigest.of(read_table(spark, awkward_dir, "bank_transactions"), tmp_path)
     expected = by_key(sql_result("history_request_features", awkward_dir).to_pylist(), "request_id")
     assert_same_rows(digest.features(late), [expected[key] for key in by_key(late, "request_id")])
