@@ -3,6 +3,31 @@
 from collections.abc import Callable, Iterable, Iterator
 
 import pyarrow as pa
+from pyspark.sql import SparkSession
+
+_BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+
+
+def prefer_small_batches(spark: SparkSession) -> None:
+    """Have the session send Python 2 MB at a time, unless it has been told a size.
+
+    A batch exists several times over outside the JVM's heap, and with texts Spark's default size
+    costs an executor hundreds of megabytes for each core.
+    """
+    if spark.conf.get(_BATCH_BYTES_SETTING, None) is None:
+        spark.conf.set(_BATCH_BYTES_SETTING, "2m")
+
+
+def gathered(batches: Iterable[pa.RecordBatch], n_bytes: int) -> Iterator[pa.Table]:
+    """``batches`` as tables of about ``n_bytes``, without copying them."""
+    held = []
+    for batch in batches:
+        held.append(batch)
+        if sum(each.nbytes for each in held) >= n_bytes:
+            yield pa.Table.from_batches(held)
+            held = []
+    if held:
+        yield pa.Table.from_batches(held)
 
 
 def each_text(texts: pa.Array) -> Iterator[str]:

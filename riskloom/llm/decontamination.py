@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
 
 from riskloom.llm.arrays import indices, let
-from riskloom.llm.batches import each_utf8
+from riskloom.llm.batches import each_utf8, prefer_small_batches
 from riskloom.operators.skew import lookup_join
 from riskloom.sources.scratch import stage
 
@@ -93,6 +93,7 @@ def drop_leaks(
 
 
 def _with_findings(rows: DataFrame, windows: DataFrame, max_window_bytes: int) -> DataFrame:
+    prefer_small_batches(rows.sparkSession)
     windows = stage(windows, "benchmark-windows")
     size = F.sum(F.octet_length(F.concat_ws(" ", "window", "item_id")))
     n_parts = math.ceil((windows.agg(size).first()[0] or 1) / max_window_bytes)

@@ -14,7 +14,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from riskloom.llm.batches import batched, each_text
+from riskloom.llm.batches import batched, each_text, prefer_small_batches
 from riskloom.llm.sampling import bounded_sample_by
 
 UNDETERMINED = "und"
@@ -120,6 +120,7 @@ def fit_language_model(
     excerpts of the sample are added, so that short texts are recognised too. Each machine is
     fitted in a task of its own.
     """
+    prefer_small_batches(docs.sparkSession)
     labelled = docs.select("doc_id", "text", "lang").where(
         (F.col("lang") != UNDETERMINED) & F.col("text").rlike(r"\p{L}")
     )

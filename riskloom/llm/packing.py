@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import BinaryType, LongType, StructField, StructType
 
-from riskloom.llm.batches import batched
+from riskloom.llm.batches import batched, gathered, prefer_small_batches
 from riskloom.llm.vocabulary import Vocabulary
 
 CAPACITY = 2048
@@ -22,6 +22,9 @@ END_ID = 1
 # Token ids are stored as little-endian unsigned 32-bit integers.
 ID_TYPE = np.dtype("<u4")
 
+# More text at once has more repeated words to save, but takes more memory.
+_BYTES_ENCODED_TOGETHER = 16 << 20
+
 # The tokens in a window, and the numbers of its pieces.
 Window = tuple[int, list[int]]
 
@@ -141,6 +144,7 @@ def _longs(*names: str) -> list[StructField]:
 def _pieces(
     docs: DataFrame, vocabulary: Vocabulary, capacity: int, end_id: int, with_ids: bool
 ) -> DataFrame:
+    prefer_small_batches(docs.sparkSession)
     texts = docs.select("doc_id", "text")
     schema = StructType([texts.schema[0], *_longs("start", "length", "ids_crc32", "doc_tokens")])
     if with_ids:
@@ -149,7 +153,7 @@ def _pieces(
 
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
         encode = vocabulary.batch_encoder()
-        for batch in batches:
+        for batch in gathered(batches, _BYTES_ENCODED_TOGETHER):
             for doc_id, encoded in zip(batch["doc_id"].to_pylist(), encode(batch["text"])):
                 ids = np.append(encoded, end_id).astype(ID_TYPE)
                 for start in range(0, len(ids), capacity):

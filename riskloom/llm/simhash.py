@@ -8,7 +8,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from riskloom.llm.batches import each_utf8
+from riskloom.llm.batches import each_utf8, prefer_small_batches
 from riskloom.llm.pivot_links import BITS, fingerprint_roots
 from riskloom.operators.skew import lookup_join
 from riskloom.sources.scratch import stage
@@ -53,6 +53,7 @@ def near_copy_groups(
     a group of only such rows has a null ``component_id``. Repeated rows are returned again, and
     an empty table gives no rows. Texts of any length count whole, and other columns are ignored.
     """
+    prefer_small_batches(docs.sparkSession)
     fingerprint = simhash(F.col("text"), shingle_words).alias("fingerprint")
     rows = stage(docs.select("doc_id", fingerprint), "fingerprints")
     firsts = rows.groupBy("fingerprint").agg(F.min("doc_id").alias("first_id"))

@@ -6,7 +6,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from riskloom.llm.batches import each_text
+from riskloom.llm.batches import each_text, prefer_small_batches
 from riskloom.llm.vocabulary import Vocabulary
 from riskloom.operators.skew import lookup_join
 from riskloom.sources.folders import make_folder
@@ -33,6 +33,7 @@ def count_tokens(
     cut short however long, and other columns are ignored.
     """
     spark = docs.sparkSession
+    prefer_small_batches(spark)
     folder = make_folder(spark, cache_dir) if cache_dir else scratch_folder(spark, "token-cache")
 
     def cached() -> DataFrame:

@@ -57,8 +57,8 @@ class Vocabulary:
         tokenizer.encode_special_tokens = specials_as_text
         return lambda text: tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids
 
-    def batch_encoder(self) -> Callable[[pa.Array], Iterator[Sequence[int]]]:
-        """:meth:`encoder` for an array of texts, null as empty; often several times faster."""
+    def batch_encoder(self) -> Callable[[pa.ChunkedArray], Iterator[Sequence[int]]]:
+        """:meth:`encoder` for a column of texts, null as empty; often several times faster."""
         tokenizer = self._tokenizer() if self.library == "tokenizers" else None
         if tokenizer is None or not is_plain_byte_level(tokenizer):
             encode = self.encoder()

@@ -48,11 +48,15 @@ class WordEncoder:
             *before, last = char.encode()
             self._may_end_white_space[before[-1] if before else slice(None), last] = True
 
-    def __call__(self, texts: pa.Array) -> Iterator[np.ndarray]:
+    def __call__(self, texts: pa.ChunkedArray) -> Iterator[np.ndarray]:
         """The ids of each of ``texts``, null as empty. Slices of them share one dictionary."""
         if not len(texts):
             return
-        slices = (texts.slice(at, _TEXTS_AT_ONCE) for at in range(0, len(texts), _TEXTS_AT_ONCE))
+        slices = (
+            chunk.slice(first, _TEXTS_AT_ONCE)
+            for chunk in texts.chunks
+            for first in range(0, len(chunk), _TEXTS_AT_ONCE)
+        )
         words, first_words = zip(*map(self._words, slices))
         coded = pa.chunked_array(words).dictionary_encode().combine_chunks()
         del words

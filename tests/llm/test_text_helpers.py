@@ -50,7 +50,8 @@ def test_encoding_word_by_word_changes_no_id(vocabulary, plain_ids):
     pieces = [*"  \n\t\r\x1c\x85\xa0\u2003\u180e's.1é😀", "the", "'ll", "<|endoftext|>"]
     draw, encode = random.Random(0), vocabulary.batch_encoder()
     texts = ["".join(draw.choices(pieces, k=draw.randint(0, 14))) for _ in range(3000)]
-    for batch in (pa.array([None] * 600 + texts), pa.array(texts)[1000:1010], pa.array(["", None])):
+    column = pa.chunked_array([[None] * 600 + [""], texts])
+    for batch in (column, column[1000:1010], column[599:601]):
         assert [list(ids) for ids in encode(batch)] == list(map(plain_ids, batch.to_pylist()))
 
 
