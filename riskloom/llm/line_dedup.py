@@ -79,7 +79,8 @@ def remove_repeats(
 
     found = F.collect_list(span(F.col("start"), F.col("end")))
     long_runs = F.filter(merged(found), lambda run: chars(run) >= rules.min_chars)
-    later = repeated_units(docs, rules, rank_by)
+    # Collecting merges nothing, so bare rows are shuffled; partial lists take more room.
+    later = repeated_units(docs, rules, rank_by).repartition(*_DOCUMENT)
     cuts = stage(later.groupBy(*_DOCUMENT).agg(long_runs.alias("cuts")), "repeats")
 
     texts = docs.select("doc_id", "text", F.hash("text").alias("text_hash"))
