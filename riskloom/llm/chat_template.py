@@ -23,6 +23,12 @@ def unescaped(text: Column) -> Column:
     return F.regexp_replace(text, r"\\(.)", "$1")
 
 
+def turn_parts(turn: Column) -> Column:
+    """A struct of ``role`` and ``text`` as three strings: before the text, the text, and after."""
+    opening = F.concat(F.lit(OPEN), escaped(turn["role"]), F.lit(SAY))
+    return F.array(opening, escaped(turn["text"]), F.lit(CLOSE))
+
+
 def parsed_turns(formatted: Column) -> Column:
     """The ``role`` and ``text`` of every turn of a formatted conversation."""
 

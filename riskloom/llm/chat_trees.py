@@ -3,23 +3,27 @@
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass, field
 from itertools import groupby
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from riskloom.llm.arrays import running
-from riskloom.llm.batches import batched
-from riskloom.llm.chat_template import CLOSE, OPEN, SAY, escaped, parsed_turns, unescaped
-from riskloom.llm.vocabulary import Encoder, Vocabulary
+from riskloom.llm.batches import batched, gathered, prefer_small_batches
+from riskloom.llm.chat_template import CLOSE, OPEN, SAY, parsed_turns, turn_parts, unescaped
+from riskloom.llm.vocabulary import BatchEncoder, Vocabulary
 from riskloom.operators.skew import lookup_join
 from riskloom.sources.scratch import stage
 
 TREE_CHARS = 65_536
 
+_BYTES_ENCODED_TOGETHER = 8 << 20
+
 _TREE = """
     input_ids array<int>, position_ids array<int>, loss_mask array<boolean>,
     nodes array<struct<
@@ -53,19 +57,25 @@ def prefix_trees(
     """
     if not vocabulary.is_lossless:
         raise ValueError("Chat formatting needs a byte-level tokenizer that keeps text unchanged")
+    prefer_small_batches(rows.sparkSession)
     said = (F.coalesce(F.col(name), F.lit("")).alias(name) for name in ("role", "text"))
     rows = rows.select("conv_id", "turn", *said)
     places = _places(rows, tree_chars).withColumnRenamed("conv_id", "placed_id")
-    ordered = _in_order("role", "text")
-    turns = F.transform(ordered, lambda turn: F.array(escaped(turn["role"]), escaped(turn["text"])))
-    chats = rows.groupBy("conv_id").agg(turns.alias("turns"))
+    chats = rows.groupBy("conv_id").agg(_in_order("role", "text").alias("turns"))
+    chats = chats.select(
+        "conv_id",
+        F.flatten(F.transform("turns", turn_parts)).alias("parts"),
+        F.transform("turns", lambda turn: turn["role"] == loss_role).alias("has_loss"),
+    )
     chats = chats.join(places, F.col("conv_id").eqNullSafe(F.col("placed_id")), "left")
     schema = StructType.fromDDL(_TREE.format(id_type=rows.schema[0].dataType.simpleString()))
     arrow_schema = to_arrow_schema(schema)
 
     def grow(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode = vocabulary.encoder(specials_as_text=True)
-        trees = (_laid_out(_merged(group), encode, loss_role) for group in _groups(batches))
+        encode = vocabulary.batch_encoder(specials_as_text=True)
+        tables = gathered(batches, _BYTES_ENCODED_TOGETHER)
+        encoded = (chat for table in tables for chat in _encoded(table, encode))
+        trees = (_laid_out(_merged(group)) for group in _groups(encoded))
         return batched(trees, arrow_schema, lambda tree: len(tree["input_ids"]))
 
     # Only the conversations that share their first turn are shuffled a second time.
@@ -142,41 +152,65 @@ def _places(rows: DataFrame, tree_chars: int) -> DataFrame:
     return stage(placed.groupBy("conv_id").agg(F.max_by(tree, "depth").alias("tree")), "chat-trees")
 
 
+class _Turn(NamedTuple):
+    """A turn's ids as 32-bit integers, and the places among them that lie under the loss mask."""
+
+    ids: bytes
+    learned: range
+
+
+class _Chat(NamedTuple):
+    conv_id: object
+    tree: int | None
+    turns: list[_Turn]
+
+
 @dataclass
 class _Node:
-    children: dict[tuple[str, str], "_Node"] = field(default_factory=dict)
+    children: dict[_Turn, "_Node"] = field(default_factory=dict)
     ending: list = field(default_factory=list)
 
 
-def _groups(batches: Iterator[pa.RecordBatch]) -> Iterator[Iterable[dict]]:
-    chats = (chat.as_py() for batch in batches for chat in batch.to_struct_array())
-    for tree, group in groupby(chats, lambda chat: chat["tree"]):
+def _encoded(chats: pa.Table, encode: BatchEncoder) -> Iterator[_Chat]:
+    """Markers and text are encoded apart, so that no token straddles the edge of the mask."""
+    parts = encode(pc.list_flatten(chats["parts"]))
+
+    def next_turn(has_loss: bool) -> _Turn:
+        head, text, tail = next(parts), next(parts), next(parts)
+        ids = np.concatenate([head, text, tail]).astype(np.int32)
+        return _Turn(ids.tobytes(), range(len(head), len(head) + len(text) * has_loss))
+
+    columns = (chats[name].to_pylist() for name in ("conv_id", "tree", "has_loss"))
+    for conv_id, tree, has_loss in zip(*columns):
+        yield _Chat(conv_id, tree, [next_turn(each) for each in has_loss])
+
+
+def _groups(chats: Iterable[_Chat]) -> Iterator[Iterable[_Chat]]:
+    for tree, group in groupby(chats, lambda chat: chat.tree):
         yield from ([chat] for chat in group) if tree is None else [group]
 
 
-def _merged(chats: Iterable[dict]) -> _Node:
+def _merged(chats: Iterable[_Chat]) -> _Node:
     top = _Node()
     for chat in chats:
         node = top
-        for role, text in chat["turns"]:
-            node = node.children.setdefault((role, text), _Node())
-        node.ending.append(chat["conv_id"])
+        for turn in chat.turns:
+            node = node.children.setdefault(turn, _Node())
+        node.ending.append(chat.conv_id)
     return top
 
 
-def _laid_out(top: _Node, encode: Encoder, loss_role: str) -> dict:
-    """The row of a tree. Markers and text are encoded apart, so no token straddles the mask."""
-    ids, positions, mask, nodes, endings = [], [], [], [], []
+def _laid_out(top: _Node) -> dict:
+    """The row of a tree."""
+    ids, positions, mask, nodes, endings, end = [], [], [], [], [], 0
     waiting = [(turn, child, None, 0, []) for turn, child in reversed(top.children.items())]
     while waiting:
-        (role, text), node, parent, position, ancestors = waiting.pop()
-        start = len(ids)
-        for part, has_loss in (OPEN + role + SAY, False), (text, role == loss_role), (CLOSE, False):
-            encoded = encode(part)
-            ids.extend(encoded)
-            mask.extend([has_loss] * len(encoded))
-        end, number = len(ids), len(nodes)
-        positions.extend(range(position, position + end - start))
+        turn, node, parent, position, ancestors = waiting.pop()
+        ids.append(np.frombuffer(turn.ids, np.int32))
+        places = np.arange(len(ids[-1]), dtype=np.int32)
+        positions.append(position + places)
+        mask.append((places >= turn.learned.start) & (places < turn.learned.stop))
+        start, end, number = end, end + len(places), len(nodes)
         nodes.append((start, end, parent, ancestors))
         endings.extend((conv_id, number) for conv_id in node.ending)
 
@@ -185,11 +219,11 @@ def _laid_out(top: _Node, encode: Encoder, loss_role: str) -> dict:
         else:
             visible = [*ancestors, (start, end)]
         for turn, child in reversed(node.children.items()):
-            waiting.append((turn, child, number, positions[-1] + 1, visible))
+            waiting.append((turn, child, number, position + len(places), visible))
     return {
-        "input_ids": ids,
-        "position_ids": positions,
-        "loss_mask": mask,
+        "input_ids": np.concatenate(ids),
+        "position_ids": np.concatenate(positions),
+        "loss_mask": np.concatenate(mask),
         "nodes": nodes,
         "conversations": endings,
     }

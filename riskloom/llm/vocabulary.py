@@ -18,6 +18,7 @@ MAX_FILE_BYTES = 64 << 20
 _LIBRARIES = {".json": "tokenizers", ".model": "sentencepiece"}
 
 Encoder = Callable[[str], list[int]]
+BatchEncoder = Callable[[pa.ChunkedArray], Iterator[Sequence[int]]]
 
 
 @dataclass(frozen=True)
@@ -57,12 +58,13 @@ class Vocabulary:
         tokenizer.encode_special_tokens = specials_as_text
         return lambda text: tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids
 
-    def batch_encoder(self) -> Callable[[pa.ChunkedArray], Iterator[Sequence[int]]]:
+    def batch_encoder(self, *, specials_as_text: bool = False) -> BatchEncoder:
         """:meth:`encoder` for a column of texts, null as empty; often several times faster."""
         tokenizer = self._tokenizer() if self.library == "tokenizers" else None
         if tokenizer is None or not is_plain_byte_level(tokenizer):
-            encode = self.encoder()
+            encode = self.encoder(specials_as_text=specials_as_text)
             return lambda texts: map(encode, each_text(texts))
+        tokenizer.encode_special_tokens = specials_as_text
         return WordEncoder(tokenizer)
 
     @property
