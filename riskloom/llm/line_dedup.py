@@ -1,11 +1,14 @@
 """Removing repeated lines or paragraphs from a corpus, all but their earliest occurrence."""
 
-from collections.abc import Sequence
+import string
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from functools import partial, reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from riskloom.llm.arrays import indices, let
 from riskloom.llm.spans import laid_end_to_end, merged, replaced, span
 from riskloom.operators.skew import lookup_join
 from riskloom.sources.scratch import stage
@@ -14,6 +17,11 @@ from riskloom.sources.scratch import stage
 _UNITS = {"line": r"[^\n]+\n*|\n+", "paragraph": r"(?s).+?(?:\n\s*\n|\z)"}
 _SENTENCE = r"(?s).+?(?:[.!?]\s+|[。！？]\s*|\z)"
 _CLAUSE = r"(?s).+?(?:[,;:]\s+|[，；]\s*|\z)"
+_WORD = r"\S+\s*|\s+"
+_TEN_WORDS = r"(?:\S+\s*){1,10}|\s+"
+
+# A phrase starts at a word whose hash is lower than that of so many words on either side.
+_PHRASE_REACH = 3
 
 _DIGEST = ["digest", "digest_rest"]
 _DOCUMENT = ["doc_id", "text_hash"]
@@ -23,9 +31,9 @@ _DOCUMENT = ["doc_id", "text_hash"]
 class UnitRules:
     """What is compared, and how long a repeat must be to go.
 
-    ``unit`` is ``line`` or ``paragraph``. One of over ``max_unit_chars`` is hashed by sentence,
-    and a sentence that long by clause, since a passage pasted into a long line changes the digest
-    of the whole. None keeps units whole.
+    ``unit`` is ``line`` or ``paragraph``. One of over ``max_unit_chars`` is hashed by sentence, a
+    sentence that long by clause, and such a clause by phrase, since a passage pasted into a long
+    line changes the digest of the whole. None keeps units whole.
 
     Repeated units go where an unbroken run of them has ``min_chars`` characters. The default cuts
     copied passages, and leaves alone a document that only shares a stock phrase or a short notice.
@@ -98,12 +106,12 @@ def remove_repeats(
 def _units(docs: DataFrame, rules: UnitRules, rank_by: Sequence[str]) -> DataFrame:
     """A narrow row per unit that is not blank: where it is, and a 96-bit digest."""
 
-    def cut(text: Column, pattern: str) -> Column:
-        return F.regexp_extract_all(text, F.lit(pattern), 0)
+    def finer(texts: Column, cut: Callable[[Column], Column]) -> Column:
+        def cut_if_long(text: Column) -> Column:
+            is_long = F.length(text) > F.lit(rules.max_unit_chars)
+            return F.when(is_long, cut(text)).otherwise(F.array(text))
 
-    def cut_if_long(text: Column, pattern: str) -> Column:
-        is_long = F.length(text) > F.lit(rules.max_unit_chars)
-        return F.when(is_long, cut(text, pattern)).otherwise(F.array(text))
+        return F.flatten(F.transform(texts, cut_if_long))
 
     order = [part for name in rank_by for part in (F.isnull(name), F.col(name))]
     rank = [F.struct(*(part.alias(f"by_{n}") for n, part in enumerate(order))).alias("rank")]
@@ -112,12 +120,12 @@ def _units(docs: DataFrame, rules: UnitRules, rank_by: Sequence[str]) -> DataFra
     )
     keys = keyed.columns[:-1]
     wholes = keyed.select(
-        *keys, F.explode(laid_end_to_end(cut(F.col("text"), _UNITS[rules.unit]))).alias("whole")
+        *keys, F.explode(laid_end_to_end(_cut(_UNITS[rules.unit], F.col("text")))).alias("whole")
     )
-    sentences = cut_if_long(F.col("whole.text"), _SENTENCE)
-    clauses = F.flatten(F.transform(sentences, lambda sentence: cut_if_long(sentence, _CLAUSE)))
+    cuts = partial(_cut, _SENTENCE), partial(_cut, _CLAUSE), _phrases
+    finest = reduce(finer, cuts, F.array("whole.text"))
     base = F.col("whole.start").alias("base")
-    parts = wholes.select(*keys, base, F.inline(laid_end_to_end(clauses)))
+    parts = wholes.select(*keys, base, F.inline(laid_end_to_end(finest)))
     normal = F.trim(F.regexp_replace(F.lower("text"), r"\s{2,}|[\t-\r]", " "))
     return (
         parts.where(F.col("text").rlike(r"\S"))
@@ -130,3 +138,38 @@ def _units(docs: DataFrame, rules: UnitRules, rank_by: Sequence[str]) -> DataFra
             F.hash("normal").alias("digest_rest"),
         )
     )
+
+
+def _cut(pattern: str, text: Column) -> Column:
+    return F.regexp_extract_all(text, F.lit(pattern), 0)
+
+
+def _phrases(text: Column) -> Column:
+    """``text`` in phrases of at most ten words, which need no punctuation.
+
+    Nearby words alone decide where a phrase starts, so the inside of a passage is cut alike
+    wherever it is pasted.
+    """
+
+    def firsts(hashes: Column) -> Column:
+        def is_lowest(at: Column) -> Column:
+            steps = (step for step in range(-_PHRASE_REACH, _PHRASE_REACH + 1) if step)
+            is_inside = at.between(_PHRASE_REACH, F.size(hashes) - _PHRASE_REACH - 1)
+            return is_inside & (hashes[at] < F.least(*(F.get(hashes, at + step) for step in steps)))
+
+        return F.filter(indices(F.size(hashes)), lambda at: (at == 0) | is_lowest(at))
+
+    def phrases(words: Column, starts: Column) -> Column:
+        def until_next(first: Column, number: Column) -> Column:
+            last = F.coalesce(F.get(starts, number + 1), F.size(words)) - 1
+            stretch = F.transform(F.sequence(first, last), lambda at: words[at])
+            return _cut(_TEN_WORDS, F.array_join(stretch, ""))
+
+        return F.flatten(F.transform(starts, until_next))
+
+    def of_words(words: Column) -> Column:
+        blank = F.lit(string.whitespace)
+        hashes = F.transform(words, lambda word: F.hash(F.lower(F.btrim(word, blank))))
+        return let(let(hashes, firsts), lambda starts: phrases(words, starts))
+
+    return let(_cut(_WORD, text), of_words)
