@@ -5,6 +5,7 @@ The unit of work is a *slice*: half of an even shuffle partition, but never fewe
 slices, which bounds everything that is collected or broadcast about its hot keys.
 """
 
+import re
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -72,8 +73,11 @@ def spread(rows: DataFrame, key: str) -> DataFrame:
 
 def fits_broadcast(rows: DataFrame) -> bool:
     """Whether the size that Spark expects of ``rows`` is within its broadcast threshold."""
-    limit = rows.sparkSession._jconf.autoBroadcastJoinThreshold()
-    return 0 <= int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())) <= limit
+    spark = rows.sparkSession
+    plan = spark.sql("EXPLAIN COST TABLE {rows}", rows=rows).first().plan
+    estimate = re.search(r"Statistics\(sizeInBytes=([^,)]+)", plan)
+    limit = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    return estimate is not None and _in_bytes(estimate[1]) <= _in_bytes(limit)
 
 
 def lookup_join(
@@ -108,3 +112,9 @@ def lookup_join(
         repeated = salted(lookup, F.explode(F.sequence(F.lit(0), ways - 1)))
         joined = scattered.join(repeated, [*keys, "_salt"], how).drop("_salt")
     return joined.select(*dict.fromkeys(rows.columns + joined.columns))
+
+
+def _in_bytes(size: str) -> float:
+    """A size as Spark writes it in settings and plans, such as ``-1``, ``10m`` or ``1.5 GiB``."""
+    number, unit = re.fullmatch(r"(.*?) ?([kmgtpe]?)i?b?", size.strip().lower()).groups()
+    return float(number) * 1024 ** "bkmgtpe".index(unit)

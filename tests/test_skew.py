@@ -8,7 +8,7 @@ from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from riskloom.cli import jobs
-from riskloom.operators.skew import hot_keys, key_hash, lookup_join
+from riskloom.operators.skew import fits_broadcast, hot_keys, key_hash, lookup_join
 from tests.support import assert_same_rows, settings, sql_result
 
 
@@ -41,6 +41,26 @@ def test_a_hot_key_is_joined_in_several_tasks(spark, sliced, payments, names):
         assert joined.where("key = 0").select("task").distinct().count() > 2
 
 
+@pytest.mark.parametrize(
+    ("n_rows", "threshold", "fits"),
+    [
+        (100, "800", True),
+        (101, "800b", False),
+        (2**17, "1m", True),
+        (2**18, "1MB", False),
+        (2**40, "2g", False),
+        (0, "-1", False),
+    ],
+)
+def test_a_size_is_held_against_the_broadcast_threshold(spark, n_rows, threshold, fits):
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": threshold}):
+        assert fits_broadcast(spark.range(n_rows)) == fits
+
+
+def test_a_huge_estimate_does_not_fit_a_broadcast(spark):
+    assert not fits_broadcast(spark.range(2**50).join(spark.range(2**50), "id"))
+
+
 def lose_one_output_of_every_shuffle(spark):
     """What a lost executor does to a job: some map tasks must run again, and others must not."""
     environment = spark._jvm.org.apache.spark.SparkEnv.get()
