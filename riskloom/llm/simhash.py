@@ -76,12 +76,19 @@ def drop_near_copies(
     text stays. Rows without an id cannot be told apart, and all stay.
     """
     groups = near_copy_groups(docs, shingle_words, max_distance)
-    chosen = groups.where(F.col("doc_id") == F.col("component_id")).select("doc_id")
-    has_id = F.col("doc_id").isNotNull()
-    rows = docs.where(has_id).select("doc_id", F.struct("*").alias("row"))
-    order = F.struct(F.length("row.text"), F.xxhash64("row.text"))
-    single = rows.groupBy("doc_id").agg(F.max_by("row", order).alias("row"))
-    return single.join(chosen, "doc_id", "left_semi").select("row.*").union(docs.where(~has_id))
+    names_group = F.bool_or(F.col("doc_id") == F.col("component_id")).alias("names_group")
+    ids = groups.groupBy("doc_id").agg(names_group, (F.count("*") > 1).alias("is_repeated"))
+    chosen = stage(ids.where("names_group"), "chosen")
+    rows = docs.select("doc_id", F.struct("*").alias("row"))
+    kept = rows.join(chosen.where("NOT is_repeated"), "doc_id", "left_semi")
+
+    # Choosing among rows sorts their texts, so only those of repeated ids go that way.
+    repeated = chosen.where("is_repeated")
+    if not repeated.isEmpty():
+        order = F.struct(F.length("row.text"), F.xxhash64("row.text"))
+        rivals = lookup_join(rows, repeated, "doc_id", "inner")
+        kept = kept.union(rivals.groupBy("doc_id").agg(F.max_by("row", order)))
+    return kept.select("row.*").union(docs.where(F.col("doc_id").isNull()))
 
 
 def _simhash(text: bytes, shingle_words: int) -> int:
