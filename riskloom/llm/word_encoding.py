@@ -1,9 +1,10 @@
 """Encoding a batch of texts while asking the tokenizer about each distinct word only once.
 
-A byte-level tokenizer never joins a word with the space after it. Texts can be cut there without
-changing an id, and in a large batch most of the resulting words are repeats.
+A byte-level tokenizer never joins a word with the space or the punctuation after it. Texts can be
+cut there without changing an id, and in a large batch most of the resulting words are repeats.
 """
 
+import string
 from collections.abc import Iterator
 from itertools import chain
 
@@ -12,7 +13,8 @@ import pyarrow as pa
 from tokenizers import Tokenizer, pre_tokenizers
 
 _TEXTS_AT_ONCE = 256
-_WORDS_PER_CALL = 256
+_WORDS_PER_CALL = 64
+_MARKS = ".,;:!?\n"
 _LAST_WHITE_SPACE = 0x3000
 
 
@@ -48,6 +50,11 @@ class WordEncoder:
             *before, last = char.encode()
             self._may_end_white_space[before[-1] if before else slice(None), last] = True
 
+        # A cut inside an added token would hide it from the tokenizer.
+        added = "".join(token.content for token in tokenizer.get_added_tokens_decoder().values())
+        self._is_mark = bytes(chr(c) in _MARKS and chr(c) not in added for c in range(256))
+        self._is_letter = np.array([chr(c) in string.ascii_letters for c in range(256)])
+
     def __call__(self, texts: pa.ChunkedArray) -> Iterator[np.ndarray]:
         """The ids of each of ``texts``, null as empty. Slices of them share one dictionary."""
         if not len(texts):
@@ -88,10 +95,12 @@ class WordEncoder:
         return pa.ListArray.from_arrays(np.searchsorted(token_ends, edges, side="right"), ids)
 
     def _word_ends(self, data: np.ndarray) -> np.ndarray:
-        """For each offset, the end included: whether a space there follows something else."""
+        """For each offset and the end: whether a space follows a non-space, or a mark a letter."""
         spaces = np.flatnonzero(data[2:] == ord(" ")) + 2
         is_end = np.zeros(len(data) + 1, bool)
         is_end[spaces] = ~self._may_end_white_space[data[spaces - 2], data[spaces - 1]]
+        marks = np.flatnonzero(np.frombuffer(data[1:].tobytes().translate(self._is_mark), bool)) + 1
+        is_end[marks] = self._is_letter[data[marks - 1]]
         return is_end
 
 

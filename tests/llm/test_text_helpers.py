@@ -58,3 +58,11 @@ def test_encoding_word_by_word_changes_no_id(vocabulary, plain_ids):
 def test_other_tokenizer_formats_are_refused():
     with pytest.raises(ValueError, match="neither"):
         Vocabulary.load("byte_bpe_50k.tiktoken")
+
+
+def test_cuts_before_punctuation_change_no_id(vocabulary, plain_ids):
+    draw = random.Random(1)
+    parts = [*".,;:!?\n '1é\t", "s", "'ll", "word", "...", "\n\n", "<|endoftext|>"]
+    texts = ["".join(draw.choices(parts, k=draw.randint(0, 12))) for _ in range(20_000)]
+    found = vocabulary.batch_encoder()(pa.chunked_array([texts]))
+    assert [list(ids) for ids in found] == [plain_ids(text) for text in texts]
