@@ -25,6 +25,8 @@ ID_TYPE = np.dtype("<u4")
 # More text at once has more repeated words to save, but takes more memory.
 _BYTES_ENCODED_TOGETHER = 16 << 20
 
+_IDENTITY = ("doc_id", "start", "length", "ids_crc32", "doc_tokens")
+
 # The tokens in a window, and the numbers of its pieces.
 Window = tuple[int, list[int]]
 
@@ -48,17 +50,19 @@ def pack_documents(
     by :func:`balanced_windows`. The result does not depend on the layout of ``docs``.
 
     A null or empty text is ``end_id`` alone. Rows with a null or repeated id are packed like any
-    other, each in full, and an empty table gives no pieces. Pieces of equal length go by id, and
-    other columns are ignored.
+    other, each in full, and copies of a row take turns among the groups. An empty table gives no
+    pieces. Pieces of equal length go by id, and other columns are ignored.
     """
     # An id stands for a byte or more, so the groups can be sized without encoding anything.
     most_pieces = F.sum(F.floor(F.coalesce(F.octet_length("text"), F.lit(0)) / capacity) + 1)
-    n_groups = math.ceil((docs.agg(most_pieces).first()[0] or 1) / group_pieces)
+    by_id = docs.groupBy("doc_id").agg(most_pieces.alias("pieces"), F.count("*").alias("rows"))
+    n_pieces, ids_repeat = by_id.agg(F.sum("pieces"), F.max("rows") > 1).first()
+    n_groups = math.ceil((n_pieces or 1) / group_pieces)
     pieces = _pieces(docs, vocabulary, capacity, end_id, with_ids)
-    identity = ["doc_id", "start", "length", "ids_crc32", "doc_tokens"]
+    pieces = _numbered(pieces, group_pieces) if ids_repeat else pieces.withColumn("copy", F.lit(0))
 
     def place(group: pa.Table) -> pa.Table:
-        group = group.sort_by([(name, "ascending") for name in identity])
+        group = group.sort_by([(name, "ascending") for name in _IDENTITY])
         lengths = group["length"].to_pylist()
         numbers, offsets = np.zeros((2, len(lengths)), np.int64)
         for number, members in enumerate(balanced_windows(lengths, capacity)):
@@ -69,10 +73,11 @@ def pack_documents(
         sequence_ids = numbers * n_groups + group["group"].to_numpy()
         return group.append_column("sequence_id", [sequence_ids]).append_column("offset", [offsets])
 
-    grouped = pieces.withColumn("group", F.pmod(F.xxhash64(*identity), F.lit(n_groups)))
+    home = F.pmod(F.xxhash64(*_IDENTITY), F.lit(n_groups))
+    grouped = pieces.withColumn("group", (home + F.col("copy")) % n_groups).drop("copy")
     schema = StructType([*grouped.schema, *_longs("sequence_id", "offset")])
     placed = grouped.groupBy("group").applyInArrow(place, schema)
-    return placed.select(*identity, "sequence_id", "offset", *(["ids"] if with_ids else []))
+    return placed.select(*_IDENTITY, "sequence_id", "offset", *(["ids"] if with_ids else []))
 
 
 def assemble_sequences(pieces: DataFrame, capacity: int = CAPACITY, pad_id: int = 0) -> DataFrame:
@@ -141,6 +146,22 @@ def _longs(*names: str) -> list[StructField]:
     return [StructField(name, LongType()) for name in names]
 
 
+def _numbered(pieces: DataFrame, lot_size: int) -> DataFrame:
+    """The pieces with a ``copy`` number, from 0, that tells equal ones apart.
+
+    Copies are counted before the shuffle and made again in lots, so no task sees all of them.
+    """
+    first, last = F.col("first"), F.col("count") - 1
+    lots = (
+        pieces.groupBy(*pieces.columns)
+        .count()
+        .withColumn("first", F.explode(F.sequence(F.lit(0), last, F.lit(lot_size))))
+        .repartition(*_IDENTITY, "first")
+    )
+    copies = F.sequence(first, F.least(first + (lot_size - 1), last))
+    return lots.select(*pieces.columns, F.explode(copies).alias("copy"))
+
+
 def _pieces(
     docs: DataFrame, vocabulary: Vocabulary, capacity: int, end_id: int, with_ids: bool
 ) -> DataFrame:

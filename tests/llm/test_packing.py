@@ -48,6 +48,13 @@ def test_odd_rows_in_any_layout(spark, vocabulary, plain_ids):
     assert pack_documents(documents(spark, []), vocabulary).collect() == []
 
 
+def test_copies_of_one_row_are_spread_over_the_groups(spark, vocabulary, plain_ids):
+    rows = [(7, "again")] * 610 + [(None, None)] * 390
+    pieces = pack_documents(documents(spark, rows), vocabulary, 16, group_pieces=100).collect()
+    loads_of(pieces, rows, plain_ids, 16)
+    assert Counter(piece.sequence_id % 10 for piece in pieces) == dict.fromkeys(range(10), 100)
+
+
 def test_differencing_gives_the_textbook_partitions():
     lengths = dict(enumerate([8, 7, 6, 5, 4]))
     assert [load for load, _ in largest_differencing(lengths, 2)] == [14, 16]
