@@ -42,6 +42,7 @@ _FEATURE_BITS = 14
 _FEATURES = 1 << _FEATURE_BITS
 _LONGEST_NGRAM = 4
 _GOLDEN_RATIO = np.uint32(0x9E3779B1)
+_LETTER = r"\p{L}"
 _LETTERS_ONLY = bytes(c if c > 0x7F or chr(c).isalpha() else 0x20 for c in range(256))
 _EXCERPT_WORDS = (3, 10)
 _COST, _EPOCHS = 1.0, 12
@@ -108,6 +109,17 @@ class LanguageModel:
         found = docs.select("doc_id", self.prediction(F.col("text")).alias("found"))
         return found.select("doc_id", "found.*")
 
+    def accepted(self, docs: DataFrame, min_score: float) -> DataFrame:
+        """The rows, with all columns, whose text has a letter and scores ``min_score`` or more.
+
+        A model that learned nothing has no ground to reject a text, and asks for the letter only.
+        """
+        text = F.col("text")
+        worded = docs.where(text.rlike(_LETTER))
+        if not self.languages:
+            return worded
+        return worded.where(self.prediction(text)["score"] >= min_score)
+
 
 def fit_language_model(
     docs: DataFrame,
@@ -122,7 +134,7 @@ def fit_language_model(
     """
     prefer_small_batches(docs.sparkSession)
     labelled = docs.select("doc_id", "text", "lang").where(
-        (F.col("lang") != UNDETERMINED) & F.col("text").rlike(r"\p{L}")
+        (F.col("lang") != UNDETERMINED) & F.col("text").rlike(_LETTER)
     )
     sizes = dict(labelled.groupBy("lang").count().take(MAX_MACHINES + 2))
     family_of = {code: family for family, codes in families.items() for code in codes}
