@@ -25,10 +25,9 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
     """Drop documents whose text is null, has no letter, or is a toss-up between languages.
 
     The languages are learned from the documents that have a ``lang``. Unlabelled ones are judged
-    like the others. If no document has a label, no language is known and none stays.
+    like the others. If no document has a label, every one with a letter stays.
     """
-    prediction = fit_language_model(docs).prediction(F.col("text"))
-    return docs.where(prediction["score"] >= MIN_LANGUAGE_SCORE)
+    return fit_language_model(docs).accepted(docs, MIN_LANGUAGE_SCORE)
 
 
 def keep_one_of_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
