@@ -2,7 +2,7 @@ import random
 
 import corpus_pipeline
 from riskloom.sources.scratch import stage
-from tests.llm.support import ODD_DOCUMENTS, documents
+from tests.llm.support import ODD_DOCUMENTS, documents, tuples
 from tests.support import stored_records
 
 
@@ -44,6 +44,12 @@ def test_every_stage_takes_effect_and_keeps_the_clean_documents(spark, small_dir
     assert {row.doc_id for row in pieces.select("doc_id").collect()} == kept[-1]
 
 
+def test_a_corpus_without_labels_loses_only_texts_without_a_letter(spark, small_dir):
+    docs = documents(spark, ODD_DOCUMENTS)
+    kept = corpus_pipeline.keep_known_languages(spark, docs, small_dir)
+    assert tuples(kept) == [row for row in tuples(docs) if row[0] not in (101, 102, 103)]
+
+
 def test_an_empty_corpus(spark, small_dir, tmp_path):
     for name in ("documents", "benchmark"):
         rows = spark.read.parquet(f"{small_dir}/{name}.parquet").limit(0)
