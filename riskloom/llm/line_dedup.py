@@ -53,7 +53,7 @@ def repeated_units(
     Units are equal if they differ only in case and white space. Occurrences rank by the columns
     ``rank_by``, nulls last, then by ``doc_id`` and by offset. A row has ``doc_id``, ``text_hash``,
     ``start`` and ``end`` in code points of the original text, and the earliest occurrence's
-    ``first_doc_id`` and ``first_start``.
+    ``first_doc_id`` and ``first_start``. A row that is there several times counts once.
     """
     units = stage(_units(docs, rules, rank_by), "units")
     occurrence = F.struct(*(["rank"] if rank_by else []), *_DOCUMENT, "start")
@@ -103,6 +103,17 @@ def remove_repeats(
     )
 
 
+def _once_each(docs: DataFrame, rank_by: Sequence[str]) -> DataFrame:
+    """The rows that have an id, without copies, whose units would all meet in one task.
+
+    No text is shuffled unless an id repeats.
+    """
+    columns = dict.fromkeys(["doc_id", "text", *rank_by])
+    rows = docs.where(F.col("doc_id").isNotNull()).select(*columns)
+    repeated_ids = rows.groupBy("doc_id").count().where(F.col("count") > 1)
+    return rows if repeated_ids.isEmpty() else rows.distinct()
+
+
 def _units(docs: DataFrame, rules: UnitRules, rank_by: Sequence[str]) -> DataFrame:
     """A narrow row per unit that is not blank: where it is, and a 96-bit digest."""
 
@@ -115,7 +126,7 @@ def _units(docs: DataFrame, rules: UnitRules, rank_by: Sequence[str]) -> DataFra
 
     order = [part for name in rank_by for part in (F.isnull(name), F.col(name))]
     rank = [F.struct(*(part.alias(f"by_{n}") for n, part in enumerate(order))).alias("rank")]
-    keyed = docs.where(F.col("doc_id").isNotNull()).select(
+    keyed = _once_each(docs, rank_by).select(
         *(rank if rank_by else []), "doc_id", F.hash("text").alias("text_hash"), "text"
     )
     keys = keyed.columns[:-1]
