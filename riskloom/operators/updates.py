@@ -4,10 +4,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from riskloom.operators.copies import once_each
+from riskloom.operators.copies import without_copies
 from riskloom.operators.features import assemble_features
+from riskloom.operators.key_filter import KeyFilter, possible_matches
 from riskloom.operators.profiles import profile_merchants
-from riskloom.operators.skew import lookup_join
+from riskloom.operators.skew import fits_broadcast, lookup_join
 from riskloom.schemas import DOUBLE, FEATURE_TABLE, LONG, TEXT, TIME, TRANSACTION, record
 from riskloom.sources.scratch import stage
 
@@ -24,10 +25,12 @@ VERSIONED_FEATURES = record(
     _PROVENANCE,
 )
 
+_BROADCAST_MERCHANTS = 300_000
+
 
 def first_versions(transactions: DataFrame) -> DataFrame:
     """Each transaction once, as a versioned row that no update has touched."""
-    return once_each(transactions).withColumns(
+    return without_copies(transactions).withColumns(
         {
             "change_kind": F.lit("unchanged"),
             "received_at": F.lit(None).cast(TIME),
@@ -48,7 +51,8 @@ def newer_versions(stored: DataFrame, updates: DataFrame) -> DataFrame:
         .agg(F.max_by(F.struct(*updates.columns), version).alias("row"))
         .select("row.*")
     )
-    held = stored.join(updates.select("transaction_id").distinct(), "transaction_id").select(
+    candidates = possible_matches(stored, updates, ["transaction_id"])
+    held = candidates.join(updates, "transaction_id", "left_semi").select(
         "transaction_id", version.alias("held_version"), F.col("change_kind").alias("held_kind")
     )
     kind = F.when(F.col("held_kind") != "inserted", "updated").otherwise("inserted")
@@ -60,11 +64,11 @@ def newer_versions(stored: DataFrame, updates: DataFrame) -> DataFrame:
     )
 
 
-def versioned_features(stored: DataFrame, source: DataFrame | None = None) -> DataFrame:
+def versioned_features(stored: DataFrame) -> DataFrame:
     """The feature rows of whole customers' versioned transactions, without merchant figures."""
     blanks = {name: F.lit(None) for name in MERCHANT_FIGURES.names[1:]}
     features = assemble_features(
-        stored, lambda rows: rows.withColumns(blanks), keep=_PROVENANCE.names, source=source
+        stored, lambda rows: rows.withColumns(blanks), keep=_PROVENANCE.names
     )
     return features.select(*VERSIONED_FEATURES.names)
 
@@ -75,9 +79,24 @@ def merchant_figures(stored: DataFrame) -> DataFrame:
     return profile_merchants(named).select(*MERCHANT_FIGURES.names)
 
 
-def whole_features(features: DataFrame, merchants: DataFrame) -> DataFrame:
-    """The feature table, from its two stored parts."""
-    joined = lookup_join(features, merchants, "merchant_name")
+def whole_features(
+    features: DataFrame, merchants: DataFrame, broadcast_merchants: int = _BROADCAST_MERCHANTS
+) -> DataFrame:
+    """The feature table, from its two stored parts.
+
+    When there are too many merchants to broadcast, the busiest still are, and only the rows at the
+    others are shuffled.
+    """
+    name = "merchant_name"
+    if fits_broadcast(merchants):
+        joined = lookup_join(features, merchants, name)
+    else:
+        ranked = merchants.orderBy(F.desc("merchant_txn_count"))
+        busiest = F.broadcast(stage(ranked.limit(broadcast_merchants), "busiest"))
+        is_settled = F.isnull(name) | F.isnotnull("merchant_txn_count")
+        tried = features.join(busiest, name, "left")
+        others = lookup_join(tried.where(~is_settled).select(*features.columns), merchants, name)
+        joined = tried.where(is_settled).unionByName(others)
     return joined.fillna(0, MERCHANT_FIGURES.names).select(*FEATURE_TABLE.names)
 
 
@@ -86,20 +105,23 @@ def stale_rows(features: DataFrame, stored: DataFrame) -> tuple[DataFrame, DataF
 
     Changes are found by comparing versions, so it does not matter how many merges, or how many
     interrupted refreshes, came before. A changed transaction touches the customer and the merchant
-    of both its old and its new version, and only those are computed anew.
+    of both its old and its new version, and those are computed anew. Customers are picked without
+    a shuffle, by a :class:`KeyFilter`; the rare one that it adds gets the same rows again.
     """
     parties = ("customer_id", "merchant_name")
     updated = F.col("update_id").isNotNull()
     changed = stored.where(updated).join(
         features.where(updated), ["transaction_id", "update_id"], "left_anti"
     )
-    replaced = features.join(changed, "transaction_id", "left_semi")
+    changed = stage(changed.select("transaction_id", *parties), "changed")
+    candidates = possible_matches(features, changed, ["transaction_id"])
+    replaced = candidates.join(changed, "transaction_id", "left_semi")
     touched = stage(changed.select(*parties).unionByName(replaced.select(*parties)), "touched")
     if touched.isEmpty():
         return None
 
-    customers, merchants = (touched.select(name).distinct() for name in parties)
+    merchants = touched.select("merchant_name").distinct()
     return (
         merchant_figures(stored).join(merchants, "merchant_name", "left_semi"),
-        versioned_features(lookup_join(stored, customers, "customer_id", "left_semi"), stored),
+        versioned_features(KeyFilter(touched, ["customer_id"]).passing(stored)),
     )

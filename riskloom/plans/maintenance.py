@@ -40,7 +40,13 @@ def refresh_feature_table(
     """
     output_dir = output_folder(spark, output_dir, "refresh")
     transactions = _stored_transactions(spark, data_dir, output_dir)
-    features = KeyedTable(spark, child(output_dir, "features"), updates.VERSIONED_FEATURES, _KEY)
+    features = KeyedTable(
+        spark,
+        child(output_dir, "features"),
+        updates.VERSIONED_FEATURES,
+        _KEY,
+        replaced_together=["customer_id"],
+    )
     merchants = KeyedTable(
         spark, child(output_dir, "merchants"), updates.MERCHANT_FIGURES, ["merchant_name"]
     )
