@@ -30,9 +30,11 @@ class Cuts:
     hot_hashes: frozenset[int]
 
     @classmethod
-    def find(cls, rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> "Cuts | None":
+    def find(
+        cls, rows: DataFrame, keys: Sequence[str], order: Sequence[str], total: int | None = None
+    ) -> "Cuts | None":
         """Evenly spaced points in each hot key's part of a bounded sample, if any key is hot."""
-        sampled = slice_sample(rows.select(key_hash(keys).alias(_KEY), *order))
+        sampled = slice_sample(rows.select(key_hash(keys).alias(_KEY), *order), total)
         if sampled is None:
             return None
         sample, per_slice = sampled

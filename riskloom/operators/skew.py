@@ -1,10 +1,13 @@
 """Finding the keys that are too large for one task, and joining in spite of them.
 
 The unit of work is a *slice*: half of an even shuffle partition, but never fewer rows than
-``spark.riskloom.minSliceRows``. However large a table is, it has at most :data:`MAX_SLICES`
-slices, which bounds everything that is collected or broadcast about its hot keys.
+``spark.riskloom.minSliceRows``. A table that would put more than ``spark.riskloom.maxTaskRows``
+into such a partition gets more partitions. However large a table is, it has at most
+:data:`MAX_SLICES` slices, which bounds everything that is collected or broadcast about its hot
+keys.
 """
 
+import math
 import re
 from collections.abc import Sequence
 
@@ -13,6 +16,8 @@ from pyspark.sql import functions as F
 
 MIN_SLICE_ROWS_SETTING = "spark.riskloom.minSliceRows"
 DEFAULT_MIN_SLICE_ROWS = 125_000
+MAX_TASK_ROWS_SETTING = "spark.riskloom.maxTaskRows"
+DEFAULT_MAX_TASK_ROWS = 200_000
 MAX_SLICES = 32_768
 SLICES_PER_PARTITION = 2
 SAMPLES_PER_SLICE = 64
@@ -30,18 +35,37 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(adaptive or spark.conf.get("spark.sql.shuffle.partitions"))
 
 
-def slice_sample(rows: DataFrame) -> tuple[DataFrame, int] | None:
+def tasks_needed(spark: SparkSession, total: int) -> int:
+    """The fewest tasks among which ``total`` rows can be shared without overfilling them."""
+    most = int(spark.conf.get(MAX_TASK_ROWS_SETTING, str(DEFAULT_MAX_TASK_ROWS)))
+    return math.ceil(total / most)
+
+
+def partitioned(rows: DataFrame, keys: Sequence[str], tasks: int) -> DataFrame:
+    """``rows`` shuffled by ``keys`` into at least ``tasks`` partitions.
+
+    Adaptive execution only ever merges partitions, and goes by their compressed size. That says
+    little about the memory of a task which goes on to sort its rows several times.
+    """
+    if tasks <= 1:
+        return rows.repartition(*keys)
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    return rows.repartition(math.ceil(tasks / cores) * cores, *keys)
+
+
+def slice_sample(rows: DataFrame, total: int | None = None) -> tuple[DataFrame, int] | None:
     """A bounded sample of ``rows``, and how many sampled rows stand for one slice.
 
     None when all the rows together are no more than one task's work. The sample only decides how
-    work is divided; no result depends on it.
+    work is divided; no result depends on it. A known ``total`` saves counting the rows.
     """
     spark = rows.sparkSession
     least = int(spark.conf.get(MIN_SLICE_ROWS_SETTING, str(DEFAULT_MIN_SLICE_ROWS)))
-    total = rows.count()
+    total = rows.count() if total is None else total
     if total <= least * HOT_SLICES:
         return None
-    slices = min(shuffle_partitions(spark) * SLICES_PER_PARTITION, MAX_SLICES)
+    partitions = max(shuffle_partitions(spark), tasks_needed(spark, total))
+    slices = min(partitions * SLICES_PER_PARTITION, MAX_SLICES)
     slice_rows = max(least, total // slices)
     per_slice = min(SAMPLES_PER_SLICE, slice_rows)
     return rows.sample(per_slice / slice_rows, seed=0), per_slice

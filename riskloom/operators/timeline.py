@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 
 from riskloom.functions.columns import Columns, named
 from riskloom.operators.cuts import Cuts
-from riskloom.operators.skew import shuffle_partitions
+from riskloom.operators.skew import partitioned, shuffle_partitions, tasks_needed
 from riskloom.sources.scratch import stage
 
 SLICE = "_slice"
@@ -68,6 +68,7 @@ class Timeline:
     cuts: Cuts | None = None
     whole_seconds: bool = False
     tie_break: Sequence[str] = ()
+    tasks: int = 1
 
     @classmethod
     def of(
@@ -92,9 +93,11 @@ class Timeline:
             and not only those up to the row itself.
         :param tie_break: marks that order otherwise equal rows, to keep measures consistent.
         """
-        cuts = Cuts.find(rows if source is None else source, keys, order)
+        counted = rows if source is None else source
+        total = counted.count()
+        cuts, tasks = Cuts.find(counted, keys, order, total), tasks_needed(rows.sparkSession, total)
         if distinct:
-            rows = (rows.repartition(*keys) if keys and not cuts else rows).distinct()
+            rows = (partitioned(rows, keys, tasks) if keys and not cuts else rows).distinct()
         if cuts and (distinct or source is not None):
             rows = stage(rows, "timeline")
             cuts = Cuts.find(rows, keys, order) if cuts.coincide else cuts
@@ -103,7 +106,7 @@ class Timeline:
             copy = "_".join(["_copy", *keys])
             rows, order = stage(rows.withColumn(copy, F.rand()), "copies"), [*order, copy]
             cuts = Cuts.find(rows, keys, order)
-        timeline = cls(rows, keys, order, cuts, whole_seconds, tie_break)
+        timeline = cls(rows, keys, order, cuts, whole_seconds, tie_break, tasks)
         return replace(timeline, rows=timeline._placed(rows))
 
     def measure(
@@ -136,9 +139,9 @@ class Timeline:
     def shuffled(self, rows: DataFrame) -> DataFrame:
         """``rows`` partitioned so that every slice lies in one partition."""
         if self.cuts is None:
-            return rows.repartition(*self.keys) if self.keys else rows
+            return partitioned(rows, self.keys, self.tasks) if self.keys else rows
         # Spare partitions make it unlikely that two full slices hash to the same one.
-        usual = shuffle_partitions(rows.sparkSession)
+        usual = max(shuffle_partitions(rows.sparkSession), self.tasks)
         return rows.repartition(max(usual, 4 * len(self.cuts.points)), *self.partition)
 
     def _placed(self, rows: DataFrame) -> DataFrame:

@@ -143,3 +143,18 @@ def test_a_busy_key_takes_linear_time(spark):
     )
     wrong = "n != least(id, 100000) + 1 OR peak != least(0, 100000 - id) OR tags != least(n, 70000)"
     assert measured.where(wrong).isEmpty()
+
+
+@pytest.mark.parametrize("size", [12_000, 48_000])
+@pytest.mark.parametrize(
+    ("key", "distinct"),
+    [("id div 10", False), ("id div 10", True), ("if(id % 3 = 0, -1, id div 10)", False)],
+    ids=["even", "distinct", "hot"],
+)
+def test_a_larger_table_gets_more_tasks_and_not_larger_ones(spark, sliced, size, key, distinct):
+    rows = spark.range(size).selectExpr(f"{key} AS key", "id AS second", "id")
+    with settings(spark, {"spark.riskloom.maxTaskRows": 1_000, "spark.sql.shuffle.partitions": 2}):
+        measured = Timeline.of(rows, ["key"], ORDER, distinct=distinct).measure(Place("place"))
+        tasks = measured.groupBy(F.spark_partition_id()).agg(F.count("place")).collect()
+    loads = [load for _, load in tasks]
+    assert sum(loads) == size and max(loads) < 3_500
