@@ -1,48 +1,54 @@
 """How far feature distributions move, month by month, by the population stability index."""
 
 from collections import defaultdict
+from collections.abc import Callable, Iterator
 
-from pyspark.sql import Column, DataFrame
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import ArrayType, BinaryType
 
 from riskloom.functions.clock import start_of_month
 from riskloom.functions.columns import named
 from riskloom.functions.numeric import or_zero
 from riskloom.operators.running import KeyTotals, RunningSums
 from riskloom.operators.timeline import Timeline
-from riskloom.schemas import DOUBLE, FEATURE_NAMES, FEATURES
+from riskloom.schemas import BOOLEAN, DATE, DOUBLE, FEATURE_NAMES, FEATURES, LONG, TEXT, record
+from riskloom.session import ship_with_tasks
 from riskloom.sources.scratch import stage
 
+ship_with_tasks(__name__)
+
 DECIMALS = 6
 MAX_CATEGORIES = 20
 QUANTILES = 10
 LEAST_SHARE = 0.0001
 
+_CHUNK_ROWS = 200_000
+_RANGES = 256
+_LANDMARKS_PER_PACK = 64
+
+# The distinct values of a feature in a part of the rows, ascending, as they are stored in a pack.
+_COUNTED = np.dtype([("value", "<f8"), ("count", "<i4")])
+
 
 def monthly_drift(features: DataFrame, is_training: Column) -> DataFrame:
     """Each feature's ``psi`` in each month, against the rows for which ``is_training`` holds.
 
     A feature with few training values gets a bin for each, and any other its exact deciles.
+    ``features`` is read once, into packs of counted values that are cheap to go through again.
     """
     rounded = (
-        (F.round(field.name, DECIMALS) if field.dataType == DOUBLE else F.col(field.name))
+        (_rounded(F.col(field.name)) if field.dataType == DOUBLE else F.col(field.name))
         .cast(DOUBLE)
         .alias(field.name)
         for field in FEATURES
     )
-    labels = {"month_start": start_of_month("timestamp"), "training": is_training}
-    rows = stage(features.select(*named(labels), *rounded), "drift")
-    cuts = _cuts(rows.where("training"))
-
-    def bin_no(name: str) -> Column:
-        passed = (f"int({name} > {cut!r}D)" for cut in cuts[name])
-        return F.expr(" + ".join(["0", *passed])).alias(name)
-
-    binned = rows.unpivot(list(labels), [*map(bin_no, FEATURE_NAMES)], "feature", "bin")
-    counts = binned.groupBy("feature", "month_start", "bin").agg(
-        F.count("*").alias("all_rows"), F.count_if("training").alias("training_rows")
-    )
-    counts = stage(counts, "drift-bins")
+    labels = {"month_start": start_of_month("timestamp"), "training": is_training.eqNullSafe(True)}
+    packs = stage(_packed(features.select(*named(labels), *rounded)), "drift")
+    counts = stage(_bin_counts(packs, _cuts(packs.where("training"))), "drift-bins")
 
     def histogram(size: str, name: str, total: str) -> list[Column]:
         entries = F.collect_list(F.struct("bin", size))
@@ -75,21 +81,127 @@ def monthly_drift(features: DataFrame, is_training: Column) -> DataFrame:
     )
 
 
+def _rounded(value: Column) -> Column:
+    """``round(value, DECIMALS)``, with its slow decimal arithmetic only for values near a half."""
+    scaled = value * 10.0**DECIMALS
+    nearest = F.rint(scaled)
+    is_clear = F.abs(scaled - nearest) + F.abs(scaled) * 2.0**-49 < 0.5
+    return F.when(is_clear, nearest / 10.0**DECIMALS + 0.0).otherwise(F.round(value, DECIMALS))
+
+
+def _packed(rows: DataFrame) -> DataFrame:
+    """For each chunk of ``rows``, a pack per ``feature``, ``month_start`` and ``training``."""
+
+    def pack(chunk: pa.Table) -> Iterator[pa.RecordBatch]:
+        labels = ["month_start", "training"]
+        numbered = chunk.select(labels).append_column("row", pa.array(np.arange(len(chunk))))
+        parts = numbered.group_by(labels, use_threads=False).aggregate([("row", "list")])
+        for part, members in zip(parts.select(labels).to_pylist(), parts["row_list"]):
+            own, packs = chunk.take(members.values), []
+            for name in FEATURE_NAMES:
+                distinct = np.unique(own[name].to_numpy(), return_counts=True)
+                counted = np.rec.fromarrays(distinct, _COUNTED).tobytes()
+                packs.append(part | {"feature": name, "counted": counted})
+            yield pa.RecordBatch.from_pylist(packs, arrow_schema)
+
+    def pack_chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        waiting = []
+        for batch in batches:
+            waiting.append(batch)
+            if sum(map(len, waiting)) >= _CHUNK_ROWS:
+                yield from pack(pa.Table.from_batches(waiting).combine_chunks())
+                waiting = []
+        if waiting:
+            yield from pack(pa.Table.from_batches(waiting).combine_chunks())
+
+    schema = record(month_start=DATE, training=BOOLEAN, feature=TEXT, counted=BinaryType())
+    arrow_schema = to_arrow_schema(schema)
+    return rows.mapInArrow(pack_chunks, schema)
+
+
+def _lumped(packs: DataFrame, lump: Callable[[str, np.ndarray], np.ndarray]) -> DataFrame:
+    """Each pack's ``count`` of rows per ``value``, after ``lump`` has made many values one."""
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            values, counts = [], []
+            for name, pack in zip(batch["feature"].to_pylist(), batch["counted"]):
+                counted = np.frombuffer(pack.as_py(), _COUNTED)
+                lumps, firsts = np.unique(lump(name, counted["value"]), return_index=True)
+                values.append(lumps.astype(np.float64))
+                counts.append(np.add.reduceat(counted["count"], firsts, dtype=np.int64))
+            yield (
+                batch.drop_columns("counted")
+                .append_column("value", pa.array(values, pa.list_(pa.float64())))
+                .append_column("count", pa.array(counts, pa.list_(pa.int64())))
+            )
+
+    labels = packs.drop("counted").schema
+    lists = packs.mapInArrow(count, record(labels, value=ArrayType(DOUBLE), count=ArrayType(LONG)))
+    return lists.select(*labels.names, F.inline(F.arrays_zip("value", "count")))
+
+
+def _bin_counts(packs: DataFrame, cuts: dict[str, list[float]]) -> DataFrame:
+    """``all_rows`` and ``training_rows`` for each ``feature``, ``month_start`` and ``bin``."""
+    binned = _lumped(packs, lambda name, values: np.searchsorted(cuts[name], values))
+    return binned.groupBy("feature", "month_start", F.col("value").cast("int").alias("bin")).agg(
+        F.sum("count").alias("all_rows"),
+        F.sum(F.col("count") * F.col("training").cast("int")).alias("training_rows"),
+    )
+
+
 def _cuts(training: DataFrame) -> dict[str, list[float]]:
-    """Each feature's cuts, at most :data:`MAX_CATEGORIES`, from a tally of its distinct values."""
-    values = training.unpivot([], list(FEATURE_NAMES), "feature", "value")
-    tally = stage(values.groupBy("feature", "value").count(), "drift-values")
-    ranked = Timeline.of(tally, ["feature"], ["value"]).measure(
-        RunningSums({"last_place": F.col("count")}),
-        KeyTotals({"n_values": F.count("*"), "n_rows": F.sum("count")}),
+    """Each feature's exact cuts in ascending order, at most :data:`MAX_CATEGORIES`.
+
+    Rows are first counted by range of values, which shows the few ranges that hold a cut. Only
+    there are values told apart; every other range stands in the tally as one value.
+    """
+    starts = _range_starts(training)
+
+    def by_range(name: str, values: np.ndarray) -> np.ndarray:
+        return starts[name][np.searchsorted(starts[name], values, "right") - 1]
+
+    totals = {"n_values": F.count("*"), "n_rows": F.sum("count")}
+    feature = Window.partitionBy("feature")
+    ranges = _tally(_lumped(training, by_range)).withColumns(
+        {name: total.over(feature) for name, total in totals.items()}
+        | {"last_place": F.sum("count").over(feature.orderBy("value"))}
     )
+    with_cuts = _chosen(ranges)
+
+    def apart_near_cuts(name: str, values: np.ndarray) -> np.ndarray:
+        lumped = by_range(name, values)
+        return np.where(np.isin(lumped, with_cuts[name]), values, lumped)
+
+    tally = stage(_tally(_lumped(training, apart_near_cuts)), "drift-values")
+    timeline = Timeline.of(tally, ["feature"], ["value"])
+    return _chosen(timeline.measure(RunningSums({"last_place": F.col("count")}), KeyTotals(totals)))
+
+
+def _range_starts(training: DataFrame) -> dict[str, np.ndarray]:
+    """Where each feature's ranges of about equally many values begin. They only divide the work."""
+
+    def by_landmark(_: str, values: np.ndarray) -> np.ndarray:
+        step = len(values) // _LANDMARKS_PER_PACK + 1
+        return values[::step].repeat(step)[: len(values)]
+
+    shares = F.expr(f"array({', '.join(f'{start / _RANGES!r}D' for start in range(_RANGES))})")
+    landmarks = _lumped(training, by_landmark)
+    found = landmarks.groupBy("feature").agg(F.percentile_approx("value", shares, 4 * _RANGES))
+    return {name: np.unique([-np.inf, *starts]) for name, starts in found.collect()}
+
+
+def _tally(counts: DataFrame) -> DataFrame:
+    return counts.groupBy("feature", "value").agg(F.sum("count").alias("count"))
+
+
+def _chosen(ranked: DataFrame) -> dict[str, list[float]]:
+    """Each feature's values in a ranked tally: all if they are few, else those holding a decile."""
 
     def quantiles_up_to(place: str) -> Column:
         return F.expr(f"least(({place}) * {QUANTILES} div n_rows, {QUANTILES - 1})")
 
     holds_quantile = quantiles_up_to("last_place") > quantiles_up_to("last_place - count")
     chosen = ranked.where((F.col("n_values") <= MAX_CATEGORIES) | holds_quantile)
-    cuts = defaultdict(list)
-    for feature, value in chosen.select("feature", "value").collect():
-        cuts[feature].append(value)
-    return cuts
+    found = chosen.groupBy("feature").agg(F.sort_array(F.collect_list("value")))
+    return defaultdict(list, found.collect())
