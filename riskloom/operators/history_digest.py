@@ -3,17 +3,17 @@
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from riskloom.functions.clock import SPANS, epoch_second
+from riskloom.functions.columns import named
 from riskloom.functions.numeric import Moments, or_zero
 from riskloom.operators.features import MERCHANT_SEEN, PREVIOUS
 from riskloom.operators.profiles import TIME_ORDER, with_second
 from riskloom.operators.request_history import HISTORY_COLUMNS, finish_features, look_back
 from riskloom.operators.running import RunningMoments
 from riskloom.operators.skew import lookup_join
-from riskloom.operators.timeline import Timeline
 from riskloom.rules import DEFAULT_RULES, FeatureRules
 from riskloom.sources.folders import child, exists
 from riskloom.sources.scratch import stage
@@ -51,13 +51,7 @@ class HistoryDigest:
         detail = kept("detail", rows.hint("rebalance", "period"), "period")
         timed = with_second(detail)
 
-        so_far = Timeline.of(timed, ["customer_id"], TIME_ORDER).measure(
-            RunningMoments("older", "amount")
-        )
-        last_row = F.struct(*PREVIOUS.columns).alias("older_last")
-        # The struct starts with the row count, so the greatest state is the latest one.
-        state = F.struct(*Moments.stored_as("older"), last_row)
-        customers = so_far.groupBy("customer_id", "period").agg(F.max(state).alias("state"))
+        customers = _customer_states(timed)
         merchants = detail.groupBy("merchant_name", "period").agg(
             F.count("*").alias("visits"), F.sum("amount").alias("takings")
         )
@@ -74,8 +68,11 @@ class HistoryDigest:
         """The same rows as ``history_features`` gives for these valid requests."""
         customers, merchants = _reach(requests, "customer_id", 1), _reach(requests, "merchant_name")
         rows = look_back(requests, self._recent(customers), keep, rules, self._recent(merchants))
+        # The summaries meet the bare keys first, so that no wide row is shuffled for them.
+        older = requests.select("request_id", *_PAIR)
         for keys, summary in self._summaries(requests, customers, merchants):
-            rows = lookup_join(rows, summary, keys, source=requests)
+            older = lookup_join(older, summary, keys, source=requests)
+        rows = rows.join(older.drop(*_PAIR).dropDuplicates(["request_id"]), "request_id")
 
         whole_history = {
             **Moments.stored_as("older").merge(Moments.stored_as("amounts")).columns("amounts"),
@@ -96,7 +93,7 @@ class HistoryDigest:
     def _summaries(
         self, requests: DataFrame, customers: DataFrame, merchants: DataFrame
     ) -> list[tuple[list[str], DataFrame]]:
-        """What was known when each key's periods began: per customer, per merchant and per pair."""
+        """What was known when each key's periods began: per pair, per merchant and per customer."""
 
         def older(summary: DataFrame, reach: DataFrame) -> DataFrame:
             return summary.join(reach, reach.columns[0]).where(F.col("period") < F.col("start"))
@@ -110,12 +107,25 @@ class HistoryDigest:
         sums = (F.sum(name).alias(name) for name in ("visits", "takings"))
         latest = states.agg(F.max("state").alias("state")).select("customer_id", "state.*")
         return [
-            (["customer_id"], latest),
-            (["merchant_name"], trade.agg(*sums)),
             (_PAIR, visits.select(*_PAIR, "first_visit")),
+            (["merchant_name"], trade.agg(*sums)),
+            (["customer_id"], latest),
         ]
 
 
+def _customer_states(timed: DataFrame) -> DataFrame:
+    """The ``state`` of each customer at the end of each period in which they paid."""
+    amounts = RunningMoments("older", "amount")
+    periods = timed.groupBy("customer_id", "period").agg(
+        *named(Moments.of_group(F.col(amounts.value)).columns(amounts.name)),
+        F.max_by(F.struct(*PREVIOUS.columns), F.struct(*TIME_ORDER)).alias("older_last"),
+    )
+    so_far = amounts.pooled(periods, Window.partitionBy("customer_id").orderBy("period"))
+    # The struct starts with the row count, so the greatest state is the latest one.
+    state = F.struct(*Moments.stored_as(amounts.name), "older_last")
+    return so_far.select("customer_id", "period", state.alias("state"))
+
+
 def _reach(requests: DataFrame, key: str, periods_back: int = 0) -> DataFrame:
     """Each ``key`` with the ``start`` and ``end`` of the periods that its requests look at."""
     bounds = (F.min(_period()) - periods_back).alias("start"), F.max(_period()).alias("end")

@@ -139,13 +139,8 @@ class RunningMoments(Measure):
 
     def context(self, timeline: Timeline) -> DataFrame:
         moments = Moments.of_group(F.col(self.value)).columns(self.name)
-        before = timeline.earlier_slices()
-        earlier = (
-            timeline.per_slice(moments)
-            .withColumns(self._origin(before))
-            .withColumns(self._sums(before))
-            .select(*timeline.keys, SLICE, *named(self.results(timeline)))
-        )
+        earlier = self.pooled(timeline.per_slice(moments), timeline.earlier_slices())
+        earlier = earlier.select(*timeline.keys, SLICE, *moments)
         return _with_rest_of_second(earlier, timeline, moments)
 
     def marks(self, timeline: Timeline) -> Columns:
@@ -155,6 +150,14 @@ class RunningMoments(Measure):
         return self._sums(timeline.so_far)
 
     def results(self, timeline: Timeline) -> Columns:
+        return self._moments()
+
+    def pooled(self, groups: DataFrame, frame: WindowSpec) -> DataFrame:
+        """``groups`` with their own moments replaced by those of a ``frame`` from the first on."""
+        summed = groups.withColumns(self._origin(frame)).withColumns(self._sums(frame))
+        return summed.withColumns(self._moments()).select(*groups.columns)
+
+    def _moments(self) -> Columns:
         origin, size, first, second = (
             F.col(f"_{self.name}_{part}") for part in ("origin", "size", "first", "second")
         )
