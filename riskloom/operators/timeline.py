@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 
 from riskloom.functions.columns import Columns, named
 from riskloom.operators.cuts import Cuts
-from riskloom.operators.skew import partitioned, shuffle_partitions, tasks_needed
+from riskloom.operators.skew import key_hash, partitioned, shuffle_partitions, tasks_needed
 from riskloom.sources.scratch import stage
 
 SLICE = "_slice"
@@ -137,12 +137,22 @@ class Timeline:
         return rows.drop(*(name for name in rows.columns if name[0] == "_" and name not in given))
 
     def shuffled(self, rows: DataFrame) -> DataFrame:
-        """``rows`` partitioned so that every slice lies in one partition."""
+        """``rows`` partitioned so that every slice lies in one partition.
+
+        With its context, a hot slice is a full task's work, and hashing would pile several of them
+        on top of a task's ordinary keys. So a slice's number is its partition, which it shares only
+        where one hot key ends and the next begins. Ordinary keys are renumbered by their hash to
+        fill the partitions after those.
+        """
         if self.cuts is None:
             return partitioned(rows, self.keys, self.tasks) if self.keys else rows
-        # Spare partitions make it unlikely that two full slices hash to the same one.
-        usual = max(shuffle_partitions(rows.sparkSession), self.tasks)
-        return rows.repartition(max(usual, 4 * len(self.cuts.points)), *self.partition)
+        reserved = len(self.cuts.points) + 1
+        if not self.keys:
+            return rows.repartitionById(reserved, SLICE)
+        shared = max(shuffle_partitions(rows.sparkSession), self.tasks)
+        hashed = reserved + F.pmod(key_hash(self.keys), F.lit(shared)).cast("int")
+        numbered = rows.withColumn(SLICE, F.when(self.is_hot, F.col(SLICE)).otherwise(hashed))
+        return numbered.repartitionById(reserved + shared, SLICE)
 
     def _placed(self, rows: DataFrame) -> DataFrame:
         return rows.withColumn(SLICE, self.slice_at(*map(F.col, self.order)))

@@ -12,7 +12,8 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from riskloom.functions.columns import Columns, named
-from riskloom.functions.numeric import or_zero
+from riskloom.functions.numeric import flag, or_zero
+from riskloom.operators.skew import key_hash
 from riskloom.operators.timeline import SLICE, Measure, Timeline
 
 _COUNT, _PEAK = "_count", "_peak"
@@ -53,7 +54,8 @@ class TrailingTotals(Measure):
 
         A second is sent as it is to the slices in which it leaves a window. In the others that it
         reaches, it stays inside or outside each window throughout; so seconds that leave in the
-        same slices are merged first, into a *stretch*.
+        same slices are merged first, into a *stretch*. What is still inside a window at the key's
+        last second never leaves it, which spares the last slice a whole window of single seconds.
         """
         keys, clock, own = timeline.keys, F.col(timeline.clock), F.col(SLICE)
         merged = {name: F.sum(name) for name in (_COUNT, *_SUM_PARTS)} | {_PEAK: F.max(_PEAK)}
@@ -64,15 +66,25 @@ class TrailingTotals(Measure):
                 "_leaves": F.array(*(timeline.slice_at(clock + span + 1) for span in spans)),
             }
         )
+        # There is one end for each hot key, and those are bounded in number.
+        by_key = timeline.hot_rows.groupBy(key_hash(keys).alias("_hot_key"))
+        ends = F.broadcast(by_key.agg(F.max(clock).alias("_end")))
+        windows_left = sum(flag(clock + span < F.col("_end")) for span in spans)
+        seconds = (
+            seconds.join(ends, key_hash(keys) == F.col("_hot_key"))
+            .withColumn("_reaches", F.array_max("_leaves"))
+            .withColumn("_leaves", F.slice("_leaves", 1, windows_left))
+            .drop(*ends.columns)
+        )
         leaving = seconds.withColumn(SLICE, F.explode(F.array_except("_leaves", F.array(own))))
 
-        stretches = seconds.groupBy(*keys, SLICE, "_enters", "_leaves").agg(
+        stretches = seconds.groupBy(*keys, SLICE, "_enters", "_leaves", "_reaches").agg(
             F.min(clock).alias(timeline.clock), *named(merged)
         )
-        reached = F.sequence("_enters", F.array_max("_leaves"))
+        reached = F.sequence("_enters", "_reaches")
         steady_in = F.array_except(reached, F.array_append("_leaves", own))
         steady = stretches.withColumn(SLICE, F.explode(steady_in))
-        return leaving.unionByName(steady).drop("_enters", "_leaves")
+        return leaving.unionByName(steady).drop("_enters", "_leaves", "_reaches")
 
     def marks(self, timeline: Timeline) -> Columns:
         backwards = timeline.whole_slice.orderBy(F.desc(timeline.clock))

@@ -158,3 +158,35 @@ def test_a_larger_table_gets_more_tasks_and_not_larger_ones(spark, sliced, size,
         tasks = measured.groupBy(F.spark_partition_id()).agg(F.count("place")).collect()
     loads = [load for _, load in tasks]
     assert sum(loads) == size and max(loads) < 3_500
+
+
+@pytest.mark.parametrize("keys", [["key"], []], ids=["hot key", "single order"])
+def test_each_slice_of_a_hot_key_has_a_task_to_itself(spark, sliced, keys):
+    rows = spark.range(12_000).selectExpr("if(id % 2 = 0, -1, id) AS key", "id AS second", "id")
+    with settings(spark, {"spark.riskloom.maxTaskRows": 500}):
+        timeline = Timeline.of(rows, keys, ORDER)
+        home = F.when(timeline.is_hot, timeline.slice_at(*map(F.col, ORDER))).otherwise(-1)
+        by_task = timeline.measure(Place("place")).groupBy(F.spark_partition_id())
+        tasks = by_task.agg(F.collect_set(home), F.count("place")).collect()
+    assert sum(load for _, _, load in tasks) == 12_000
+    hot = sorted(slices for _, slices, _ in tasks if slices != [-1])
+    assert len(hot) > 10 and hot == [[number] for number in range(len(hot))]
+
+
+@pytest.mark.parametrize("keys", [["key"], []], ids=["hot key", "single order"])
+def test_no_task_receives_a_whole_window_second_by_second(spark, sliced, monkeypatch, keys):
+    loads, shuffled = [], Timeline.shuffled
+
+    def weighed(timeline, rows):
+        placed = shuffled(timeline, rows)
+        loads.extend(load for _, load in placed.groupBy(F.spark_partition_id()).count().collect())
+        return placed
+
+    monkeypatch.setattr(Timeline, "shuffled", weighed)
+    rows = spark.range(12_000).selectExpr("'hot' AS key", "id AS second", "id", "-1D * id AS value")
+    totals = TrailingTotals("value", counts={"n": 6_000}, maxima={"peak": 6_000})
+    with settings(spark, {"spark.riskloom.maxTaskRows": 1_000}):
+        measured = Timeline.of(rows, keys, ORDER).measure(totals).select("id", "n", "peak")
+    expected = [(n, min(n, 6_000) + 1, min(0, 6_000 - n)) for n in range(12_000)]
+    assert sorted(measured.collect()) == expected
+    assert max(loads) < 2_000
