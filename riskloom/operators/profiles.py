@@ -7,7 +7,7 @@ from riskloom.functions.clock import epoch_second
 from riskloom.functions.columns import Columns
 from riskloom.functions.numeric import Moments, flag, sample_std
 from riskloom.operators.running import RunningMoments, RunningSums
-from riskloom.operators.skew import fits_broadcast, lookup_join
+from riskloom.operators.skew import fits_broadcast, lookup_join, tasks_needed
 from riskloom.operators.timeline import Timeline
 from riskloom.operators.trailing import TrailingTotals
 from riskloom.sources.scratch import stage
@@ -50,7 +50,8 @@ def with_merchant_profile(rows: DataFrame, transactions: DataFrame) -> DataFrame
         # Spark expects an aggregate to be as large as its input. Stored, it shows its real size,
         # which often saves shuffling the transactions.
         profiles = stage(profiles, "merchants")
-    return lookup_join(rows, profiles, "merchant_name", source=transactions)
+    tasks = 1 if fits_broadcast(profiles) else tasks_needed(rows.sparkSession, transactions.count())
+    return lookup_join(rows, profiles, "merchant_name", source=transactions, tasks=tasks)
 
 
 def with_known_merchant_profile(transactions: DataFrame) -> DataFrame:

@@ -111,6 +111,7 @@ def lookup_join(
     how: str = "left",
     *,
     source: DataFrame | None = None,
+    tasks: int = 1,
 ) -> DataFrame:
     """Join ``rows`` to a ``lookup`` that has one row per key, spreading hot keys over tasks.
 
@@ -120,21 +121,28 @@ def lookup_join(
     input partition, which stays the same when a lost task is run again.
 
     ``source`` is a cheaper table with the same spread of keys, to sample in place of ``rows``.
+    A join that shuffles is shared among at least ``tasks`` tasks.
     """
     keys = [on] if isinstance(on, str) else list(on)
-    hot = None if fits_broadcast(lookup) else hot_keys(rows if source is None else source, keys)
+    is_small = fits_broadcast(lookup)
+    hot = None if is_small else hot_keys(rows if source is None else source, keys)
+
+    def join(left: DataFrame, right: DataFrame, by: list[str]) -> DataFrame:
+        if tasks > 1 and not is_small:
+            left, right = partitioned(left, by, tasks), partitioned(right, by, tasks)
+        return left.join(right, by, how)
 
     def salted(side: DataFrame, salt: Column) -> DataFrame:
         sized = side.join(F.broadcast(hot), key_hash(keys) == F.col("_hot_key"), "left")
         return sized.select(*side.columns, salt.alias("_salt"))
 
     if hot is None:
-        joined = rows.join(lookup, keys, how)
+        joined = join(rows, lookup, keys)
     else:
         ways = F.coalesce(F.col("_ways") * _SALTS_PER_SLICE, F.lit(1))
         scattered = salted(rows, F.spark_partition_id() % ways)
         repeated = salted(lookup, F.explode(F.sequence(F.lit(0), ways - 1)))
-        joined = scattered.join(repeated, [*keys, "_salt"], how).drop("_salt")
+        joined = join(scattered, repeated, [*keys, "_salt"]).drop("_salt")
     return joined.select(*dict.fromkeys(rows.columns + joined.columns))
 
 

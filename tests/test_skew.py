@@ -8,6 +8,7 @@ from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from riskloom.cli import jobs
+from riskloom.operators.profiles import with_merchant_profile
 from riskloom.operators.skew import fits_broadcast, hot_keys, key_hash, lookup_join
 from tests.support import assert_same_rows, settings, sql_result
 
@@ -41,6 +42,20 @@ def test_a_hot_key_is_joined_in_several_tasks(spark, sliced, payments, names):
         assert joined.where("key = 0").select("task").distinct().count() > 2
 
 
+@pytest.mark.parametrize("size", [6_000, 24_000])
+@pytest.mark.parametrize("hot_share", [0, 0.25], ids=["even", "hot"])
+def test_the_merchant_join_gets_more_tasks_and_not_larger_ones(spark, sliced, size, hot_share):
+    hot = int(size * hot_share)
+    rows = spark.range(size, numPartitions=32).selectExpr(
+        f"if(id < {hot}, 'hot', string(id div 10)) AS merchant_name", "2D AS amount"
+    )
+    is_right = F.expr(f"merchant_txn_count = if(merchant_name = 'hot', {hot}, 10)")
+    with settings(spark, {"spark.riskloom.maxTaskRows": 500, "spark.sql.shuffle.partitions": 2}):
+        by_task = with_merchant_profile(rows, rows).groupBy(F.spark_partition_id())
+        loads = [load for _, load in by_task.agg(F.count_if(is_right)).collect()]
+    assert sum(loads) == size and max(loads) < 2_800
+
+
 @pytest.mark.parametrize(
     ("n_rows", "threshold", "fits"),
     [
