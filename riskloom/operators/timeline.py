@@ -213,6 +213,15 @@ class Timeline:
         """``aggregates`` for each slice of each hot key, further divided by ``groups``."""
         return self.hot_rows.groupBy(*self.keys, SLICE, *groups).agg(*named(aggregates))
 
+    def per_second(self, aggregates: Mapping[str, Column]) -> DataFrame:
+        """``aggregates`` for each second of each hot slice, with a task for each slice.
+
+        There can be as many seconds as rows, but they compress so well that adaptive execution
+        would hand millions of them to one task.
+        """
+        by_slice = self.hot_rows.repartitionById(len(self.cuts.points) + 1, SLICE)
+        return by_slice.groupBy(*self.partition, self.clock).agg(*named(aggregates))
+
     def earlier_slices(self, *groups: str) -> WindowSpec:
         """Over the result of :meth:`per_slice`: the key's slices before this one."""
         slices = Window.partitionBy(*self.keys, *groups).orderBy(SLICE)

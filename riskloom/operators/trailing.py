@@ -60,7 +60,7 @@ class TrailingTotals(Measure):
         keys, clock, own = timeline.keys, F.col(timeline.clock), F.col(SLICE)
         merged = {name: F.sum(name) for name in (_COUNT, *_SUM_PARTS)} | {_PEAK: F.max(_PEAK)}
         spans = sorted({*self.counts.values(), *self.sums.values(), *self.maxima.values()})
-        seconds = timeline.per_slice(merged, timeline.clock).withColumns(
+        seconds = timeline.per_second(merged).withColumns(
             {
                 "_enters": timeline.slice_at(clock) if timeline.whole_seconds else own,
                 "_leaves": F.array(*(timeline.slice_at(clock + span + 1) for span in spans)),

@@ -4,6 +4,7 @@ import math
 import random
 import statistics
 from contextlib import nullcontext
+from dataclasses import replace
 from operator import itemgetter
 
 import pytest
@@ -190,3 +191,15 @@ def test_no_task_receives_a_whole_window_second_by_second(spark, sliced, monkeyp
     expected = [(n, min(n, 6_000) + 1, min(0, 6_000 - n)) for n in range(12_000)]
     assert sorted(measured.collect()) == expected
     assert max(loads) < 2_000
+
+
+@pytest.mark.parametrize("size", [4_000, 16_000])
+def test_no_task_prepares_the_context_of_a_whole_hot_key(spark, sliced, size):
+    rows = spark.range(size).selectExpr("'hot' AS key", "id AS second", "id", "1D AS value")
+    totals = TrailingTotals("value", counts={"n": 1_000})
+    with settings(spark, {"spark.riskloom.maxTaskRows": 1_000, "spark.sql.shuffle.partitions": 2}):
+        timeline = Timeline.of(rows, ["key"], ORDER)
+        fed = replace(timeline, rows=timeline.rows.withColumns(totals.inputs(timeline)))
+        tasks = totals.context(fed).groupBy(F.spark_partition_id()).count().collect()
+    loads = [load for _, load in tasks]
+    assert sum(loads) >= size - 1_001 and max(loads) < 1_200
