@@ -43,7 +43,9 @@ def daily_review_queue(
     """
     model = load_model(spark, model_dir or data_dir, model_name)
     scored = with_prediction(current_features(spark, data_dir), model)
-    return riskiest_per_day(scored, read_table(spark, data_dir, "bank_customers"), size).select(
+    customers = read_table(spark, data_dir, "bank_customers")
+    transactions = read_table(spark, data_dir, "bank_transactions")
+    return riskiest_per_day(scored, customers, size, source=transactions).select(
         "txn_date",
         "queue_rank",
         "transaction_id",
