@@ -1,13 +1,14 @@
 """Exact stratified splits and class weights."""
 
 from collections import Counter
+from contextlib import nullcontext
 from fractions import Fraction
 
 import pytest
 from pyspark.sql import functions as F
 
 from riskloom.operators.features import with_lag_features
-from riskloom.operators.splits import SplitShares, with_stratified_split
+from riskloom.operators.splits import SplitShares, with_stratified_split, with_time_split
 from riskloom.plans.training import stratified_split, training_matrix
 from riskloom.schemas import FEATURE_NAMES
 from riskloom.sources.scratch import stage
@@ -71,3 +72,21 @@ def test_the_matrix_has_the_labelled_features_and_balanced_weights(spark, awkwar
 def test_shares_must_leave_rows_to_train_on():
     with pytest.raises(ValueError, match="train"):
         SplitShares(Fraction(1, 2), Fraction(1, 2))
+
+
+@pytest.mark.parametrize(("size", "cut"), [(0, False), (1, False), (3, False), (100, True)])
+def test_a_time_split_leaves_keyed_rows_where_they_are(spark, size, cut):
+    # Boundaries fall among equal times and ids, in an hour that the session's time zone skips.
+    time = "timestampadd(MICROSECOND, id DIV 12, TIMESTAMP_NTZ '2024-03-10 02:30:00')"
+    rows = spark.range(size + 1).selectExpr(
+        "id",
+        f"if(id < 2, NULL, {time}) AS timestamp",
+        "if(id % 12 < 6, NULL, 't') AS transaction_id",
+        f"if(id < {size}, id % 5 = 0, NULL) AS is_fraud",
+    )
+    with tiny_slices(spark) if cut else nullcontext():
+        divided = with_time_split(rows, row_key=["id"])
+    train, known = size * 7 // 10, size * 8 // 10
+    parts = ["train"] * train + ["validation"] * (known - train) + ["test"] * (size - known)
+    assert sorted(divided.select("id", "split").collect()) == list(enumerate(parts))
+    assert "Exchange" not in physical_plan(divided)
