Read the refreshed feature rows once instead of four times

Symptom: refresh_feature_table read 49.2 million rows for 1.7 million transactions, over half of them only to hand back the stored table.
Evidence: Both feature layers were scanned eight times: twice to find replaced customers, twice to look for hot merchants, and at full width for each of four union branches.
Fix: Look for replaced customers only in layers that can hold them, correct the key filter's few mistakes in the same scan, and branch only if there are merchants beyond the broadcast ones.
Effect: at 1 GB of input CPU 2430 -> 2743 s, shuffle 4.72 -> 4.71 GB, spill 0.00 -> 0.00 GB, read 12.44 -> 8.96 GB, longest task 21 -> 24 s, peak JVM execution memory of a task 772 -> 772 MB; at 6 GB of input CPU 13810 -> 11708 s, shuffle 35.89 -> 35.60 GB, spill 0.05 -> 0.05 GB, read 126.87 -> 83.66 GB, longest task 24 -> 23 s, peak JVM execution memory of a task 1510 -> 1510 MB; with hot keys, at 1 GB of input CPU 2446 -> 2565 s, shuffle 4.59 -> 4.58 GB, spill 0.00 -> 0.00 GB, read 12.29 -> 8.84 GB, longest task 23 -> 25 s, peak JVM execution memory of a task 772 -> 772 MB.

@@ -32,6 +32,19 @@ class KeyFilter:
         """All other rows."""
         return self._tested(rows).where("NOT _passes").drop("_passes")
 
+    def unsought(self, rows: DataFrame, mistaken: DataFrame) -> DataFrame:
+        """Exactly the rows whose key is not sought, given the distinct keys that pass by mistake.
+
+        ``rows`` is read once, unless the filter is so full that its mistakes cannot be broadcast.
+        """
+        keys = list(self.keys)
+        if fits_broadcast(mistaken):
+            spared = F.broadcast(mistaken.withColumn("_mistaken", F.lit(True)))
+            tested = self._tested(rows).join(spared, keys, "left")
+            return tested.where("NOT _passes OR _mistaken").select(*rows.columns)
+        doubtful = KeyFilter(mistaken, keys).passing(self.passing(rows))
+        return self.rejected(rows).unionByName(doubtful.join(self.sought, keys, "left_anti"))
+
     def _tested(self, rows: DataFrame) -> DataFrame:
         word_no, bits = self._address()
         words = self.sought.groupBy(word_no.alias("_word_no")).agg(F.bit_or(bits).alias("_word"))

@@ -85,18 +85,21 @@ def whole_features(
     """The feature table, from its two stored parts.
 
     When there are too many merchants to broadcast, the busiest still are, and only the rows at the
-    others are shuffled.
+    others are shuffled. Those take a second read, which is left out if there are no others.
     """
     name = "merchant_name"
     if fits_broadcast(merchants):
         joined = lookup_join(features, merchants, name)
     else:
         ranked = merchants.orderBy(F.desc("merchant_txn_count"))
-        busiest = F.broadcast(stage(ranked.limit(broadcast_merchants), "busiest"))
-        is_settled = F.isnull(name) | F.isnotnull("merchant_txn_count")
-        tried = features.join(busiest, name, "left")
-        others = lookup_join(tried.where(~is_settled).select(*features.columns), merchants, name)
-        joined = tried.where(is_settled).unionByName(others)
+        busiest = stage(ranked.limit(broadcast_merchants), "busiest")
+        joined = features.join(F.broadcast(busiest), name, "left")
+        if busiest.count() == broadcast_merchants:
+            is_settled = F.isnull(name) | F.isnotnull("merchant_txn_count")
+            others = joined.where(~is_settled).select(*features.columns)
+            # Hot merchants are among the busiest, so these rows need not be searched for any.
+            others = lookup_join(others, merchants, name, source=merchants)
+            joined = joined.where(is_settled).unionByName(others)
     return joined.fillna(0, MERCHANT_FIGURES.names).select(*FEATURE_TABLE.names)
 
 

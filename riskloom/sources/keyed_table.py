@@ -95,7 +95,9 @@ class KeyedTable:
 
         rows = scan(layers[0])
         if len(layers) > 1 and self.replaced_together:
-            rows = self._newest_groups(scan(*layers))
+            # Nothing replaces the last layer, and the first replaces nothing.
+            kept = self._newest_groups(scan(*layers[:-1]), scan(*layers[1:]))
+            rows = kept.unionByName(scan(layers[-1]))
         elif len(layers) > 1:
             changes = scan(*layers[1:])
             unchanged = anti_join(rows, changes, self.key)
@@ -105,21 +107,19 @@ class KeyedTable:
             rows = unchanged.unionByName(changes)
         return rows.select(*self.schema.names)
 
-    def _newest_groups(self, versions: DataFrame) -> DataFrame:
-        """``versions`` without the groups that a later write replaced, as one key of each shows."""
+    def _newest_groups(self, versions: DataFrame, changes: DataFrame) -> DataFrame:
+        """``versions`` without the groups that ``changes`` replaced, as one key of each shows."""
         key, together = list(self.key), [*self.replaced_together, _WRITE_NO]
         group = F.struct(*together).alias("_group")
         witnesses = stage(versions.dropDuplicates(together).select(group, *key), "witnesses")
-        is_replaced = F.max(_WRITE_NO) > F.col("_group")[_WRITE_NO]
-        sightings = possible_matches(versions, witnesses, key).join(witnesses, key)
-        groups = stage(sightings.groupBy("_group").agg(is_replaced.alias("_replaced")), "groups")
-
-        rows = versions.select("*", group)
-        replaced = KeyFilter(groups.where("_replaced"), ["_group"])
-        current = KeyFilter(groups.where("NOT _replaced"), ["_group"])
-        doubtful = current.passing(replaced.passing(rows))
-        cleared = doubtful.join(replaced.sought, "_group", "left_anti")
-        return replaced.rejected(rows).unionByName(cleared)
+        # The keys are matched first, as they may fit a broadcast only without their groups.
+        sightings = possible_matches(changes, witnesses, key).join(witnesses, key, "left_semi")
+        later = sightings.join(witnesses, key).where(F.col(_WRITE_NO) > F.col("_group")[_WRITE_NO])
+        replaced = KeyFilter(stage(later.select("_group"), "groups"), ["_group"])
+
+        mistaken = replaced.passing(witnesses).join(replaced.sought, "_group", "left_anti")
+        mistaken = stage(mistaken.select("_group"), "mistaken")
+        return replaced.unsought(versions.select("*", group), mistaken).drop("_group")
 
     def _clustered(self, rows: DataFrame) -> DataFrame:
         if not self.cluster_by:

@@ -7,7 +7,7 @@ from riskloom.operators.key_filter import KeyFilter, anti_join
 from riskloom.operators.updates import VERSIONED_FEATURES, whole_features
 from riskloom.schemas import LONG, TEXT, record
 from riskloom.sources.keyed_table import KeyedTable
-from tests.support import assert_same_rows, settings
+from tests.support import assert_rows, assert_same_rows, counting_reads, physical_plan, settings
 
 
 @pytest.fixture(autouse=True)
@@ -51,6 +51,34 @@ def test_replaced_groups_go_even_if_their_rows_all_moved(spark, overfull, tmp_pa
     assert table.read().count() == 900
 
 
+@pytest.mark.parametrize(("threshold", "older_scans"), [("1m", 1), (-1, 2)])
+def test_layers_are_read_again_only_for_many_mistakes(
+    spark, overfull, tmp_path, threshold, older_scans
+):
+    schema = record(id=LONG, owner=LONG, value=TEXT)
+    table = KeyedTable(spark, str(tmp_path), schema, ["id"], replaced_together=["owner"])
+    for size, owner in ((900, "nullif(id div 3, 299)"), (450, "nullif(id div 3, 0)"), (30, "id")):
+        table.upsert(spark.range(size).selectExpr("id", f"{owner} AS owner", f"'{size}' AS value"))
+    with (
+        settings(spark, {"spark.sql.autoBroadcastJoinThreshold": threshold}),
+        settings(spark, {"spark.sql.maxMetadataStringLength": 1000}),
+    ):
+        rows = table.read()
+        plan = physical_plan(rows)
+        assert_same_rows(rows, KeyedTable(spark, str(tmp_path), schema, ["id"]).read())
+    assert [plan.count(f"writes-{n}-{n}") for n in (1, 2, 3)] == [older_scans, older_scans, 1]
+
+
+def test_grouped_layers_keep_null_and_repeated_keys_and_may_be_empty(spark, tmp_path):
+    schema = record(id=LONG, owner=TEXT)
+    table = KeyedTable(spark, str(tmp_path), schema, ["id"], replaced_together=["owner"])
+    kept = [(None, "no id"), (2, "copies"), (2, "copies"), *((n, "") for n in range(9, 999))]
+    moved = [(1, "new"), (1, "new"), (None, None)]
+    for rows in ([*kept, (1, None)], [], moved, []):
+        table.upsert(spark.createDataFrame(rows, schema))
+    assert_rows(table.read(), *kept, *moved)
+
+
 @pytest.mark.parametrize(("replaced", "together"), [(200, []), (3_000, ["owner"])])
 def test_reading_an_updated_table_does_not_shuffle_it(spark, tmp_path, replaced, together):
     filler = "array_join(transform(sequence(1, 40), n -> md5(concat(id, '-', n))), '')"
@@ -74,3 +102,19 @@ def test_merchants_beyond_the_busiest_keep_their_figures(spark):
     found = joined.select("transaction_id", "merchant_txn_count", "merchant_avg_amount").collect()
     expected = [(n, n % 8 + 1, n % 8 / 2) if n % 8 < 6 else (n, 0, 0) for n in range(40)]
     assert sorted(found) == expected
+
+
+@pytest.mark.parametrize(("broadcast_merchants", "passes"), [(7, 1), (2, 2)])
+def test_features_are_read_again_only_for_merchants_beyond_the_busiest(
+    spark, broadcast_merchants, passes
+):
+    given = {"transaction_id": "id", "merchant_name": "string(nullif(id % 8, 7))"}
+    columns = (f"{given.get(name, 0)} AS {name}" for name in VERSIONED_FEATURES.names)
+    features, reads = counting_reads(spark.range(40).selectExpr(*columns))
+    merchants = spark.range(6).selectExpr(
+        "string(id) AS merchant_name", "id + 1 AS merchant_txn_count", "0D AS merchant_avg_amount"
+    )
+    joined = whole_features(features, merchants, broadcast_merchants)
+    expected = [(n, n % 8 + 1 if n % 8 < 6 else 0) for n in range(40)]
+    assert_rows(joined.select("transaction_id", "merchant_txn_count"), *expected)
+    assert reads.value == 40 * passes
