@@ -8,12 +8,25 @@ import pytest
 from pyspark.sql import functions as F
 
 from riskloom.operators.features import with_lag_features
-from riskloom.operators.splits import SplitShares, with_stratified_split, with_time_split
+from riskloom.operators.splits import (
+    SplitShares,
+    in_time_training_part,
+    with_stratified_split,
+    with_time_split,
+)
+from riskloom.operators.timeline import Timeline
 from riskloom.plans.training import stratified_split, training_matrix
 from riskloom.schemas import FEATURE_NAMES
 from riskloom.sources.scratch import stage
 from riskloom.sources.tables import read_table
-from tests.support import assert_same_rows, physical_plan, records_of, sql_result, tiny_slices
+from tests.support import (
+    assert_same_rows,
+    counting_reads,
+    physical_plan,
+    records_of,
+    sql_result,
+    tiny_slices,
+)
 
 
 @pytest.mark.parametrize(
@@ -90,3 +103,46 @@ def test_a_time_split_leaves_keyed_rows_where_they_are(spark, size, cut):
     parts = ["train"] * train + ["validation"] * (known - train) + ["test"] * (size - known)
     assert sorted(divided.select("id", "split").collect()) == list(enumerate(parts))
     assert "Exchange" not in physical_plan(divided)
+
+
+def test_the_end_of_training_is_found_by_ranking_a_few_rows(spark, sliced, monkeypatch):
+    ranked, measure = [], Timeline.measure
+
+    def recording_measure(timeline, *measures):
+        ranked.append(timeline.rows.count())
+        return measure(timeline, *measures)
+
+    monkeypatch.setattr(Timeline, "measure", recording_measure)
+    rows = spark.range(1000).selectExpr(
+        "string(id) AS transaction_id",
+        "timestampadd(MINUTE, id * 20, TIMESTAMP_NTZ '2024-03-01 00:00:00') AS timestamp",
+        "id % 5 = 0 AS is_fraud",
+    )
+    counted, reads = counting_reads(rows)
+    trained = rows.where(in_time_training_part(counted)).collect()
+    assert sorted(int(row.transaction_id) for row in trained) == list(range(700))
+    assert reads.value <= 3 * 1000
+    assert sum(ranked) < 10
+
+
+@pytest.mark.parametrize(
+    ("size", "seconds_apart", "undated"),
+    [(0, 1, 0), (2, 1, 0), (200, 900, 10), (200, 1, 10), (200, 3600, 180)],
+    ids=["empty", "one label", "many hours", "one hour", "mostly undated"],
+)
+def test_odd_rows_are_trained_on_as_in_a_full_ranking(spark, sliced, size, seconds_apart, undated):
+    # An id comes four times: unlabelled, as two exact copies, and at times with another label.
+    time = f"timestampadd(SECOND, id DIV 8 * {seconds_apart}, TIMESTAMP_NTZ '1969-12-31 22:00:00')"
+    rows = spark.range(size).selectExpr(
+        "if(id % 40 < 4, NULL, string(id DIV 4)) AS transaction_id",
+        f"if(id < {undated}, NULL, {time}) AS timestamp",
+        "if(id % 4 = 0, NULL, id % 12 = 3) AS is_fraud",
+    )
+    train = with_time_split(rows, distinct=True).where("split = 'train'")
+    positions = {(row["timestamp"], row["transaction_id"]) for row in records_of(train)}
+    expected = [
+        row
+        for row in records_of(rows)
+        if row["is_fraud"] is not None and (row["timestamp"], row["transaction_id"]) in positions
+    ]
+    assert_same_rows(rows.where(in_time_training_part(rows)), expected)
