Rank only the tickets near the boundaries of the random split

Symptom: training_matrix shuffled and sorted the ticket of every labelled row, only to find the four rows where test and validation end.
Evidence: On 1.7 million transactions that search scanned the feature table five times, shuffled 50 MB and took 16.4 CPU s.
Fix: Count each class's tickets by range and rank only the ranges that hold a boundary. Every row keeps its split, and the jobs that train on this matrix share the saving.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1759 -> 1243 s, shuffle 4.22 -> 3.74 GB, spill 0.00 -> 0.00 GB, read 4.56 -> 4.24 GB, longest task 23 -> 14 s, peak JVM execution memory of a task 638 -> 638 MB; at 6 GB of input CPU 7039 -> 4992 s, shuffle 25.47 -> 22.56 GB, spill 0.00 -> 0.00 GB, read 26.96 -> 25.29 GB, longest task 20 -> 18 s, peak JVM execution memory of a task 906 -> 772 MB; with hot keys, at 1 GB of input CPU 1844 -> 1359 s, shuffle 4.19 -> 3.70 GB, spill 0.00 -> 0.00 GB, read 4.54 -> 4.22 GB, longest task 22 -> 13 s, peak JVM execution memory of a task 638 -> 638 MB.

@@ -20,6 +20,7 @@ from riskloom.sources.scratch import stage
 TRAIN, VALIDATION, TEST = SPLITS = ("train", "validation", "test")
 
 _BEFORE_ALL_HOURS = -(2**62)
+_TICKET_BUCKETS = 1024
 
 
 @dataclass(frozen=True)
@@ -59,19 +60,20 @@ def with_stratified_split(
     """The labelled rows with a random ``split`` that has the exact shares within each class.
 
     Copies of a transaction draw the same ticket, so they stay together unless a boundary falls
-    between them. If the column ``copy_number`` tells them apart, only the tickets are ranked: rows
-    are then compared with the last ticket of each part, and are not shuffled at all.
+    between them. If the column ``copy_number`` tells them apart, only the tickets near a boundary
+    are ranked: rows are then compared with the last ticket of each part, and are not shuffled.
     """
     tickets = labelled(rows).withColumn("ticket", Draws(seed).uniform("split"))
     order = ["ticket", "transaction_id", *([copy_number] if copy_number else [])]
-    ranked = _ranked(Timeline.of(tickets, ["is_fraud"], order))
     sizes = shares.class_sizes(F.col("size"))
     ends = {TEST: sizes[TEST], VALIDATION: sizes[TEST] + sizes[VALIDATION]}
-    divided = ranked.withColumn("split", _part_by_place(ends, rest=TRAIN))
+    split = _part_by_place(ends, rest=TRAIN)
     if copy_number is None:
-        return divided.select(*rows.columns, "split")
+        ranked = _ranked(Timeline.of(tickets, ["is_fraud"], order))
+        return ranked.withColumn("split", split).select(*rows.columns, "split")
 
-    last_rows = divided.where(F.col("place").isin(*ends.values()))
+    bucket = F.floor(F.col("ticket") * _TICKET_BUCKETS)
+    last_rows = _at_ends(tickets, ["is_fraud"], order, bucket, ends).withColumn("split", split)
     choices = (
         F.when((F.col("is_fraud") == last.is_fraud) & not_after(last, order), last.split)
         for last in sorted(last_rows.select("place", "is_fraud", "split", *order).collect())

@@ -56,6 +56,34 @@ def test_comparing_with_the_boundaries_gives_the_same_split(spark, sliced, awkwa
     assert_same_rows(divided.drop("txn_sequence"), stratified_split(spark, awkward_dir))
 
 
+def test_the_boundaries_of_a_random_split_are_found_in_two_reads(spark, sliced):
+    rows = spark.range(5000).selectExpr("id", "string(id) transaction_id", "id % 5 = 0 is_fraud")
+    counted, reads = counting_reads(rows)
+    divided = with_stratified_split(counted, copy_number="id")
+    assert reads.value <= 2 * 5000
+    assert_same_rows(divided, with_stratified_split(rows))
+
+
+@pytest.mark.parametrize(
+    ("size", "transaction_id", "shares"),
+    [
+        (0, "id", SplitShares()),
+        (3, "id", SplitShares()),
+        (300, "nullif(id % 20, 0)", SplitShares()),
+        (300, "NULL", SplitShares()),
+        (60, "id DIV 2", SplitShares(validation=Fraction(0))),
+        (60, "id DIV 2", SplitShares(test=Fraction(0))),
+    ],
+    ids=["empty", "tiny", "copies", "one ticket", "no validation", "no test"],
+)
+def test_odd_rows_are_split_as_in_a_full_ranking(spark, sliced, size, transaction_id, shares):
+    rows = spark.range(size).selectExpr(
+        "id", f"string({transaction_id}) transaction_id", "nullif(id % 7, 0) = 1 AS is_fraud"
+    )
+    divided = with_stratified_split(rows, shares, copy_number="id")
+    assert_same_rows(divided.drop("id"), with_stratified_split(rows.drop("id"), shares))
+
+
 def test_the_split_is_unrelated_to_time(spark, medium_dir):
     divided = with_stratified_split(read_table(spark, medium_dir, "bank_transactions"))
     held_out = F.avg((F.col("split") == "test").cast("int"))
